@@ -33,6 +33,7 @@ def card_segments(spark: SparkSession, data_dir: str, segments: int = 4, min_ops
     stages = [
         VectorAssembler(inputCols=list(_MEASURES), outputCol="measures"),
         StandardScaler(inputCol="measures", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=1, maxIter=50, tol=0.01, predictionCol="segment"),
+        # The block solver fails when there are fewer distinct cards than segments.
+        KMeans(k=segments, solver="row", seed=1, maxIter=50, tol=0.01, predictionCol="segment"),
     ]
     return Pipeline(stages=stages).fit(cards).transform(cards).select(*cards.columns, "segment")

@@ -23,16 +23,18 @@ from tillwatch.schemas import (
     DIMENSIONS,
     IS_OPEN,
     TERMINALS,
+    TRANSACTION_FILES,
     TRANSACTIONS,
     Dimension,
     Table,
 )
-from tillwatch.session import in_parallel, small_frame, union_all
+from tillwatch.session import in_parallel, materialize, small_frame, union_all
 from tillwatch.sources.operational import Snapshots
 from tillwatch.sources.sheets import valid_listings
 from tillwatch.sources.tables import open_tables
+from tillwatch.sources.transaction_files import valid_lines
 from tillwatch.warehouse.dimensions import load_dimension
-from tillwatch.warehouse.facts import LISTING_TIME, new_listings
+from tillwatch.warehouse.facts import LISTING_TIME, new_listings, new_transactions
 from tillwatch.warehouse.watermarks import MovingMark, derive_watermarks, read_watermarks, save_watermarks
 
 
@@ -165,6 +167,46 @@ def blacklist_missed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resent_transaction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered values that the load discards because their id is already taken by other values.
+
+    Loading each id once hides a correction, or a second operation under a reused id. There is one
+    row for each id, day and differing value of a field. ``kept_from`` is the day of the file
+    whose line counts, or null if the warehouse held the id before.
+    """
+    tables = open_tables(spark, data_dir)
+    sent, held = materialize(valid_lines(tables.read(TRANSACTION_FILES))), tables.read(TRANSACTIONS)
+    resent = join_lookup(held, sent.select("trans_id").distinct(), "trans_id", "left_semi").distinct()
+    kept = new_transactions(sent, resent).unionByName(resent, allowMissingColumns=True)
+    fields = ", ".join(
+        f"struct('{name}' AS field, CAST(kept.{name} AS STRING) AS kept_value, CAST({name} AS STRING) AS sent_value)"
+        for name in TRANSACTIONS.columns
+        if name != "trans_id"
+    )
+    return (
+        join_lookup(sent, kept.selectExpr("trans_id", "struct(*) AS kept"), "trans_id")
+        .selectExpr("trans_id", "business_date", "kept.business_date AS kept_from", f"inline(array({fields}))")
+        .where("NOT kept_value <=> sent_value")
+        .distinct()
+    )
+
+
+def late_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each pending day's new transactions are, and so how far back its load reaches.
+
+    ``share_within`` is the share of the day's new transactions that are at most ``days_late`` late.
+    It tells after how many days a report can be taken as final.
+    """
+    tables = open_tables(spark, data_dir)
+    added = new_transactions(materialize(valid_lines(tables.read(TRANSACTION_FILES))), tables.read(TRANSACTIONS))
+    of_day = "sum(transactions) OVER (PARTITION BY business_date"
+    return (
+        added.groupBy("business_date", *exprs(f"datediff(business_date, {day_of('trans_date')}) AS days_late"))
+        .agg(*exprs("count(1) AS transactions", f"{total()} AS total_amt"))
+        .selectExpr("*", f"{of_day} ORDER BY days_late) / {of_day}) AS share_within")
+    )
+
+
 def fact_dedup_rewrite(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the transaction fact anew, by day and without repeats, and prove each day's totals."""
     space = Workspace(spark, data_dir, work_dir)

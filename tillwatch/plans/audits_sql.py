@@ -1,9 +1,9 @@
 """The results of ``audits`` in DuckDB SQL."""
 
 from tillwatch.plans.increments_sql import VERSIONS
-from tillwatch.plans.intake_sql import FILES, LISTINGS
+from tillwatch.plans.intake_sql import FILES, LINES, LISTINGS
 from tillwatch.plans.ledger_sql import ENRICHED, OPEN_END, total
-from tillwatch.schemas import CORE_TABLES
+from tillwatch.schemas import CORE_TABLES, TRANSACTIONS
 
 WAREHOUSE_PROFILE = " UNION ALL ".join(
     f"""
@@ -62,3 +62,24 @@ FACT_DEDUP_REWRITE = f"""
 SELECT trans_date::DATE AS trans_day, CAST(sum(copies) AS BIGINT) AS rows_before, count(*) AS rows_after,
        {total()} AS total_amt
 FROM (SELECT *, count(*) AS copies FROM dwh_transactions GROUP BY ALL) GROUP BY ALL"""
+
+_CONFLICTS = " UNION ".join(
+    f"""
+    SELECT trans_id, s.business_date, k.business_date AS kept_from, '{name}' AS field,
+           k.{name}::VARCHAR AS kept_value, s.{name}::VARCHAR AS sent_value
+    FROM lines s JOIN kept k USING (trans_id) WHERE reason IS NULL AND s.{name} IS DISTINCT FROM k.{name}"""
+    for name in TRANSACTIONS.columns
+)
+
+RESENT_TRANSACTION_CONFLICTS = f"""
+WITH {FILES}, {LINES}, kept AS (SELECT * FROM new_transactions UNION SELECT *, NULL FROM dwh_transactions)
+{_CONFLICTS}"""
+
+LATE_DELIVERY_PROFILE = f"""
+WITH {FILES}, {LINES},
+delays AS (
+    SELECT *, business_date - trans_date::DATE AS days_late,
+           cume_dist() OVER (PARTITION BY business_date ORDER BY trans_date::DATE DESC) AS share_within
+    FROM new_transactions)
+SELECT business_date, days_late::INT AS days_late, count(*) AS transactions, {total()} AS total_amt, share_within
+FROM delays GROUP BY ALL"""

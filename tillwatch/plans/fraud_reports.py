@@ -11,7 +11,7 @@ from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
 from tillwatch.schemas import CORE_TABLES, LITERAL_MART, MART, TRANSACTION_FILES
 from tillwatch.session import materialize
-from tillwatch.sources.export import read_csv_export
+from tillwatch.sources.export import export_workbooks, read_csv_export, read_workbook_export
 from tillwatch.sources.transaction_files import valid_lines
 from tillwatch.warehouse.facts import new_transactions
 from tillwatch.warehouse.mart import export_mart, rebuild_report
@@ -119,3 +119,12 @@ def fraud_mart_export(spark: SparkSession, data_dir: str, work_dir: str | None =
     space = Workspace(spark, data_dir, work_dir)
     space.publish(MART, Ledger(spark, data_dir).report())
     return read_csv_export(spark, export_mart(space.store(), space.locations.export))
+
+
+def fraud_mart_workbooks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Export the whole mart as sorted XLSX workbooks with the event types spelt out; read them back."""
+    space = Workspace(spark, data_dir, work_dir)
+    mart = space.publish(MART, Ledger(spark, data_dir).report())
+    folder = f"{space.locations.export}/workbooks_{space.store().version:08d}"
+    export_workbooks(mart, folder)
+    return read_workbook_export(spark, folder)

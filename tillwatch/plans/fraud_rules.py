@@ -136,7 +136,6 @@ def fraud_threshold_backtest(
     per_client = (
         client_sequences(rows, before=max(setting.length for setting in settings) - 1)
         .selectExpr("client_id", *(f"{setting.condition} AS {hit}" for setting, hit in zip(settings, hits)))
-        .where(" OR ".join(hits))
         .groupBy("client_id")
         .agg(*exprs(*(f"count_if({hit}) AS {hit}" for hit in hits)))
     )

@@ -28,6 +28,10 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def uri(self, path: str) -> str:
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)

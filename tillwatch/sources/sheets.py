@@ -5,9 +5,7 @@ has outgrown that format comes under the same name as Parquet, with its ``row_no
 """
 
 from collections.abc import Sequence
-from itertools import batched
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ from tillwatch.sources.landing import BLACKLIST_FEED, TERMINAL_FEED, Delivery, F
 # A workbook stores a date as the number of days since this one.
 _SERIAL_DAY_ZERO = "DATE '1899-12-30'"
 _DATE_CELLS = ("entry_dt",)
-_ROWS_PER_BATCH = 10_000
 
 _TERMINAL_FAULT = "IF(nullif(terminal_id, '') IS NULL, 'NO_ID', NULL)"
 _LISTING_FAULT = f"""CASE WHEN nullif(passport_num, '') IS NULL THEN 'NO_PASSPORT'
@@ -44,16 +41,6 @@ def read_sheets(spark: SparkSession, feed: Feed, deliveries: Sequence[Delivery])
 
 def _read_workbooks(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> DataFrame:
     columns = [name for name in feed.raw.columns if name not in ("file_name", "row_no")]
-    offsets = {path.rpartition("/")[2]: n * workbook.MAX_ROWS for n, path in enumerate(paths)}
-
-    def decode(batches):
-        for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"]):
-                rows = workbook.read_rows(content, len(columns))
-                next(rows, None)
-                for chunk in batched(rows, _ROWS_PER_BATCH):
-                    decoded = pd.DataFrame(chunk, columns=["row_no", "cells", "numeric"])
-                    yield decoded.assign(row_no=decoded["row_no"] + offsets[name])
 
     def cell(index: int, name: str) -> str:
         text = f"cells[{index}]"
@@ -62,8 +49,7 @@ def _read_workbooks(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> Da
         day = f"{_SERIAL_DAY_ZERO} + try_cast(try_cast({text} AS DOUBLE) AS INT)"
         return f"IF(numeric[{index}], CAST({day} AS STRING), {text}) AS {name}"
 
-    contents = spark.read.format("binaryFile").load(list(paths)).select("_metadata.file_name", "content")
-    rows = contents.mapInPandas(decode, "row_no bigint, cells array<string>, numeric array<boolean>")
+    rows = workbook.read_workbooks(spark, paths, len(columns))
     return rows.selectExpr("row_no", *(cell(index, name) for index, name in enumerate(columns)))
 
 
