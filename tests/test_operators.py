@@ -14,6 +14,7 @@ from tillwatch.functions.dates import OPEN_END
 from tillwatch.operators.graphs import component_roots, nearest_origins
 from tillwatch.operators.near_matches import near_matches
 from tillwatch.operators.patterns import longest_probes
+from tillwatch.operators.rules import AmountProbe
 from tillwatch.operators.sequences import in_blocks, with_neighbours, with_run_numbers
 from tillwatch.operators.timelines import Period, timeline
 from tillwatch.schemas import CARDS
@@ -31,7 +32,7 @@ def test_neighbours_equal_lag_and_lead_however_time_is_sliced(spark, slice_secon
     plain = frame.selectExpr(
         "*", *(f"lag(value, {n}) {over}" for n in (1, 2, 3)), *(f"lead(value, {n}) {over}" for n in (1, 2))
     )
-    sliced = with_neighbours(frame, ["key"], ["time", "id"], ["value"], 3, 2, slice_seconds)
+    sliced = with_neighbours(frame, ["key"], ["time", "id"], ["value"], slice_seconds, before=3, after=2)
     assert_same_rows(sliced, plain.collect())
 
 
@@ -75,7 +76,7 @@ def test_a_long_probe_is_cut_at_the_span_and_nowhere_else(spark):
         for n in range(300)
     ]
     ddl = "trans_id string, client_id string, trans_date timestamp_ntz, oper_result string, amt decimal(9,2)"
-    [probe] = longest_probes(small_frame(spark, rows, ddl)).collect()
+    [probe] = longest_probes(small_frame(spark, rows, ddl), AmountProbe(), slice_seconds=600).collect()
     assert (probe.trans_id, probe.chain_length, probe.first_trans_id, probe.span_seconds) == ("299", 120, "180", 1190)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions import exprs
-from tillwatch.operators.joins import join_lookup
+from tillwatch.operators.joins import hot_keys, join_lookup
 from tillwatch.plans.ledger import Ledger
 from tillwatch.session import materialize
 
@@ -60,7 +60,8 @@ def anomaly_scores(rows: DataFrame) -> DataFrame:
     cities = visits.where("city IS NOT NULL").groupBy("city").agg(*exprs(popularity))
     profiles = join_lookup(visits.selectExpr("client_id", "city", "ops AS ops_here"), cities, "city", "left")
     profiles = join_lookup(profiles, visits.groupBy("client_id").agg(*sums), "client_id")
-    profiled = join_lookup(events, profiles.withColumnRenamed("city", "place"), "client_id", also="city <=> place")
+    profiles = profiles.withColumnRenamed("city", "place")
+    profiled = join_lookup(events, profiles, "client_id", also="city <=> place", hot=hot_keys(events, "client_id"))
 
     ops_in_band = f"array({', '.join(_BANDS)})[band]"
     band_share = f"array({', '.join(general(band, 'ops') for band in _BANDS)})[band]"

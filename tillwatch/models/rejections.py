@@ -6,7 +6,6 @@ from tillwatch.functions import exprs
 from tillwatch.functions.dates import literal
 from tillwatch.functions.money import REJECTED, SUCCEEDED
 from tillwatch.models.training import holdout_start, train_classifier, with_probability
-from tillwatch.operators.joins import join_lookup
 from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
 from tillwatch.session import materialize
@@ -58,7 +57,7 @@ def reject_model(spark: SparkSession, data_dir: str, work_dir: str | None = None
     [(base_rate,)] = past.selectExpr("coalesce(avg(CAST(rejected AS INT)), 0D)").collect()
     sums = exprs(*(f"sum({own}) AS {name}" for name, own in _TALLIES.items()))
     records = materialize(past.where("card_num IS NOT NULL").groupBy("card_num").agg(*sums))
-    inputs = join_lookup(rows, records, "card_num", "left").selectExpr(
+    inputs = ledger.traffic.join(rows, records, "card_num", "left").selectExpr(
         *rows.columns,
         f"{base_rate}D AS base_rate",
         *(f"coalesce({name} - IF(is_past, {own}, 0), 0) AS {name}" for name, own in _TALLIES.items()),

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import literal, seconds_between
 from tillwatch.operators.enrichment import FULL_NAME, operations
-from tillwatch.operators.joins import join_lookup
+from tillwatch.operators.joins import HotKeys, join_lookup
 from tillwatch.operators.rules import RULE_INPUTS, AmountProbe, TwoCities
 from tillwatch.operators.sequences import with_neighbours
+from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS, Table
 
 # The literal probe takes two rejections, and lets an amount repeat.
@@ -29,12 +30,12 @@ def _counted(rows: DataFrame, *columns: str) -> DataFrame:
     return chosen.groupBy(*chosen.columns).agg(*exprs("count(1) AS copies"))
 
 
-def _times(left: DataFrame, right: DataFrame, link: str) -> DataFrame:
-    joined = join_lookup(left, right.withColumnRenamed("copies", "matches"), link, "left")
+def _times(left: DataFrame, right: DataFrame, link: str, hot: HotKeys | None = None) -> DataFrame:
+    joined = join_lookup(left, right.withColumnRenamed("copies", "matches"), link, "left", hot=hot)
     return joined.withColumns(named(copies="copies * coalesce(matches, 1)")).drop("matches")
 
 
-def combinations(read: Callable[[Table], DataFrame]) -> DataFrame:
+def combinations(read: Callable[[Table], DataFrame], traffic: Traffic) -> DataFrame:
     """The distinct combinations of a transaction with versions, and the ``copies`` of each."""
     start = "effective_from_dt AS"
     listed = read(BLACKLIST).where("passport_num IS NOT NULL")
@@ -63,15 +64,15 @@ def combinations(read: Callable[[Table], DataFrame]) -> DataFrame:
     )
     holders = _times(accounts, _times(clients, listings, "passport_num"), "client")
     transactions = _counted(operations(read(TRANSACTIONS), *RULE_INPUTS), "*")
-    with_cards = _times(transactions, _times(cards, holders, "account_num"), "card_num")
-    return _times(with_cards, terminals, "terminal")
+    with_cards = _times(transactions, _times(cards, holders, "account_num"), "card_num", traffic.hot.get("card_num"))
+    return _times(with_cards, terminals, "terminal", traffic.hot.get("terminal"))
 
 
-def literal_verdicts(combined: DataFrame, run_day: date) -> DataFrame:
+def literal_verdicts(combined: DataFrame, run_day: date, slice_seconds: int) -> DataFrame:
     """Report rows with their ``copies``. The two-cities rule marks the *earlier* of a pair here."""
     order = ["trans_date", "trans_id", "card_start", "account_start", "client_start", "terminal_start"]
     probed = ["trans_date", "oper_result", "amt"]
-    sequences = with_neighbours(combined, ["client_id"], order, [*probed, "city", "copies"], 2, 1)
+    sequences = with_neighbours(combined, ["client_id"], order, [*probed, "city", "copies"], slice_seconds, 2, 1)
     # Two steps back lies another copy of the previous combination, if it has several.
     sequences = sequences.withColumns(
         named(**{f"prev2_{c}": f"IF(prev1_copies > 1, prev1_{c}, prev2_{c})" for c in probed})

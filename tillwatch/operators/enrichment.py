@@ -14,7 +14,8 @@ from tillwatch.functions import exprs
 from tillwatch.functions.dates import day_of
 from tillwatch.functions.text import spaced
 from tillwatch.operators.joins import join_lookup
-from tillwatch.operators.timelines import Period, follow, in_force_on, look_up, timeline
+from tillwatch.operators.timelines import follow, in_force_on, timeline
+from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, Dimension, Table
 
 FULL_NAME = spaced("last_name", "first_name", "patronymic")
@@ -50,11 +51,15 @@ def portfolio_on(read: Callable[[Table], DataFrame], day: date) -> DataFrame:
 
 
 class Lookups:
-    """The timelines of the four dimensions over ``period``. ``read`` supplies the stored tables."""
+    """The timelines of the four dimensions over the days of some ``traffic``, by default all days.
 
-    def __init__(self, read: Callable[[Table], DataFrame], period: Period):
+    ``read`` supplies the stored tables.
+    """
+
+    def __init__(self, read: Callable[[Table], DataFrame], traffic: Traffic = Traffic()):
         self._read = read
-        self.period = period
+        self.traffic = traffic
+        self.period = traffic.period
 
     def terminals(self, *attributes: str) -> DataFrame:
         """By ``terminal``: ``city`` and the further ``attributes``."""
@@ -112,13 +117,13 @@ class Lookups:
         )
 
     def with_city(self, rows: DataFrame, *attributes: str) -> DataFrame:
-        return look_up(rows, self.terminals(*attributes), "terminal")
+        return self.traffic.look_up(rows, self.terminals(*attributes), "terminal")
 
     def with_account(self, rows: DataFrame) -> DataFrame:
-        return look_up(rows, self.cards(), "card_num")
+        return self.traffic.look_up(rows, self.cards(), "card_num")
 
     def with_client(self, rows: DataFrame) -> DataFrame:
-        return look_up(rows, self.cards(self.clients()), "card_num")
+        return self.traffic.look_up(rows, self.cards(self.clients()), "card_num")
 
     def with_vetted_client(self, rows: DataFrame) -> DataFrame:
-        return look_up(rows, self.vetted_cards(), "card_num")
+        return self.traffic.look_up(rows, self.vetted_cards(), "card_num")

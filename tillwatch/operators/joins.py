@@ -1,20 +1,58 @@
-"""Joining many rows per key to few rows per key."""
+"""Joining many rows per key to few rows per key, when one key may hold a third of the rows."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The keys that hold at least this share of the rows, so at most a hundred, with the share of each.
+HOT_SHARE = 0.01
+HotKeys = Mapping[str | None, float]
+
+# Several salts per task's worth of rows even out the luck of the hash.
+_SALTS_PER_TASK = 8
+
+
+def frequent(key: str) -> str:
+    """A sketch aggregate of fixed size that finds every hot value of ``key``, null included."""
+    return f"approx_top_k({key}, {round(1 / HOT_SHARE)}, 1024)"
+
+
+def hot_among(frequent_keys: Iterable[tuple[str | None, int]], rows: int) -> HotKeys:
+    return {key: count / rows for key, count in frequent_keys if count >= HOT_SHARE * rows}
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """Find the hot values of ``key`` in one scan, without a shuffle."""
+    return hot_among(*rows.selectExpr(frequent(key), "count(1)").collect()[0])
+
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", also: str = "true"
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", also: str = "true", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join ``rows``, where one ``key`` may be very frequent, to a ``lookup`` without null keys.
+    """Join ``rows`` to a ``lookup`` without null keys. ``also`` is a further condition on both.
 
-    Spark broadcasts the lookup if it measures as small. Otherwise adaptive execution splits the
-    hot key over many tasks, but only when both sides come straight from a shuffle, and a lookup
-    that was just grouped by the key is not shuffled again. Null-safe equality hashes the key
-    differently, which gives the lookup that shuffle and keeps the join splittable.
+    Spark broadcasts the lookup if it measures as small. Otherwise a frequent key is kept from
+    filling one task in two ways:
 
-    ``also`` is a further condition on the columns of both sides.
+    - Transactions with one of the ``hot`` keys are salted by their ``trans_id``, and only those
+      keys' lookup rows are repeated for each salt.
+    - Adaptive execution splits what is still too large, but only when both sides come straight from
+      a shuffle, and a lookup that was just grouped by the key is not shuffled again. Null-safe
+      equality hashes the key differently, which gives the lookup that shuffle.
     """
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
-    return rows.join(lookup, F.expr(f"{key} <=> _lookup_key AND ({also})"), how).drop("_lookup_key")
+    condition = f"{key} <=> _lookup_key AND ({also})"
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if hot else 0
+    salts = {value: math.ceil(share * tasks * _SALTS_PER_TASK) for value, share in (hot or {}).items()}
+    salts = {value: count for value, count in salts.items() if count > _SALTS_PER_TASK // 2}
+    if salts:
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64("trans_id"), _salts_of(key, salts)) + 1)
+        lookup = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(1), _salts_of("_lookup_key", salts))))
+        condition += " AND _salt = _lookup_salt"
+    return rows.join(lookup, F.expr(condition), how).drop("_lookup_key", "_salt", "_lookup_salt")
+
+
+def _salts_of(key: str, salts: Mapping[str | None, int]) -> Column:
+    return F.coalesce(*(F.when(F.col(key).eqNullSafe(value), count) for value, count in salts.items()), F.lit(1))

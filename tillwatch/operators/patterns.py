@@ -15,7 +15,7 @@ from tillwatch.operators.sequences import in_blocks, sum_until, trailing_sum
 _SECOND = f"{epoch_seconds('trans_date')} AS second"
 
 
-def longest_probes(rows: DataFrame, rule: AmountProbe = AmountProbe()) -> DataFrame:
+def longest_probes(rows: DataFrame, rule: AmountProbe, slice_seconds: int) -> DataFrame:
     """Each success that meets ``rule``, with its longest chain of rejections within the span."""
     below = "<" if rule.strict else "<="
 
@@ -24,7 +24,7 @@ def longest_probes(rows: DataFrame, rule: AmountProbe = AmountProbe()) -> DataFr
         return f"{earlier}{REJECTED} AND {later}amt {below} {earlier}amt AND {gap} < {rule.seconds}"
 
     links = (
-        client_sequences(rows, before=2)
+        client_sequences(rows, slice_seconds, before=2)
         .where(f"{linked('prev1_', '')} AND ({REJECTED} OR {SUCCEEDED})")
         .selectExpr("*", _SECOND, f"({linked('prev2_', 'prev1_')}) IS NOT TRUE AS opens_chain")
     )

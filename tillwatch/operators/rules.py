@@ -10,7 +10,7 @@ from tillwatch.functions.dates import HOUR, MINUTE, seconds_between, time_slice
 from tillwatch.functions.money import SUCCEEDED
 from tillwatch.operators.enrichment import Lookups
 from tillwatch.operators.joins import join_lookup
-from tillwatch.operators.sequences import SLICE_SECONDS, with_neighbours
+from tillwatch.operators.sequences import with_neighbours
 from tillwatch.operators.timelines import look_up
 
 # The event types in order of priority, with the wording that investigators know them by.
@@ -50,6 +50,11 @@ class TwoCities:
     def condition(self) -> str:
         return f"city <> prev1_city AND {seconds_since(1)} < {self.seconds}"
 
+    @property
+    def evidence(self) -> list[str]:
+        previous = ["prev1_trans_id AS prev_trans_id", "prev1_city AS prev_city"]
+        return ["city", *previous, f"{seconds_since(1)} AS gap_seconds"]
+
 
 @dataclass(frozen=True)
 class AmountProbe:
@@ -81,6 +86,13 @@ class AmountProbe:
             later = f"prev{n}_amt"
         return " AND ".join([*tests, f"{seconds_since(self.rejections)} < {self.seconds}"])
 
+    @property
+    def evidence(self) -> list[str]:
+        return ["amt", f"prev{self.rejections}_trans_id AS first_trans_id", f"prev{self.rejections}_amt AS first_amt"]
+
+
+SequenceRule = TwoCities | AmountProbe
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -95,44 +107,34 @@ class Rules:
         return max(self.two_cities.seconds, self.amount_probe.seconds)
 
 
-def client_sequences(
-    rows: DataFrame, before: int, after: int = 0, slice_seconds: int = SLICE_SECONDS
-) -> DataFrame:
+def client_sequences(rows: DataFrame, slice_seconds: int, before: int, after: int = 0) -> DataFrame:
     """Add the neighbours in each client's sequence, over all cards, by time and then id."""
-    carry = [c for c in ("trans_id", "trans_date", "city", "oper_result", "amt") if c in rows.columns]
     order = ["trans_date", "trans_id"]
-    return with_neighbours(rows, ["client_id"], order, carry, before, after, slice_seconds)
+    carry = [name for name in (*order, "city", "oper_result", "amt", "is_new") if name in rows.columns]
+    return with_neighbours(rows, ["client_id"], order, carry, slice_seconds, before, after)
 
 
-def near(
-    rows: DataFrame,
-    anchors: DataFrame,
-    seconds: int,
-    steps: Sequence[int],
-    time: str = "trans_date",
-    how: str = "left_semi",
-) -> DataFrame:
+def near(rows: DataFrame, anchors: DataFrame, seconds: int, steps: Sequence[int]) -> DataFrame:
     """The ``rows`` that are close in time to one of the same client's ``anchors``.
 
     Time is cut into stretches of ``seconds``. A row is close if it lies one of ``steps`` stretches
     after an anchor's, so ``(-1, 0)`` covers all that a rule looking ``seconds`` back can see.
-    ``left_anti`` gives the other rows.
     """
-    anchor = time_slice("trans_date", seconds)
-    stretches = ", ".join(f"{anchor} + {step}" for step in steps)
-    wanted = anchors.where("client_id IS NOT NULL").selectExpr(
-        "client_id", f"explode(array({stretches})) AS _stretch"
-    )
-    same_stretch = f"{time_slice(time, seconds)} = _stretch"
-    return join_lookup(rows, wanted.distinct(), "client_id", how, same_stretch)
+    stretch = time_slice("trans_date", seconds)
+    stretches = ", ".join(f"{stretch} + {step}" for step in steps)
+    wanted = anchors.where("client_id IS NOT NULL").selectExpr("client_id", f"explode(array({stretches})) AS _stretch")
+    return join_lookup(rows, wanted.distinct(), "client_id", "left_semi", f"{stretch} = _stretch")
 
 
-def with_verdicts(
-    rows: DataFrame, rules: Rules = Rules(), slice_seconds: int = SLICE_SECONDS
-) -> DataFrame:
+def beside(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Both sets of operations, told apart by ``is_new``."""
+    return old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
+
+
+def with_verdicts(rows: DataFrame, rules: Rules, slice_seconds: int) -> DataFrame:
     """Add ``event_type``, the first rule met or null, to distinct, fully enriched operations."""
     vetted = rows.selectExpr("*", f"{VALIDITY_VERDICT} AS invalid")
-    sequences = client_sequences(vetted, rules.amount_probe.rejections, 0, slice_seconds)
+    sequences = client_sequences(vetted, slice_seconds, before=rules.amount_probe.rejections)
     return sequences.selectExpr(
         *rows.columns,
         f"""CASE WHEN invalid IS NOT NULL OR client_id IS NULL THEN invalid
@@ -161,34 +163,6 @@ def as_report(judged: DataFrame, lookups: Lookups, report_day: str = "trans_day
     )
 
 
-def two_city_hits(rows: DataFrame, rule: TwoCities = TwoCities()) -> DataFrame:
-    """The later operation of each pair that meets ``rule``, whatever the other rules say."""
-    return (
-        client_sequences(rows, before=1)
-        .where(rule.condition)
-        .selectExpr(
-            "trans_id",
-            "client_id",
-            "trans_date AS event_dt",
-            "city",
-            "prev1_trans_id AS prev_trans_id",
-            "prev1_city AS prev_city",
-            f"{seconds_since(1)} AS gap_seconds",
-        )
-    )
-
-
-def amount_probe_hits(rows: DataFrame, rule: AmountProbe = AmountProbe()) -> DataFrame:
-    """Each success that meets ``rule``, with the first of its ``rule.length`` operations."""
-    return (
-        client_sequences(rows, before=rule.rejections)
-        .where(rule.condition)
-        .selectExpr(
-            "trans_id",
-            "client_id",
-            "trans_date AS event_dt",
-            "amt",
-            f"prev{rule.rejections}_trans_id AS first_trans_id",
-            f"prev{rule.rejections}_amt AS first_amt",
-        )
-    )
+def hits(sequences: DataFrame, rule: SequenceRule) -> DataFrame:
+    """The last operation of each pattern that meets ``rule``, whatever the other rules say."""
+    return sequences.where(rule.condition).selectExpr("trans_id", "client_id", "trans_date AS event_dt", *rule.evidence)

@@ -5,15 +5,22 @@ the ledger. These operators cut every key's rows into slices of time, work on th
 parallel, and then carry across the cuts only what the next slice needs.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tillwatch.functions import exprs, named
-from tillwatch.functions.dates import MINUTE, time_slice
+from tillwatch.functions.dates import DAY, time_slice
 
-# A month in about 4,000 slices. Narrow it when the data covers less time.
-SLICE_SECONDS = 10 * MINUTE
+
+def balanced_slice(days: int, rows_on_busiest_day: int) -> int:
+    """The slice, in seconds, for which neither pass of ``with_neighbours`` has a large group.
+
+    Narrow slices shrink the groups of the first pass and swell those of the second. Balanced, both
+    are of the order of √rows: millions of rows in a table of trillions.
+    """
+    return max(1, min(DAY, round(4 * DAY * math.sqrt(days / max(rows_on_busiest_day, 1)))))
 
 
 def with_neighbours(
@@ -21,9 +28,9 @@ def with_neighbours(
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
+    slice_seconds: int,
     before: int = 0,
     after: int = 0,
-    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Add ``prev<n>_<column>`` and ``next<n>_<column>`` for each of the ``carry`` columns.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import OPEN_END, day_of, literal
-from tillwatch.operators.joins import join_lookup
+from tillwatch.operators.joins import HotKeys, join_lookup
 
 START_DAY = day_of("effective_from_dt")
 
@@ -30,9 +30,8 @@ class Period:
     last: date = OPEN_END
 
     @classmethod
-    def of(cls, transactions: DataFrame, margin_seconds: int = 0) -> "Period":
-        """The days that ``transactions`` span, from a scan of one column; one day if there are none."""
-        [(earliest, latest)] = transactions.selectExpr("min(trans_date)", "max(trans_date)").collect()
+    def spanning(cls, earliest: datetime | None, latest: datetime | None, margin_seconds: int = 0) -> "Period":
+        """The days of two times and all between; a single day if there are no times."""
         if earliest is None:
             return cls(OPEN_END, OPEN_END)
         margin = timedelta(seconds=margin_seconds)
@@ -134,7 +133,7 @@ def follow(spans: DataFrame, linked: DataFrame, link: str) -> DataFrame:
     )
 
 
-def look_up(rows: DataFrame, spans: DataFrame, link: str, day: str = "trans_day") -> DataFrame:
-    """Give each row the attributes in force on its ``day``. No row is lost or multiplied."""
-    joined = join_lookup(rows, _as_lookup(spans), link, "left", f"{day} BETWEEN _from AND _to")
+def look_up(rows: DataFrame, spans: DataFrame, link: str, hot: HotKeys | None = None) -> DataFrame:
+    """Give each row the attributes in force on its ``trans_day``. No row is lost or multiplied."""
+    joined = join_lookup(rows, _as_lookup(spans), link, "left", "trans_day BETWEEN _from AND _to", hot)
     return joined.drop("_from", "_to")

@@ -75,7 +75,7 @@ def with_adjacent_versions(
     versions: DataFrame, keys: Sequence[str], carry: Sequence[str], before: int = 0, after: int = 0
 ) -> DataFrame:
     """``with_neighbours`` along each key's chain of distinct versions."""
-    return with_neighbours(versions, keys, ["effective_from_dt"], carry, before, after, DAY)
+    return with_neighbours(versions, keys, ["effective_from_dt"], carry, DAY, before, after)
 
 
 def rechain(versions: DataFrame, key: str) -> DataFrame:

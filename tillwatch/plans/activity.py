@@ -32,11 +32,11 @@ def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = MIN
     They have different ids, so unlike a row that was loaded twice they took the money twice.
     """
     charge = ["card_num", "terminal", "oper_type", "amt"]
-    rows = Ledger(spark, data_dir).once(*charge, "oper_result")
-    charges = rows.where(f"{SUCCEEDED} AND amt > 0").dropna(subset=charge)
+    ledger = Ledger(spark, data_dir)
+    charges = ledger.once(*charge, "oper_result").where(f"{SUCCEEDED} AND amt > 0").dropna(subset=charge)
     order = ["trans_date", "trans_id"]
     return (
-        with_neighbours(charges, charge, order, carry=order, before=1)
+        with_neighbours(charges, charge, order, order, ledger.traffic.slice_seconds, before=1)
         .selectExpr(
             "trans_id",
             "prev1_trans_id AS prev_trans_id",

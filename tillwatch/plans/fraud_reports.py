@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions import exprs
 from tillwatch.operators.all_versions import combinations, literal_verdicts, written_out
 from tillwatch.operators.enrichment import Lookups, operations
-from tillwatch.operators.rules import EVENT_TYPES, RULE_INPUTS, Rules, near, with_verdicts
-from tillwatch.operators.timelines import Period, look_up
+from tillwatch.operators.rules import EVENT_TYPES, RULE_INPUTS, Rules, beside, near, with_verdicts
+from tillwatch.operators.traffic import Traffic
 from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
 from tillwatch.schemas import CORE_TABLES, LITERAL_MART, MART, TRANSACTION_FILES
@@ -27,7 +27,8 @@ def fraud_report_as_of(spark: SparkSession, data_dir: str, rules: Rules = Rules(
 
 
 def _literal_report(ledger: Ledger) -> DataFrame:
-    return literal_verdicts(combinations(ledger.tables.read), run_day=ledger.period.last)
+    combined = combinations(ledger.tables.read, ledger.traffic)
+    return literal_verdicts(combined, ledger.period.last, ledger.traffic.slice_seconds)
 
 
 def fraud_report_literal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -73,17 +74,18 @@ def fraud_late_restatement(spark: SparkSession, data_dir: str, rules: Rules = Ru
     ledger = Ledger(spark, data_dir)
     staged = materialize(valid_lines(ledger.tables.read(TRANSACTION_FILES)))
     added = materialize(operations(new_transactions(staged, ledger.transactions), *RULE_INPUTS))
-    lookups = Lookups(ledger.tables.read, Period.of(added, margin_seconds=rules.look_back))
+    traffic = Traffic.of(added, margin_seconds=rules.look_back)
+    lookups = Lookups(ledger.tables.read, traffic)
     cards = materialize(lookups.card_validity())
 
-    new = look_up(added, cards, "card_num")
-    held = look_up(ledger.rows(*RULE_INPUTS).where(lookups.period.holds("trans_day")), cards, "card_num")
+    new = traffic.look_up(added, cards, "card_num")
+    held = traffic.look_up(ledger.rows(*RULE_INPUTS).where(traffic.period.holds("trans_day")), cards, "card_num")
     around = near(held, new, rules.look_back, steps=(-1, 0, 1)).distinct()
-    together = around.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
-    together = materialize(lookups.with_city(together))
+    together = materialize(lookups.with_city(beside(around, new)))
 
     def verdicts(rows: DataFrame, label: str, *columns: str) -> DataFrame:
-        return with_verdicts(rows, rules).selectExpr("trans_id", *columns, f"coalesce(event_type, 'NONE') AS {label}")
+        judged = with_verdicts(rows, rules, traffic.slice_seconds)
+        return judged.selectExpr("trans_id", *columns, f"coalesce(event_type, 'NONE') AS {label}")
 
     old = verdicts(together.where("NOT is_new"), "old_type", "trans_date AS event_dt", "client_id")
     return old.join(verdicts(together, "new_type"), "trans_id").where("old_type <> new_type")

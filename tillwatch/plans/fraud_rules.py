@@ -13,9 +13,9 @@ from tillwatch.operators.rules import (
     PASSPORT_LISTED,
     RULE_INPUTS,
     AmountProbe,
+    SequenceRule,
     TwoCities,
-    client_sequences,
-    two_city_hits,
+    hits,
 )
 from tillwatch.plans.ledger import Ledger
 
@@ -55,8 +55,8 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the next one and the two before it in its client's sequence."""
-    rows = Ledger(spark, data_dir).of_clients("city", "oper_result", "amt")
-    return client_sequences(rows, before=2, after=1).selectExpr(
+    sequences = Ledger(spark, data_dir).sequences("city", "oper_result", "amt", before=2, after=1)
+    return sequences.selectExpr(
         "trans_id",
         "client_id",
         "trans_date",
@@ -111,12 +111,13 @@ def fraud_rule_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rule_two_cities(spark: SparkSession, data_dir: str, rule: TwoCities = TwoCities()) -> DataFrame:
     """A client's consecutive operations in different cities within an hour; the later is the hit."""
-    return two_city_hits(Ledger(spark, data_dir).of_clients("city"), rule)
+    return hits(Ledger(spark, data_dir).sequences("city", before=1), rule)
 
 
 def fraud_rule_amount_probe(spark: SparkSession, data_dir: str, rule: AmountProbe = AmountProbe()) -> DataFrame:
     """Successes that end a run of ever smaller rejected amounts, with the whole run's extent."""
-    return longest_probes(Ledger(spark, data_dir).of_clients("oper_result", "amt"), rule)
+    ledger = Ledger(spark, data_dir)
+    return longest_probes(ledger.of_clients("oper_result", "amt"), rule, ledger.traffic.slice_seconds)
 
 
 def cities_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,24 +126,24 @@ def cities_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_threshold_backtest(
-    spark: SparkSession, data_dir: str, settings: tuple[TwoCities | AmountProbe, ...] = BACKTEST_SETTINGS
+    spark: SparkSession, data_dir: str, settings: tuple[SequenceRule, ...] = BACKTEST_SETTINGS
 ) -> DataFrame:
     """How many alerts, for how many clients, each of the ``settings`` would have raised.
 
     All settings are judged in one pass over the sequences, independently of each other.
     """
-    rows = Ledger(spark, data_dir).of_clients("city", "oper_result", "amt")
-    hits = [f"hit{number}" for number in range(len(settings))]
+    tried = {f"hit{number}": setting for number, setting in enumerate(settings)}
     per_client = (
-        client_sequences(rows, before=max(setting.length for setting in settings) - 1)
-        .selectExpr("client_id", *(f"{setting.condition} AS {hit}" for setting, hit in zip(settings, hits)))
+        Ledger(spark, data_dir)
+        .sequences("city", "oper_result", "amt", before=max(setting.length for setting in settings) - 1)
+        .selectExpr("client_id", *(f"{setting.condition} AS {hit}" for hit, setting in tried.items()))
         .groupBy("client_id")
-        .agg(*exprs(*(f"count_if({hit}) AS {hit}" for hit in hits)))
+        .agg(*exprs(*(f"count_if({hit}) AS {hit}" for hit in tried)))
     )
     outcomes = ", ".join(
         f"""struct('{setting.event_type}' AS rule, {setting.seconds // MINUTE} AS span_minutes,
                    {setting.length} AS min_chain, {setting.strict} AS is_strict,
                    coalesce(sum({hit}), 0) AS hits, count_if({hit} > 0) AS hit_clients)"""
-        for setting, hit in zip(settings, hits)
+        for hit, setting in tried.items()
     )
     return per_client.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")

@@ -129,7 +129,7 @@ def compromised_terminals(spark: SparkSession, data_dir: str, min_victims: int =
     visits = ledger.rows("card_num", "terminal").where("card_num IS NOT NULL AND terminal IS NOT NULL")
     in_lead_up = f"{seconds_between('trans_date', 'alerted_at')} BETWEEN {HOUR} AND {7 * DAY}"
     return (
-        join_lookup(visits, victims, "card_num", "left")
+        ledger.traffic.join(visits, victims, "card_num", "left")
         .groupBy("terminal", "card_num")
         .agg(*exprs(f"any({in_lead_up}) AS is_victim"))
         .groupBy("terminal")
@@ -186,7 +186,7 @@ def expiry_watchlist(spark: SparkSession, data_dir: str, days_ahead: int = 30) -
     )
     last_week = ledger.rows("card_num").where(Period(run_day - timedelta(6), run_day).holds("trans_day"))
     use = (
-        join_lookup(last_week, expiring.select("card_num"), "card_num", "left_semi")
+        ledger.traffic.join(last_week, expiring.select("card_num"), "card_num", "left_semi")
         .groupBy("card_num")
         .agg(*exprs("count(DISTINCT trans_id) AS recent_ops"))
     )

@@ -5,8 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.enrichment import Lookups, operations
-from tillwatch.operators.rules import RULE_INPUTS, Rules, as_report, with_verdicts
+from tillwatch.operators.rules import RULE_INPUTS, Rules, as_report, client_sequences, with_verdicts
 from tillwatch.operators.timelines import Period
+from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import TRANSACTIONS
 from tillwatch.sources.tables import open_tables
 
@@ -16,14 +17,18 @@ class Ledger:
         self.tables = open_tables(spark, data_dir)
         self.transactions = self.tables.read(TRANSACTIONS)
 
-    @cached_property
+    @property
     def period(self) -> Period:
-        """The days that have transactions. Versions outside them are dropped at the scan."""
-        return Period.of(self.transactions)
+        return self.traffic.period
+
+    @cached_property
+    def traffic(self) -> Traffic:
+        return Traffic.of(self.rows("card_num", "terminal"))
 
     @cached_property
     def lookups(self) -> Lookups:
-        return Lookups(self.tables.read, self.period)
+        """The dimensions on the days that have transactions; other versions are dropped at the scan."""
+        return Lookups(self.tables.read, self.traffic)
 
     def rows(self, *columns: str) -> DataFrame:
         """The stored rows, repeats included. A job that keeps few removes the repeats afterwards."""
@@ -39,10 +44,14 @@ class Ledger:
         rows = self.lookups.with_client(self.once("card_num", *stored)).where("client_id IS NOT NULL")
         return self.lookups.with_city(rows) if "city" in columns else rows
 
+    def sequences(self, *columns: str, before: int, after: int = 0) -> DataFrame:
+        """``of_clients`` with the neighbours in each client's sequence."""
+        return client_sequences(self.of_clients(*columns), self.traffic.slice_seconds, before, after)
+
     def judged(self, rules: Rules = Rules()) -> DataFrame:
         """Each transaction once, enriched, with the ``event_type`` of the first rule it meets."""
         enriched = self.lookups.with_city(self.lookups.with_vetted_client(self.once(*RULE_INPUTS)))
-        return with_verdicts(enriched, rules)
+        return with_verdicts(enriched, rules, self.traffic.slice_seconds)
 
     def report(self, rules: Rules = Rules()) -> DataFrame:
         return as_report(self.judged(rules), self.lookups)

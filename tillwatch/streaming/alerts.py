@@ -1,17 +1,25 @@
 """The fraud rules on a live stream of transactions, against histories fixed when the query starts."""
 
-from collections.abc import Callable
-from datetime import date
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.dates import DAY, day_of, midnight
 from tillwatch.operators.enrichment import Lookups, operations
-from tillwatch.operators.joins import join_lookup
-from tillwatch.operators.rules import VALIDITY_VERDICT, AmountProbe, TwoCities, amount_probe_hits, near, two_city_hits
-from tillwatch.operators.timelines import Period, look_up
+from tillwatch.operators.joins import hot_keys, join_lookup
+from tillwatch.operators.rules import (
+    VALIDITY_VERDICT,
+    AmountProbe,
+    SequenceRule,
+    TwoCities,
+    beside,
+    client_sequences,
+    hits,
+    near,
+    seconds_since,
+)
+from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import BLACKLIST, TRANSACTIONS, Table
 from tillwatch.session import in_parallel, materialize
 from tillwatch.sources.tables import Tables
@@ -67,10 +75,10 @@ BLACKLIST_MATCHES = table_by_day(
 
 def start_validity_alerts(transactions: DataFrame, dimensions: Tables, sink: Sink) -> StreamingQuery:
     """Keep ``VALIDITY_ALERTS``: operations with a void passport or without a valid contract."""
-    cards = materialize(Lookups(dimensions.read, Period()).vetted_cards().drop("fio"))
+    cards = materialize(Lookups(dimensions.read).vetted_cards().drop("fio"))
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        judged = look_up(batch, cards, "card_num").selectExpr(
+        judged = Traffic.of(batch).look_up(batch, cards, "card_num").selectExpr(
             "*", "trans_date AS event_dt", "passport_num AS passport", f"{VALIDITY_VERDICT} AS event_type"
         )
         alerts = judged.where("event_type IS NOT NULL")
@@ -79,60 +87,54 @@ def start_validity_alerts(transactions: DataFrame, dimensions: Tables, sink: Sin
     return sink.start(operations(transactions, "card_num"), [VALIDITY_ALERTS], apply)
 
 
-def _revise_alerts(
-    warehouse: Warehouse,
-    arrived: DataFrame,
-    days: set[date],
-    events: Table,
-    alerts: Table,
-    find: Callable[[DataFrame], DataFrame],
-    seconds: int,
-) -> None:
-    """Store the operations that ``arrived`` and judge again all that they can affect.
+def _start_sequence_rule(
+    stream: DataFrame, timelines: Mapping[str, DataFrame], rule: SequenceRule, events: Table, alerts: Table, sink: Sink
+) -> StreamingQuery:
+    """Keep ``alerts`` equal to what ``rule`` finds in all of the ``stream`` received so far.
 
-    A late operation may complete a pattern or fall into the middle of one and undo it. So the
-    client's alerts in the stretch of time behind it are replaced, not just added to.
+    A late operation may complete a pattern, or fall into the middle of one and undo it. So a batch
+    judges its own rows and also the stored ones that now have one of them close behind, and
+    replaces their alerts. It reads only the days it touches and sorts only its clients' hours.
     """
-    fresh = append_unseen(warehouse, events, arrived.where("client_id IS NOT NULL"), days)
-    in_reach = days_of(fresh, "trans_date", 2 * seconds, 2 * seconds)
-    if not in_reach:
-        return
-    context = near(warehouse.read(events, in_reach), fresh, seconds, steps=(-1, 0, 1))
-    affected = partial(near, anchors=fresh, seconds=seconds, steps=(0, 1), time="event_dt")
-    standing = affected(warehouse.read(alerts, in_reach), how="left_anti")
-    warehouse.replace(alerts, standing.unionByName(affected(find(context))), in_reach)
+    follows_news = " OR ".join(
+        f"prev{n}_is_new AND {seconds_since(n)} < {rule.seconds}" for n in range(1, rule.length)
+    )
+
+    def apply(warehouse: Warehouse, batch: DataFrame) -> None:
+        traffic, days = Traffic.of(batch), days_of(batch, "trans_date", rule.seconds, rule.seconds)
+        for link, spans in timelines.items():
+            batch = traffic.look_up(batch, spans, link)
+        known = warehouse.read(events, days)
+        new = append_unseen(warehouse, events, batch.where("client_id IS NOT NULL"), days)
+        together = beside(near(known, new, rule.seconds, steps=(-1, 0, 1)), new)
+        sequences = client_sequences(together, traffic.slice_seconds, before=rule.length - 1)
+        revised = materialize(sequences.where(f"IF(is_new, {rule.condition}, {follows_news})"))
+        standing = warehouse.read(alerts, days).join(revised, "trans_id", "left_anti")
+        warehouse.replace(alerts, standing.unionByName(hits(revised, rule)), days)
+
+    return sink.start(stream, [alerts, events], apply)
 
 
 def start_two_cities(
     transactions: DataFrame, dimensions: Tables, sink: Sink, rule: TwoCities = TwoCities()
 ) -> StreamingQuery:
-    """Keep ``TWO_CITY_ALERTS`` equal to what the batch rule finds in all rows received so far."""
-    lookups = Lookups(dimensions.read, Period())
+    """Keep ``TWO_CITY_ALERTS``: a client's consecutive operations in different cities."""
+    lookups = Lookups(dimensions.read)
     cards, terminals = in_parallel(
         transactions.sparkSession, lambda: materialize(lookups.holders()), lambda: materialize(lookups.terminals())
     )
-
-    def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        arrived = look_up(look_up(batch, cards, "card_num"), terminals, "terminal")
-        find, days = partial(two_city_hits, rule=rule), days_of(batch, "trans_date")
-        _revise_alerts(warehouse, arrived, days, CITY_EVENTS, TWO_CITY_ALERTS, find, rule.seconds)
-
-    return sink.start(operations(transactions, "card_num", "terminal"), [TWO_CITY_ALERTS, CITY_EVENTS], apply)
+    timelines = {"card_num": cards, "terminal": terminals}
+    stream = operations(transactions, *timelines)
+    return _start_sequence_rule(stream, timelines, rule, CITY_EVENTS, TWO_CITY_ALERTS, sink)
 
 
 def start_amount_probe(
     transactions: DataFrame, dimensions: Tables, sink: Sink, rule: AmountProbe = AmountProbe()
 ) -> StreamingQuery:
-    """Keep ``AMOUNT_PROBE_ALERTS`` equal to what the batch rule finds in all rows received so far."""
-    cards = materialize(Lookups(dimensions.read, Period()).holders())
-
-    def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        arrived = look_up(batch, cards, "card_num")
-        find, days = partial(amount_probe_hits, rule=rule), days_of(batch, "trans_date")
-        _revise_alerts(warehouse, arrived, days, AMOUNT_EVENTS, AMOUNT_PROBE_ALERTS, find, rule.seconds)
-
+    """Keep ``AMOUNT_PROBE_ALERTS``: successes that follow rejections of ever smaller amounts."""
+    timelines = {"card_num": materialize(Lookups(dimensions.read).holders())}
     stream = operations(transactions, "card_num", "oper_result", "amt")
-    return sink.start(stream, [AMOUNT_PROBE_ALERTS, AMOUNT_EVENTS], apply)
+    return _start_sequence_rule(stream, timelines, rule, AMOUNT_EVENTS, AMOUNT_PROBE_ALERTS, sink)
 
 
 def start_blacklist_matches(
@@ -143,11 +145,12 @@ def start_blacklist_matches(
     Both streams are remembered. A pair is written by the batch that brings the later of its two
     rows, whichever that is, and so exactly once.
     """
-    cards = materialize(Lookups(dimensions.read, Period()).holders("passport_num"))
+    cards = materialize(Lookups(dimensions.read).holders("passport_num"))
 
     def matches(events: DataFrame, entries: DataFrame) -> DataFrame:
         days_after = f"datediff({day_of('trans_date')}, entry_dt)"
-        return join_lookup(events, entries, "passport_num", also=f"abs({days_after}) <= {within_days}").selectExpr(
+        in_reach, hot = f"abs({days_after}) <= {within_days}", hot_keys(events, "passport_num")
+        return join_lookup(events, entries, "passport_num", also=in_reach, hot=hot).selectExpr(
             "*", "trans_date AS event_dt", "passport_num AS passport", f"{days_after} AS days_after"
         )
 
@@ -159,7 +162,7 @@ def start_blacklist_matches(
         found = matches(warehouse.read(PASSPORT_EVENTS, in_reach), new_entries)
 
         operated = batch.where("trans_id IS NOT NULL").drop(*BLACKLIST.columns)
-        arrived = look_up(operated, cards, "card_num").where("passport_num IS NOT NULL")
+        arrived = Traffic.of(operated).look_up(operated, cards, "card_num").where("passport_num IS NOT NULL")
         new_events = append_unseen(warehouse, PASSPORT_EVENTS, arrived, days_of(operated, "trans_date"))
         warehouse.append(BLACKLIST_MATCHES, found.unionByName(matches(new_events, warehouse.read(LISTING_EVENTS))))
 

@@ -10,11 +10,17 @@ from tillwatch.functions.money import REJECTED, SUCCEEDED, total
 from tillwatch.operators.enrichment import operations
 from tillwatch.operators.patterns import with_episode_numbers
 from tillwatch.schemas import TRANSACTIONS
-from tillwatch.session import materialize
 from tillwatch.streaming.feeds import Sink, StreamSpace
-from tillwatch.streaming.state import append_unseen, state_on_disk, table_by_day
+from tillwatch.streaming.state import append_unseen, table_by_day
 from tillwatch.warehouse.store import Warehouse, days_of
 
+_EVENT = {name: TRANSACTIONS.columns[name] for name in ("trans_id", "trans_date", "oper_result", "amt")}
+
+# What the queries remember of their input.
+TERMINAL_EVENTS = table_by_day("terminal_events", "trans_date", **_EVENT, terminal="string")
+CARD_EVENTS = table_by_day("card_events", "trans_date", **_EVENT, card_num="string")
+
+# What they report.
 REJECT_BURSTS = table_by_day(
     "reject_bursts",
     "period_start",
@@ -24,11 +30,6 @@ REJECT_BURSTS = table_by_day(
     rejects="bigint",
     rejected_amt="decimal(19,2)",
 )
-CARD_EVENTS = table_by_day(
-    "card_events",
-    "trans_date",
-    **{name: TRANSACTIONS.columns[name] for name in ("trans_id", "trans_date", "card_num", "oper_result", "amt")},
-)
 CARD_SESSIONS = table_by_day(
     "card_sessions",
     "last_event",
@@ -45,28 +46,31 @@ _TALLIES = ("count(1) AS ops", f"count_if({REJECTED}) AS rejects")
 def start_reject_bursts(transactions: DataFrame, sink: Sink, min_rejects: int = 3) -> StreamingQuery:
     """Keep ``REJECT_BURSTS``: 20-minute periods in which a terminal refused half or more.
 
-    A period starts every ten minutes. Spark's state store keeps the counts, without a watermark,
-    and hands on the periods that a batch changed. A late success can end a burst, so a changed
-    period is first taken out of the table and put back only if it still is one.
+    A period starts every ten minutes. A late success can end a burst, so each period that a batch
+    adds to is counted again, from the batch and the stored operations of just that period.
     """
-    periods = (
-        transactions.where("terminal IS NOT NULL")
-        .select("trans_id", "trans_date", "terminal", "oper_result", "amt")
-        .dropDuplicates(["trans_id"])
-        .groupBy("terminal", F.window("trans_date", "20 minutes", "10 minutes"))
-        .agg(*exprs(*_TALLIES, f"{total(where=REJECTED)} AS rejected_amt"))
-        .selectExpr("terminal", "window.start AS period_start", "ops", "rejects", "rejected_amt")
-    )
+    period, length = ["terminal", "period_start"], 20 * MINUTE
+
+    def in_periods(events: DataFrame) -> DataFrame:
+        sliding = events.withColumn("window", F.window("trans_date", f"{length} seconds", "10 minutes"))
+        return sliding.selectExpr("terminal", "window.start AS period_start", "oper_result", "amt")
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        changed = materialize(batch)
-        days = days_of(changed, "period_start")
-        standing = warehouse.read(REJECT_BURSTS, days).join(changed, ["terminal", "period_start"], "left_anti")
-        warehouse.replace(REJECT_BURSTS, standing.unionByName(changed.where("2 * rejects >= ops")), days)
-
-    # Rejections only ever grow, so a period with too few has never been in the table.
-    with state_on_disk(transactions.sparkSession):
-        return sink.start(periods.where(f"rejects >= {min_rejects}"), [REJECT_BURSTS], apply)
+        days = days_of(batch, "trans_date", length, length)
+        known = in_periods(warehouse.read(TERMINAL_EVENTS, days))
+        new = in_periods(append_unseen(warehouse, TERMINAL_EVENTS, batch, days))
+        changed = new.select(*period).distinct()
+        bursts = (
+            new.unionByName(known.join(changed, period, "left_semi"))
+            .groupBy(*period)
+            .agg(*exprs(*_TALLIES, f"{total(where=REJECTED)} AS rejected_amt"))
+            .where(f"rejects >= {min_rejects} AND 2 * rejects >= ops")
+        )
+        standing = warehouse.read(REJECT_BURSTS, days).join(changed, period, "left_anti")
+        warehouse.replace(REJECT_BURSTS, standing.unionByName(bursts), days)
+
+    stream = transactions.where("terminal IS NOT NULL").select(*TERMINAL_EVENTS.columns)
+    return sink.start(stream, [REJECT_BURSTS, TERMINAL_EVENTS], apply)
 
 
 def start_card_sessions(transactions: DataFrame, sink: Sink, gap_seconds: int = 20 * MINUTE) -> StreamingQuery:
