@@ -170,7 +170,8 @@ class _OddBank:
 
         rows, sent = [], list(loaded[:40])
         names = ["11032024.txt", "11032024.csv", "12032024.csv", "01042024.txt"]
-        for name in [*names, "10032024.txt.backup", "31022024.txt", "12032024.TXT", "a b%20=c.txt"]:
+        strays = ["10032024.txt.backup", "31022024.txt", "12032024.TXT", "a b%20=c [копия]*.txt", "12:30.txt"]
+        for name in names + strays:
             day = datetime.strptime(name[:8], "%d%m%Y") if name in names else LOADED_FROM
             fresh = self.operations(day - timedelta(minutes=20), day + timedelta(hours=2))
             late = self.rng.sample(self.operations(LOADED_FROM, datetime(2024, 3, 11)), 80)

@@ -15,7 +15,7 @@ from tillwatch.operators.graphs import component_roots, nearest_origins
 from tillwatch.operators.near_matches import near_matches
 from tillwatch.operators.patterns import longest_probes
 from tillwatch.operators.rules import AmountProbe
-from tillwatch.operators.sequences import in_blocks, with_neighbours, with_run_numbers
+from tillwatch.operators.sequences import with_neighbours, with_run_numbers
 from tillwatch.operators.timelines import Period, timeline
 from tillwatch.schemas import CARDS
 from tillwatch.session import small_frame
@@ -44,9 +44,16 @@ def test_run_numbers_equal_a_running_count(spark):
     assert_same_rows(with_run_numbers(frame, "key", "time", "starts", 10), plain.collect())
 
 
-def test_a_block_must_cover_the_look_back(spark):
-    with pytest.raises(ValueError):
-        in_blocks(spark.range(1), "id", block_seconds=10, look_back=11)
+@pytest.mark.parametrize("slice_seconds", [30, 400])
+def test_neighbours_within_a_span_are_all_found(spark, slice_seconds):
+    rng = random.Random(slice_seconds)
+    rows = [(rng.choice("aaab"), at("2024-01-01") + timedelta(seconds=rng.randrange(9000)), n) for n in range(900)]
+    frame = small_frame(spark, rows, "key string, time timestamp_ntz, id int")
+    over = "OVER (PARTITION BY key ORDER BY time, id)"
+    plain = frame.selectExpr("*", f"lag(time, 2) {over} AS prev2_time", f"lead(time) {over} AS next1_time")
+    sliced = with_neighbours(frame, ["key"], ["time", "id"], ["time"], slice_seconds, before=2, after=1, within=20)
+    near = [f"IF(abs({name} - time) <= INTERVAL 20 SECONDS, {name}, NULL)" for name in ("prev2_time", "next1_time")]
+    assert_same_rows(sliced.selectExpr("id", *near), plain.selectExpr("id", *near).collect())
 
 
 @pytest.mark.parametrize("period", [Period(), Period(date(2024, 1, 8), date(2024, 1, 19))])

@@ -17,11 +17,12 @@ from tillwatch.warehouse.store import Warehouse
 START = at("2024-02-10 23:50")
 TODAY, FAR = START.date(), date(2030, 1, 1)
 YESTERDAY, TOMORROW = TODAY - timedelta(1), TODAY + timedelta(1)
+PERSON = ("Ли", None, "Вэй", date(1990, 1, 1))
 SINCE = (at("2020-01-01"), OPEN_END, 0)
 
 
 def op(second: int = 0, terminal: str = "Omsk", amount: int | None = 1, result: str = "SUCCESS") -> tuple:
-    return second, terminal, amount, result
+    return START + timedelta(seconds=second), terminal, amount and Decimal(amount), result
 
 
 def probe(amounts: list[int | None], span: int = 600) -> list[tuple]:
@@ -62,12 +63,12 @@ def cases_dir(tmp_path_factory) -> str:
         terminal_hist=[(city, "POS", city, None, *SINCE) for city in ("Omsk", "Tver")],
         card_hist=[(f"{name}  ", name, *SINCE) for name in CASES],
         account_hist=[(name, p["contract_end"], name, *SINCE) for name, p in papers.items()],
-        client_hist=[(name, "Ли", None, "Вэй", None, name, p["passport_end"], None, *SINCE) for name, p in papers.items()],
+        client_hist=[(name, *PERSON, name, p["passport_end"], None, *SINCE) for name, p in papers.items()],
         dwh_blacklist=[(name, p["listed"]) for name, p in papers.items() if p["listed"]],
         dwh_transactions=[
-            (f"{name}/{n}", START + timedelta(seconds=second), amount and Decimal(amount), f" {name}", None, result, terminal)
+            (f"{name}/{n}", time, amount, f" {name}", None, result, terminal)
             for name, (operations, *_) in CASES.items()
-            for n, (second, terminal, amount, result) in enumerate(operations)
+            for n, (time, terminal, amount, result) in enumerate(operations)
         ],
     )
 

@@ -8,7 +8,7 @@ import pytest
 from tests.support.tables import assert_same_rows, at, duck, write_tables
 from tillwatch.functions.dates import DAY, OPEN_END
 from tillwatch.operators.joins import hot_keys, join_lookup
-from tillwatch.operators.sequences import balanced_slice
+from tillwatch.operators.sequences import slice_width
 from tillwatch.plans import activity, activity_sql, fraud_reports, fraud_reports_sql, fraud_rules, fraud_rules_sql
 
 ROWS, KEYS, TASKS = 90_000, 2_000, 24
@@ -109,5 +109,5 @@ def test_salting_changes_no_result(spark, how):
 
 @pytest.mark.parametrize("rows", [10**5, 10**9, 5 * 10**12])
 def test_both_passes_keep_groups_near_the_square_root(rows):
-    slices = 28 * DAY / balanced_slice(28, rows // 28)
+    slices = 28 * DAY / slice_width(rows, 28, rows // 28, cores=4000)
     assert max(rows / slices, 6 * slices) < 5 * rows**0.5

@@ -61,8 +61,8 @@ def test_a_large_delivery_is_restored_and_read_in_pieces(spark, odd_dir, tmp_pat
     files, sheets = landing.pending(TRANSACTION_FEED), landing.pending(TERMINAL_FEED)
     assert len(files[0].pieces) > 1 and len(sheets[0].pieces) > 1
 
-    lines = [(name, line) for name, n, line in given["transaction_files"] if n > 1 and TRANSACTION_FEED.business_date(name)]
-    assert_same_rows(read_lines(spark, files).drop("line_no"), lines)
+    lines = [row for row in given["transaction_files"] if row[1] > 1 and TRANSACTION_FEED.business_date(row[0])]
+    assert_same_rows(read_lines(spark, files).drop("line_no"), [(name, line) for name, _, line in lines])
     rows = [row for row in given["terminal_sheets"] if TERMINAL_FEED.business_date(row[0])]
     assert_same_rows(read_sheets(spark, TERMINAL_FEED, sheets), rows)
 
@@ -99,7 +99,8 @@ def test_staging_replaces_its_earlier_content(spark, odd_dir, tmp_path):
 def test_a_workbook_from_a_spreadsheet_program_is_decoded(spark, tmp_path):
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="urn:r"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "xl/workbook.xml": f"""<workbook {main} xmlns:r="urn:r">
+            <sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>""",
         "xl/_rels/workbook.xml.rels": """<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>
             <Relationship Id="b" Target="/xl/worksheets/list.xml"/></Relationships>""",
         "xl/sharedStrings.xml": f"""<sst {main}><si><t>date</t></si><si><t>2024-03-02</t></si>
@@ -118,7 +119,16 @@ def test_a_workbook_from_a_spreadsheet_program_is_decoded(spark, tmp_path):
     assert_same_rows(rows.drop("file_name"), [(2, "2024-03-01", "00 Я&1"), (5, None, "123"), (6, "2024-03-02", "P")])
 
 
-AWKWARD = ["  ", " a ", '"', 'x""y', "a,b;c", "a\nb", "a\r\nb", "a\rb", "\\", "#", "=1+1", "<&>", "_x000A_\t\x01", "Яé😀"]
+def test_a_sheet_may_come_as_csv(spark, tmp_path):
+    content = 'id,type,city,address\nT1,ATM,Omsk,"1 ""Main""\nSt"\nT1,, Тверь ,x\n'
+    (tmp_path / "terminals_02032024.xlsx").write_text(content, encoding="utf-8")
+    rows = read_sheets(spark, TERMINAL_FEED, Landing(spark, str(tmp_path)).pending(TERMINAL_FEED))
+    expected = [(2, "T1", "ATM", "Omsk", '1 "Main"\nSt'), (3, "T1", None, " Тверь ", "x")]
+    assert_same_rows(rows.drop("file_name"), expected)
+
+
+AWKWARD = ["  ", " a ", '"', 'x""y', "a,b;c", "a\nb", "a\r\nb", "a\rb", "\\"]
+AWKWARD += ["#", "=1+1", "<&>", "_x000A_\t\x01", "Яé😀"]
 
 
 @pytest.fixture

@@ -95,3 +95,14 @@ def test_a_failed_step_is_raised_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
     assert ended == [5]
+
+
+def test_stale_folders_are_those_no_longer_read(spark, warehouse):
+    warehouse.append(PLAIN, spark.range(1))
+    warehouse.append(PARTED, spark.range(4))
+    outdated = [*warehouse.paths(PLAIN), *warehouse.paths(PARTED, ["a/1"])]
+    warehouse.replace(PLAIN, spark.range(2))
+    warehouse.replace_parts(PARTED, spark.range(7, 8))
+    warehouse.publish()
+    warehouse.append(PLAIN, spark.range(3))
+    assert sorted(Warehouse(spark, warehouse.root).stale_folders()) == sorted(outdated)

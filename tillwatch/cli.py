@@ -69,6 +69,17 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
     reset_warehouse(spark, args.root.warehouse)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reset the warehouse and load all archived and pending days again."""
+    print(daily.reset_and_replay(spark, args.root, _source(spark, args)))
+
+
+def _stale(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that the warehouse no longer uses. Nothing is removed."""
+    for folder in Warehouse(spark, args.root.warehouse).stale_folders():
+        print(folder)
+
+
 def _landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the files in the landing folder."""
     return intake.describe_landing(spark, Landing(spark, args.root.landing)).orderBy("run_no", "kind")
@@ -120,11 +131,12 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command(_init).add_argument("--take-over", metavar="DATA_DIR", help="facts and histories to go on from")
-    for load in (_run, _catch_up):
+    for load in (_run, _catch_up, _replay):
         source = command(load, day=True).add_mutually_exclusive_group(required=True)
         source.add_argument("--snapshots", metavar="DATA_DIR", help="dated copies of the operational tables")
         source.add_argument("--database", type=Path, metavar="JSON_FILE", help="JDBC options, and table names")
     command(_reset)
+    command(_stale)
     command(_landing, result=True)
     command(_rebuild_report, day=True)
     export = command(_export)

@@ -20,9 +20,10 @@ from tillwatch.operators.sequences import with_neighbours
 from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS, Table
 
+_TWO_CITIES = TwoCities()
 # The literal probe takes two rejections, and lets an amount repeat.
 _PROBE = AmountProbe(length=3, strict=False)
-_COPIES_PER_TASK_ROW = 10_000
+_COPIES_AT_A_TIME = 10_000
 
 
 def _counted(rows: DataFrame, *columns: str) -> DataFrame:
@@ -72,7 +73,8 @@ def literal_verdicts(combined: DataFrame, run_day: date, slice_seconds: int) ->
     """Report rows with their ``copies``. The two-cities rule marks the *earlier* of a pair here."""
     order = ["trans_date", "trans_id", "card_start", "account_start", "client_start", "terminal_start"]
     probed = ["trans_date", "oper_result", "amt"]
-    sequences = with_neighbours(combined, ["client_id"], order, [*probed, "city", "copies"], slice_seconds, 2, 1)
+    carry, within = [*probed, "city", "copies"], max(_TWO_CITIES.seconds, _PROBE.seconds)
+    sequences = with_neighbours(combined, ["client_id"], order, carry, slice_seconds, before=2, after=1, within=within)
     # Two steps back lies another copy of the previous combination, if it has several.
     sequences = sequences.withColumns(
         named(**{f"prev2_{c}": f"IF(prev1_copies > 1, prev1_{c}, prev2_{c})" for c in probed})
@@ -83,7 +85,7 @@ def literal_verdicts(combined: DataFrame, run_day: date, slice_seconds: int) ->
         f"""CASE WHEN is_listed OR passport_valid_to < {literal(run_day)} THEN 'PASSPORT'
                  WHEN valid_to IS NULL OR valid_to < {literal(run_day)} THEN 'CONTRACT'
             END AS invalid""",
-        f"(city <> next1_city AND {gap} < {TwoCities().seconds}) IS TRUE AS moves_on",
+        f"(city <> next1_city AND {gap} < {_TWO_CITIES.seconds}) IS TRUE AS moves_on",
         f"({_PROBE.condition}) IS TRUE AS ends_probe",
     )
     # Only the last copy has another city next, and only the first follows the rejections.
@@ -109,7 +111,7 @@ def literal_verdicts(combined: DataFrame, run_day: date, slice_seconds: int) ->
 
 def written_out(rows: DataFrame) -> DataFrame:
     """Each row ``copies`` times. Very many copies of one row are made by many tasks."""
-    step = _COPIES_PER_TASK_ROW
+    step = _COPIES_AT_A_TIME
     return (
         rows.selectExpr("*", f"explode(sequence(copies, 1, -{step})) AS remaining")
         .repartition("trans_id", "remaining")

@@ -24,7 +24,7 @@ def longest_probes(rows: DataFrame, rule: AmountProbe, slice_seconds: int) -> Da
         return f"{earlier}{REJECTED} AND {later}amt {below} {earlier}amt AND {gap} < {rule.seconds}"
 
     links = (
-        client_sequences(rows, slice_seconds, before=2)
+        client_sequences(rows, slice_seconds, before=2, within=2 * rule.seconds)
         .where(f"{linked('prev1_', '')} AND ({REJECTED} OR {SUCCEEDED})")
         .selectExpr("*", _SECOND, f"({linked('prev2_', 'prev1_')}) IS NOT TRUE AS opens_chain")
     )

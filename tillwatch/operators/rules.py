@@ -107,11 +107,13 @@ class Rules:
         return max(self.two_cities.seconds, self.amount_probe.seconds)
 
 
-def client_sequences(rows: DataFrame, slice_seconds: int, before: int, after: int = 0) -> DataFrame:
+def client_sequences(
+    rows: DataFrame, slice_seconds: int, before: int, after: int = 0, within: int | None = None
+) -> DataFrame:
     """Add the neighbours in each client's sequence, over all cards, by time and then id."""
     order = ["trans_date", "trans_id"]
     carry = [name for name in (*order, "city", "oper_result", "amt", "is_new") if name in rows.columns]
-    return with_neighbours(rows, ["client_id"], order, carry, slice_seconds, before, after)
+    return with_neighbours(rows, ["client_id"], order, carry, slice_seconds, before, after, within)
 
 
 def near(rows: DataFrame, anchors: DataFrame, seconds: int, steps: Sequence[int]) -> DataFrame:
@@ -134,7 +136,7 @@ def beside(old: DataFrame, new: DataFrame) -> DataFrame:
 def with_verdicts(rows: DataFrame, rules: Rules, slice_seconds: int) -> DataFrame:
     """Add ``event_type``, the first rule met or null, to distinct, fully enriched operations."""
     vetted = rows.selectExpr("*", f"{VALIDITY_VERDICT} AS invalid")
-    sequences = client_sequences(vetted, slice_seconds, before=rules.amount_probe.rejections)
+    sequences = client_sequences(vetted, slice_seconds, before=rules.amount_probe.rejections, within=rules.look_back)
     return sequences.selectExpr(
         *rows.columns,
         f"""CASE WHEN invalid IS NOT NULL OR client_id IS NULL THEN invalid

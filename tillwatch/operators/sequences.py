@@ -2,25 +2,45 @@
 
 ``Window.partitionBy(key)`` sorts a whole key in one task, and a corporate card can be a third of
 the ledger. These operators cut every key's rows into slices of time, work on the slices in
-parallel, and then carry across the cuts only what the next slice needs.
+parallel, and carry across the cuts only what the next slice needs.
 """
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions import exprs, named
-from tillwatch.functions.dates import DAY, time_slice
+from tillwatch.functions import exprs
+from tillwatch.functions.dates import DAY, epoch_seconds, time_slice
 
+# What one task sorts without effort.
+_ROWS_PER_TASK = 4_000_000
+# Copying the rows near a cut beats a second shuffle as long as they are at most this share.
+_MAX_COPIED_SHARE = 0.25
 
-def balanced_slice(days: int, rows_on_busiest_day: int) -> int:
-    """The slice, in seconds, for which neither pass of ``with_neighbours`` has a large group.
 
-    Narrow slices shrink the groups of the first pass and swell those of the second. Balanced, both
-    are of the order of √rows: millions of rows in a table of trillions.
+class _Neighbour(NamedTuple):
+    alias: str
+    function: str
+    column: str
+    distance: int
+
+    def over(self, window: str) -> str:
+        return f"{self.function}({self.column}, {self.distance}) OVER ({window})"
+
+
+def slice_width(rows: int, days: int, rows_on_busiest_day: int, cores: int) -> int:
+    """The seconds in a slice that one task can handle even if all of its rows have one key.
+
+    A slice should be a small part of a core's share of the work. But narrow slices swell the groups
+    of the second pass of ``with_neighbours``, so they get no narrower than where the two passes are
+    in balance. There both are of the order of √rows: millions of rows in a table of trillions.
     """
-    return max(1, min(DAY, round(4 * DAY * math.sqrt(days / max(rows_on_busiest_day, 1)))))
+    per_day = max(rows_on_busiest_day, 1)
+    light = min(rows / (4 * cores), _ROWS_PER_TASK) / per_day
+    balanced = 4 * math.sqrt(days / per_day)
+    return max(1, round(DAY * min(1, max(light, balanced))))
 
 
 def with_neighbours(
@@ -31,73 +51,85 @@ def with_neighbours(
     slice_seconds: int,
     before: int = 0,
     after: int = 0,
+    within: int | None = None,
 ) -> DataFrame:
     """Add ``prev<n>_<column>`` and ``next<n>_<column>`` for each of the ``carry`` columns.
 
     The result equals ``lag`` and ``lead`` by 1 to ``before`` and 1 to ``after`` rows over
-    ``PARTITION BY keys ORDER BY order``. The first ``order`` column is a time, never null.
-
-    The first pass finds the neighbours within a slice. In the second, only the few rows at the
-    ends of each slice meet the rest of their key; all others stay with their slice. So the largest
-    group is one slice of a key, or a few rows per slice.
+    ``PARTITION BY keys ORDER BY order``. The order has no ties, and starts with a time that is never
+    null. If only neighbours ``within`` some seconds matter, those further away may be left out,
+    which often saves a shuffle.
     """
-    reach = max(before, after)
-    key_list = ", ".join(keys)
-    steps = [(f"prev{n}", "lag", n) for n in range(1, before + 1)]
-    steps += [(f"next{n}", "lead", n) for n in range(1, after + 1)]
-    wanted = [(f"{side}_{name}", name, shift, n) for side, shift, n in steps for name in carry]
+    wanted = [
+        _Neighbour(f"{side}{distance}_{column}", function, column, distance)
+        for side, function, reach in (("prev", "lag", before), ("next", "lead", after))
+        for distance in range(1, reach + 1)
+        for column in carry
+    ]
+    if within is not None:
+        look_back, look_ahead = (within if reach else 0 for reach in (before, after))
+        if look_back + look_ahead <= _MAX_COPIED_SHARE * slice_seconds:
+            blocks = in_blocks(rows, epoch_seconds(order[0]), slice_seconds, look_back, look_ahead)
+            in_block = f"PARTITION BY {', '.join(keys)}, block ORDER BY {', '.join(order)}"
+            found = blocks.selectExpr("*", *(f"{one.over(in_block)} AS {one.alias}" for one in wanted))
+            return found.where("is_own").drop("block", "is_own")
+    return _in_two_passes(rows, ", ".join(keys), order, wanted, slice_seconds)
+
+
+def _in_two_passes(
+    rows: DataFrame, keys: str, order: Sequence[str], wanted: Sequence[_Neighbour], slice_seconds: int
+) -> DataFrame:
+    """The first pass finds the neighbours within a slice.
 
-    in_slice = f"PARTITION BY {key_list}, _slice ORDER BY {', '.join(order)}"
+    In the second, only the few rows at the ends of each slice meet the rest of their key; all others
+    stay with their slice. So the largest group is one slice of a key, or a few rows per slice.
+    """
+    reach = max(one.distance for one in wanted)
+    in_slice = f"PARTITION BY {keys}, _slice ORDER BY {', '.join(order)}"
     sliced = rows.selectExpr("*", f"{time_slice(order[0], slice_seconds)} AS _slice").selectExpr(
         "*",
         f"row_number() OVER ({in_slice}) - 1 AS _room_to_lag",
         f"count(1) OVER ({in_slice} ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING) AS _room_to_lead",
-        *(f"{shift}({name}, {n}) OVER ({in_slice}) AS {alias}" for alias, name, shift, n in wanted),
+        *(f"{one.over(in_slice)} AS {one.alias}" for one in wanted),
     )
-
     at_an_end = f"least(_room_to_lag, _room_to_lead) < {reach}"
-    across = f"PARTITION BY {key_list}, _group ORDER BY _slice, _room_to_lag"
+    across = f"PARTITION BY {keys}, _group ORDER BY _slice, _room_to_lag"
     return sliced.selectExpr("*", f"IF({at_an_end}, NULL, _slice) AS _group").selectExpr(
         *rows.columns,
         *(
-            f"IF(_room_to_{shift} >= {n}, {alias}, {shift}({name}, {n}) OVER ({across})) AS {alias}"
-            for alias, name, shift, n in wanted
+            f"IF(_room_to_{one.function} >= {one.distance}, {one.alias}, {one.over(across)}) AS {one.alias}"
+            for one in wanted
         ),
     )
 
 
-def with_run_numbers(
-    rows: DataFrame, key: str, time: str, starts_run: str, slice_seconds: int
-) -> DataFrame:
+def with_run_numbers(rows: DataFrame, key: str, time: str, starts_run: str, slice_seconds: int) -> DataFrame:
     """Add ``run_no``: how many of the key's rows up to this one have ``starts_run`` set.
 
     Keys are never null and a key's times are distinct. ``rows`` is read twice.
     """
-    sliced = rows.withColumns(named(_slice=time_slice(time, slice_seconds)))
+    sliced = rows.selectExpr("*", f"{time_slice(time, slice_seconds)} AS _slice")
     earlier = (
         sliced.groupBy(key, "_slice")
         .agg(*exprs(f"count_if({starts_run}) AS runs"))
-        .selectExpr(
-            key, "_slice", f"sum(runs) OVER (PARTITION BY {key} ORDER BY _slice) - runs AS _earlier"
-        )
+        .selectExpr(key, "_slice", f"sum(runs) OVER (PARTITION BY {key} ORDER BY _slice) - runs AS _earlier")
     )
     in_slice = f"count_if({starts_run}) OVER (PARTITION BY {key}, _slice ORDER BY {time})"
-    return sliced.join(earlier, [key, "_slice"]).selectExpr(
-        *rows.columns, f"_earlier + {in_slice} AS run_no"
-    )
+    return sliced.join(earlier, [key, "_slice"]).selectExpr(*rows.columns, f"_earlier + {in_slice} AS run_no")
 
 
-def in_blocks(rows: DataFrame, second: str, block_seconds: int, look_back: int) -> DataFrame:
-    """Deal rows into blocks of time, each preceded by copies of the last ``look_back`` seconds.
+def in_blocks(rows: DataFrame, second: str, block_seconds: int, look_back: int, look_ahead: int = 0) -> DataFrame:
+    """Deal rows into blocks of time, each with copies of the rows just before and after it.
 
-    A window over ``block`` that looks no further back is exact for the rows with ``is_own`` set.
+    A window over ``block`` that looks no further than ``look_back`` and ``look_ahead`` seconds is
+    exact for the rows with ``is_own`` set.
     """
-    if look_back > block_seconds:
-        raise ValueError("a block must be at least as long as the look-back")
-    own = f"floor({second} / {block_seconds})"
-    reached = f"floor(({second} + {look_back}) / {block_seconds})"
-    dealt = rows.selectExpr("*", f"explode(sequence({own}, {reached})) AS block")
-    return dealt.selectExpr("*", f"block = {own} AS is_own")
+
+    def block(shift: int) -> str:
+        return f"floor(({second} + {shift}) / {block_seconds})"
+
+    dealt = rows.selectExpr("*", f"explode(sequence({block(-look_ahead)}, {block(look_back)})) AS block")
+    return dealt.selectExpr("*", f"block = {block(0)} AS is_own")
 
 
 def sum_until(value: str, partition: str, second: str, seconds_ago: int = 0) -> str:

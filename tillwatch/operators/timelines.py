@@ -42,6 +42,10 @@ class Period:
     def holds(self, day: str) -> str:
         return f"{day} BETWEEN {literal(self.first)} AND {literal(self.last)}"
 
+    @property
+    def overlaps_span(self) -> str:
+        return f"from_day <= {literal(self.last)} AND to_day >= {literal(self.first)}"
+
 
 def latest_versions(history: DataFrame, key: str) -> DataFrame:
     """Each key's version that starts last."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.dates import HOUR
 from tillwatch.operators.joins import HotKeys, frequent, hot_among, join_lookup
-from tillwatch.operators.sequences import balanced_slice
+from tillwatch.operators.sequences import slice_width
 from tillwatch.operators.timelines import Period, look_up
 
 _LINKS = ("card_num", "terminal")
@@ -28,9 +28,10 @@ class Traffic:
         calendar = ("min(trans_date)", "max(trans_date)", "approx_count_distinct(trans_day)")
         measures = operations.selectExpr(*calendar, "approx_top_k(trans_day, 1)", "count(1)", *map(frequent, links))
         [(earliest, latest, days, busiest, rows, *keys)] = measures.collect()
+        cores = operations.sparkSession.sparkContext.defaultParallelism
         return cls(
             Period.spanning(earliest, latest, margin_seconds),
-            balanced_slice(days, max((count for _, count in busiest), default=rows)),
+            slice_width(rows, days, max((count for _, count in busiest), default=rows), cores),
             {link: hot_among(found, rows) for link, found in zip(links, keys)},
         )
 

@@ -36,7 +36,7 @@ def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = MIN
     charges = ledger.once(*charge, "oper_result").where(f"{SUCCEEDED} AND amt > 0").dropna(subset=charge)
     order = ["trans_date", "trans_id"]
     return (
-        with_neighbours(charges, charge, order, order, ledger.traffic.slice_seconds, before=1)
+        with_neighbours(charges, charge, order, order, ledger.traffic.slice_seconds, before=1, within=within_seconds)
         .selectExpr(
             "trans_id",
             "prev1_trans_id AS prev_trans_id",

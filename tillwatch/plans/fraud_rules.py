@@ -111,7 +111,7 @@ def fraud_rule_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rule_two_cities(spark: SparkSession, data_dir: str, rule: TwoCities = TwoCities()) -> DataFrame:
     """A client's consecutive operations in different cities within an hour; the later is the hit."""
-    return hits(Ledger(spark, data_dir).sequences("city", before=1), rule)
+    return hits(Ledger(spark, data_dir).sequences("city", before=1, within=rule.seconds), rule)
 
 
 def fraud_rule_amount_probe(spark: SparkSession, data_dir: str, rule: AmountProbe = AmountProbe()) -> DataFrame:
@@ -133,9 +133,10 @@ def fraud_threshold_backtest(
     All settings are judged in one pass over the sequences, independently of each other.
     """
     tried = {f"hit{number}": setting for number, setting in enumerate(settings)}
+    longest, widest = max(setting.length for setting in settings), max(setting.seconds for setting in settings)
     per_client = (
         Ledger(spark, data_dir)
-        .sequences("city", "oper_result", "amt", before=max(setting.length for setting in settings) - 1)
+        .sequences("city", "oper_result", "amt", before=longest - 1, within=widest)
         .selectExpr("client_id", *(f"{setting.condition} AS {hit}" for hit, setting in tried.items()))
         .groupBy("client_id")
         .agg(*exprs(*(f"count_if({hit}) AS {hit}" for hit in tried)))

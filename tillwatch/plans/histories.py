@@ -9,7 +9,6 @@ from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import CHANGE_TIME, literal
 from tillwatch.operators.enrichment import Lookups, portfolio_on
 from tillwatch.operators.joins import join_lookup
-from tillwatch.operators.timelines import Period
 from tillwatch.operators.versions import as_versions, change_log, compact, rechain
 from tillwatch.plans.workspace import Workspace
 from tillwatch.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINAL_SHEETS, TERMINALS, Dimension, Table
@@ -17,7 +16,7 @@ from tillwatch.session import materialize
 from tillwatch.sources.landing import TERMINAL_FEED
 from tillwatch.sources.operational import Snapshots
 from tillwatch.sources.tables import open_tables
-from tillwatch.warehouse.dimensions import load_dimension, load_terminals, unmerged_days
+from tillwatch.warehouse.dimensions import load_dimension, load_terminals, stored_versions, unmerged_days
 from tillwatch.warehouse.watermarks import read_watermarks, save_watermarks
 
 
@@ -29,7 +28,7 @@ def _load_history(space: Workspace, dimension: Dimension) -> DataFrame:
         load_dimension(warehouse, dimension, source, day, marks)
         save_watermarks(warehouse, marks)
         warehouse.publish()
-    return warehouse.read(dimension.history)
+    return stored_versions(warehouse, dimension)
 
 
 def client_history_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -54,7 +53,7 @@ def terminal_history_load(spark: SparkSession, data_dir: str, work_dir: str | No
     for day, sheet in TERMINAL_FEED.rows_by_day(space.tables.read(TERMINAL_SHEETS)).items():
         load_terminals(warehouse, sheet, day)
         warehouse.publish()
-    return warehouse.read(TERMINALS.history)
+    return stored_versions(warehouse, TERMINALS)
 
 
 def _annotated(history: Table, **notes: str) -> Table:
@@ -130,7 +129,7 @@ def card_portfolio_as_of(spark: SparkSession, data_dir: str, day: date = date(20
 
 def card_owner_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who held each card when: its longest runs of days with the same account and client."""
-    lookups = Lookups(open_tables(spark, data_dir).read, Period())
+    lookups = Lookups(open_tables(spark, data_dir).read)
     held = lookups.cards(lookups.clients()).where("client_id IS NOT NULL")
     # A card's spans are disjoint, at most one a day. Along an unbroken run of them the last day
     # advances exactly as fast as the number of days held, so the difference names the run.

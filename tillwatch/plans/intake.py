@@ -42,17 +42,14 @@ def _pending_rows(space: Workspace, feed: Feed) -> DataFrame:
 
 def describe_landing(spark: SparkSession, landing: Landing) -> DataFrame:
     """Every file of a landing folder; for the pending ones their day and its place in the backlog."""
+    listed = [delivery for feed in FEEDS for delivery in landing.deliveries(feed)]
+    run_numbers = {day: n for n, day in enumerate(sorted({file.business_date for file in listed} - {None}), 1)}
     files = small_frame(
         spark,
-        ((f.kind, d.file_name, d.business_date) for f in FEEDS for d in landing.deliveries(f)),
-        "kind string, file_name string, business_date date",
-    )
-    days = (
-        files.where("business_date IS NOT NULL")
-        .groupBy("business_date")
-        .agg(*exprs(f"count(DISTINCT kind) = {len(FEEDS)} AS day_complete"))
-        .selectExpr("*", "row_number() OVER (ORDER BY business_date) AS run_no")
+        ((file.feed.kind, file.file_name, file.business_date, run_numbers.get(file.business_date)) for file in listed),
+        "kind string, file_name string, business_date date, run_no int",
     )
+    days = files.groupBy("business_date").agg(*exprs(f"count(DISTINCT kind) = {len(FEEDS)} AS day_complete"))
     return files.join(days, "business_date", "left").selectExpr(
         "kind", "file_name", "business_date IS NOT NULL AS pending", "business_date", "run_no", "day_complete"
     )

@@ -44,9 +44,9 @@ class Ledger:
         rows = self.lookups.with_client(self.once("card_num", *stored)).where("client_id IS NOT NULL")
         return self.lookups.with_city(rows) if "city" in columns else rows
 
-    def sequences(self, *columns: str, before: int, after: int = 0) -> DataFrame:
+    def sequences(self, *columns: str, before: int, after: int = 0, within: int | None = None) -> DataFrame:
         """``of_clients`` with the neighbours in each client's sequence."""
-        return client_sequences(self.of_clients(*columns), self.traffic.slice_seconds, before, after)
+        return client_sequences(self.of_clients(*columns), self.traffic.slice_seconds, before, after, within)
 
     def judged(self, rules: Rules = Rules()) -> DataFrame:
         """Each transaction once, enriched, with the ``event_type`` of the first rule it meets."""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwatch.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
@@ -53,11 +55,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage, survives lost executors, and tells the optimiser the true size of the
-    result, so that it broadcasts it only when it is small.
+    result, so that it broadcasts it only when it is small. The copy goes when the application ends.
     """
     spark = rows.sparkSession
     folder = shared_folder(spark, "step")
     rows.write.parquet(folder)
+    Files(spark).discard_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 """Listing and moving files on whichever file system Spark is configured to reach."""
 
+import posixpath
 import uuid
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ class Entry:
 
 
 class Files:
-    """Metadata operations only. Nothing here deletes or overwrites a file."""
+    """Small operations on single files. None of them overwrites anything."""
 
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -62,9 +63,17 @@ class Files:
         if system.exists(destination):
             raise FileExistsError(target)
         system.mkdirs(destination.getParent())
+        if ":" in posixpath.basename(target) and system.getScheme() == "file":
+            # The local file system cannot name a checksum file after such a file.
+            system = system.getRawFileSystem()
         if not system.rename(self._path_class(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def discard_at_exit(self, own_folder: str) -> None:
+        """Have a scratch folder that the caller has just made removed when the application ends."""
+        system, location = self._locate(own_folder)
+        system.deleteOnExit(location)
+
     def read_bytes(self, path: str, limit: int | None = None) -> bytes:
         system, location = self._locate(path)
         stream = system.open(location)

@@ -81,6 +81,7 @@ class Delivery:
 class Landing:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
+        self._spark = spark
         self._files = Files(spark)
 
     def folder(self, feed: Feed) -> str:
@@ -110,6 +111,25 @@ class Landing:
         """
         for delivery in deliveries:
             stem = archive_root + delivery.path.removeprefix(self.root)
-            repeats = (f"{stem}.{number}{ARCHIVE_SUFFIX}" for number in itertools.count(2))
-            names = itertools.chain([stem + ARCHIVE_SUFFIX], repeats)
-            self._files.move(delivery.path, next(n for n in names if not self._files.exists(n)))
+            names = (stem + _backup_suffix(copy) for copy in itertools.count(1))
+            self._files.move(delivery.path, next(name for name in names if not self._files.exists(name)))
+
+    def recall(self, archive_root: str, copy: int = 1) -> int:
+        """Move archived files back to be loaded again, and return how many.
+
+        ``copy`` picks the first, second or later file that was sent under each name.
+        """
+        archive, suffix = Landing(self._spark, archive_root), _backup_suffix(copy)
+        backups = [
+            backup.path
+            for feed in FEEDS
+            for backup in archive.deliveries(feed)
+            if backup.file_name.endswith(suffix) and feed.business_date(backup.file_name.removesuffix(suffix))
+        ]
+        for path in backups:
+            self._files.move(path, self.root + path.removeprefix(archive_root).removesuffix(suffix))
+        return len(backups)
+
+
+def _backup_suffix(copy: int) -> str:
+    return ARCHIVE_SUFFIX if copy == 1 else f".{copy}{ARCHIVE_SUFFIX}"

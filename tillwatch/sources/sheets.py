@@ -1,7 +1,8 @@
 """The two daily sheets: the full list of terminals, and the month's blocked passports.
 
-A sheet is an XLSX workbook with a header row and its columns in the declared order. A list that
-has outgrown that format comes under the same name as Parquet, with its ``row_no`` as a column.
+A sheet is an XLSX workbook with a header row and its columns in the declared order. CSV of the same
+layout may come under the same name. A list that has outgrown both comes as Parquet, which many
+tasks can read at once, with its ``row_no`` as a column. The content tells which it is.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from tillwatch.sources import workbook
 from tillwatch.sources.files import Files
 from tillwatch.sources.landing import BLACKLIST_FEED, TERMINAL_FEED, Delivery, Feed
 
+_PARQUET_MAGIC = b"PAR1"
 # A workbook stores a date as the number of days since this one.
 _SERIAL_DAY_ZERO = "DATE '1899-12-30'"
 _DATE_CELLS = ("entry_dt",)
@@ -29,19 +31,28 @@ _LISTING_FAULT = f"""CASE WHEN nullif(passport_num, '') IS NULL THEN 'NO_PASSPOR
 def read_sheets(spark: SparkSession, feed: Feed, deliveries: Sequence[Delivery]) -> DataFrame:
     """The raw rows of a feed's sheets, every cell as text."""
     files = Files(spark)
+    cells = [name for name in feed.raw.columns if name not in ("file_name", "row_no")]
     sheets = [small_frame(spark, [], feed.raw.ddl)]
     for delivery in (delivery for delivery in deliveries if delivery.pieces):
-        if files.read_bytes(delivery.pieces[0], len(workbook.MAGIC)) == workbook.MAGIC:
-            rows = _read_workbooks(spark, feed, delivery.pieces)
-        else:
+        magic = files.read_bytes(delivery.pieces[0], 4)
+        if magic == _PARQUET_MAGIC:
             rows = spark.read.schema(feed.raw.ddl).parquet(*delivery.pieces)
+        elif magic == workbook.MAGIC:
+            rows = _read_workbooks(spark, cells, delivery.pieces)
+        else:
+            rows = _read_csv(spark, cells, delivery.pieces)
         sheets.append(rows.withColumn("file_name", F.lit(delivery.file_name)))
     return union_all(sheets)
 
 
-def _read_workbooks(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> DataFrame:
-    columns = [name for name in feed.raw.columns if name not in ("file_name", "row_no")]
+def _read_csv(spark: SparkSession, columns: Sequence[str], paths: Sequence[str]) -> DataFrame:
+    """Cells may hold line breaks, so each file is read by one task, in order."""
+    reader = spark.read.schema(", ".join(f"{name} string" for name in columns))
+    reader = reader.options(header=True, multiLine=True, escape='"', mode="FAILFAST")
+    return union_all(map(reader.csv, paths)).selectExpr("monotonically_increasing_id() + 2 AS row_no", "*")
+
 
+def _read_workbooks(spark: SparkSession, columns: Sequence[str], paths: Sequence[str]) -> DataFrame:
     def cell(index: int, name: str) -> str:
         text = f"cells[{index}]"
         if name not in _DATE_CELLS:

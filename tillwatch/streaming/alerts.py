@@ -73,12 +73,19 @@ BLACKLIST_MATCHES = table_by_day(
 )
 
 
+def _look_up(batch: DataFrame, traffic: Traffic, timelines: Mapping[str, DataFrame]) -> DataFrame:
+    """Enrich a batch from timelines of all days, reading only their spans on the batch's days."""
+    for link, spans in timelines.items():
+        batch = traffic.look_up(batch, spans.where(traffic.period.overlaps_span), link)
+    return batch
+
+
 def start_validity_alerts(transactions: DataFrame, dimensions: Tables, sink: Sink) -> StreamingQuery:
     """Keep ``VALIDITY_ALERTS``: operations with a void passport or without a valid contract."""
     cards = materialize(Lookups(dimensions.read).vetted_cards().drop("fio"))
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        judged = Traffic.of(batch).look_up(batch, cards, "card_num").selectExpr(
+        judged = _look_up(batch, Traffic.of(batch), {"card_num": cards}).selectExpr(
             "*", "trans_date AS event_dt", "passport_num AS passport", f"{VALIDITY_VERDICT} AS event_type"
         )
         alerts = judged.where("event_type IS NOT NULL")
@@ -96,18 +103,15 @@ def _start_sequence_rule(
     judges its own rows and also the stored ones that now have one of them close behind, and
     replaces their alerts. It reads only the days it touches and sorts only its clients' hours.
     """
-    follows_news = " OR ".join(
-        f"prev{n}_is_new AND {seconds_since(n)} < {rule.seconds}" for n in range(1, rule.length)
-    )
+    follows_news = " OR ".join(f"prev{n}_is_new AND {seconds_since(n)} < {rule.seconds}" for n in range(1, rule.length))
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
         traffic, days = Traffic.of(batch), days_of(batch, "trans_date", rule.seconds, rule.seconds)
-        for link, spans in timelines.items():
-            batch = traffic.look_up(batch, spans, link)
+        arrived = _look_up(batch, traffic, timelines).where("client_id IS NOT NULL")
         known = warehouse.read(events, days)
-        new = append_unseen(warehouse, events, batch.where("client_id IS NOT NULL"), days)
+        new = append_unseen(warehouse, events, arrived, days)
         together = beside(near(known, new, rule.seconds, steps=(-1, 0, 1)), new)
-        sequences = client_sequences(together, traffic.slice_seconds, before=rule.length - 1)
+        sequences = client_sequences(together, traffic.slice_seconds, before=rule.length - 1, within=rule.seconds)
         revised = materialize(sequences.where(f"IF(is_new, {rule.condition}, {follows_news})"))
         standing = warehouse.read(alerts, days).join(revised, "trans_id", "left_anti")
         warehouse.replace(alerts, standing.unionByName(hits(revised, rule)), days)
@@ -162,7 +166,7 @@ def start_blacklist_matches(
         found = matches(warehouse.read(PASSPORT_EVENTS, in_reach), new_entries)
 
         operated = batch.where("trans_id IS NOT NULL").drop(*BLACKLIST.columns)
-        arrived = Traffic.of(operated).look_up(operated, cards, "card_num").where("passport_num IS NOT NULL")
+        arrived = _look_up(operated, Traffic.of(operated), {"card_num": cards}).where("passport_num IS NOT NULL")
         new_events = append_unseen(warehouse, PASSPORT_EVENTS, arrived, days_of(operated, "trans_date"))
         warehouse.append(BLACKLIST_MATCHES, found.unionByName(matches(new_events, warehouse.read(LISTING_EVENTS))))
 

@@ -52,9 +52,11 @@ def new_transactions(staged: DataFrame, held: DataFrame) -> DataFrame:
 def load_transactions(warehouse: Warehouse, raw: DataFrame, marks: Watermarks) -> DataFrame:
     """Stage ``raw`` lines, append the new ids however late they are, and return the rows added."""
     staged = stage_transactions(warehouse, raw)
-    new = new_transactions(staged, warehouse.read(TRANSACTIONS))
-    added = warehouse.append(DELIVERED_TRANSACTIONS, new)
-    marks["transactions"] = raised(marks["transactions"], staged, "trans_date")
+    added, marks["transactions"] = in_parallel(
+        warehouse.spark,
+        lambda: warehouse.append(DELIVERED_TRANSACTIONS, new_transactions(staged, warehouse.read(TRANSACTIONS))),
+        lambda: raised(marks["transactions"], staged, "trans_date"),
+    )
     return added
 
 

@@ -4,11 +4,13 @@ Plain Parquet has no transactions, and a daily load touches twenty tables. So ev
 a new folder, and a small numbered manifest lists the folders that make up each table. Publishing
 is one rename of the next manifest. A run that stops earlier leaves only folders nobody reads.
 
-    <root>/<table>/<write>/[_part=<label>/]*.parquet
+    <root>/<table>/<version>-<id>/[_part=<label>/]*.parquet
     <root>/_versions/00000042.json
 """
 
 import json
+import posixpath
+import re
 import uuid
 from collections.abc import Collection
 from datetime import date
@@ -24,6 +26,7 @@ from tillwatch.sources.files import Files
 
 _VERSIONS = "_versions"
 _PART = "_part"
+_WRITE_NAME = re.compile("(?P<version>[0-9]{8})-[0-9a-f]{12}")
 
 Parts = Collection[str | date] | None
 
@@ -66,6 +69,9 @@ class Warehouse:
         """Count existing Parquet data as rows of ``table``, without copying or ever changing it."""
         self._folders(table)[self.files.absolute(path)] = None
 
+    def has_attached(self, table: Table) -> bool:
+        return None in self._folders(table).values()
+
     def parts(self, table: Table) -> list[str]:
         return sorted({label for label in self._folders(table).values() if label is not None})
 
@@ -112,6 +118,23 @@ class Warehouse:
         self.files.move(draft, f"{self.root}/{_VERSIONS}/{version:08d}.json")
         self.version = version
 
+    def stale_folders(self) -> list[str]:
+        """The folders that this version no longer uses, for a retention policy to remove.
+
+        They hold replaced rows or the writes of stopped runs. The writes of a run that may still be
+        going on, which are named after a later version, are left out.
+        """
+        used = {path for stored in self._tables.values() for path in stored["folders"]}
+        partly_used = {posixpath.dirname(path) for path in used}
+        stale = []
+        for table in self.files.data_entries(self.root):
+            for write in self.files.data_entries(table.path):
+                named = _WRITE_NAME.fullmatch(write.name)
+                if named and int(named["version"]) <= self.version:
+                    inside = self._part_folders(write.path) if write.path in partly_used else [write.path]
+                    stale += [path for path in inside if path not in used]
+        return stale
+
     def register_views(self) -> list[str]:
         """Make every table a temporary view of its own name, for browsing with SQL."""
         for name, stored in self._tables.items():
@@ -139,6 +162,9 @@ class Warehouse:
             # Unlike repartition, rebalance spreads a large part over as many tasks as it needs.
             rows = rows.hint("rebalance", _PART)
         rows.write.partitionBy(_PART).parquet(folder)
+        return self._part_folders(folder)
+
+    def _part_folders(self, folder: str) -> dict[str, str | None]:
         return {
             entry.path: unquote(entry.name.removeprefix(f"{_PART}="))
             for entry in self.files.entries(folder)
