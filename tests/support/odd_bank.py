@@ -7,6 +7,7 @@ include 2024-03-10, when clocks in New York skip the hour after 02:00.
 import random
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from unicodedata import normalize
 
 from tillwatch.functions.dates import OPEN_END
 
@@ -15,7 +16,7 @@ PENDING_DAYS = [date(2024, 3, 11), date(2024, 3, 12), date(2024, 3, 13), date(20
 HEADER = "trans_id;transaction_date;amt;card_num;oper_type;oper_result;terminal"
 
 _NAMES = ["Иванова", "ИВАНОВА", "Иваново", " Müller ", 'Say "hi", x;y', "two\nlines", "cr\r\nlf\r", "a\\", "", None]
-_CITIES = ["Omsk", "Omsk", "Omsk", "Tver", "Tver", "omsk", "Omsk ", "Йошкар", "", None]
+_CITIES = ["Omsk", "Omsk", "Omsk", "Tver", "Tver", "omsk", "Omsk ", "Йошкар", normalize("NFD", "Йошкар"), "", None]
 _PASSPORTS = [f"P{n}" for n in range(30)] + ["", None, "P1 "]
 _GAPS = [0, 0, 1, 59, 60, 61, 200, 400, 400, 599, 600, 1199, 1200, 1201, 3599, 3600, 3601, 20_000]
 _RESULTS = ["SUCCESS"] * 5 + ["REJECT"] * 5 + ["success", "TIMEOUT", None]

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
@@ -86,7 +87,7 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _rebuild_report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Judge one day's transactions again and replace their report."""
+    """Judge the transactions that one day brought again, and replace their report."""
     warehouse = Warehouse(spark, args.root.warehouse)
     rebuild_report(warehouse, args.day)
     warehouse.publish()
@@ -156,6 +157,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in sorted(jobs().items()):
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
     result = args.action(SparkSession.getActiveSession() or build_session(args.master), args)
     if result is not None and args.out:
         result.write.parquet(args.out)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import literal, seconds_between
-from tillwatch.operators.enrichment import FULL_NAME, operations
+from tillwatch.operators.enrichment import FULL_NAME, REPORTED_NAME, operations
 from tillwatch.operators.joins import HotKeys, join_lookup
 from tillwatch.operators.rules import RULE_INPUTS, AmountProbe, TwoCities
 from tillwatch.operators.sequences import with_neighbours
@@ -51,12 +51,8 @@ def combinations(read: Callable[[Table], DataFrame], traffic: Traffic) -> DataFr
         f"{FULL_NAME} AS fio",
         "phone",
     )
-    accounts = _counted(
-        read(ACCOUNTS.history), "account_num", f"{start} account_start", "valid_to", "client"
-    )
-    cards = _counted(
-        read(CARDS.history), "trim(card_num) AS card_num", f"{start} card_start", "account_num"
-    )
+    accounts = _counted(read(ACCOUNTS.history), "account_num", f"{start} account_start", "valid_to", "client")
+    cards = _counted(read(CARDS.history), "trim(card_num) AS card_num", f"{start} card_start", "account_num")
     terminals = _counted(
         read(TERMINALS.history),
         "terminal_id AS terminal",
@@ -100,7 +96,7 @@ def literal_verdicts(combined: DataFrame, run_day: date, slice_seconds: int) ->
             "trans_id",
             "trans_date AS event_dt",
             "passport_num AS passport",
-            "coalesce(fio, '  ') AS fio",
+            REPORTED_NAME,
             "phone",
             verdicts,
             "trans_date + INTERVAL 1 DAY AS report_dt",

@@ -7,6 +7,7 @@ the large table instead of five.
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,8 +18,11 @@ from tillwatch.operators.joins import join_lookup
 from tillwatch.operators.timelines import follow, in_force_on, timeline
 from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, Dimension, Table
+from tillwatch.session import in_parallel, materialize
 
 FULL_NAME = spaced("last_name", "first_name", "patronymic")
+# Without a client, reports show a name of three empty parts.
+REPORTED_NAME = "coalesce(fio, '  ') AS fio"
 
 
 def operations(transactions: DataFrame, *columns: str) -> DataFrame:
@@ -27,9 +31,7 @@ def operations(transactions: DataFrame, *columns: str) -> DataFrame:
     Rows with one id are exact copies, so ``distinct()`` on the result counts each once.
     """
     chosen = ("trim(card_num) AS card_num" if name == "card_num" else name for name in columns)
-    return transactions.selectExpr(
-        "trans_id", "trans_date", f"{day_of('trans_date')} AS trans_day", *chosen
-    )
+    return transactions.selectExpr("trans_id", "trans_date", f"{day_of('trans_date')} AS trans_day", *chosen)
 
 
 def first_listings(blacklist: DataFrame) -> DataFrame:
@@ -59,22 +61,18 @@ class Lookups:
     def __init__(self, read: Callable[[Table], DataFrame], traffic: Traffic = Traffic()):
         self._read = read
         self.traffic = traffic
-        self.period = traffic.period
+
+    def _timeline(self, dimension: Dimension, link: str, *attributes: str) -> DataFrame:
+        key = "trim(card_num)" if dimension is CARDS else dimension.key
+        return timeline(self._read(dimension.history), key, link, attributes, self.traffic.period)
 
     def terminals(self, *attributes: str) -> DataFrame:
         """By ``terminal``: ``city`` and the further ``attributes``."""
-        columns = ["terminal_city AS city", *attributes]
-        history = self._read(TERMINALS.history)
-        return timeline(history, "terminal_id", "terminal", columns, self.period)
+        return self._timeline(TERMINALS, "terminal", "terminal_city AS city", *attributes)
 
     def clients(self, *attributes: str) -> DataFrame:
         """By ``client``: ``client_id`` and the further ``attributes``."""
-        columns = ["client_id", *attributes]
-        return timeline(self._read(CLIENTS.history), "client_id", "client", columns, self.period)
-
-    def identities(self) -> DataFrame:
-        """``clients`` with passport, its last valid day, ``fio`` (the full name) and phone."""
-        return self.clients("passport_num", "passport_valid_to", f"{FULL_NAME} AS fio", "phone")
+        return self._timeline(CLIENTS, "client", "client_id", *attributes)
 
     def cards(self, clients: DataFrame | None = None) -> DataFrame:
         """By trimmed ``card_num``: the card, its account and, given ``clients``, its holder.
@@ -82,20 +80,8 @@ class Lookups:
         ``card_since``, ``account_num`` and ``client_id`` are null where the card, account or client
         has no version in force. ``account`` and ``client`` are the references that lead there.
         """
-        cards = timeline(
-            self._read(CARDS.history),
-            "trim(card_num)",
-            "card_num",
-            ["effective_from_dt AS card_since", "account_num AS account"],
-            self.period,
-        )
-        accounts = timeline(
-            self._read(ACCOUNTS.history),
-            "account_num",
-            "account",
-            ["account_num", "valid_to", "client"],
-            self.period,
-        )
+        cards = self._timeline(CARDS, "card_num", "effective_from_dt AS card_since", "account_num AS account")
+        accounts = self._timeline(ACCOUNTS, "account", "account_num", "valid_to", "client")
         if clients is not None:
             accounts = follow(accounts, clients, "client")
         return follow(cards, accounts, "account")
@@ -106,15 +92,17 @@ class Lookups:
         return held.select("card_num", "from_day", "to_day", "client_id", *attributes)
 
     def vetted_cards(self) -> DataFrame:
-        """``cards`` with the holder's identity and ``listed_since``, whenever that may be."""
-        listings = first_listings(self._read(BLACKLIST))
-        return self.cards(join_lookup(self.identities(), listings, "passport_num", "left"))
-
-    def card_validity(self) -> DataFrame:
-        """``vetted_cards`` cut down to what the rules look at."""
-        return self.vetted_cards().select(
-            "card_num", "from_day", "to_day", "valid_to", "client_id", "passport_valid_to", "listed_since"
-        )
+        """``cards`` with the holder's passport, its last valid day, ``fio`` (the full name) and phone.
+
+        ``listed_since`` is the day on which the passport was blocked, whether past or still to come.
+        """
+        holders = self.clients("passport_num", "passport_valid_to", f"{FULL_NAME} AS fio", "phone")
+        return self.cards(join_lookup(holders, first_listings(self._read(BLACKLIST)), "passport_num", "left"))
+
+    def stored(self) -> list[DataFrame]:
+        """``vetted_cards`` and ``terminals``, computed once for a job that looks at them again."""
+        timelines = (self.vetted_cards(), self.terminals())
+        return in_parallel(timelines[0].sparkSession, *(partial(materialize, spans) for spans in timelines))
 
     def with_city(self, rows: DataFrame, *attributes: str) -> DataFrame:
         return self.traffic.look_up(rows, self.terminals(*attributes), "terminal")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.dates import HOUR, MINUTE, seconds_between, time_slice
 from tillwatch.functions.money import SUCCEEDED
-from tillwatch.operators.enrichment import Lookups
+from tillwatch.operators.enrichment import REPORTED_NAME
 from tillwatch.operators.joins import join_lookup
 from tillwatch.operators.sequences import with_neighbours
-from tillwatch.operators.timelines import look_up
+from tillwatch.operators.traffic import Traffic
 
 # The event types in order of priority, with the wording that investigators know them by.
 EVENT_TYPES = {
@@ -22,8 +22,9 @@ EVENT_TYPES = {
 }
 IS_SEQUENCE_ALERT = "event_type IN ('TWO_CITIES', 'AMOUNT_PROBE')"
 
-# The transaction columns that the rules look at.
+# The columns of a transaction, and of the timeline of vetted cards, that the rules look at.
 RULE_INPUTS = ("amt", "oper_result", "card_num", "terminal")
+RULE_LOOKUP = ("card_num", "from_day", "to_day", "valid_to", "client_id", "passport_valid_to", "listed_since")
 
 PASSPORT_EXPIRED = "passport_valid_to < trans_day"
 PASSPORT_LISTED = "listed_since <= trans_day"
@@ -145,20 +146,19 @@ def with_verdicts(rows: DataFrame, rules: Rules, slice_seconds: int) -> DataFram
     )
 
 
-def as_report(judged: DataFrame, lookups: Lookups, report_day: str = "trans_day + 1") -> DataFrame:
+def as_report(judged: DataFrame, cards: DataFrame, traffic: Traffic, report_day: str = "trans_day + 1") -> DataFrame:
     """The mart rows of the operations that have a verdict.
 
-    Names, passports and phones are looked up only now, for the alerts, so that they need not
-    travel through the shuffles of all transactions.
+    Names, passports and phones are fetched from the vetted ``cards`` only now, for the alerts, so
+    that they need not travel through the shuffles of all transactions.
     """
-    alerts = judged.where("event_type IS NOT NULL").selectExpr(
-        "trans_id", "trans_date", "trans_day", "client_id AS client", "event_type"
-    )
-    return look_up(alerts, lookups.identities(), "client").selectExpr(
+    alerts = judged.where("event_type IS NOT NULL")
+    alerts = alerts.select("trans_id", "trans_date", "trans_day", "card_num", "event_type")
+    return traffic.look_up(alerts, cards, "card_num").selectExpr(
         "trans_id",
         "trans_date AS event_dt",
         "passport_num AS passport",
-        "coalesce(fio, '  ') AS fio",
+        REPORTED_NAME,
         "phone",
         "event_type",
         f"{report_day} AS report_dt",

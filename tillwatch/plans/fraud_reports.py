@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions import exprs
 from tillwatch.operators.all_versions import combinations, literal_verdicts, written_out
 from tillwatch.operators.enrichment import Lookups, operations
-from tillwatch.operators.rules import EVENT_TYPES, RULE_INPUTS, Rules, beside, near, with_verdicts
+from tillwatch.operators.rules import EVENT_TYPES, RULE_INPUTS, RULE_LOOKUP, Rules, beside, near, with_verdicts
 from tillwatch.operators.traffic import Traffic
 from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
@@ -75,13 +75,12 @@ def fraud_late_restatement(spark: SparkSession, data_dir: str, rules: Rules = Ru
     staged = materialize(valid_lines(ledger.tables.read(TRANSACTION_FILES)))
     added = materialize(operations(new_transactions(staged, ledger.transactions), *RULE_INPUTS))
     traffic = Traffic.of(added, margin_seconds=rules.look_back)
-    lookups = Lookups(ledger.tables.read, traffic)
-    cards = materialize(lookups.card_validity())
+    cards, terminals = Lookups(ledger.tables.read, traffic).stored()
 
-    new = traffic.look_up(added, cards, "card_num")
-    held = traffic.look_up(ledger.rows(*RULE_INPUTS).where(traffic.period.holds("trans_day")), cards, "card_num")
+    held = ledger.rows(*RULE_INPUTS).where(traffic.period.holds("trans_day"))
+    new, held = (traffic.look_up(rows, cards.select(*RULE_LOOKUP), "card_num") for rows in (added, held))
     around = near(held, new, rules.look_back, steps=(-1, 0, 1)).distinct()
-    together = materialize(lookups.with_city(beside(around, new)))
+    together = materialize(traffic.look_up(beside(around, new), terminals, "terminal"))
 
     def verdicts(rows: DataFrame, label: str, *columns: str) -> DataFrame:
         judged = with_verdicts(rows, rules, traffic.slice_seconds)

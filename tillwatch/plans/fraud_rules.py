@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions import exprs
 from tillwatch.functions.dates import MINUTE
+from tillwatch.functions.money import total
 from tillwatch.operators.patterns import longest_probes, other_cities_within
 from tillwatch.operators.rules import (
     CONTRACT_INVALID,
@@ -13,8 +14,10 @@ from tillwatch.operators.rules import (
     PASSPORT_LISTED,
     RULE_INPUTS,
     AmountProbe,
+    Rules,
     SequenceRule,
     TwoCities,
+    client_sequences,
     hits,
 )
 from tillwatch.plans.ledger import Ledger
@@ -125,6 +128,43 @@ def cities_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return other_cities_within(Ledger(spark, data_dir).of_clients("city").where("city IS NOT NULL"))
 
 
+def fraud_rule_overlap(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+    """How many transactions meet each combination of the four rules.
+
+    The report gives only the first rule met, so this shows what the order of priority hides, such
+    as probing on a card whose contract has run out.
+    """
+    ledger = Ledger(spark, data_dir)
+    enriched = ledger.lookups.with_city(ledger.lookups.with_vetted_client(ledger.once(*RULE_INPUTS)))
+    met = {
+        "passport": f"{PASSPORT_EXPIRED} OR {PASSPORT_LISTED}",
+        "contract": CONTRACT_INVALID,
+        "two_cities": f"client_id IS NOT NULL AND {rules.two_cities.condition}",
+        "amount_probe": f"client_id IS NOT NULL AND {rules.amount_probe.condition}",
+    }
+    return (
+        client_sequences(enriched, ledger.traffic.slice_seconds, rules.amount_probe.rejections, within=rules.look_back)
+        .selectExpr("client_id", "amt", *(f"({condition}) IS TRUE AS {name}" for name, condition in met.items()))
+        .groupBy(*met)
+        .agg(*exprs("count(1) AS transactions", "count(DISTINCT client_id) AS clients", f"{total()} AS total_amt"))
+    )
+
+
+def misspelt_city_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-city hits that are only two spellings of one city, by pair of spellings.
+
+    The rule compares cities exactly, so case, outer spaces or Unicode form in a terminal list raise
+    false alerts. The counts tell which spellings to have corrected first.
+    """
+    same_city = "trim(city) COLLATE UNICODE_CI = trim(prev_city) COLLATE UNICODE_CI"
+    return (
+        fraud_rule_two_cities(spark, data_dir)
+        .where(same_city)
+        .groupBy(*exprs("least(city, prev_city) AS spelling_a", "greatest(city, prev_city) AS spelling_b"))
+        .agg(*exprs("count(1) AS hits", "count(DISTINCT client_id) AS clients", "max(event_dt) AS last_event"))
+    )
+
+
 def fraud_threshold_backtest(
     spark: SparkSession, data_dir: str, settings: tuple[SequenceRule, ...] = BACKTEST_SETTINGS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of ``fraud_rules`` in DuckDB SQL."""
 
-from tillwatch.plans.ledger_sql import ENRICHED, SEQUENCED
+from tillwatch.plans.ledger_sql import ENRICHED, SEQUENCED, total
 
 ENRICH_TRANSACTIONS = f"""
 WITH {ENRICHED}
@@ -61,6 +61,23 @@ FROM hours a JOIN reaching b ON b.client_id = a.client_id AND b.reached = a.hour
 WHERE a.city <> b.city AND date_diff('second', b.trans_date, a.trans_date) BETWEEN 0 AND 3599
 GROUP BY ALL"""
 
+FRAUD_RULE_OVERLAP = f"""
+WITH {SEQUENCED}
+SELECT coalesce(passport_valid_to < trans_day OR listed_since <= trans_day, false) AS passport,
+       valid_to IS NULL OR valid_to < trans_day AS contract,
+       trans_id IN (SELECT trans_id FROM sequenced WHERE in_two_cities) AS two_cities,
+       trans_id IN (SELECT trans_id FROM sequenced WHERE ends_probe) AS amount_probe,
+       count(*) AS transactions, count(DISTINCT client_id) AS clients, {total()} AS total_amt
+FROM enriched GROUP BY 1, 2, 3, 4"""
+
+MISSPELT_CITY_ALERTS = f"""
+WITH {SEQUENCED}
+SELECT least(city, city1) AS spelling_a, greatest(city, city1) AS spelling_b, count(*) AS hits,
+       count(DISTINCT client_id) AS clients, max(trans_date) AS last_event
+FROM sequenced
+WHERE in_two_cities AND lower(nfc_normalize(trim(city, ' '))) = lower(nfc_normalize(trim(city1, ' ')))
+GROUP BY ALL"""
+
 _FALLS = " AND ".join(
     f"""(min_chain <= {n} OR result{n} = 'REJECT' AND gap{n} < 60 * span_minutes
          AND ({later} < amt{n} OR NOT is_strict AND {later} = amt{n}))"""

@@ -5,14 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions import exprs
-from tillwatch.functions.dates import DAY, HOUR, literal, seconds_between
+from tillwatch.functions.dates import DAY, HOUR, day_of, literal, seconds_between
 from tillwatch.functions.money import SUCCEEDED, total
 from tillwatch.operators.enrichment import portfolio_on
 from tillwatch.operators.joins import join_lookup
 from tillwatch.operators.patterns import with_episode_numbers
 from tillwatch.operators.rules import EVENT_TYPES, IS_SEQUENCE_ALERT, PASSPORT_LISTED
 from tillwatch.operators.timelines import Period
+from tillwatch.operators.versions import change_log
 from tillwatch.plans.ledger import Ledger
+from tillwatch.schemas import CLIENTS
 from tillwatch.session import materialize
 
 
@@ -163,6 +165,38 @@ def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spending_after_identity_change(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
+    """Each change of a client's phone or passport, with the money going out before and after it.
+
+    Whoever takes over an account changes the contact details first and empties it next. The
+    ``days`` that start with the day of the change are compared with as many before it, counting
+    successful payments and withdrawals. A change with none in the days after gives no row.
+    """
+    ledger = Ledger(spark, data_dir)
+    changes = change_log(ledger.tables.read(CLIENTS.history), CLIENTS).where("attribute IN ('phone', 'passport_num')")
+    outflow = (
+        ledger.of_clients("oper_type", "oper_result", "amt")
+        .where(f"{SUCCEEDED} AND oper_type IN ('PAYMENT', 'WITHDRAW')")
+        .groupBy("client_id", "trans_day")
+        .agg(*exprs("count(1) AS ops", "sum(amt) AS amt"))
+    )
+    days_since = f"datediff(trans_day, {day_of('changed_at')})"
+    before, after = f"{days_since} < 0", f"{days_since} >= 0"
+    return (
+        join_lookup(changes, outflow, "client_id", also=f"{days_since} BETWEEN {-days} AND {days - 1}")
+        .groupBy(*changes.columns)
+        .agg(
+            *exprs(
+                f"sum(IF({before}, ops, 0)) AS ops_before",
+                f"{total(where=before)} AS amt_before",
+                f"sum(IF({after}, ops, 0)) AS ops_after",
+                f"{total(where=after)} AS amt_after",
+            )
+        )
+        .where("ops_after > 0")
+    )
+
+
 def expiry_watchlist(spark: SparkSession, data_dir: str, days_ahead: int = 30) -> DataFrame:
     """The cards whose passport or contract runs out soon, so that their holders can be warned.
 

@@ -1,5 +1,6 @@
 """The results of ``investigations`` in DuckDB SQL."""
 
+from tillwatch.plans.histories_sql import CLIENT_CHANGE_LOG
 from tillwatch.plans.ledger_sql import ENRICHED, JUDGED, ONCE, in_force, total
 
 FRAUD_RATE_ROLLUP = f"""
@@ -54,6 +55,18 @@ SELECT passport_num, client_id, listed_since,
        count(DISTINCT card_num) AS cards, max(trans_date) AS last_used
 FROM enriched WHERE oper_result = 'SUCCESS' AND listed_since IS NOT NULL GROUP BY ALL"""
 
+SPENDING_AFTER_IDENTITY_CHANGE = f"""
+WITH {ENRICHED}, changes AS ({CLIENT_CHANGE_LOG})
+SELECT c.*,
+       count(*) FILTER (WHERE trans_day < changed_at::DATE) AS ops_before,
+       {total(where="trans_day < changed_at::DATE")} AS amt_before,
+       count(*) FILTER (WHERE trans_day >= changed_at::DATE) AS ops_after,
+       {total(where="trans_day >= changed_at::DATE")} AS amt_after
+FROM changes c JOIN enriched e ON e.client_id = c.client_id
+WHERE attribute IN ('phone', 'passport_num') AND trans_day - changed_at::DATE BETWEEN -3 AND 2
+  AND oper_result = 'SUCCESS' AND oper_type IN ('PAYMENT', 'WITHDRAW')
+GROUP BY ALL HAVING ops_after > 0"""
+
 EXPIRY_WATCHLIST = f"""
 WITH {ONCE}, {in_force("SELECT max(trans_day) FROM once")},
 deadlines AS (

@@ -50,8 +50,14 @@ class Ledger:
 
     def judged(self, rules: Rules = Rules()) -> DataFrame:
         """Each transaction once, enriched, with the ``event_type`` of the first rule it meets."""
-        enriched = self.lookups.with_city(self.lookups.with_vetted_client(self.once(*RULE_INPUTS)))
-        return with_verdicts(enriched, rules, self.traffic.slice_seconds)
+        return self._judged_by(self.lookups.vetted_cards(), self.lookups.terminals(), rules)
 
     def report(self, rules: Rules = Rules()) -> DataFrame:
-        return as_report(self.judged(rules), self.lookups)
+        """The mart rows of all transactions, each dated the day after it."""
+        cards, terminals = self.lookups.stored()
+        return as_report(self._judged_by(cards, terminals, rules), cards, self.traffic)
+
+    def _judged_by(self, cards: DataFrame, terminals: DataFrame, rules: Rules) -> DataFrame:
+        with_cards = self.traffic.look_up(self.once(*RULE_INPUTS), cards, "card_num")
+        enriched = self.traffic.look_up(with_cards, terminals, "terminal")
+        return with_verdicts(enriched, rules, self.traffic.slice_seconds)

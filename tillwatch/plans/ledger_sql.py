@@ -26,6 +26,7 @@ ONCE = """once AS (
     SELECT DISTINCT * REPLACE (trim(card_num, ' ') AS card_num), trans_date::DATE AS trans_day
     FROM dwh_transactions)"""
 
+# Day and key are compared as one text. Apart, DuckDB may first join two dimensions on the day alone.
 ENRICHED = f"""{ONCE}, {in_force("SELECT DISTINCT trans_day FROM once")},
 enriched AS (
     SELECT t.*, c.card_num IS NOT NULL AS has_card, c.account_num AS account, a.account_num, a.valid_to, a.client,
@@ -34,10 +35,10 @@ enriched AS (
            m.terminal_id, m.terminal_type, m.terminal_city AS city,
            (SELECT min(entry_dt) FROM dwh_blacklist b WHERE b.passport_num = p.passport_num) AS listed_since
     FROM once t
-    LEFT JOIN card_on c ON c.on_day = t.trans_day AND trim(c.card_num, ' ') = t.card_num
-    LEFT JOIN account_on a ON a.on_day = t.trans_day AND a.account_num = c.account_num
-    LEFT JOIN client_on p ON p.on_day = t.trans_day AND p.client_id = a.client
-    LEFT JOIN terminal_on m ON m.on_day = t.trans_day AND m.terminal_id = t.terminal)"""
+    LEFT JOIN card_on c ON c.on_day || trim(c.card_num, ' ') = t.trans_day || t.card_num
+    LEFT JOIN account_on a ON a.on_day || a.account_num = t.trans_day || c.account_num
+    LEFT JOIN client_on p ON p.on_day || p.client_id = t.trans_day || a.client
+    LEFT JOIN terminal_on m ON m.on_day || m.terminal_id = t.trans_day || t.terminal)"""
 
 _LAGS = ", ".join(
     f"""lag(trans_id, {n}) OVER w AS id{n}, lag(city, {n}) OVER w AS city{n},

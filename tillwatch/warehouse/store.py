@@ -9,6 +9,7 @@ is one rename of the next manifest. A run that stops earlier leaves only folders
 """
 
 import json
+import logging
 import posixpath
 import re
 import uuid
@@ -24,6 +25,8 @@ from tillwatch.schemas import Table
 from tillwatch.session import small_frame
 from tillwatch.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 _VERSIONS = "_versions"
 _PART = "_part"
 _WRITE_NAME = re.compile("(?P<version>[0-9]{8})-[0-9a-f]{12}")
@@ -70,6 +73,7 @@ class Warehouse:
         self._folders(table)[self.files.absolute(path)] = None
 
     def has_attached(self, table: Table) -> bool:
+        """Whether a table of parts still has data that is not divided into them."""
         return None in self._folders(table).values()
 
     def parts(self, table: Table) -> list[str]:
@@ -117,6 +121,7 @@ class Warehouse:
         self.files.write_bytes(draft, json.dumps(state, indent=1).encode())
         self.files.move(draft, f"{self.root}/{_VERSIONS}/{version:08d}.json")
         self.version = version
+        log.info("published version %d of %s", version, self.root)
 
     def stale_folders(self) -> list[str]:
         """The folders that this version no longer uses, for a retention policy to remove.
