@@ -37,7 +37,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if inspect.getmodule(function) is module
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
