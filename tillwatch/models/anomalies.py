@@ -91,4 +91,4 @@ def anomaly_scores(rows: DataFrame) -> DataFrame:
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every transaction that has a client by how far its amount, hour and city are from habit."""
-    return anomaly_scores(Ledger(spark, data_dir).of_clients("city", "amt"))
+    return anomaly_scores(Ledger(spark, data_dir).once("client_id", "city", "amt").where("client_id IS NOT NULL"))

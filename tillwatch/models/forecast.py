@@ -28,7 +28,7 @@ def city_volume_forecast(spark: SparkSession, data_dir: str, half_life_days: flo
     ledger = Ledger(spark, data_dir)
     holdout = holdout_start(ledger.period)
     counts = materialize(
-        ledger.lookups.with_city(ledger.once("terminal"))
+        ledger.once("city")
         .where("city IS NOT NULL")
         .groupBy("city", "trans_day")
         .agg(*exprs("count(1) AS actual"))

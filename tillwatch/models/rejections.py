@@ -20,9 +20,9 @@ _TALLIES = {
     "card_amounts": "CAST(log_amt IS NOT NULL AS INT)",
     "card_log_sum": "coalesce(log_amt, 0)",
 }
+_SIZES = {"size": "log_amt"} | {f"size_above_{knot}": f"greatest(log_amt - {knot}, 0)" for knot in (6, 8, 10, 12)}
 _FEATURES = {
-    "size": "log_amt",
-    **{f"size_above_{knot}": f"greatest(log_amt - {knot}, 0)" for knot in (6, 8, 10, 12)},
+    **_SIZES,
     "no_amount": "log_amt IS NULL",
     "withdrawal": "oper_type = 'WITHDRAW'",
     "deposit": "oper_type = 'DEPOSIT'",
@@ -31,6 +31,7 @@ _FEATURES = {
     "card_reject_rate": f"(card_rejects + {_PRIOR_OPS} * base_rate) / (card_ops + {_PRIOR_OPS})",
     "above_cards_habit": "log_amt - try_divide(card_log_sum, card_amounts)",
 }
+_GRID = {"card_reject_rate": 0.01} | dict.fromkeys([*_SIZES, "above_cards_habit"], 0.5)
 
 
 def reject_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -53,15 +54,14 @@ def reject_model(spark: SparkSession, data_dir: str, work_dir: str | None = None
             f"trans_day < {literal(holdout_start(ledger.period))} AS is_past",
         )
     )
-    past = rows.where("is_past")
-    [(base_rate,)] = past.selectExpr("coalesce(avg(CAST(rejected AS INT)), 0D)").collect()
     sums = exprs(*(f"sum({own}) AS {name}" for name, own in _TALLIES.items()))
-    records = materialize(past.where("card_num IS NOT NULL").groupBy("card_num").agg(*sums))
+    records = materialize(rows.where("is_past").groupBy("card_num").agg(*sums))
+    [(base_rate,)] = records.selectExpr("coalesce(sum(card_rejects) / sum(card_ops), 0D)").collect()
     inputs = ledger.traffic.join(rows, records, "card_num", "left").selectExpr(
         *rows.columns,
         f"{base_rate}D AS base_rate",
         *(f"coalesce({name} - IF(is_past, {own}, 0), 0) AS {name}" for name, own in _TALLIES.items()),
     )
     models_root = f"{Workspace(spark, data_dir, work_dir).root}/models"
-    model = train_classifier(inputs.where("is_past"), _FEATURES, "rejected", models_root)
+    model = train_classifier(inputs.where("is_past"), _FEATURES, "rejected", models_root, _GRID)
     return with_probability(inputs.where("NOT is_past"), model).select("trans_id", "rejected", "score")

@@ -4,13 +4,15 @@ import uuid
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from tillwatch.functions import exprs, named
 from tillwatch.operators.timelines import Period
+from tillwatch.session import materialize
 
 WEEK = timedelta(7)
 
@@ -20,22 +22,31 @@ def holdout_start(period: Period) -> date:
     return period.last - WEEK + timedelta(1)
 
 
-def train_classifier(rows: DataFrame, features: Mapping[str, str], label: str, models_root: str) -> str | None:
+def train_classifier(
+    rows: DataFrame, features: Mapping[str, str], label: str, models_root: str, grid: Mapping[str, float] | None = None
+) -> str | None:
     """Fit a logistic regression of the boolean ``label`` and save it under ``models_root``.
 
     The ``features`` are expressions and are saved with the model, so scoring cannot compute them
     differently. Returns the model's new folder, or None if there are no rows to learn from.
+
+    Rows that are alike are fitted as one row with their number as its weight. If a ``grid`` gives
+    each continuous feature a step to round it to, every row is read once and counts, yet the
+    solver's many passes cost the same for a table of any size.
     """
-    if rows.isEmpty():
+    columns = [f"_{name}" for name in features]
+    values = ", ".join(f"coalesce(CAST({value} AS DOUBLE), 0D) AS _{name}" for name, value in features.items())
+    compute = SQLTransformer(statement=f"SELECT *, {values} FROM __THIS__")
+    rounded = {f"_{name}": f"floor(_{name} / {step}D + 0.5D) * {step}D" for name, step in (grid or {}).items()}
+    cells = compute.transform(rows).withColumns(named(**rounded, label=f"CAST({label} AS DOUBLE)"))
+    cells = materialize(cells.groupBy(*columns, "label").agg(*exprs("count(1) AS weight")))
+    if cells.isEmpty():
         return None
+
+    assemble = VectorAssembler(inputCols=columns, outputCol="features")
+    regression = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-4)
     folder = f"{models_root}/{label}-{uuid.uuid4().hex[:12]}"
-    values = ", ".join(f"coalesce(CAST({value} AS DOUBLE), 0D) AS _{name}" for name, value in features.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {values} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"_{name}" for name in features], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=1e-3, maxIter=50, tol=1e-4),
-    ]
-    Pipeline(stages=stages).fit(rows.selectExpr("*", f"CAST({label} AS DOUBLE) AS label")).save(folder)
+    PipelineModel([compute, assemble, regression.fit(assemble.transform(cells))]).save(folder)
     return folder
 
 

@@ -1,24 +1,29 @@
 """The literal reading of the fraud rules, kept for comparison with reports made that way.
 
-Every transaction row is combined with every version of its card, account, client and terminal and
-with every blacklist row of the passport, and validity is judged on one run day. Repeated rows
-multiply. Identical combinations stand next to each other in a client's sequence, so they are
-carried as one row with a count of ``copies`` and written out only at the end.
+It combines every transaction row with every version of its card, account, client and terminal and
+with every blacklist row of the passport, and judges validity on one run day. Repeated rows
+multiply. A client's combinations are ordered by transaction, then by the starts of the versions.
+
+Writing the combinations out would multiply the ledger several times over, so they are only counted.
+Those of one transaction and client stand together: for each *holder* (a version each of card,
+account and client) comes the terminal's whole chain of versions. The alerts inside such a run follow
+from the dimensions alone, and only its two ends meet the neighbouring transactions.
 """
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import literal, seconds_between
-from tillwatch.operators.enrichment import FULL_NAME, REPORTED_NAME, operations
-from tillwatch.operators.joins import HotKeys, join_lookup
-from tillwatch.operators.rules import RULE_INPUTS, AmountProbe, TwoCities
+from tillwatch.operators.enrichment import FULL_NAME, REPORTED_NAME, Reader, operations
+from tillwatch.operators.joins import join_lookup
+from tillwatch.operators.rules import REPORT_INPUTS, RULE_INPUTS, AmountProbe, TwoCities
 from tillwatch.operators.sequences import with_neighbours
 from tillwatch.operators.traffic import Traffic
-from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS, Table
+from tillwatch.operators.versions import with_adjacent_versions
+from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS
+from tillwatch.session import materialize_all
 
 _TWO_CITIES = TwoCities()
 # The literal probe takes two rejections, and lets an amount repeat.
@@ -31,16 +36,15 @@ def _counted(rows: DataFrame, *columns: str) -> DataFrame:
     return chosen.groupBy(*chosen.columns).agg(*exprs("count(1) AS copies"))
 
 
-def _times(left: DataFrame, right: DataFrame, link: str, hot: HotKeys | None = None) -> DataFrame:
-    joined = join_lookup(left, right.withColumnRenamed("copies", "matches"), link, "left", hot=hot)
+def _times(left: DataFrame, right: DataFrame, link: str) -> DataFrame:
+    joined = join_lookup(left, right.withColumnRenamed("copies", "matches"), link, "left")
     return joined.withColumns(named(copies="copies * coalesce(matches, 1)")).drop("matches")
 
 
-def combinations(read: Callable[[Table], DataFrame], traffic: Traffic) -> DataFrame:
-    """The distinct combinations of a transaction with versions, and the ``copies`` of each."""
+def _holders(read: Reader, run_day: date) -> DataFrame:
+    """Each holder of each card, with its ``place`` in the order and the rule it is ``invalid`` by."""
     start = "effective_from_dt AS"
-    listed = read(BLACKLIST).where("passport_num IS NOT NULL")
-    listings = _counted(listed, "passport_num", "true AS is_listed")
+    listings = _counted(read(BLACKLIST), "passport_num", "true AS is_listed")
     clients = _counted(
         read(CLIENTS.history),
         "client_id AS client",
@@ -53,58 +57,110 @@ def combinations(read: Callable[[Table], DataFrame], traffic: Traffic) -> DataFr
     )
     accounts = _counted(read(ACCOUNTS.history), "account_num", f"{start} account_start", "valid_to", "client")
     cards = _counted(read(CARDS.history), "trim(card_num) AS card_num", f"{start} card_start", "account_num")
-    terminals = _counted(
-        read(TERMINALS.history),
-        "terminal_id AS terminal",
-        f"{start} terminal_start",
-        "terminal_city AS city",
+    owned = _times(accounts, _times(clients, listings, "passport_num"), "client")
+    return _times(cards, owned, "account_num").selectExpr(
+        "card_num",
+        "client_id",
+        "struct(card_start, account_start, client_start) AS place",
+        f"""CASE WHEN is_listed OR passport_valid_to < {literal(run_day)} THEN 'PASSPORT'
+                 WHEN valid_to IS NULL OR valid_to < {literal(run_day)} THEN 'CONTRACT'
+            END AS invalid""",
+        *REPORT_INPUTS,
+        "copies",
     )
-    holders = _times(accounts, _times(clients, listings, "passport_num"), "client")
-    transactions = _counted(operations(read(TRANSACTIONS), *RULE_INPUTS), "*")
-    with_cards = _times(transactions, _times(cards, holders, "account_num"), "card_num", traffic.hot.get("card_num"))
-    return _times(with_cards, terminals, "terminal", traffic.hot.get("terminal"))
 
 
-def literal_verdicts(combined: DataFrame, run_day: date, slice_seconds: int) -> DataFrame:
-    """Report rows with their ``copies``. The two-cities rule marks the *earlier* of a pair here."""
-    order = ["trans_date", "trans_id", "card_start", "account_start", "client_start", "terminal_start"]
+def _terminal_chains(read: Reader) -> DataFrame:
+    """Each terminal's chain of versions: its rows, the cities at its ends, and the ``moves`` between."""
+    versions = _counted(
+        read(TERMINALS.history), "terminal_id AS terminal", "effective_from_dt", "terminal_city AS city"
+    )
+    chains = with_adjacent_versions(versions, ["terminal"], ["city"], after=1).groupBy("terminal")
+    return chains.agg(
+        *exprs(
+            "sum(copies) AS chain_rows",
+            "min_by(city, effective_from_dt) AS first_city",
+            "max_by(city, effective_from_dt) AS last_city",
+            "count_if(city <> next1_city) AS moves",
+            "min_by(copies = 1 AND city <> next1_city, effective_from_dt) AS moves_at_once",
+        )
+    )
+
+
+def _runs(transactions: DataFrame, holders: DataFrame, chains: DataFrame, traffic: Traffic) -> DataFrame:
+    """One row for each transaction and client whose run of combinations may hold an alert."""
+    clients = holders.groupBy("card_num", "client_id").agg(
+        *exprs("sum(copies) AS holder_rows", "every(invalid IS NULL) AS all_valid")
+    )
+    with_clients = traffic.join(_counted(operations(transactions, *RULE_INPUTS), "*"), clients, "card_num", "left")
+    runs = traffic.join(with_clients, chains, "terminal", "left").fillna(
+        {"holder_rows": 1, "all_valid": False, "chain_rows": 1, "moves": 0}
+    )
+    runs = runs.selectExpr("*", "greatest(copies, holder_rows, chain_rows) > 1 AS is_long")
+
+    alerts_inside = "NOT all_valid OR moves > 0 OR last_city <> first_city"
     probed = ["trans_date", "oper_result", "amt"]
-    carry, within = [*probed, "city", "copies"], max(_TWO_CITIES.seconds, _PROBE.seconds)
-    sequences = with_neighbours(combined, ["client_id"], order, carry, slice_seconds, before=2, after=1, within=within)
-    # Two steps back lies another copy of the previous combination, if it has several.
-    sequences = sequences.withColumns(
-        named(**{f"prev2_{c}": f"IF(prev1_copies > 1, prev1_{c}, prev2_{c})" for c in probed})
+    sequences = with_neighbours(
+        runs,
+        ["client_id"],
+        ["trans_date", "trans_id"],
+        [*probed, "first_city", "is_long"],
+        traffic.slice_seconds,
+        before=2,
+        after=1,
+        within=max(_TWO_CITIES.seconds, _PROBE.seconds),
+        keep_lone=alerts_inside,
     )
+    # Two steps back lies the previous transaction again, if its run has several combinations.
+    two_back = {f"prev2_{name}": f"IF(prev1_is_long, prev1_{name}, prev2_{name})" for name in probed}
+    sequences = sequences.withColumns(named(**two_back))
     gap = seconds_between("trans_date", "next1_trans_date")
-    tested = sequences.selectExpr(
-        "*",
-        f"""CASE WHEN is_listed OR passport_valid_to < {literal(run_day)} THEN 'PASSPORT'
-                 WHEN valid_to IS NULL OR valid_to < {literal(run_day)} THEN 'CONTRACT'
-            END AS invalid""",
-        f"(city <> next1_city AND {gap} < {_TWO_CITIES.seconds}) IS TRUE AS moves_on",
-        f"({_PROBE.condition}) IS TRUE AS ends_probe",
+    return sequences.selectExpr(
+        *runs.columns,
+        f"last_city <> next1_first_city AND {gap} < {_TWO_CITIES.seconds} AS moves_on",
+        f"{_PROBE.condition} AS ends_probe",
+    ).where(f"{alerts_inside} OR moves_on OR ends_probe")
+
+
+def _reported_holders(holders: DataFrame) -> DataFrame:
+    """The holders that give the same report rows as one row. A client's first and last stay apart."""
+    ends = holders.groupBy("card_num", *exprs("client_id AS holder")).agg(
+        *exprs("min(place) AS first_place", "max(place) AS last_place")
     )
-    # Only the last copy has another city next, and only the first follows the rejections.
-    verdicts = """stack(3,
-        invalid, copies,
-        IF(invalid IS NULL AND moves_on, 'TWO_CITIES', NULL), 1L,
-        IF(invalid IS NULL AND ends_probe AND (copies > 1 OR NOT moves_on), 'AMOUNT_PROBE', NULL), 1L
-    ) AS (event_type, copies)"""
+    at_ends = exprs("place = first_place AS is_first", "place = last_place AS is_last")
     return (
-        tested.where("invalid IS NOT NULL OR moves_on OR ends_probe")
-        .selectExpr(
-            "trans_id",
-            "trans_date AS event_dt",
-            "passport_num AS passport",
-            REPORTED_NAME,
-            "phone",
-            verdicts,
-            "trans_date + INTERVAL 1 DAY AS report_dt",
-        )
-        .where("event_type IS NOT NULL")
+        join_lookup(holders, ends, "card_num", also="client_id <=> holder")
+        .groupBy("card_num", "holder", "invalid", *REPORT_INPUTS, *at_ends)
+        .agg(*exprs("count(1) AS holders", "sum(copies) AS holder_copies"))
     )
 
 
+def literal_verdicts(read: Reader, traffic: Traffic) -> DataFrame:
+    """Report rows with their ``copies``. The two-cities rule marks the *earlier* of a pair here."""
+    holders, chains = materialize_all(_holders(read, traffic.period.last), _terminal_chains(read))
+    runs = _runs(read(TRANSACTIONS), holders, chains, traffic)
+    held = traffic.join(runs, _reported_holders(holders), "card_num", "left", "client_id <=> holder")
+
+    # After a holder's last combination comes the next holder's first, or the next transaction's.
+    moves = "moves + IF(IF(is_last, moves_on, last_city <> first_city), 1, 0)"
+    # Only a run's first combination follows the rejections, and a move takes priority there.
+    first_moves = "copies * holder_copies = 1 AND IF(chain_rows = 1, is_last AND moves_on, moves_at_once)"
+    verdicts = f"""stack(3,
+        IF(holders IS NULL, 'CONTRACT', invalid), copies * coalesce(holder_copies, 1) * chain_rows,
+        IF(invalid IS NULL, 'TWO_CITIES', NULL), holders * ({moves}),
+        IF(invalid IS NULL AND is_first AND ends_probe, 'AMOUNT_PROBE', NULL), IF({first_moves}, 0L, 1L)
+    ) AS (event_type, copies)"""
+    return held.selectExpr(
+        "trans_id",
+        "trans_date AS event_dt",
+        "passport_num AS passport",
+        REPORTED_NAME,
+        "phone",
+        verdicts,
+        "trans_date + INTERVAL 1 DAY AS report_dt",
+    ).where("event_type IS NOT NULL AND copies > 0")
+
+
 def written_out(rows: DataFrame) -> DataFrame:
     """Each row ``copies`` times. Very many copies of one row are made by many tasks."""
     step = _COPIES_AT_A_TIME

@@ -5,9 +5,8 @@ dimensions. The transactions then meet one card timeline and one terminal timeli
 the large table instead of five.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,22 +14,48 @@ from tillwatch.functions import exprs
 from tillwatch.functions.dates import day_of
 from tillwatch.functions.text import spaced
 from tillwatch.operators.joins import join_lookup
-from tillwatch.operators.timelines import follow, in_force_on, timeline
+from tillwatch.operators.timelines import Period, follow, in_force_on, look_up, timeline
 from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, Dimension, Table
-from tillwatch.session import in_parallel, materialize
+from tillwatch.session import materialize_all
+
+Reader = Callable[[Table], DataFrame]
 
 FULL_NAME = spaced("last_name", "first_name", "patronymic")
 # Without a client, reports show a name of three empty parts.
 REPORTED_NAME = "coalesce(fio, '  ') AS fio"
 
+# What each history can tell about a transaction. ``card_since``, ``account_num``, ``client_id`` and
+# ``terminal_id`` are null just where no version is in force; ``account`` and ``client`` lead there.
+_ATTRIBUTES = {
+    CARDS: {"card_since": "effective_from_dt", "account": "account_num"},
+    ACCOUNTS: {"account_num": "account_num", "valid_to": "valid_to", "client": "client"},
+    CLIENTS: {
+        "client_id": "client_id",
+        "passport_num": "passport_num",
+        "passport_valid_to": "passport_valid_to",
+        "fio": FULL_NAME,
+        "phone": "phone",
+    },
+    TERMINALS: {"terminal_id": "terminal_id", "terminal_type": "terminal_type", "city": "terminal_city"},
+}
+# The column of the transaction by which each is looked up. ``listed_since`` is the day on which the
+# passport was blocked, whether past or still to come.
+_LINKS = {"listed_since": "card_num"} | {
+    name: "terminal" if dimension is TERMINALS else "card_num"
+    for dimension, attributes in _ATTRIBUTES.items()
+    for name in attributes
+}
+
 
 def operations(transactions: DataFrame, *columns: str) -> DataFrame:
     """``trans_id``, ``trans_date``, ``trans_day`` and ``columns``, with card numbers trimmed.
 
-    Rows with one id are exact copies, so ``distinct()`` on the result counts each once.
+    For a column that ``Lookups`` must add, the result has the one to look it up by. Rows with one
+    id are exact copies, so ``distinct()`` on the result counts each once.
     """
-    chosen = ("trim(card_num) AS card_num" if name == "card_num" else name for name in columns)
+    stored = dict.fromkeys(_LINKS.get(name, name) for name in columns)
+    chosen = ("trim(card_num) AS card_num" if name == "card_num" else name for name in stored)
     return transactions.selectExpr("trans_id", "trans_date", f"{day_of('trans_date')} AS trans_day", *chosen)
 
 
@@ -40,7 +65,7 @@ def first_listings(blacklist: DataFrame) -> DataFrame:
     return listed.groupBy("passport_num").agg(*exprs("min(entry_dt) AS listed_since"))
 
 
-def portfolio_on(read: Callable[[Table], DataFrame], day: date) -> DataFrame:
+def portfolio_on(read: Reader, day: date) -> DataFrame:
     """The cards in force on one ``day``, trimmed, with account and holder as far as the links lead."""
 
     def in_force(dimension: Dimension, *columns: str) -> DataFrame:
@@ -52,66 +77,53 @@ def portfolio_on(read: Callable[[Table], DataFrame], day: date) -> DataFrame:
     return join_lookup(join_lookup(cards, accounts, "account", "left"), clients, "client", "left")
 
 
-class Lookups:
-    """The timelines of the four dimensions over the days of some ``traffic``, by default all days.
-
-    ``read`` supplies the stored tables.
-    """
-
-    def __init__(self, read: Callable[[Table], DataFrame], traffic: Traffic = Traffic()):
-        self._read = read
-        self.traffic = traffic
-
-    def _timeline(self, dimension: Dimension, link: str, *attributes: str) -> DataFrame:
-        key = "trim(card_num)" if dimension is CARDS else dimension.key
-        return timeline(self._read(dimension.history), key, link, attributes, self.traffic.period)
+def _timeline(read: Reader, dimension: Dimension, link: str, columns: Collection[str], period: Period) -> DataFrame:
+    key = "trim(card_num)" if dimension is CARDS else dimension.key
+    attributes = [f"{value} AS {name}" for name, value in _ATTRIBUTES[dimension].items() if name in columns]
+    return timeline(read(dimension.history), key, link, attributes, period)
 
-    def terminals(self, *attributes: str) -> DataFrame:
-        """By ``terminal``: ``city`` and the further ``attributes``."""
-        return self._timeline(TERMINALS, "terminal", "terminal_city AS city", *attributes)
 
-    def clients(self, *attributes: str) -> DataFrame:
-        """By ``client``: ``client_id`` and the further ``attributes``."""
-        return self._timeline(CLIENTS, "client", "client_id", *attributes)
+def terminal_timeline(read: Reader, columns: Collection[str], period: Period = Period()) -> DataFrame:
+    """By ``terminal`` and span of days: the ``columns`` of the terminal."""
+    return _timeline(read, TERMINALS, "terminal", columns, period)
 
-    def cards(self, clients: DataFrame | None = None) -> DataFrame:
-        """By trimmed ``card_num``: the card, its account and, given ``clients``, its holder.
 
-        ``card_since``, ``account_num`` and ``client_id`` are null where the card, account or client
-        has no version in force. ``account`` and ``client`` are the references that lead there.
-        """
-        cards = self._timeline(CARDS, "card_num", "effective_from_dt AS card_since", "account_num AS account")
-        accounts = self._timeline(ACCOUNTS, "account", "account_num", "valid_to", "client")
-        if clients is not None:
-            accounts = follow(accounts, clients, "client")
-        return follow(cards, accounts, "account")
+def card_timeline(read: Reader, columns: Collection[str], period: Period = Period()) -> DataFrame:
+    """By trimmed ``card_num`` and span of days: the ``columns`` of the card, its account and its holder.
 
-    def holders(self, *attributes: str) -> DataFrame:
-        """By trimmed ``card_num``: just ``client_id`` and the client's further ``attributes``."""
-        held = self.cards(self.clients(*attributes)).where("client_id IS NOT NULL")
-        return held.select("card_num", "from_day", "to_day", "client_id", *attributes)
-
-    def vetted_cards(self) -> DataFrame:
-        """``cards`` with the holder's passport, its last valid day, ``fio`` (the full name) and phone.
-
-        ``listed_since`` is the day on which the passport was blocked, whether past or still to come.
-        """
-        holders = self.clients("passport_num", "passport_valid_to", f"{FULL_NAME} AS fio", "phone")
-        return self.cards(join_lookup(holders, first_listings(self._read(BLACKLIST)), "passport_num", "left"))
-
-    def stored(self) -> list[DataFrame]:
-        """``vetted_cards`` and ``terminals``, computed once for a job that looks at them again."""
-        timelines = (self.vetted_cards(), self.terminals())
-        return in_parallel(timelines[0].sparkSession, *(partial(materialize, spans) for spans in timelines))
+    The clients and the blacklist are read only if a column needs them.
+    """
+    needed = {*columns, "account", "client"}
+    if "listed_since" in needed:
+        needed.add("passport_num")
+    accounts = _timeline(read, ACCOUNTS, "account", needed, period)
+    if not needed.isdisjoint(_ATTRIBUTES[CLIENTS]):
+        clients = _timeline(read, CLIENTS, "client", needed, period)
+        if "listed_since" in needed:
+            clients = join_lookup(clients, first_listings(read(BLACKLIST)), "passport_num", "left")
+        accounts = follow(accounts, clients, "client")
+    cards = follow(_timeline(read, CARDS, "card_num", needed, period), accounts, "account")
+    return cards.select("card_num", "from_day", "to_day", *columns)
 
-    def with_city(self, rows: DataFrame, *attributes: str) -> DataFrame:
-        return self.traffic.look_up(rows, self.terminals(*attributes), "terminal")
 
-    def with_account(self, rows: DataFrame) -> DataFrame:
-        return self.traffic.look_up(rows, self.cards(), "card_num")
+class Lookups:
+    """What the dimensions say on each day of ``period``, as far as ``columns`` ask for it.
 
-    def with_client(self, rows: DataFrame) -> DataFrame:
-        return self.traffic.look_up(rows, self.cards(self.clients()), "card_num")
+    The two timelines are stored at once. Spark then knows their size and, if they are small,
+    broadcasts them before it has begun to shuffle the transactions.
+    """
 
-    def with_vetted_client(self, rows: DataFrame) -> DataFrame:
-        return self.traffic.look_up(rows, self.vetted_cards(), "card_num")
+    def __init__(self, read: Reader, columns: Collection[str], period: Period = Period()):
+        builders = {"card_num": card_timeline, "terminal": terminal_timeline}
+        self._columns = {link: sorted({name for name in columns if _LINKS.get(name) == link}) for link in builders}
+        timelines = {link: builders[link](read, names, period) for link, names in self._columns.items() if names}
+        self._timelines = dict(zip(timelines, materialize_all(*timelines.values())))
+
+    def add_to(self, rows: DataFrame, traffic: Traffic, only: Collection[str] | None = None) -> DataFrame:
+        """Give ``rows`` on the days of ``traffic`` the columns that they lack, or ``only`` some of them."""
+        for link, spans in self._timelines.items():
+            wanted = [name for name in self._columns[link] if only is None or name in only]
+            if lacking := [name for name in wanted if name not in rows.columns]:
+                relevant = spans.where(traffic.period.overlaps_span).select(link, "from_day", "to_day", *lacking)
+                rows = look_up(rows, relevant, link, traffic.hot[link])
+        return rows

@@ -9,8 +9,8 @@ written to the shared folder, which keeps plans short and survives lost executor
 from pyspark.sql import DataFrame
 
 from tillwatch.functions import exprs
-from tillwatch.operators.joins import join_lookup
-from tillwatch.session import materialize
+from tillwatch.operators.joins import broadcast_if_few, join_lookup
+from tillwatch.session import materialize, materialize_all
 
 # Steps within one pass share one shuffle, or broadcast, of the edges.
 _STEPS_PER_PASS = 6
@@ -98,28 +98,39 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         )
 
 
-def spread_scores(edges: DataFrame, sweeps: int, restart: float) -> tuple[DataFrame, DataFrame]:
+def _numbered(edges: DataFrame, side: str) -> DataFrame:
+    nodes = edges.groupBy(side).agg(*exprs("count(1) AS neighbours"))
+    return nodes.selectExpr("*", f"monotonically_increasing_id() AS {side}_no")
+
+
+def spread_scores(edges: DataFrame, seeds: DataFrame, sweeps: int, restart: float) -> tuple[DataFrame, DataFrame]:
     """Average scores back and forth over distinct ``edges`` between a ``left`` and a ``right`` side.
 
-    A left node starts at its ``seed``. In each of the ``sweeps`` every right node takes the mean of
-    its neighbours; then every left node takes the share ``restart`` of its seed and the rest from
-    the mean of its neighbours. Returns both sides with their ``neighbours`` and ``score``.
+    A left node starts at its ``seed`` among the ``seeds``, or at 0. In each of the ``sweeps`` every
+    right node takes the mean of its neighbours; then every left node takes the share ``restart`` of
+    its seed and the rest from the mean of its neighbours. Returns both sides with their
+    ``neighbours`` and ``score``.
+
+    The nodes are numbered first, so that the sweeps read, hash and shuffle no text.
     """
     if sweeps < 1:
         raise ValueError("scores need at least one sweep to reach the right side")
-    edges = materialize(edges)
+    edges, seeds = materialize_all(edges, seeds)
+    lefts, rights = materialize_all(_numbered(edges, "left"), _numbered(edges, "right"))
+    sizes = {"left_no": lefts.count(), "right_no": rights.count()}
+    seeded = lefts.join(seeds, "left", "left").fillna(0, "seed")
+    arcs = materialize(join_lookup(join_lookup(edges, seeded, "left"), rights, "right").select(*sizes, "seed"))
 
-    def to_right(scored_edges: DataFrame) -> DataFrame:
-        return scored_edges.groupBy("right").agg(*exprs("count(1) AS neighbours", "avg(score) AS score"))
+    def step(scores: DataFrame, source: str, target: str, score: str) -> DataFrame:
+        reached = join_lookup(arcs, broadcast_if_few(scores, sizes[source]), source)
+        return reached.groupBy(target).agg(*exprs(f"{score} AS score"))
 
     def to_left(right: DataFrame) -> DataFrame:
-        score = f"{restart}D * max(seed) + {1 - restart}D * avg(score) AS score"
-        joined = join_lookup(edges, right.drop("neighbours"), "right")
-        return joined.groupBy("left").agg(*exprs("count(1) AS neighbours", score))
+        return step(right, "right_no", "left_no", f"{restart}D * max(seed) + {1 - restart}D * avg(score)")
 
-    right = to_right(edges.selectExpr("right", "seed AS score"))
+    right = arcs.groupBy("right_no").agg(*exprs("avg(seed) AS score"))
     for sweep in range(2, sweeps + 1):
-        right = to_right(join_lookup(edges, to_left(right).drop("neighbours"), "left"))
+        right = step(to_left(right), "left_no", "right_no", "avg(score)")
         if (sweeps - sweep) % (_STEPS_PER_PASS // 2) == 0:
             right = materialize(right)
-    return to_left(right), right
+    return lefts.join(to_left(right), "left_no").drop("left_no"), rights.join(right, "right_no").drop("right_no")

@@ -1,37 +1,61 @@
 """Joining many rows per key to few rows per key, when one key may hold a third of the rows."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The keys that hold at least this share of the rows, so at most a hundred, with the share of each.
-HOT_SHARE = 0.01
+# The keys that hold at least this share of the rows, so at most a thousand, with the share of each.
+HOT_SHARE = 0.001
 HotKeys = Mapping[str | None, float]
 
+# A hot key shows up about fifty times in a sample of this size, however large the table is.
+SAMPLE_ROWS = 50_000
+
 # Several salts per task's worth of rows even out the luck of the hash.
 _SALTS_PER_TASK = 8
 
+# So many rows of two numbers make a hash table of less than 100 MB.
+_MAX_BROADCAST_ROWS = 2_000_000
 
-def frequent(key: str) -> str:
-    """A sketch aggregate of fixed size that finds every hot value of ``key``, null included."""
-    return f"approx_top_k({key}, {round(1 / HOT_SHARE)}, 1024)"
 
+def hot_keys_by_column(rows: DataFrame, columns: Sequence[str], row_count: int) -> dict[str, HotKeys]:
+    """Estimate the hot values of each of the ``columns``, null included, from one sample.
 
-def hot_among(frequent_keys: Iterable[tuple[str | None, int]], rows: int) -> HotKeys:
-    return {key: count / rows for key, count in frequent_keys if count >= HOT_SHARE * rows}
+    The estimate only decides how work is spread. No result depends on it.
+    """
+    sample = rows.sample(min(1.0, SAMPLE_ROWS / max(row_count, 1)), seed=0)
+    most_frequent = (f"approx_top_k({column}, {round(1 / HOT_SHARE)})" for column in columns)
+    [(size, *found)] = sample.selectExpr("count(1)", *most_frequent).collect()
+    return {
+        column: {key: count / size for key, count in counts if count >= HOT_SHARE * SAMPLE_ROWS}
+        for column, counts in zip(columns, found)
+    }
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Find the hot values of ``key`` in one scan, without a shuffle."""
-    return hot_among(*rows.selectExpr(frequent(key), "count(1)").collect()[0])
+    """The hot values of one column of stored ``rows``."""
+    return hot_keys_by_column(rows, [key], rows.count())[key]
+
+
+def oversized(rows: DataFrame, hot: HotKeys) -> dict[str | None, float]:
+    """Those of the ``hot`` keys that would fill over half a task, with the tasks' worth of each."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if hot else 0
+    return {key: share * tasks for key, share in hot.items() if share * tasks > 0.5}
+
+
+def is_among(key: str, values: Collection[str | None]) -> Column:
+    """Like ``isin``, but null is a value and the answer is never null."""
+    named = [value for value in values if value is not None]
+    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(named))
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", also: str = "true", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` without null keys. ``also`` is a further condition on both.
+    """Join ``rows`` to a ``lookup`` on ``key``. ``also`` is a further condition on both.
 
     Spark broadcasts the lookup if it measures as small. Otherwise a frequent key is kept from
     filling one task in two ways:
@@ -39,20 +63,44 @@ def join_lookup(
     - Transactions with one of the ``hot`` keys are salted by their ``trans_id``, and only those
       keys' lookup rows are repeated for each salt.
     - Adaptive execution splits what is still too large, but only when both sides come straight from
-      a shuffle, and a lookup that was just grouped by the key is not shuffled again. Null-safe
-      equality hashes the key differently, which gives the lookup that shuffle.
+      a shuffle, and a lookup that was just grouped by the key is not shuffled again. Joining on the
+      key's hash as well gives it that shuffle, and lets the sort compare numbers instead of text.
     """
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
-    condition = f"{key} <=> _lookup_key AND ({also})"
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if hot else 0
-    salts = {value: math.ceil(share * tasks * _SALTS_PER_TASK) for value, share in (hot or {}).items()}
-    salts = {value: count for value, count in salts.items() if count > _SALTS_PER_TASK // 2}
-    if salts:
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64("trans_id"), _salts_of(key, salts)) + 1)
-        lookup = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(1), _salts_of("_lookup_key", salts))))
-        condition += " AND _salt = _lookup_salt"
-    return rows.join(lookup, F.expr(condition), how).drop("_lookup_key", "_salt", "_lookup_salt")
+    same_slot = f"hash({key}) = hash(_lookup_key)"
+    if sizes := oversized(rows, hot or {}):
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64("trans_id"), _salts_of(key, sizes)) + 1)
+        all_salts = F.sequence(F.lit(1).cast("bigint"), _salts_of("_lookup_key", sizes))
+        lookup = lookup.withColumn("_lookup_salt", F.explode(all_salts))
+        same_slot = f"hash({key}) + _salt = hash(_lookup_key) + _lookup_salt"
+    condition = F.expr(f"{same_slot} AND {key} = _lookup_key AND ({also})")
+    return rows.join(lookup, condition, how).drop("_lookup_key", "_salt", "_lookup_salt")
+
 
+def broadcast_if_few(numbers: DataFrame, max_rows: int) -> DataFrame:
+    """Have one or two columns of ``numbers`` broadcast, if their counted ``max_rows`` allow it.
+
+    Spark cannot tell the size of what it has yet to compute, and would shuffle the other side too.
+    """
+    return numbers.hint("broadcast") if max_rows <= _MAX_BROADCAST_ROWS else numbers
 
-def _salts_of(key: str, salts: Mapping[str | None, int]) -> Column:
-    return F.coalesce(*(F.when(F.col(key).eqNullSafe(value), count) for value, count in salts.items()), F.lit(1))
+
+def without_held(rows: DataFrame, held: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The ``rows``, counted to be at most ``max_rows``, whose ``key`` is not among far more ``held``.
+
+    An anti join can only broadcast the held side. So if the rows are few, the held keys are first
+    sifted by their hashes, where they lie.
+    """
+    held = held.select(key)
+    if max_rows <= _MAX_BROADCAST_ROWS:
+        hashes = broadcast_if_few(rows.selectExpr(f"xxhash64({key}) AS _key_hash"), max_rows)
+        held = held.join(hashes, F.expr(f"xxhash64({key}) = _key_hash"), "left_semi")
+    return join_lookup(rows, held.distinct(), key, "left_anti")
+
+
+def _salts_of(key: str, sizes: Mapping[str | None, float]) -> Column:
+    """Each key's number of salts. As powers of two, they take a few set lookups to tell apart."""
+    tiers = defaultdict(list)
+    for value, tasks in sizes.items():
+        tiers[2 ** math.ceil(math.log2(tasks * _SALTS_PER_TASK))].append(value)
+    return F.coalesce(*(F.when(is_among(key, values), salts) for salts, values in tiers.items()), F.lit(1))

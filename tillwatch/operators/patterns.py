@@ -4,13 +4,17 @@ Each operator first reduces the rows, to single seconds or to the links of a cha
 on blocks of time. No group is a whole key, however busy the key is.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import DAY, HOUR, MINUTE, epoch_seconds, seconds_between
 from tillwatch.functions.money import REJECTED, SUCCEEDED
+from tillwatch.operators.joins import is_among
 from tillwatch.operators.rules import AmountProbe, client_sequences
-from tillwatch.operators.sequences import in_blocks, sum_until, trailing_sum
+from tillwatch.operators.sequences import block_of, in_blocks, sum_until, trailing_sum, without_copies
+from tillwatch.session import materialize
 
 _SECOND = f"{epoch_seconds('trans_date')} AS second"
 
@@ -31,7 +35,7 @@ def longest_probes(rows: DataFrame, rule: AmountProbe, slice_seconds: int) -> Da
     in_order = "PARTITION BY client_id, block ORDER BY trans_date, trans_id"
     success = f"IF({SUCCEEDED} AND is_own, struct(trans_date, trans_id, amt), NULL)"
     chains = (
-        in_blocks(links, "second", rule.seconds, rule.seconds)
+        in_blocks(links, ["client_id"], "second", rule.seconds, rule.seconds)
         .selectExpr("*", f"count_if(opens_chain) OVER ({in_order}) AS chain")
         .selectExpr("*", f"max({success}) OVER (PARTITION BY client_id, block, chain) AS success")
         .where(f"{seconds_between('prev1_trans_date', 'success.trans_date')} < {rule.seconds}")
@@ -55,19 +59,21 @@ def longest_probes(rows: DataFrame, rule: AmountProbe, slice_seconds: int) -> Da
     )
 
 
-def other_cities_within(rows: DataFrame, seconds: int = HOUR) -> DataFrame:
+def other_cities_within(rows: DataFrame, slice_seconds: int, seconds: int = HOUR) -> DataFrame:
     """The operations whose client was also in another city during the last ``seconds``.
 
     The distinct cities are counted without listing them. A *stay* is a run of operations in one
     city with no pause as long as the span; a city counts from the start of a stay until its last
     operation has aged out.
     """
-    timed = rows.selectExpr("trans_id", "client_id", "trans_date", "city", _SECOND)
+    accompanied = client_sequences(rows, slice_seconds, before=1, after=1, within=seconds)
+    timed = materialize(accompanied.select("trans_id", "client_id", "trans_date", "city")).selectExpr("*", _SECOND)
     moments = timed.groupBy("client_id", "city", "second").agg(*exprs("count(1) AS ops"))
-    anywhere, here = "client_id, block", "client_id, block, city"
+    anywhere = block_of(["client_id"])
+    here = f"{anywhere}, city"
     along = f"OVER (PARTITION BY {here} ORDER BY second)"
     stays = (
-        in_blocks(moments, "second", 6 * seconds, seconds)
+        in_blocks(moments, ["client_id"], "second", 6 * seconds, seconds)
         .repartition("client_id", "block")
         .selectExpr(
             "*",
@@ -91,32 +97,36 @@ def other_cities_within(rows: DataFrame, seconds: int = HOUR) -> DataFrame:
     )
 
 
-def card_activity(rows: DataFrame) -> DataFrame:
-    """Each operation with its card's rejections, operations and turnover in the recent past."""
-    timed = rows.selectExpr("*", _SECOND)
-    moments = timed.groupBy("card_num", "second").agg(
-        *exprs(
-            "count(1) AS ops",
-            f"count_if({REJECTED}) AS rejects",
-            f"sum(IF({SUCCEEDED}, CAST(amt * 100 AS BIGINT), 0)) AS cents",
-        )
-    )
+def card_activity(rows: DataFrame, busy_cards: Collection[str]) -> DataFrame:
+    """Each operation once, with its card's rejections, operations and turnover in the recent past.
+
+    Most cards take one window over their operations. Even a few days of one of the ``busy_cards``
+    would be too much for a task, so these are summed up per second first, and the totals joined back.
+    """
+    card = ["card_num"]
+    tallies = {
+        "ops": "1",
+        "rejects": f"IF({REJECTED}, 1, 0)",
+        "cents": f"IF({SUCCEEDED}, CAST(amt * 100 AS BIGINT), 0)",
+    }
+    events = rows.withColumns(named(**tallies)).selectExpr("trans_id", *card, _SECOND, *tallies)
 
     def recent(value: str, seconds: int) -> str:
-        return trailing_sum(value, "card_num, block", "second", seconds)
+        return trailing_sum(value, block_of(card), "second", seconds)
 
-    totals = in_blocks(moments, "second", 4 * DAY, DAY).selectExpr(
-        "card_num",
-        "second",
-        "is_own",
-        f"{recent('rejects', 20 * MINUTE)} AS rejects_20m",
-        f"{recent('ops', HOUR)} AS ops_1h",
-        f"{recent('ops', DAY)} AS ops_24h",
-        f"CAST({recent('cents', DAY)} * 0.01 AS DECIMAL(19,2)) AS success_amt_24h",
-    )
-    return timed.join(totals.where("is_own"), ["card_num", "second"]).select(
-        "trans_id", "card_num", "rejects_20m", "ops_1h", "ops_24h", "success_amt_24h"
+    totals = named(
+        rejects_20m=recent("rejects", 20 * MINUTE),
+        ops_1h=recent("ops", HOUR),
+        ops_24h=recent("ops", DAY),
+        success_amt_24h=f"CAST({recent('cents', DAY)} * 0.01 AS DECIMAL(19,2))",
     )
+    is_busy = is_among("card_num", busy_cards)
+    busy = events.where(is_busy).distinct()
+    moments = busy.groupBy(*card, "second").agg(*exprs(*(f"sum({name}) AS {name}" for name in tallies)))
+    quiet, moments = (in_blocks(part, card, "second", 8 * DAY, DAY) for part in (events.where(~is_busy), moments))
+    of_quiet = without_copies(quiet, card, ["second", "trans_id"]).withColumns(totals).where("is_own")
+    of_busy = busy.join(moments.withColumns(totals).where("is_own"), [*card, "second"])
+    return of_quiet.select("trans_id", *card, *totals).union(of_busy.select("trans_id", *card, *totals))
 
 
 def with_episode_numbers(stretches: DataFrame, key: str, gap_seconds: int) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.dates import HOUR, MINUTE, seconds_between, time_slice
 from tillwatch.functions.money import SUCCEEDED
 from tillwatch.operators.enrichment import REPORTED_NAME
-from tillwatch.operators.joins import join_lookup
+from tillwatch.operators.joins import broadcast_if_few, join_lookup
 from tillwatch.operators.sequences import with_neighbours
-from tillwatch.operators.traffic import Traffic
 
 # The event types in order of priority, with the wording that investigators know them by.
 EVENT_TYPES = {
@@ -22,9 +21,10 @@ EVENT_TYPES = {
 }
 IS_SEQUENCE_ALERT = "event_type IN ('TWO_CITIES', 'AMOUNT_PROBE')"
 
-# The columns of a transaction, and of the timeline of vetted cards, that the rules look at.
-RULE_INPUTS = ("amt", "oper_result", "card_num", "terminal")
-RULE_LOOKUP = ("card_num", "from_day", "to_day", "valid_to", "client_id", "passport_valid_to", "listed_since")
+# What the rules need to know about an operation, and what a report adds for the alerts.
+VALIDITY_INPUTS = ("client_id", "valid_to", "passport_valid_to", "listed_since")
+RULE_INPUTS = ("amt", "oper_result", *VALIDITY_INPUTS, "city")
+REPORT_INPUTS = ("passport_num", "fio", "phone")
 
 PASSPORT_EXPIRED = "passport_valid_to < trans_day"
 PASSPORT_LISTED = "listed_since <= trans_day"
@@ -42,6 +42,7 @@ class TwoCities:
     """The client's previous operation was in another city, less than ``seconds`` ago."""
 
     event_type: ClassVar[str] = "TWO_CITIES"
+    inputs: ClassVar[tuple[str, ...]] = ("client_id", "city")
     length: ClassVar[int] = 2
     strict: ClassVar[bool] = True
 
@@ -65,6 +66,7 @@ class AmountProbe:
     """
 
     event_type: ClassVar[str] = "AMOUNT_PROBE"
+    inputs: ClassVar[tuple[str, ...]] = ("client_id", "oper_result", "amt")
 
     seconds: int = 20 * MINUTE
     length: int = 4
@@ -109,24 +111,39 @@ class Rules:
 
 
 def client_sequences(
-    rows: DataFrame, slice_seconds: int, before: int, after: int = 0, within: int | None = None
+    rows: DataFrame,
+    slice_seconds: int,
+    before: int,
+    after: int = 0,
+    within: int | None = None,
+    keep_lone: str = "false",
 ) -> DataFrame:
-    """Add the neighbours in each client's sequence, over all cards, by time and then id."""
+    """Each operation once, with its neighbours in the client's sequence over all cards, by time and id.
+
+    Given ``within``, an operation with no other that near may be left out unless it meets ``keep_lone``.
+    """
     order = ["trans_date", "trans_id"]
     carry = [name for name in (*order, "city", "oper_result", "amt", "is_new") if name in rows.columns]
-    return with_neighbours(rows, ["client_id"], order, carry, slice_seconds, before, after, within)
+    return with_neighbours(rows, ["client_id"], order, carry, slice_seconds, before, after, within, keep_lone)
 
 
-def near(rows: DataFrame, anchors: DataFrame, seconds: int, steps: Sequence[int]) -> DataFrame:
-    """The ``rows`` that are close in time to one of the same client's ``anchors``.
+def near(rows: DataFrame, anchors: DataFrame, max_anchors: int, seconds: int, steps: Sequence[int]) -> DataFrame:
+    """The ``rows`` that may be close in time to one of the same client's ``anchors``.
 
     Time is cut into stretches of ``seconds``. A row is close if it lies one of ``steps`` stretches
     after an anchor's, so ``(-1, 0)`` covers all that a rule looking ``seconds`` back can see.
+    Stretches are compared by hash; a chance match lets through a row that no rule will use.
+    ``max_anchors`` is a counted bound. If it is low enough, ``rows`` are not shuffled.
     """
-    stretch = time_slice("trans_date", seconds)
-    stretches = ", ".join(f"{stretch} + {step}" for step in steps)
-    wanted = anchors.where("client_id IS NOT NULL").selectExpr("client_id", f"explode(array({stretches})) AS _stretch")
-    return join_lookup(rows, wanted.distinct(), "client_id", "left_semi", f"{stretch} = _stretch")
+
+    def stretch(step: int) -> str:
+        return f"xxhash64(client_id, {time_slice('trans_date', seconds)} + {step})"
+
+    reached = f"explode(array({', '.join(map(stretch, steps))})) AS _stretch"
+    wanted = anchors.where("client_id IS NOT NULL").selectExpr(reached).distinct()
+    wanted = broadcast_if_few(wanted, max_anchors * len(steps))
+    placed = rows.selectExpr("*", f"{stretch(0)} AS _stretch")
+    return join_lookup(placed, wanted, "_stretch", "left_semi").drop("_stretch")
 
 
 def beside(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -134,10 +151,12 @@ def beside(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
 
 
-def with_verdicts(rows: DataFrame, rules: Rules, slice_seconds: int) -> DataFrame:
-    """Add ``event_type``, the first rule met or null, to distinct, fully enriched operations."""
+def with_verdicts(rows: DataFrame, rules: Rules, slice_seconds: int, keep_lone: str = "true") -> DataFrame:
+    """Each of the ``rows``, which have the ``RULE_INPUTS``, once with the first rule met as ``event_type``."""
     vetted = rows.selectExpr("*", f"{VALIDITY_VERDICT} AS invalid")
-    sequences = client_sequences(vetted, slice_seconds, before=rules.amount_probe.rejections, within=rules.look_back)
+    sequences = client_sequences(
+        vetted, slice_seconds, before=rules.amount_probe.rejections, within=rules.look_back, keep_lone=keep_lone
+    )
     return sequences.selectExpr(
         *rows.columns,
         f"""CASE WHEN invalid IS NOT NULL OR client_id IS NULL THEN invalid
@@ -146,15 +165,14 @@ def with_verdicts(rows: DataFrame, rules: Rules, slice_seconds: int) -> DataFram
     )
 
 
-def as_report(judged: DataFrame, cards: DataFrame, traffic: Traffic, report_day: str = "trans_day + 1") -> DataFrame:
-    """The mart rows of the operations that have a verdict.
+def alerts_among(rows: DataFrame, rules: Rules, slice_seconds: int) -> DataFrame:
+    """The rows of ``with_verdicts`` that meet a rule."""
+    return with_verdicts(rows, rules, slice_seconds, keep_lone="invalid IS NOT NULL").where("event_type IS NOT NULL")
 
-    Names, passports and phones are fetched from the vetted ``cards`` only now, for the alerts, so
-    that they need not travel through the shuffles of all transactions.
-    """
-    alerts = judged.where("event_type IS NOT NULL")
-    alerts = alerts.select("trans_id", "trans_date", "trans_day", "card_num", "event_type")
-    return traffic.look_up(alerts, cards, "card_num").selectExpr(
+
+def as_report(alerts: DataFrame, report_day: str = "trans_day + 1") -> DataFrame:
+    """The mart rows of ``alerts`` that have the ``REPORT_INPUTS``."""
+    return alerts.selectExpr(
         "trans_id",
         "trans_date AS event_dt",
         "passport_num AS passport",

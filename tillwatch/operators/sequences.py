@@ -7,11 +7,10 @@ parallel, and carry across the cuts only what the next slice needs.
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions import exprs
+from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import DAY, epoch_seconds, time_slice
 
 # What one task sorts without effort.
@@ -20,16 +19,6 @@ _ROWS_PER_TASK = 4_000_000
 _MAX_COPIED_SHARE = 0.25
 
 
-class _Neighbour(NamedTuple):
-    alias: str
-    function: str
-    column: str
-    distance: int
-
-    def over(self, window: str) -> str:
-        return f"{self.function}({self.column}, {self.distance}) OVER ({window})"
-
-
 def slice_width(rows: int, days: int, rows_on_busiest_day: int, cores: int) -> int:
     """The seconds in a slice that one task can handle even if all of its rows have one key.
 
@@ -52,55 +41,100 @@ def with_neighbours(
     before: int = 0,
     after: int = 0,
     within: int | None = None,
+    keep_lone: str = "true",
 ) -> DataFrame:
     """Add ``prev<n>_<column>`` and ``next<n>_<column>`` for each of the ``carry`` columns.
 
     The result equals ``lag`` and ``lead`` by 1 to ``before`` and 1 to ``after`` rows over
-    ``PARTITION BY keys ORDER BY order``. The order has no ties, and starts with a time that is never
-    null. If only neighbours ``within`` some seconds matter, those further away may be left out,
-    which often saves a shuffle.
+    ``PARTITION BY keys ORDER BY order``. The order starts with a time in whole seconds and holds no
+    nulls. Rows that tie in it are copies, and count once.
+
+    If only neighbours ``within`` some seconds matter, those further away may be skipped, which often
+    saves a shuffle. A row with no neighbour that near is then sure to stay only if it meets
+    ``keep_lone``. Most rows are such, and dropping them spares looking up their neighbours.
     """
-    wanted = [
-        _Neighbour(f"{side}{distance}_{column}", function, column, distance)
+    timed = rows.selectExpr("*", f"{epoch_seconds(order[0])} AS _second")
+    order = ["_second", *order[1:]]
+    look_back, look_ahead = (within if reach else 0 for reach in (before, after))
+    if within is not None and look_back + look_ahead <= _MAX_COPIED_SHARE * slice_seconds:
+        blocks = in_blocks(timed, keys, "_second", slice_seconds, look_back, look_ahead)
+    else:
+        blocks = _in_slices_and_ends(timed, keys, order, slice_seconds, before, after)
+
+    window = f"PARTITION BY {block_of(keys)} ORDER BY {', '.join(order)}"
+    if within is not None:
+        gap = f"least(_second - lag(_second) OVER ({window}), lead(_second) OVER ({window}) - _second)"
+        blocks = without_copies(blocks, keys, order, f"{keep_lone} OR {gap} <= {within}")
+    neighbours = (
+        f"{function}({column}, {distance}) OVER ({window}) AS {side}{distance}_{column}"
         for side, function, reach in (("prev", "lag", before), ("next", "lead", after))
         for distance in range(1, reach + 1)
         for column in carry
-    ]
-    if within is not None:
-        look_back, look_ahead = (within if reach else 0 for reach in (before, after))
-        if look_back + look_ahead <= _MAX_COPIED_SHARE * slice_seconds:
-            blocks = in_blocks(rows, epoch_seconds(order[0]), slice_seconds, look_back, look_ahead)
-            in_block = f"PARTITION BY {', '.join(keys)}, block ORDER BY {', '.join(order)}"
-            found = blocks.selectExpr("*", *(f"{one.over(in_block)} AS {one.alias}" for one in wanted))
-            return found.where("is_own").drop("block", "is_own")
-    return _in_two_passes(rows, ", ".join(keys), order, wanted, slice_seconds)
+    )
+    return blocks.selectExpr(*rows.columns, "is_own", *neighbours).where("is_own").drop("is_own")
 
 
-def _in_two_passes(
-    rows: DataFrame, keys: str, order: Sequence[str], wanted: Sequence[_Neighbour], slice_seconds: int
+def in_blocks(
+    rows: DataFrame, keys: Sequence[str], second: str, block_seconds: int, look_back: int, look_ahead: int = 0
 ) -> DataFrame:
-    """The first pass finds the neighbours within a slice.
+    """Deal each key's rows into blocks of time, each with copies of the rows just before and after it.
 
-    In the second, only the few rows at the ends of each slice meet the rest of their key; all others
-    stay with their slice. So the largest group is one slice of a key, or a few rows per slice.
+    A window over ``block_of(keys)`` that looks no further than ``look_back`` and ``look_ahead``
+    seconds is exact for the rows with ``is_own`` set.
     """
-    reach = max(one.distance for one in wanted)
-    in_slice = f"PARTITION BY {keys}, _slice ORDER BY {', '.join(order)}"
-    sliced = rows.selectExpr("*", f"{time_slice(order[0], slice_seconds)} AS _slice").selectExpr(
-        "*",
-        f"row_number() OVER ({in_slice}) - 1 AS _room_to_lag",
-        f"count(1) OVER ({in_slice} ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING) AS _room_to_lead",
-        *(f"{one.over(in_slice)} AS {one.alias}" for one in wanted),
-    )
-    at_an_end = f"least(_room_to_lag, _room_to_lead) < {reach}"
-    across = f"PARTITION BY {keys}, _group ORDER BY _slice, _room_to_lag"
-    return sliced.selectExpr("*", f"IF({at_an_end}, NULL, _slice) AS _group").selectExpr(
+
+    def block(shift: int) -> str:
+        return f"floor(({second} + {shift}) / {block_seconds})"
+
+    dealt = rows.selectExpr("*", f"explode(sequence({block(-look_ahead)}, {block(look_back)})) AS block")
+    return dealt.withColumns(named(is_own=f"block = {block(0)}", _hash=_block_hash(keys)))
+
+
+def _in_slices_and_ends(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int, before: int, after: int
+) -> DataFrame:
+    """Like ``in_blocks``, for a window that looks a number of rows away, however old they are.
+
+    A row with all its neighbours in its own slice of time stays there. The few rows at the ends of
+    all of a key's slices meet in one further block. So the largest block is one slice of a key, or a
+    few rows per slice.
+    """
+    sliced = rows.selectExpr("*", f"floor({order[0]} / {slice_seconds}) AS block")
+    window = f"PARTITION BY {block_of(keys)} ORDER BY {', '.join(order)}"
+    placed = without_copies(sliced.withColumns(named(_hash=_block_hash(keys))), keys, order).selectExpr(
         *rows.columns,
-        *(
-            f"IF(_room_to_{one.function} >= {one.distance}, {one.alias}, {one.over(across)}) AS {one.alias}"
-            for one in wanted
-        ),
+        "block AS _slice",
+        f"row_number() OVER ({window}) AS _place",
+        f"count(1) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _size",
     )
+    reach, is_inner = before + after, f"_place BETWEEN {before + 1} AND _size - {after}"
+    homes = f"""stack(2, _slice, _size > {reach}, {is_inner},
+                         NULL, _place NOT BETWEEN {reach + 1} AND _size - {reach}, NOT {is_inner}
+                ) AS (block, _belongs, is_own)"""
+    return placed.selectExpr(*rows.columns, homes).where("_belongs").withColumns(named(_hash=_block_hash(keys)))
+
+
+def _block_hash(keys: Sequence[str]) -> str:
+    return f"hash({', '.join(keys)}, block)"
+
+
+def block_of(keys: Sequence[str]) -> str:
+    """The columns to partition a window over blocks by.
+
+    A hash comes first because Spark's sort is fast only where the first eight bytes decide, and
+    ids tend to start alike.
+    """
+    return f"_hash, {', '.join(keys)}, block"
+
+
+def without_copies(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], condition: str = "true") -> DataFrame:
+    """Keep the first of the rows that tie in ``order``, if it meets ``condition``.
+
+    A later window over the same blocks and order needs no shuffle or sort of its own.
+    """
+    window = f"PARTITION BY {block_of(keys)} ORDER BY {', '.join(order)}"
+    is_copy = " AND ".join(f"lag({column}) OVER ({window}) <=> {column}" for column in order)
+    return blocks.selectExpr("*", f"NOT ({is_copy}) AND ({condition}) AS _stays").where("_stays").drop("_stays")
 
 
 def with_run_numbers(rows: DataFrame, key: str, time: str, starts_run: str, slice_seconds: int) -> DataFrame:
@@ -118,20 +152,6 @@ def with_run_numbers(rows: DataFrame, key: str, time: str, starts_run: str, slic
     return sliced.join(earlier, [key, "_slice"]).selectExpr(*rows.columns, f"_earlier + {in_slice} AS run_no")
 
 
-def in_blocks(rows: DataFrame, second: str, block_seconds: int, look_back: int, look_ahead: int = 0) -> DataFrame:
-    """Deal rows into blocks of time, each with copies of the rows just before and after it.
-
-    A window over ``block`` that looks no further than ``look_back`` and ``look_ahead`` seconds is
-    exact for the rows with ``is_own`` set.
-    """
-
-    def block(shift: int) -> str:
-        return f"floor(({second} + {shift}) / {block_seconds})"
-
-    dealt = rows.selectExpr("*", f"explode(sequence({block(-look_ahead)}, {block(look_back)})) AS block")
-    return dealt.selectExpr("*", f"block = {block(0)} AS is_own")
-
-
 def sum_until(value: str, partition: str, second: str, seconds_ago: int = 0) -> str:
     """The sum of ``value`` over the partition's rows that are at least ``seconds_ago`` old."""
     frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds_ago} PRECEDING"

@@ -6,7 +6,7 @@ and need a shuffle of all of them to pick the winner. Instead a history is first
 *timeline* of disjoint spans of days. A fact then matches at most one span.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -30,15 +30,22 @@ class Period:
     last: date = OPEN_END
 
     @classmethod
-    def spanning(cls, earliest: datetime | None, latest: datetime | None, margin_seconds: int = 0) -> "Period":
-        """The days of two times and all between; a single day if there are no times."""
-        if earliest is None:
-            return cls(OPEN_END, OPEN_END)
+    def spanning(cls, days: Collection[date]) -> "Period":
+        """From the first of ``days`` through the last; a single day if there are none."""
+        return cls(min(days, default=OPEN_END), max(days, default=OPEN_END))
+
+    @classmethod
+    def around(cls, earliest: datetime, latest: datetime, margin_seconds: int) -> "Period":
+        """The days of two times, all between, and all within a margin as far as the calendar goes."""
         margin = timedelta(seconds=margin_seconds)
         earliest -= min(margin, earliest - datetime.min)
         latest += min(margin, datetime.max - latest)
         return cls(earliest.date(), latest.date())
 
+    @property
+    def days(self) -> list[date]:
+        return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
+
     def holds(self, day: str) -> str:
         return f"{day} BETWEEN {literal(self.first)} AND {literal(self.last)}"
 
@@ -60,9 +67,7 @@ def in_force_on(history: DataFrame, key: str, day: date) -> DataFrame:
     return latest_versions(covering, key).where("deleted_flg = 0")
 
 
-def timeline(
-    history: DataFrame, key: str, link: str, attributes: Sequence[str], period: Period
-) -> DataFrame:
+def timeline(history: DataFrame, key: str, link: str, attributes: Sequence[str], period: Period) -> DataFrame:
     """Flatten ``history`` into spans: ``link``, ``from_day``, ``to_day`` and the ``attributes``.
 
     ``link`` is the name under which other tables refer to the ``key`` expression. The spans of a
@@ -73,9 +78,11 @@ def timeline(
 
     # Only the latest of the versions that cover the same days can ever be in force. Combining
     # them before the shuffle bounds a key's rows by the calendar, however long its chain is.
+    # The hash only speeds up the sorts.
     versions = (
         history.where(f"effective_to_dt >= {first}")
         .selectExpr(
+            f"hash({key}) AS link_hash",
             f"{key} AS link",
             f"greatest({START_DAY}, {first}) AS from_day",
             f"least(effective_to_dt, {last}) AS to_day",
@@ -83,13 +90,13 @@ def timeline(
             f"IF(deleted_flg = 0, struct({', '.join(attributes)}), NULL) AS state",
         )
         .where("from_day <= to_day")
-        .groupBy("link", "from_day", "to_day")
+        .groupBy("link_hash", "link", "from_day", "to_day")
         .agg(*exprs("max_by(state, recency) AS state", "max(recency) AS recency"))
     )
 
     # A version answers for the days until the next one starts. If it ends sooner, older versions
     # that outlast their own turn show through; none can be older than the last that never ends.
-    in_order = "OVER (PARTITION BY link ORDER BY recency)"
+    in_order = "OVER (PARTITION BY link_hash, link ORDER BY recency)"
     turns = versions.selectExpr(
         "*",
         f"IF(row_number() {in_order} = 1, {first}, from_day) AS turn_start",
@@ -98,7 +105,7 @@ def timeline(
     ).selectExpr(
         "*",
         """collect_list(IF(to_day > turn_end, struct(to_day, state), NULL)) OVER (
-               PARTITION BY link, era ORDER BY recency
+               PARTITION BY link_hash, link, era ORDER BY recency
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS outlasting""",
     )
 

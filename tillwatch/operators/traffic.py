@@ -1,42 +1,76 @@
 """Measuring a set of transactions before planning the work on them."""
 
+from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from tillwatch.functions.dates import HOUR
-from tillwatch.operators.joins import HotKeys, frequent, hot_among, join_lookup
+from tillwatch.functions import exprs
+from tillwatch.operators.joins import SAMPLE_ROWS, HotKeys, hot_keys_by_column, join_lookup, oversized
 from tillwatch.operators.sequences import slice_width
-from tillwatch.operators.timelines import Period, look_up
+from tillwatch.operators.timelines import Period
 
-_LINKS = ("card_num", "terminal")
+_KEYS = ("trans_id", "card_num", "terminal")
 
 
-@dataclass(frozen=True)
 class Traffic:
-    """The days that the transactions span, how finely to slice time, and their hot keys by column."""
-
-    period: Period = Period()
-    slice_seconds: int = HOUR
-    hot: Mapping[str, HotKeys] = field(default_factory=dict)
-
-    @classmethod
-    def of(cls, operations: DataFrame, margin_seconds: int = 0) -> "Traffic":
-        """Measure ``operations`` in one scan, with sketches of fixed size and no shuffle of rows."""
-        links = [link for link in _LINKS if link in operations.columns]
-        calendar = ("min(trans_date)", "max(trans_date)", "approx_count_distinct(trans_day)")
-        measures = operations.selectExpr(*calendar, "approx_top_k(trans_day, 1)", "count(1)", *map(frequent, links))
-        [(earliest, latest, days, busiest, rows, *keys)] = measures.collect()
-        cores = operations.sparkSession.sparkContext.defaultParallelism
-        return cls(
-            Period.spanning(earliest, latest, margin_seconds),
-            slice_width(rows, days, max((count for _, count in busiest), default=rows), cores),
-            {link: hot_among(found, rows) for link, found in zip(links, keys)},
-        )
-
-    def join(self, rows: DataFrame, lookup: DataFrame, link: str, how: str) -> DataFrame:
-        return join_lookup(rows, lookup, link, how, hot=self.hot.get(link))
-
-    def look_up(self, rows: DataFrame, spans: DataFrame, link: str) -> DataFrame:
-        return look_up(rows, spans, link, self.hot.get(link))
+    """When some ``operations`` took place and which of their keys are hot.
+
+    Each is measured when first asked for, by a scan of just the columns it concerns. What comes
+    back is one row per day, and at most a thousand keys per column. ``margin_seconds`` is how far
+    before and after an operation the work has to look.
+    """
+
+    def __init__(self, operations: DataFrame, margin_seconds: int = 0):
+        self._operations = operations
+        self._margin_seconds = margin_seconds
+
+    @cached_property
+    def _by_day(self) -> list[Row]:
+        measures = exprs("count(1) AS ops", "min(trans_date) AS earliest", "max(trans_date) AS latest")
+        return sorted(self._operations.groupBy("trans_day").agg(*measures).collect())
+
+    @property
+    def row_count(self) -> int:
+        return sum(day.ops for day in self._by_day)
+
+    @cached_property
+    def days(self) -> set[date]:
+        """The days that have operations or lie within the margin of one."""
+        reached = (Period.around(day.earliest, day.latest, self._margin_seconds) for day in self._by_day)
+        return {day for period in reached for day in period.days}
+
+    @property
+    def period(self) -> Period:
+        return Period.spanning(self.days)
+
+    @cached_property
+    def slice_seconds(self) -> int:
+        """How finely ordered windows must cut time."""
+        cores = self._operations.sparkSession.sparkContext.defaultParallelism
+        return slice_width(self.row_count, len(self._by_day), max((day.ops for day in self._by_day), default=0), cores)
+
+    @cached_property
+    def hot(self) -> Mapping[str, HotKeys]:
+        """The hot keys by column. There are none among so few rows that any task could take them all."""
+        if self.row_count <= SAMPLE_ROWS:
+            return defaultdict(dict)
+        columns = [name for name in _KEYS if name in self._operations.columns]
+        return hot_keys_by_column(self._operations, columns, self.row_count)
+
+    def on_its_days(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` on one of ``days``. The range is spelt out because Parquet can skip files by it."""
+        return rows.where(self.period.holds("trans_day")).where(rows.trans_day.isin(sorted(self.days)))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, link: str, how: str, also: str = "true") -> DataFrame:
+        return join_lookup(rows, lookup, link, how, also, self.hot[link])
+
+    def sortable(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with no more copies of any one than a task can sort.
+
+        An ordered window drops copies as it meets them, which saves the shuffle of ``distinct``. But
+        only ``distinct`` combines copies before they are shuffled, so it is used where they abound.
+        """
+        return rows.distinct() if oversized(rows, self.hot["trans_id"]) else rows

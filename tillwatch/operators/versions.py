@@ -15,6 +15,7 @@ from tillwatch.operators.joins import join_lookup
 from tillwatch.operators.sequences import with_neighbours, with_run_numbers
 from tillwatch.operators.timelines import START_DAY, latest_versions
 from tillwatch.schemas import IS_OPEN, Dimension
+from tillwatch.session import union_all
 
 
 def as_versions(changes: DataFrame, dimension: Dimension) -> DataFrame:
@@ -31,18 +32,20 @@ def merge_changes(
     live key that is missing from the full list of ``keys`` is deleted as of ``day``. Closed
     versions pass through, so it is enough to hand in the open ones.
     """
-    live = history.where(f"{IS_OPEN} AND deleted_flg = 0")
-    deletions = latest_versions(live.join(keys, dimension.key, "left_anti"), dimension.key)
-    new = as_versions(changes, dimension).unionByName(
-        deletions.withColumns(named(effective_from_dt=midnight(literal(day)), deleted_flg="1"))
-    )
-    ends = "IF(new_deleted_flg = 1, deleted_flg = 0, effective_from_dt < new_start)"
-    return _supersede(history, new, dimension.key, ends)
-
-
-def merge_full_list(
-    history: DataFrame, listed: DataFrame, dimension: Dimension, day: date
-) -> DataFrame:
+    key, is_live = dimension.key, f"{IS_OPEN} AND deleted_flg = 0"
+    new = as_versions(changes, dimension)
+    checked = join_lookup(history, keys.selectExpr(key, "true AS is_listed"), key, "left")
+    is_deleted = f"{is_live} AND is_listed IS NULL"
+    deletions = latest_versions(checked.where(is_deleted).select(*history.columns), key)
+    end = f"""CASE WHEN {IS_OPEN} AND effective_from_dt < new_start THEN {day_of("new_start")} - 1
+                   WHEN {is_deleted} THEN {literal(day)} - 1
+                   ELSE effective_to_dt END"""
+    ended = _ended(checked, new, key, end).select(*history.columns)
+    marks = deletions.withColumns(named(effective_from_dt=midnight(literal(day)), deleted_flg="1"))
+    return union_all([ended, new, marks])
+
+
+def merge_full_list(history: DataFrame, listed: DataFrame, dimension: Dimension, day: date) -> DataFrame:
     """Apply one day of a source that sends all its rows, one per key, without stamps.
 
     Changes are found by comparing the list with each key's latest open version.
@@ -60,15 +63,14 @@ def merge_full_list(
             "IF(listed IS NULL, 1, 0) AS deleted_flg",
         )
     )
-    return _supersede(history, dimension.history.conform(new), key, "effective_from_dt < new_start")
+    end = f"IF({IS_OPEN} AND effective_from_dt < new_start, {day_of('new_start')} - 1, effective_to_dt)"
+    return _ended(history, new, key, end).unionByName(dimension.history.conform(new))
 
 
-def _supersede(history: DataFrame, new: DataFrame, key: str, ends: str) -> DataFrame:
-    """Add ``new``, one version per key. Open versions that meet ``ends`` stop the day before."""
-    starts = new.selectExpr(key, "effective_from_dt AS new_start", "deleted_flg AS new_deleted_flg")
-    end = f"IF({IS_OPEN} AND {ends}, {day_of('new_start')} - 1, effective_to_dt)"
-    older = join_lookup(history, starts, key, "left").withColumns(named(effective_to_dt=end))
-    return older.select(*history.columns).unionByName(new)
+def _ended(history: DataFrame, new: DataFrame, key: str, end: str) -> DataFrame:
+    """``history`` with a new ``end``, which may use ``new_start`` of the key's one ``new`` version."""
+    starts = new.selectExpr(key, "effective_from_dt AS new_start")
+    return join_lookup(history, starts, key, "left").withColumns(named(effective_to_dt=end)).drop("new_start")
 
 
 def with_adjacent_versions(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions import exprs
 from tillwatch.functions.dates import MINUTE
 from tillwatch.functions.money import SUCCEEDED, total
+from tillwatch.operators.joins import oversized
 from tillwatch.operators.patterns import card_activity
 from tillwatch.operators.rules import seconds_since
 from tillwatch.operators.sequences import with_neighbours
@@ -22,8 +23,9 @@ _QUANTILE_ACCURACY = 10_000
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its card's activity over the past 20 minutes, hour and day."""
-    rows = Ledger(spark, data_dir).once("card_num", "oper_result", "amt")
-    return card_activity(rows.where("card_num IS NOT NULL"))
+    ledger = Ledger(spark, data_dir)
+    rows = ledger.rows("card_num", "oper_result", "amt").where("card_num IS NOT NULL")
+    return card_activity(rows, busy_cards=oversized(rows, ledger.traffic.hot["card_num"]))
 
 
 def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = MINUTE) -> DataFrame:
@@ -33,10 +35,10 @@ def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = MIN
     """
     charge = ["card_num", "terminal", "oper_type", "amt"]
     ledger = Ledger(spark, data_dir)
-    charges = ledger.once(*charge, "oper_result").where(f"{SUCCEEDED} AND amt > 0").dropna(subset=charge)
-    order = ["trans_date", "trans_id"]
+    charges = ledger.sortable(*charge, "oper_result").where(f"{SUCCEEDED} AND amt > 0").dropna(subset=charge)
+    order, width = ["trans_date", "trans_id"], ledger.traffic.slice_seconds
     return (
-        with_neighbours(charges, charge, order, order, ledger.traffic.slice_seconds, before=1, within=within_seconds)
+        with_neighbours(charges, charge, order, order, width, before=1, within=within_seconds, keep_lone="false")
         .selectExpr(
             "trans_id",
             "prev1_trans_id AS prev_trans_id",
@@ -54,14 +56,12 @@ def account_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An operation is booked to the account that its card had on that day.
     """
-    ledger = Ledger(spark, data_dir)
-    rows = ledger.once("card_num", "oper_type", "oper_result", "amt")
-    moved = rows.where(f"{SUCCEEDED} AND amt IS NOT NULL AND oper_type IN {tuple(_TURNOVER)}")
     sums = (f"{total(where=f'oper_type = {kind!r}')} AS {name}" for kind, name in _TURNOVER.items())
     net = "sum(deposited - paid - withdrawn) OVER (PARTITION BY account_num ORDER BY trans_day)"
     return (
-        ledger.lookups.with_account(moved)
-        .where("account_num IS NOT NULL")
+        Ledger(spark, data_dir)
+        .once("account_num", "oper_type", "oper_result", "amt")
+        .where(f"{SUCCEEDED} AND amt IS NOT NULL AND oper_type IN {tuple(_TURNOVER)} AND account_num IS NOT NULL")
         .groupBy("account_num", "trans_day")
         .agg(*exprs("count(1) AS ops", *sums))
         .selectExpr("*", f"CAST({net} AS DECIMAL(19,2)) AS running_net")
@@ -74,11 +74,10 @@ def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     The transactions are reduced to a HyperLogLog sketch per city and day. A week is the union of
     its days' sketches.
     """
-    ledger = Ledger(spark, data_dir)
-    rows = ledger.rows("card_num", "terminal").where("card_num IS NOT NULL")
     return (
-        ledger.lookups.with_city(rows)
-        .where("city IS NOT NULL")
+        Ledger(spark, data_dir)
+        .rows("card_num", "city")
+        .where("card_num IS NOT NULL AND city IS NOT NULL")
         .groupBy("city", "trans_day")
         .agg(*exprs(f"hll_sketch_agg(xxhash64(card_num), {_HLL_LOG_REGISTERS}) AS cards"))
         .selectExpr("*", "explode(sequence(0, 6)) AS days_later")

@@ -87,7 +87,7 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     from a key that the history has never held and from one with no version in force that day.
     """
     ledger = Ledger(spark, data_dir)
-    traced = ledger.lookups.with_client(ledger.lookups.with_city(ledger.rows("card_num", "terminal"), "terminal_id"))
+    traced = ledger.rows("card_since", "account", "account_num", "client", "client_id", "terminal_id")
     breaks = """array(
         CASE WHEN card_since IS NULL THEN struct('CARD' AS link, card_num AS value)
              WHEN account_num IS NULL THEN struct('ACCOUNT' AS link, account AS value)

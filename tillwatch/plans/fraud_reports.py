@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions import exprs
-from tillwatch.operators.all_versions import combinations, literal_verdicts, written_out
+from tillwatch.operators.all_versions import literal_verdicts, written_out
 from tillwatch.operators.enrichment import Lookups, operations
-from tillwatch.operators.rules import EVENT_TYPES, RULE_INPUTS, RULE_LOOKUP, Rules, beside, near, with_verdicts
+from tillwatch.operators.rules import EVENT_TYPES, RULE_INPUTS, VALIDITY_INPUTS, Rules, beside, near, with_verdicts
 from tillwatch.operators.traffic import Traffic
 from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
 from tillwatch.schemas import CORE_TABLES, LITERAL_MART, MART, TRANSACTION_FILES
-from tillwatch.session import materialize
+from tillwatch.session import materialize, union_all
 from tillwatch.sources.export import export_workbooks, read_csv_export, read_workbook_export
 from tillwatch.sources.transaction_files import valid_lines
 from tillwatch.warehouse.facts import new_transactions
@@ -26,19 +26,14 @@ def fraud_report_as_of(spark: SparkSession, data_dir: str, rules: Rules = Rules(
     return Ledger(spark, data_dir).report(rules)
 
 
-def _literal_report(ledger: Ledger) -> DataFrame:
-    combined = combinations(ledger.tables.read, ledger.traffic)
-    return literal_verdicts(combined, ledger.period.last, ledger.traffic.slice_seconds)
-
-
 def fraud_report_literal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the literal report to its own mart and return it.
 
     It holds all history against every version of every dimension and judges validity on the day of
     the latest transaction, so one transaction can give many rows. See ``operators.all_versions``.
     """
-    warehouse = Workspace(spark, data_dir, work_dir).store()
-    stored = warehouse.append(LITERAL_MART, written_out(_literal_report(Ledger(spark, data_dir))))
+    ledger, warehouse = Ledger(spark, data_dir), Workspace(spark, data_dir, work_dir).store()
+    stored = warehouse.append(LITERAL_MART, written_out(literal_verdicts(ledger.tables.read, ledger.traffic)))
     warehouse.publish()
     return stored
 
@@ -49,18 +44,19 @@ def fraud_report_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     Where the literal report gives a transaction several labels, the one of highest priority counts.
     """
     ledger = Ledger(spark, data_dir)
-    priority = f"array_position(array({', '.join(map(repr, EVENT_TYPES))}), event_type)"
-    literal = (
-        _literal_report(ledger)
-        .groupBy("trans_id")
-        .agg(*exprs(f"min_by(event_type, {priority}) AS literal_type", "sum(copies) AS copies"))
+    labels = f"array({', '.join(map(repr, [*EVENT_TYPES, 'NONE']))})"
+    rank = f"CAST(array_position({labels}, event_type) AS INT)"
+    literal = literal_verdicts(ledger.tables.read, ledger.traffic)
+    verdicts = (
+        ledger.transactions.select("trans_id"),
+        ledger.alerts().selectExpr("trans_id", f"{rank} AS as_of_rank"),
+        literal.selectExpr("trans_id", f"{rank} AS literal_rank", "copies"),
     )
     return (
-        ledger.judged()
-        .selectExpr("trans_id", "event_type AS as_of_type")
-        .join(literal, "trans_id", "left")
-        .fillna("NONE", ["literal_type", "as_of_type"])
-        .groupBy("literal_type", "as_of_type")
+        union_all(verdicts, pad=True)
+        .groupBy("trans_id")
+        .agg(*exprs("min(literal_rank) AS literal_rank", "min(as_of_rank) AS as_of_rank", "sum(copies) AS copies"))
+        .groupBy(*exprs(*(f"element_at({labels}, coalesce({m}_rank, -1)) AS {m}_type" for m in ("literal", "as_of"))))
         .agg(*exprs("count(1) AS transactions", "coalesce(sum(copies), 0) AS literal_rows"))
     )
 
@@ -74,13 +70,13 @@ def fraud_late_restatement(spark: SparkSession, data_dir: str, rules: Rules = Ru
     ledger = Ledger(spark, data_dir)
     staged = materialize(valid_lines(ledger.tables.read(TRANSACTION_FILES)))
     added = materialize(operations(new_transactions(staged, ledger.transactions), *RULE_INPUTS))
-    traffic = Traffic.of(added, margin_seconds=rules.look_back)
-    cards, terminals = Lookups(ledger.tables.read, traffic).stored()
+    traffic = Traffic(added, margin_seconds=rules.look_back)
+    lookups = Lookups(ledger.tables.read, RULE_INPUTS, traffic.period)
 
-    held = ledger.rows(*RULE_INPUTS).where(traffic.period.holds("trans_day"))
-    new, held = (traffic.look_up(rows, cards.select(*RULE_LOOKUP), "card_num") for rows in (added, held))
-    around = near(held, new, rules.look_back, steps=(-1, 0, 1)).distinct()
-    together = materialize(traffic.look_up(beside(around, new), terminals, "terminal"))
+    held = traffic.on_its_days(operations(ledger.transactions, *RULE_INPUTS))
+    new, held = (lookups.add_to(rows, traffic, only=VALIDITY_INPUTS) for rows in (added, held))
+    around = near(held, new, traffic.row_count, rules.look_back, steps=(-1, 0, 1)).distinct()
+    together = materialize(lookups.add_to(beside(around, new), traffic))
 
     def verdicts(rows: DataFrame, label: str, *columns: str) -> DataFrame:
         judged = with_verdicts(rows, rules, traffic.slice_seconds)

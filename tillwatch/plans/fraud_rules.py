@@ -31,26 +31,27 @@ BACKTEST_SETTINGS = (
 )
 
 
+def _of_clients(ledger: Ledger, *columns: str) -> DataFrame:
+    return ledger.sortable(*columns).where("client_id IS NOT NULL")
+
+
+def _sequences(ledger: Ledger, *columns: str, before: int, after: int = 0, within: int | None = None) -> DataFrame:
+    return client_sequences(_of_clients(ledger, *columns), ledger.traffic.slice_seconds, before, after, within)
+
+
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction once, with the account, client and terminal in force on its day.
 
     ``blacklisted`` says whether the passport was blocked by then. A broken link leaves nulls.
     """
-    ledger = Ledger(spark, data_dir)
-    placed = ledger.lookups.with_city(ledger.once(*RULE_INPUTS), "terminal_type")
-    return ledger.lookups.with_vetted_client(placed).selectExpr(
+    own = ("amt", "oper_result", "card_num")
+    traced = ("account_num", "valid_to", "client_id", "passport_num", "passport_valid_to", "phone", "terminal_type")
+    enriched = Ledger(spark, data_dir).once(*own, *traced, "city", "listed_since")
+    return enriched.selectExpr(
         "trans_id",
         "trans_date",
-        "amt",
-        "oper_result",
-        "card_num",
-        "account_num",
-        "valid_to",
-        "client_id",
-        "passport_num",
-        "passport_valid_to",
-        "phone",
-        "terminal_type",
+        *own,
+        *traced,
         "city AS terminal_city",
         f"({PASSPORT_LISTED}) IS TRUE AS blacklisted",
     )
@@ -58,7 +59,7 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the next one and the two before it in its client's sequence."""
-    sequences = Ledger(spark, data_dir).sequences("city", "oper_result", "amt", before=2, after=1)
+    sequences = _sequences(Ledger(spark, data_dir), *TwoCities.inputs, *AmountProbe.inputs, before=2, after=1)
     return sequences.selectExpr(
         "trans_id",
         "client_id",
@@ -75,9 +76,9 @@ def client_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rule_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations made with a passport that had expired, or been blocked, by their day."""
-    ledger = Ledger(spark, data_dir)
     return (
-        ledger.lookups.with_vetted_client(ledger.rows("card_num"))
+        Ledger(spark, data_dir)
+        .rows("client_id", "passport_num", "passport_valid_to", "listed_since")
         .where(f"{PASSPORT_EXPIRED} OR {PASSPORT_LISTED}")
         .selectExpr(
             "trans_id",
@@ -93,9 +94,9 @@ def fraud_rule_passport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rule_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations made without a valid account contract, and what was wrong with it."""
-    ledger = Ledger(spark, data_dir)
     return (
-        ledger.lookups.with_account(ledger.rows("card_num"))
+        Ledger(spark, data_dir)
+        .rows("card_since", "account_num", "valid_to")
         .where(CONTRACT_INVALID)
         .selectExpr(
             "trans_id",
@@ -114,18 +115,20 @@ def fraud_rule_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rule_two_cities(spark: SparkSession, data_dir: str, rule: TwoCities = TwoCities()) -> DataFrame:
     """A client's consecutive operations in different cities within an hour; the later is the hit."""
-    return hits(Ledger(spark, data_dir).sequences("city", before=1, within=rule.seconds), rule)
+    return hits(_sequences(Ledger(spark, data_dir), *rule.inputs, before=1, within=rule.seconds), rule)
 
 
 def fraud_rule_amount_probe(spark: SparkSession, data_dir: str, rule: AmountProbe = AmountProbe()) -> DataFrame:
     """Successes that end a run of ever smaller rejected amounts, with the whole run's extent."""
     ledger = Ledger(spark, data_dir)
-    return longest_probes(ledger.of_clients("oper_result", "amt"), rule, ledger.traffic.slice_seconds)
+    return longest_probes(_of_clients(ledger, *rule.inputs), rule, ledger.traffic.slice_seconds)
 
 
 def cities_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-cities rule over the whole past hour, so an operation in between hides nothing."""
-    return other_cities_within(Ledger(spark, data_dir).of_clients("city").where("city IS NOT NULL"))
+    ledger = Ledger(spark, data_dir)
+    placed = _of_clients(ledger, *TwoCities.inputs).where("city IS NOT NULL")
+    return other_cities_within(placed, ledger.traffic.slice_seconds)
 
 
 def fraud_rule_overlap(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
@@ -135,7 +138,7 @@ def fraud_rule_overlap(spark: SparkSession, data_dir: str, rules: Rules = Rules(
     as probing on a card whose contract has run out.
     """
     ledger = Ledger(spark, data_dir)
-    enriched = ledger.lookups.with_city(ledger.lookups.with_vetted_client(ledger.once(*RULE_INPUTS)))
+    rows, before = ledger.sortable(*RULE_INPUTS), rules.amount_probe.rejections
     met = {
         "passport": f"{PASSPORT_EXPIRED} OR {PASSPORT_LISTED}",
         "contract": CONTRACT_INVALID,
@@ -143,7 +146,7 @@ def fraud_rule_overlap(spark: SparkSession, data_dir: str, rules: Rules = Rules(
         "amount_probe": f"client_id IS NOT NULL AND {rules.amount_probe.condition}",
     }
     return (
-        client_sequences(enriched, ledger.traffic.slice_seconds, rules.amount_probe.rejections, within=rules.look_back)
+        client_sequences(rows, ledger.traffic.slice_seconds, before, within=rules.look_back, keep_lone="true")
         .selectExpr("client_id", "amt", *(f"({condition}) IS TRUE AS {name}" for name, condition in met.items()))
         .groupBy(*met)
         .agg(*exprs("count(1) AS transactions", "count(DISTINCT client_id) AS clients", f"{total()} AS total_amt"))
@@ -175,8 +178,7 @@ def fraud_threshold_backtest(
     tried = {f"hit{number}": setting for number, setting in enumerate(settings)}
     longest, widest = max(setting.length for setting in settings), max(setting.seconds for setting in settings)
     per_client = (
-        Ledger(spark, data_dir)
-        .sequences("city", "oper_result", "amt", before=longest - 1, within=widest)
+        _sequences(Ledger(spark, data_dir), *TwoCities.inputs, *AmountProbe.inputs, before=longest - 1, within=widest)
         .selectExpr("client_id", *(f"{setting.condition} AS {hit}" for hit, setting in tried.items()))
         .groupBy("client_id")
         .agg(*exprs(*(f"count_if({hit}) AS {hit}" for hit in tried)))

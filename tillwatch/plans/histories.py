@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import CHANGE_TIME, literal
-from tillwatch.operators.enrichment import Lookups, portfolio_on
+from tillwatch.operators.enrichment import card_timeline, portfolio_on
 from tillwatch.operators.joins import join_lookup
 from tillwatch.operators.versions import as_versions, change_log, compact, rechain
 from tillwatch.plans.workspace import Workspace
@@ -129,8 +129,7 @@ def card_portfolio_as_of(spark: SparkSession, data_dir: str, day: date = date(20
 
 def card_owner_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who held each card when: its longest runs of days with the same account and client."""
-    lookups = Lookups(open_tables(spark, data_dir).read)
-    held = lookups.cards(lookups.clients()).where("client_id IS NOT NULL")
+    held = card_timeline(open_tables(spark, data_dir).read, ["account_num", "client_id"]).where("client_id IS NOT NULL")
     # A card's spans are disjoint, at most one a day. Along an unbroken run of them the last day
     # advances exactly as fast as the number of days held, so the difference names the run.
     owner = ["card_num", "account_num", "client_id"]

@@ -72,10 +72,10 @@ def fraud_client_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
     More than 24 quiet hours start a new case. ``phone`` is the number on file at the last alert.
     """
-    judged = Ledger(spark, data_dir).judged().where("event_type IS NOT NULL AND client_id IS NOT NULL")
+    alerts = Ledger(spark, data_dir).alerts("phone").where("client_id IS NOT NULL")
     # A day's alerts always share a case and a client version, so they are summed up first.
     card_days = materialize(
-        judged.groupBy("client_id", "trans_day", "card_num", "event_type", "phone").agg(
+        alerts.groupBy("client_id", "trans_day", "card_num", "event_type", "phone").agg(
             *exprs(
                 "min(trans_date) AS first_event",
                 "max(trans_date) AS last_event",
@@ -108,10 +108,8 @@ def fraud_review_sample(spark: SparkSession, data_dir: str, size: int = 20, seed
 
     The draw goes by a hash of the id, so it is repeatable. ``weight`` scales findings back up.
     """
-    judged = Ledger(spark, data_dir).judged().where("event_type IS NOT NULL")
-    alerts = materialize(
-        judged.selectExpr("trans_id", "trans_day + 1 AS report_dt", "event_type", "trans_date AS event_dt")
-    )
+    shown = ("trans_id", "trans_day + 1 AS report_dt", "event_type", "trans_date AS event_dt")
+    alerts = materialize(Ledger(spark, data_dir).alerts().selectExpr(*shown))
     group = ["report_dt", "event_type"]
     lot = f"row_number() OVER (PARTITION BY report_dt, event_type ORDER BY xxhash64({seed}, trans_id), trans_id)"
     drawn = alerts.selectExpr("*", f"{lot} AS lot").where(f"lot <= {size}")
@@ -126,7 +124,7 @@ def compromised_terminals(spark: SparkSession, data_dir: str, min_victims: int =
     Such a common point of purchase is where the cards may have been copied.
     """
     ledger = Ledger(spark, data_dir)
-    alerts = ledger.judged().where(IS_SEQUENCE_ALERT)
+    alerts = ledger.alerts().where(IS_SEQUENCE_ALERT)
     victims = materialize(alerts.groupBy("card_num").agg(*exprs("min(trans_date) AS alerted_at")))
     visits = ledger.rows("card_num", "terminal").where("card_num IS NOT NULL AND terminal IS NOT NULL")
     in_lead_up = f"{seconds_between('trans_date', 'alerted_at')} BETWEEN {HOUR} AND {7 * DAY}"
@@ -143,13 +141,11 @@ def compromised_terminals(spark: SparkSession, data_dir: str, min_victims: int =
 
 def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much money moved under each blacklisted passport before and since it was blocked."""
-    ledger = Ledger(spark, data_dir)
-    successes = ledger.rows("card_num", "amt", "oper_result").where(SUCCEEDED)
     holder = ["passport_num", "client_id", "listed_since"]
     return (
-        ledger.lookups.with_vetted_client(successes)
-        .where("listed_since IS NOT NULL")
-        .select(*successes.columns, *holder)
+        Ledger(spark, data_dir)
+        .rows("amt", "oper_result", *holder)
+        .where(f"{SUCCEEDED} AND listed_since IS NOT NULL")
         .distinct()
         .groupBy(*holder)
         .agg(
@@ -175,8 +171,8 @@ def spending_after_identity_change(spark: SparkSession, data_dir: str, days: int
     ledger = Ledger(spark, data_dir)
     changes = change_log(ledger.tables.read(CLIENTS.history), CLIENTS).where("attribute IN ('phone', 'passport_num')")
     outflow = (
-        ledger.of_clients("oper_type", "oper_result", "amt")
-        .where(f"{SUCCEEDED} AND oper_type IN ('PAYMENT', 'WITHDRAW')")
+        ledger.once("client_id", "oper_type", "oper_result", "amt")
+        .where(f"{SUCCEEDED} AND oper_type IN ('PAYMENT', 'WITHDRAW') AND client_id IS NOT NULL")
         .groupBy("client_id", "trans_day")
         .agg(*exprs("count(1) AS ops", "sum(amt) AS amt"))
     )

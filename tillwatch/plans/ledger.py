@@ -1,11 +1,11 @@
 """The loaded transactions and their dimensions, as the analytical jobs read them."""
 
-from functools import cached_property
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.enrichment import Lookups, operations
-from tillwatch.operators.rules import RULE_INPUTS, Rules, as_report, client_sequences, with_verdicts
+from tillwatch.operators.rules import REPORT_INPUTS, RULE_INPUTS, Rules, alerts_among, as_report, with_verdicts
 from tillwatch.operators.timelines import Period
 from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import TRANSACTIONS
@@ -13,51 +13,49 @@ from tillwatch.sources.tables import open_tables
 
 
 class Ledger:
+    """Transactions with the ``columns`` a job asks for: their own, or any that ``Lookups`` can add."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.tables = open_tables(spark, data_dir)
         self.transactions = self.tables.read(TRANSACTIONS)
+        self.traffic = Traffic(operations(self.transactions, "card_num", "terminal"))
 
     @property
     def period(self) -> Period:
         return self.traffic.period
 
-    @cached_property
-    def traffic(self) -> Traffic:
-        return Traffic.of(self.rows("card_num", "terminal"))
-
-    @cached_property
-    def lookups(self) -> Lookups:
-        """The dimensions on the days that have transactions; other versions are dropped at the scan."""
-        return Lookups(self.tables.read, self.traffic)
-
     def rows(self, *columns: str) -> DataFrame:
         """The stored rows, repeats included. A job that keeps few removes the repeats afterwards."""
-        return operations(self.transactions, *columns)
+        return self._completed(operations(self.transactions, *columns), columns)
 
     def once(self, *columns: str) -> DataFrame:
         """Each transaction once."""
-        return self.rows(*columns).distinct()
+        return self._completed(operations(self.transactions, *columns).distinct(), columns)
 
-    def of_clients(self, *columns: str) -> DataFrame:
-        """Each transaction that has a client once, with ``client_id``; with ``city`` on request."""
-        stored = ["terminal" if name == "city" else name for name in columns]
-        rows = self.lookups.with_client(self.once("card_num", *stored)).where("client_id IS NOT NULL")
-        return self.lookups.with_city(rows) if "city" in columns else rows
-
-    def sequences(self, *columns: str, before: int, after: int = 0, within: int | None = None) -> DataFrame:
-        """``of_clients`` with the neighbours in each client's sequence."""
-        return client_sequences(self.of_clients(*columns), self.traffic.slice_seconds, before, after, within)
+    def sortable(self, *columns: str) -> DataFrame:
+        """The rows for an ordered window, which drops what repeats are left."""
+        return self._completed(self.traffic.sortable(operations(self.transactions, *columns)), columns)
 
     def judged(self, rules: Rules = Rules()) -> DataFrame:
-        """Each transaction once, enriched, with the ``event_type`` of the first rule it meets."""
-        return self._judged_by(self.lookups.vetted_cards(), self.lookups.terminals(), rules)
+        """Each transaction once, with the ``event_type`` of the first rule it meets, or null."""
+        return with_verdicts(self.sortable(*RULE_INPUTS), rules, self.traffic.slice_seconds)
+
+    def alerts(self, *columns: str, rules: Rules = Rules()) -> DataFrame:
+        """Just the transactions that meet a rule.
+
+        The ``columns`` are looked up last, for the alerts alone, so that they need not travel
+        through the shuffles of all transactions.
+        """
+        lookups = Lookups(self.tables.read, (*RULE_INPUTS, *columns), self.period)
+        rows = self.traffic.sortable(operations(self.transactions, *RULE_INPUTS))
+        alerts = alerts_among(lookups.add_to(rows, self.traffic, only=RULE_INPUTS), rules, self.traffic.slice_seconds)
+        return lookups.add_to(alerts, self.traffic)
 
     def report(self, rules: Rules = Rules()) -> DataFrame:
         """The mart rows of all transactions, each dated the day after it."""
-        cards, terminals = self.lookups.stored()
-        return as_report(self._judged_by(cards, terminals, rules), cards, self.traffic)
+        return as_report(self.alerts(*REPORT_INPUTS, rules=rules))
 
-    def _judged_by(self, cards: DataFrame, terminals: DataFrame, rules: Rules) -> DataFrame:
-        with_cards = self.traffic.look_up(self.once(*RULE_INPUTS), cards, "card_num")
-        enriched = self.traffic.look_up(with_cards, terminals, "terminal")
-        return with_verdicts(enriched, rules, self.traffic.slice_seconds)
+    def _completed(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
+        if set(columns) <= set(rows.columns):
+            return rows
+        return Lookups(self.tables.read, columns, self.period).add_to(rows, self.traffic)

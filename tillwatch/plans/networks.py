@@ -53,10 +53,9 @@ def blacklist_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_risk_propagation(spark: SparkSession, data_dir: str, sweeps: int = 10, restart: float = 0.15) -> DataFrame:
     """Spread suspicion from cards with a sequence alert to the terminals and cards around them."""
     ledger = Ledger(spark, data_dir)
-    flagged = ledger.judged().where(IS_SEQUENCE_ALERT).selectExpr("card_num AS left", "1D AS seed").distinct()
+    flagged = ledger.alerts().where(IS_SEQUENCE_ALERT).selectExpr("card_num AS left", "1D AS seed").distinct()
     visits = ledger.rows("card_num", "terminal").selectExpr("card_num AS left", "terminal AS right")
-    edges = join_lookup(visits.dropna().distinct(), flagged, "left", "left").fillna(0, "seed")
-    cards, terminals = spread_scores(edges, sweeps, restart)
+    cards, terminals = spread_scores(visits.dropna().distinct(), flagged, sweeps, restart)
     return cards.selectExpr("'CARD' AS node_kind", "left AS node_id", "neighbours", "score").unionByName(
         terminals.selectExpr("'TERMINAL' AS node_kind", "right AS node_id", "neighbours", "score")
     )

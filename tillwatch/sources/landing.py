@@ -13,7 +13,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.text import parse_date
 from tillwatch.schemas import BLACKLIST_SHEETS, TERMINAL_SHEETS, TRANSACTION_FILES, Table
 from tillwatch.sources.files import Files
 
@@ -31,7 +30,7 @@ class Feed:
 
     @property
     def pattern(self) -> str:
-        day_month_year = "([0-9]{2})([0-9]{2})([0-9]{4})"
+        day_month_year = "([0-9]{2})([0-9]{2})(?!0000)([0-9]{4})"
         return f"{self.prefix}{day_month_year}[.](?:{'|'.join(self.extensions)})"
 
     def business_date(self, file_name: str) -> date | None:
@@ -44,9 +43,9 @@ class Feed:
 
     def pending_rows(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose ``file_name`` is that of a pending file, with its ``business_date``."""
-        whole_name = rf"r'^{self.pattern}\z'"
-        day = parse_date(f"regexp_replace(file_name, {whole_name}, '$3-$2-$1')")
-        dated = rows.where(f"file_name RLIKE {whole_name}").selectExpr("*", f"{day} AS business_date")
+        day, month, year = (f"substr(file_name, {len(self.prefix) + at}, {n})" for at, n in ((1, 2), (3, 2), (5, 4)))
+        named = rows.where(rf"file_name RLIKE r'^{self.pattern}\z'")
+        dated = named.selectExpr("*", f"try_cast(concat_ws('-', {year}, {month}, {day}) AS DATE) AS business_date")
         return dated.where("business_date IS NOT NULL")
 
     def rows_by_day(self, raw: DataFrame) -> dict[date, DataFrame]:

@@ -43,9 +43,9 @@ def restore_feed(
 
 def _with_header_lines(lines: DataFrame) -> DataFrame:
     """Readers skip a file's first line, so a file stored without its header gets an empty one."""
-    header = "coalesce(max(IF(line_no = 1, line, NULL)), '') AS line"
-    headers = lines.groupBy("file_name").agg(*exprs("1L AS line_no", header))
-    return headers.unionByName(lines.where("line_no <> 1")).selectExpr("*", "line_no <> 1 AS is_data")
+    files = lines.groupBy("file_name").agg(*exprs("any(line_no = 1) AS has_header"))
+    blanks = files.where("NOT has_header").selectExpr("file_name", "1L AS line_no", "'' AS line")
+    return lines.unionByName(blanks).selectExpr("*", "line_no <> 1 AS is_data")
 
 
 def _in_pieces(rows: DataFrame, position: str, rows_per_piece: int) -> DataFrame:

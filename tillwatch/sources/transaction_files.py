@@ -47,19 +47,21 @@ def read_lines(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame
 def check_lines(raw: DataFrame) -> DataFrame:
     """Parse the data lines of the pending files. ``reason`` says why one is invalid, or is null."""
     lines = TRANSACTION_FEED.pending_rows(raw.where(IS_DATA_LINE))
-    # Behind a generator the line is split once; an alias would be copied into every later filter.
-    split = lines.selectExpr("*", f"explode(array(split(line, '{SEPARATOR}', -1))) AS fields")
     text = {name: f"nullif(get(fields, {i}), '')" for i, name in enumerate(TRANSACTIONS.columns)}
-    typed = text | {"trans_date": parse_time(text["trans_date"]), "amt": parse_amount(text["amt"])}
-    return split.selectExpr(
+    typed = {"trans_date": parse_time(text["trans_date"]), "amt": parse_amount(text["amt"])}
+    # Behind a generator a line is parsed once; aliases would be copied into every later filter.
+    parsed = lines.selectExpr("*", f"split(line, '{SEPARATOR}', -1) AS fields").selectExpr(
+        "*", f"stack(1, {', '.join(typed.values())}) AS ({', '.join(typed)})"
+    )
+    return parsed.selectExpr(
         "file_name",
         "business_date",
         "line",
-        *(f"{value} AS {name}" for name, value in typed.items()),
+        *(name if name in typed else f"{value} AS {name}" for name, value in text.items()),
         f"""CASE WHEN size(fields) <> {len(text)} THEN 'FIELD_COUNT'
                  WHEN {text["trans_id"]} IS NULL THEN 'NO_ID'
-                 WHEN {typed["trans_date"]} IS NULL THEN 'BAD_TIME'
-                 WHEN {text["amt"]} IS NOT NULL AND {typed["amt"]} IS NULL THEN 'BAD_AMOUNT'
+                 WHEN trans_date IS NULL THEN 'BAD_TIME'
+                 WHEN {text["amt"]} IS NOT NULL AND amt IS NULL THEN 'BAD_AMOUNT'
             END AS reason""",
     )
 

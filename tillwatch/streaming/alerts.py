@@ -1,6 +1,4 @@
-"""The fraud rules on a live stream of transactions, against histories fixed when the query starts."""
-
-from collections.abc import Mapping
+"""The fraud rules on a live stream of transactions, against the histories as last published."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +7,7 @@ from tillwatch.functions.dates import DAY, day_of, midnight
 from tillwatch.operators.enrichment import Lookups, operations
 from tillwatch.operators.joins import hot_keys, join_lookup
 from tillwatch.operators.rules import (
+    VALIDITY_INPUTS,
     VALIDITY_VERDICT,
     AmountProbe,
     SequenceRule,
@@ -20,9 +19,9 @@ from tillwatch.operators.rules import (
     seconds_since,
 )
 from tillwatch.operators.traffic import Traffic
-from tillwatch.schemas import BLACKLIST, TRANSACTIONS, Table
-from tillwatch.session import in_parallel, materialize
-from tillwatch.sources.tables import Tables
+from tillwatch.schemas import BLACKLIST, DIMENSIONS, TRANSACTIONS, Table
+from tillwatch.session import materialize
+from tillwatch.sources.tables import Tables, open_tables
 from tillwatch.streaming.feeds import Sink, StreamSpace
 from tillwatch.streaming.state import append_unseen, table_by_day
 from tillwatch.warehouse.store import Warehouse, days_of
@@ -73,72 +72,76 @@ BLACKLIST_MATCHES = table_by_day(
 )
 
 
-def _look_up(batch: DataFrame, traffic: Traffic, timelines: Mapping[str, DataFrame]) -> DataFrame:
-    """Enrich a batch from timelines of all days, reading only their spans on the batch's days."""
-    for link, spans in timelines.items():
-        batch = traffic.look_up(batch, spans.where(traffic.period.overlaps_span), link)
-    return batch
+class _FreshLookups:
+    """``Lookups`` over all days that outlive a batch, and are built anew when a load has changed them."""
+
+    _SOURCES = (BLACKLIST, *(dimension.history for dimension in DIMENSIONS))
+
+    def __init__(self, dimensions: Tables, *columns: str):
+        self._dimensions, self._columns = dimensions, columns
+        self._built_from: list[list[str]] | None = None
+        self._lookups: Lookups | None = None
+
+    def add_to(self, batch: DataFrame, traffic: Traffic) -> DataFrame:
+        latest = open_tables(self._dimensions.spark, self._dimensions.root)
+        paths = [latest.paths(table) for table in self._SOURCES]
+        if paths != self._built_from:
+            self._lookups, self._built_from = Lookups(latest.read, self._columns), paths
+        return self._lookups.add_to(batch, traffic)
 
 
 def start_validity_alerts(transactions: DataFrame, dimensions: Tables, sink: Sink) -> StreamingQuery:
     """Keep ``VALIDITY_ALERTS``: operations with a void passport or without a valid contract."""
-    cards = materialize(Lookups(dimensions.read).vetted_cards().drop("fio"))
+    lookups = _FreshLookups(dimensions, *VALIDITY_INPUTS, "passport_num", "phone")
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        judged = _look_up(batch, Traffic.of(batch), {"card_num": cards}).selectExpr(
+        traffic = Traffic(batch)
+        judged = lookups.add_to(batch, traffic).selectExpr(
             "*", "trans_date AS event_dt", "passport_num AS passport", f"{VALIDITY_VERDICT} AS event_type"
         )
-        alerts = judged.where("event_type IS NOT NULL")
-        append_unseen(warehouse, VALIDITY_ALERTS, alerts, days_of(batch, "trans_date"))
+        append_unseen(warehouse, VALIDITY_ALERTS, judged.where("event_type IS NOT NULL"), traffic)
 
-    return sink.start(operations(transactions, "card_num"), [VALIDITY_ALERTS], apply)
+    return sink.start(operations(transactions, *VALIDITY_INPUTS), [VALIDITY_ALERTS], apply)
 
 
 def _start_sequence_rule(
-    stream: DataFrame, timelines: Mapping[str, DataFrame], rule: SequenceRule, events: Table, alerts: Table, sink: Sink
+    transactions: DataFrame, dimensions: Tables, rule: SequenceRule, events: Table, alerts: Table, sink: Sink
 ) -> StreamingQuery:
-    """Keep ``alerts`` equal to what ``rule`` finds in all of the ``stream`` received so far.
+    """Keep ``alerts`` equal to what ``rule`` finds in all ``transactions`` received so far.
 
     A late operation may complete a pattern, or fall into the middle of one and undo it. So a batch
     judges its own rows and also the stored ones that now have one of them close behind, and
     replaces their alerts. It reads only the days it touches and sorts only its clients' hours.
     """
+    lookups = _FreshLookups(dimensions, *rule.inputs)
     follows_news = " OR ".join(f"prev{n}_is_new AND {seconds_since(n)} < {rule.seconds}" for n in range(1, rule.length))
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        traffic, days = Traffic.of(batch), days_of(batch, "trans_date", rule.seconds, rule.seconds)
-        arrived = _look_up(batch, traffic, timelines).where("client_id IS NOT NULL")
+        traffic = Traffic(batch, margin_seconds=rule.seconds)
+        arrived, days = lookups.add_to(batch, traffic).where("client_id IS NOT NULL"), traffic.days
         known = warehouse.read(events, days)
-        new = append_unseen(warehouse, events, arrived, days)
-        together = beside(near(known, new, rule.seconds, steps=(-1, 0, 1)), new)
+        new = append_unseen(warehouse, events, arrived, traffic)
+        together = beside(near(known, new, traffic.row_count, rule.seconds, steps=(-1, 0, 1)), new)
         sequences = client_sequences(together, traffic.slice_seconds, before=rule.length - 1, within=rule.seconds)
         revised = materialize(sequences.where(f"IF(is_new, {rule.condition}, {follows_news})"))
         standing = warehouse.read(alerts, days).join(revised, "trans_id", "left_anti")
         warehouse.replace(alerts, standing.unionByName(hits(revised, rule)), days)
 
-    return sink.start(stream, [alerts, events], apply)
+    return sink.start(operations(transactions, *rule.inputs), [alerts, events], apply)
 
 
 def start_two_cities(
     transactions: DataFrame, dimensions: Tables, sink: Sink, rule: TwoCities = TwoCities()
 ) -> StreamingQuery:
     """Keep ``TWO_CITY_ALERTS``: a client's consecutive operations in different cities."""
-    lookups = Lookups(dimensions.read)
-    cards, terminals = in_parallel(
-        transactions.sparkSession, lambda: materialize(lookups.holders()), lambda: materialize(lookups.terminals())
-    )
-    timelines = {"card_num": cards, "terminal": terminals}
-    stream = operations(transactions, *timelines)
-    return _start_sequence_rule(stream, timelines, rule, CITY_EVENTS, TWO_CITY_ALERTS, sink)
+    return _start_sequence_rule(transactions, dimensions, rule, CITY_EVENTS, TWO_CITY_ALERTS, sink)
 
 
 def start_amount_probe(
     transactions: DataFrame, dimensions: Tables, sink: Sink, rule: AmountProbe = AmountProbe()
 ) -> StreamingQuery:
     """Keep ``AMOUNT_PROBE_ALERTS``: successes that follow rejections of ever smaller amounts."""
-    timelines = {"card_num": materialize(Lookups(dimensions.read).holders())}
-    stream = operations(transactions, "card_num", "oper_result", "amt")
-    return _start_sequence_rule(stream, timelines, rule, AMOUNT_EVENTS, AMOUNT_PROBE_ALERTS, sink)
+    return _start_sequence_rule(transactions, dimensions, rule, AMOUNT_EVENTS, AMOUNT_PROBE_ALERTS, sink)
 
 
 def start_blacklist_matches(
@@ -149,7 +152,7 @@ def start_blacklist_matches(
     Both streams are remembered. A pair is written by the batch that brings the later of its two
     rows, whichever that is, and so exactly once.
     """
-    cards = materialize(Lookups(dimensions.read).holders("passport_num"))
+    lookups = _FreshLookups(dimensions, "client_id", "passport_num")
 
     def matches(events: DataFrame, entries: DataFrame) -> DataFrame:
         days_after = f"datediff({day_of('trans_date')}, entry_dt)"
@@ -166,8 +169,9 @@ def start_blacklist_matches(
         found = matches(warehouse.read(PASSPORT_EVENTS, in_reach), new_entries)
 
         operated = batch.where("trans_id IS NOT NULL").drop(*BLACKLIST.columns)
-        arrived = _look_up(operated, Traffic.of(operated), {"card_num": cards}).where("passport_num IS NOT NULL")
-        new_events = append_unseen(warehouse, PASSPORT_EVENTS, arrived, days_of(operated, "trans_date"))
+        traffic = Traffic(operated)
+        arrived = lookups.add_to(operated, traffic).where("passport_num IS NOT NULL")
+        new_events = append_unseen(warehouse, PASSPORT_EVENTS, arrived, traffic)
         warehouse.append(BLACKLIST_MATCHES, found.unionByName(matches(new_events, warehouse.read(LISTING_EVENTS))))
 
     both = operations(transactions, "card_num", "amt").unionByName(listings, allowMissingColumns=True)

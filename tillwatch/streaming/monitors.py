@@ -9,10 +9,11 @@ from tillwatch.functions.dates import MINUTE, time_slice
 from tillwatch.functions.money import REJECTED, SUCCEEDED, total
 from tillwatch.operators.enrichment import operations
 from tillwatch.operators.patterns import with_episode_numbers
+from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import TRANSACTIONS
 from tillwatch.streaming.feeds import Sink, StreamSpace
 from tillwatch.streaming.state import append_unseen, table_by_day
-from tillwatch.warehouse.store import Warehouse, days_of
+from tillwatch.warehouse.store import Warehouse
 
 _EVENT = {name: TRANSACTIONS.columns[name] for name in ("trans_id", "trans_date", "oper_result", "amt")}
 
@@ -56,9 +57,9 @@ def start_reject_bursts(transactions: DataFrame, sink: Sink, min_rejects: int =
         return sliding.selectExpr("terminal", "window.start AS period_start", "oper_result", "amt")
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        days = days_of(batch, "trans_date", length, length)
-        known = in_periods(warehouse.read(TERMINAL_EVENTS, days))
-        new = in_periods(append_unseen(warehouse, TERMINAL_EVENTS, batch, days))
+        traffic = Traffic(batch, margin_seconds=length)
+        known = in_periods(warehouse.read(TERMINAL_EVENTS, traffic.days))
+        new = in_periods(append_unseen(warehouse, TERMINAL_EVENTS, batch, traffic))
         changed = new.select(*period).distinct()
         bursts = (
             new.unionByName(known.join(changed, period, "left_semi"))
@@ -66,10 +67,10 @@ def start_reject_bursts(transactions: DataFrame, sink: Sink, min_rejects: int =
             .agg(*exprs(*_TALLIES, f"{total(where=REJECTED)} AS rejected_amt"))
             .where(f"rejects >= {min_rejects} AND 2 * rejects >= ops")
         )
-        standing = warehouse.read(REJECT_BURSTS, days).join(changed, period, "left_anti")
-        warehouse.replace(REJECT_BURSTS, standing.unionByName(bursts), days)
+        standing = warehouse.read(REJECT_BURSTS, traffic.days).join(changed, period, "left_anti")
+        warehouse.replace(REJECT_BURSTS, standing.unionByName(bursts), traffic.days)
 
-    stream = transactions.where("terminal IS NOT NULL").select(*TERMINAL_EVENTS.columns)
+    stream = operations(transactions, "terminal", "oper_result", "amt").where("terminal IS NOT NULL")
     return sink.start(stream, [REJECT_BURSTS, TERMINAL_EVENTS], apply)
 
 
@@ -82,11 +83,11 @@ def start_card_sessions(transactions: DataFrame, sink: Sink, gap_seconds: int =
     """
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        days = days_of(batch, "trans_date", seconds_back=gap_seconds)
-        if not days:
+        traffic = Traffic(batch, margin_seconds=gap_seconds)
+        if not traffic.days:
             return
         stretches = (
-            append_unseen(warehouse, CARD_EVENTS, batch, days)
+            append_unseen(warehouse, CARD_EVENTS, batch, traffic)
             .groupBy("card_num", *exprs(f"{time_slice('trans_date', gap_seconds)} AS stretch"))
             .agg(
                 *exprs(
@@ -98,7 +99,7 @@ def start_card_sessions(transactions: DataFrame, sink: Sink, gap_seconds: int =
             )
             .drop("stretch")
         )
-        in_reach = [day for day in warehouse.parts(CARD_SESSIONS) if day >= min(days).isoformat()]
+        in_reach = [day for day in warehouse.parts(CARD_SESSIONS) if day >= traffic.period.first.isoformat()]
         pieces = warehouse.read(CARD_SESSIONS, in_reach).unionByName(stretches)
         sessions = (
             with_episode_numbers(pieces, "card_num", gap_seconds)

@@ -4,12 +4,11 @@ A transaction may arrive days late and must still count, so no watermark could e
 Spark's state store. In a table it costs only storage, and a batch reads just the days it touches.
 """
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.dates import day_of
+from tillwatch.operators.joins import without_held
+from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import Table
 from tillwatch.warehouse.store import Warehouse
 
@@ -18,10 +17,10 @@ def table_by_day(name: str, time: str, /, **columns: str) -> Table:
     return Table(name, columns, part_by=day_of(time), gather=True)
 
 
-def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, days: Collection[date]) -> DataFrame:
-    """Append each transaction that ``table`` does not hold yet, once, and return those.
+def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, batch: Traffic) -> DataFrame:
+    """Append each transaction among ``rows`` that ``table`` does not hold yet, once, and return those.
 
-    A repeat is an exact copy, time and all, so only the ``days`` of the ``rows`` are searched.
+    A repeat is an exact copy, time and all, so only the days of their ``batch`` are searched.
     """
-    seen = warehouse.read(table, days).select("trans_id")
-    return warehouse.append(table, rows.select(*table.columns).distinct().join(seen, "trans_id", "left_anti"))
+    unseen = without_held(rows.select(*table.columns), warehouse.read(table, batch.days), "trans_id", batch.row_count)
+    return warehouse.append(table, unseen.distinct())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import midnight
+from tillwatch.operators.joins import without_held
 from tillwatch.schemas import (
     BLACKLIST,
     DELIVERED_TRANSACTIONS,
@@ -42,11 +43,10 @@ def new_transactions(staged: DataFrame, held: DataFrame) -> DataFrame:
     An id may come again with another date, so the check cannot be limited to some days. It reads
     only the id column, and only the files whose ids overlap the range of the staged ones.
     """
-    [(least, greatest)] = staged.selectExpr("min(trans_id)", "max(trans_id)").collect()
-    held_ids = held.select("trans_id").where(F.col("trans_id").between(least, greatest)).distinct()
+    [(least, greatest, count)] = staged.selectExpr("min(trans_id)", "max(trans_id)", "count(1)").collect()
+    unheld = without_held(staged, held.where(F.col("trans_id").between(least, greatest)), "trans_id", count)
     rank = "row_number() OVER (PARTITION BY trans_id ORDER BY business_date, line)"
-    winners = staged.selectExpr("*", f"{rank} AS rank").where("rank = 1")
-    return winners.select(*DELIVERED_TRANSACTIONS.columns).join(held_ids, "trans_id", "left_anti")
+    return unheld.selectExpr("*", f"{rank} AS rank").where("rank = 1").select(*DELIVERED_TRANSACTIONS.columns)
 
 
 def load_transactions(warehouse: Warehouse, raw: DataFrame, marks: Watermarks) -> DataFrame:
