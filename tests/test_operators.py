@@ -15,8 +15,9 @@ from tillwatch.operators.graphs import component_roots, nearest_origins
 from tillwatch.operators.near_matches import near_matches
 from tillwatch.operators.patterns import longest_probes
 from tillwatch.operators.rules import AmountProbe
-from tillwatch.operators.sequences import with_neighbours, with_run_numbers
+from tillwatch.operators.sequences import Slices, with_neighbours, with_run_numbers
 from tillwatch.operators.timelines import Period, timeline
+from tillwatch.operators.versions import merge_changes
 from tillwatch.schemas import CARDS
 from tillwatch.session import small_frame
 
@@ -32,10 +33,29 @@ def test_neighbours_equal_lag_and_lead_however_time_is_sliced(spark, slice_secon
     plain = frame.selectExpr(
         "*", *(f"lag(value, {n}) {over}" for n in (1, 2, 3)), *(f"lead(value, {n}) {over}" for n in (1, 2))
     )
-    sliced = with_neighbours(frame, ["key"], ["time", "id"], ["value"], slice_seconds, before=3, after=2)
+    sliced = with_neighbours(frame, ["key"], ["time", "id"], ["value"], Slices(slice_seconds), before=3, after=2)
     assert_same_rows(sliced, plain.collect())
 
 
+@pytest.mark.parametrize("cut_count", [0, 1, 7, 8, 200])
+@pytest.mark.parametrize("within", [None, 3])
+def test_copies_count_once_and_cuts_inside_a_second_change_nothing(spark, cut_count, within):
+    rng, epoch = random.Random(cut_count), at("1970-01-01")
+    places = [(rng.choice([-1, 50, rng.randrange(-900, 900)]), f"{rng.choice('aя😀')}{n}") for n in range(600)]
+    rows = [(rng.choice("aab"), epoch + timedelta(seconds=second), name) for second, name in places]
+    frame = small_frame(spark, rows + rng.choices(rows, k=600), "key string, time timestamp_ntz, id string")
+    over = "OVER (PARTITION BY key ORDER BY time, id)"
+    plain = frame.distinct().selectExpr("*", f"lag(time, 2) {over} AS prev2_time", f"lag(id, 2) {over} AS prev2_id")
+    order, slices = ["time", "id"], Slices(100, rng.sample(places, cut_count))
+    sliced = with_neighbours(frame, ["key"], order, order, slices, before=2, within=within, keep_lone="key = 'b'")
+
+    def relevant(found):
+        is_near = f"time - prev2_time <= INTERVAL {within} SECONDS" if within else "true"
+        return found.where(f"key = 'b' OR {is_near}").selectExpr("id", f"IF({is_near}, prev2_id, NULL)")
+
+    assert_same_rows(relevant(sliced), relevant(plain).collect())
+
+
 def test_run_numbers_equal_a_running_count(spark):
     rng = random.Random(1)
     rows = [(rng.choice("aab"), at("2024-01-01") + timedelta(seconds=n), rng.random() < 0.2) for n in range(300)]
@@ -51,7 +71,8 @@ def test_neighbours_within_a_span_are_all_found(spark, slice_seconds):
     frame = small_frame(spark, rows, "key string, time timestamp_ntz, id int")
     over = "OVER (PARTITION BY key ORDER BY time, id)"
     plain = frame.selectExpr("*", f"lag(time, 2) {over} AS prev2_time", f"lead(time) {over} AS next1_time")
-    sliced = with_neighbours(frame, ["key"], ["time", "id"], ["time"], slice_seconds, before=2, after=1, within=20)
+    slices = Slices(slice_seconds)
+    sliced = with_neighbours(frame, ["key"], ["time", "id"], ["time"], slices, before=2, after=1, within=20)
     near = [f"IF(abs({name} - time) <= INTERVAL 20 SECONDS, {name}, NULL)" for name in ("prev2_time", "next1_time")]
     assert_same_rows(sliced.selectExpr("id", *near), plain.selectExpr("id", *near).collect())
 
@@ -76,6 +97,14 @@ def test_timeline_gives_the_version_in_force_on_each_day_once(spark, period):
             assert found == [expected], (key, day)
 
 
+def test_a_key_that_is_deleted_between_two_reads_of_a_live_source_doubles_no_version(spark):
+    issued, moved = at("2024-01-01 10:00"), at("2024-03-01 12:00")
+    history = small_frame(spark, [("C1", "A1", issued, OPEN_END, 0)], CARDS.history.ddl)
+    changes = small_frame(spark, [("C1", "A2", issued, moved, moved.date())], CARDS.staging.ddl)
+    merged = merge_changes(history, changes, small_frame(spark, [], CARDS.key_list.ddl), CARDS, moved.date())
+    assert_same_rows(merged, [("C1", "A1", issued, date(2024, 2, 29), 0), ("C1", "A2", moved, OPEN_END, 0)])
+
+
 def test_a_long_probe_is_cut_at_the_span_and_nowhere_else(spark):
     start = datetime(2024, 1, 1, 23, 30)
     rows = [
@@ -83,7 +112,7 @@ def test_a_long_probe_is_cut_at_the_span_and_nowhere_else(spark):
         for n in range(300)
     ]
     ddl = "trans_id string, client_id string, trans_date timestamp_ntz, oper_result string, amt decimal(9,2)"
-    [probe] = longest_probes(small_frame(spark, rows, ddl), AmountProbe(), slice_seconds=600).collect()
+    [probe] = longest_probes(small_frame(spark, rows, ddl), AmountProbe(), Slices(600)).collect()
     assert (probe.trans_id, probe.chain_length, probe.first_trans_id, probe.span_seconds) == ("299", 120, "180", 1190)
 
 

@@ -1,5 +1,6 @@
 """The edges of the four rules, by hand. Each case is a client of its own; the people are made up."""
 
+import random
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from tests.support.tables import assert_matches_sql, at, write_tables
 from tillwatch.functions.dates import OPEN_END
 from tillwatch.operators.rules import AmountProbe, Rules, TwoCities
 from tillwatch.plans.fraud_reports import fraud_mart_backfill, fraud_report_as_of, fraud_report_literal
-from tillwatch.plans.fraud_reports_sql import FRAUD_REPORT_AS_OF
+from tillwatch.plans.fraud_reports_sql import FRAUD_REPORT_AS_OF, FRAUD_REPORT_LITERAL
 from tillwatch.schemas import MART
 from tillwatch.warehouse.mart import rebuild_report
 from tillwatch.warehouse.store import Warehouse
@@ -89,6 +90,41 @@ def test_literal_verdicts(spark, cases_dir):
     assert verdicts(fraud_report_literal(spark, cases_dir)) == expected
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_counting_combinations_equals_writing_them_out(spark, tmp_path, seed):
+    """Short chains with repeats, changing owners and cities, and probes at every turn."""
+    rng = random.Random(seed)
+    pick = rng.choice
+
+    def history(keys: int, values) -> list[tuple]:
+        starts = ((key, day) for key in range(keys) for day in rng.sample(range(20), pick([1, 1, 1, 2, 3])))
+        rows = [(str(key), *values(key), START + timedelta(day), OPEN_END, 0) for key, day in starts]
+        return rows + rng.sample(rows, len(rows) // 8)
+
+    def link(key: int) -> str | None:
+        return pick([*[str(key)] * 6, str(key + 1), None])
+
+    def expiry() -> date | None:
+        return pick([*[FAR] * 7, YESTERDAY, None])
+
+    def transaction(number: int) -> tuple:
+        time, amount = START + timedelta(minutes=rng.randrange(400)), pick([None, *map(Decimal, (1, 1, 2, 2, 3))])
+        result = pick(["REJECT", "REJECT", "SUCCESS"])
+        return str(number), time, amount, link(rng.randrange(62)), None, result, link(rng.randrange(32))
+
+    transactions = [transaction(number) for number in range(6000)]
+    folder = write_tables(
+        tmp_path,
+        card_hist=history(60, lambda key: [link(key)]),
+        account_hist=history(58, lambda key: [expiry(), link(key)]),
+        client_hist=history(55, lambda key: [*PERSON, link(key), expiry(), pick("12")]),
+        terminal_hist=history(30, lambda key: ["POS", pick(["Omsk", "Omsk", "Tver", None]), None]),
+        dwh_blacklist=[(link(rng.randrange(6)), TODAY) for _ in range(12)],
+        dwh_transactions=transactions + rng.sample(transactions, 600),
+    )
+    assert_matches_sql(fraud_report_literal(spark, folder), folder, FRAUD_REPORT_LITERAL)
+
+
 def test_thresholds_can_be_loosened(spark, cases_dir):
     loose = verdicts(fraud_report_as_of(spark, cases_dir, Rules(TwoCities(3601), AmountProbe(1201, 3, strict=False))))
     assert {"exactly an hour/1", "exactly twenty minutes/3", "only three/2", "equal amounts/3"} <= set(loose)

@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tests.support.tables import assert_same_rows, at, duck, write_tables
 from tillwatch.functions.dates import DAY, OPEN_END
-from tillwatch.operators.joins import hot_keys, join_lookup
+from tillwatch.operators.joins import held_keys, hot_keys, join_lookup
 from tillwatch.operators.sequences import slice_width
 from tillwatch.plans import activity, activity_sql, fraud_reports, fraud_reports_sql, fraud_rules, fraud_rules_sql
 
@@ -19,14 +20,13 @@ AT_SCALE = {
 }
 
 
-@pytest.fixture(scope="module")
-def skewed_dir(tmp_path_factory) -> str:
+def skewed_tables(folder: Path, in_one_second: bool) -> str:
     """One card has a third of the operations, one terminal too, and one row is repeated as often."""
     since, keys = (at("2020-01-01"), OPEN_END, 0), [str(n) for n in range(KEYS)]
     transactions = [
         (
             str(n),
-            at("2024-02-01") + timedelta(seconds=n * 7919 % (56 * DAY)),
+            at("2024-02-01") + timedelta(seconds=0 if in_one_second and n % 3 == 0 else n * 7919 % (56 * DAY)),
             Decimal(n % 997),
             "0" if n % 3 == 0 else keys[n * 31 % KEYS],
             "PAYMENT",
@@ -36,7 +36,7 @@ def skewed_dir(tmp_path_factory) -> str:
         for n in range(ROWS)
     ]
     return write_tables(
-        tmp_path_factory.mktemp("skewed"),
+        folder,
         dwh_transactions=transactions + transactions[1:2] * (ROWS // 2),
         card_hist=[(key, key, *since) for key in keys],
         account_hist=[(key, OPEN_END, key, *since) for key in keys],
@@ -45,6 +45,11 @@ def skewed_dir(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def skewed_dir(tmp_path_factory) -> str:
+    return skewed_tables(tmp_path_factory.mktemp("skewed"), in_one_second=False)
+
+
 def shuffles(plan):
     """The bytes that each task has to read, for every shuffle of an executed plan."""
     if plan.nodeName() == "ShuffleQueryStage" and plan.mapStats().isDefined():
@@ -59,6 +64,14 @@ def shuffles(plan):
         yield from shuffles(child)
 
 
+def assert_right_and_balanced(result, folder: str, sql: str) -> None:
+    assert_same_rows(result, duck(folder, sql)[1])
+    sizes = list(shuffles(result._jdf.queryExecution().executedPlan()))
+    large = [tasks for tasks in sizes if sum(tasks) > max(map(sum, sizes)) / 5]
+    assert len(large) >= 3
+    assert max(max(tasks) / sum(tasks) for tasks in large) < 0.12
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -70,12 +83,14 @@ def shuffles(plan):
 )
 def test_no_task_reads_a_hot_key_whole(spark, skewed_dir, configure, job, sql):
     configure(AT_SCALE)
-    result = job(spark, skewed_dir)
-    assert_same_rows(result, duck(skewed_dir, sql)[1])
-    sizes = list(shuffles(result._jdf.queryExecution().executedPlan()))
-    large = [tasks for tasks in sizes if sum(tasks) > max(map(sum, sizes)) / 5]
-    assert len(large) >= 3
-    assert max(max(tasks) / sum(tasks) for tasks in large) < 0.12
+    assert_right_and_balanced(job(spark, skewed_dir), skewed_dir, sql)
+
+
+def test_even_one_second_of_one_client_is_shared_out(spark, tmp_path, configure):
+    configure(AT_SCALE)
+    folder = skewed_tables(tmp_path, in_one_second=True)
+    result = fraud_reports.fraud_report_mode_diff(spark, folder)
+    assert_right_and_balanced(result, folder, fraud_reports_sql.FRAUD_REPORT_MODE_DIFF)
 
 
 def test_the_measure_notices_a_plain_window(spark, skewed_dir, configure):
@@ -107,6 +122,15 @@ def test_salting_changes_no_result(spark, how):
     assert_same_rows(join_lookup(rows, lookup, "key", how, hot=hot), join_lookup(rows, lookup, "key", how).collect())
 
 
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (10**9, False)])
+def test_new_keys_are_broadcast_only_if_counted_to_be_few(spark, configure, max_rows, is_broadcast):
+    configure(AT_SCALE)
+    rows, held = spark.range(95, 105), spark.range(200).selectExpr("id DIV 2 AS id")
+    unheld = rows.join(held_keys(held, rows, "id", max_rows), "id", "left_anti")
+    assert_same_rows(unheld, [(n,) for n in range(100, 105)])
+    assert ("Broadcast" in unheld._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 @pytest.mark.parametrize("rows", [10**5, 10**9, 5 * 10**12])
 def test_both_passes_keep_groups_near_the_square_root(rows):
     slices = 28 * DAY / slice_width(rows, 28, rows // 28, cores=4000)

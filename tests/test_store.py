@@ -7,8 +7,10 @@ import pytest
 from tests.support.tables import assert_same_rows, at
 from tillwatch.functions.dates import OPEN_END
 from tillwatch.plans.audits import fact_dedup_rewrite
-from tillwatch.schemas import CARDS, TRANSACTIONS, Table
+from tillwatch.schemas import CARDS, DELIVERED_TRANSACTIONS, TRANSACTIONS, Table
 from tillwatch.session import SHARED_FOLDER_SETTING, in_parallel, materialize, small_frame
+from tillwatch.sources.tables import open_tables
+from tillwatch.warehouse.lifecycle import compact_transactions, take_over
 from tillwatch.warehouse.store import Warehouse
 
 PLAIN = Table("plain", {"id": "bigint"})
@@ -86,6 +88,22 @@ def test_one_day_of_the_rewritten_fact_can_be_read_alone(spark, odd_dir, tmp_pat
     assert fact_dedup_rewrite(spark, str(tmp_path / "warehouse")).where("rows_before <> rows_after").isEmpty()
 
 
+def test_compaction_keeps_every_row_and_rewrites_only_scattered_days(spark, odd_dir, tmp_path):
+    fact, day = DELIVERED_TRANSACTIONS, date(2024, 3, 9)
+    given = take_over(spark, str(tmp_path), open_tables(spark, odd_dir)).read(fact).collect()
+    warehouse = compact_transactions(spark, str(tmp_path))
+    assert not warehouse.has_attached(fact)
+    other_days = set(warehouse.paths(fact)) - set(warehouse.paths(fact, [day]))
+
+    late = ("late", at("2024-03-09 10:00"), *[None] * 5, date(2024, 3, 12))
+    warehouse.append(fact, small_frame(spark, [late], fact.ddl))
+    warehouse.publish()
+    compacted = compact_transactions(spark, str(tmp_path))
+    assert len(compacted.paths(fact, [day])) == 1 and other_days < set(compacted.paths(fact))
+    assert_same_rows(compacted.read(fact), [*given, late])
+    assert compact_transactions(spark, str(tmp_path)).version == compacted.version
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in materialize(spark.range(3)).inputFiles())
 

@@ -6,14 +6,16 @@ from collections import defaultdict
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.tables import assert_matches_sql, read_tables, write_parquet
+from tests.support.tables import assert_matches_sql, assert_same_rows, at, read_tables, write_parquet
+from tillwatch.functions.dates import OPEN_END
 from tillwatch.plans.intake_sql import TRANSACTIONS_QUARANTINE
-from tillwatch.schemas import ACCOUNTS, BLACKLIST, DELIVERED_TRANSACTIONS, REJECTED_LINES, TRANSACTIONS
+from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, DELIVERED_TRANSACTIONS, REJECTED_LINES, TRANSACTIONS
+from tillwatch.session import small_frame
 from tillwatch.sources.landing import TRANSACTION_FEED, Landing
 from tillwatch.sources.tables import open_tables
 from tillwatch.streaming import alerts, loads, monitors, results_sql
 from tillwatch.streaming.feeds import Sink, follow_table
-from tillwatch.warehouse.lifecycle import take_over
+from tillwatch.warehouse.lifecycle import create_warehouse, take_over
 from tillwatch.warehouse.store import Warehouse
 
 # For each stream: how to start it, the tables it follows, whether it needs the dimensions, its result.
@@ -65,7 +67,7 @@ def test_late_rows_and_restarts_change_nothing(spark, odd_dir, tmp_path, stop_af
             write_parquet(tmp_path / table.name / f"{number}.parquet", table, deliveries[table, number])
 
     def start():
-        streams = [follow_table(spark, str(tmp_path / table.name), table, files_per_batch=1) for table in followed]
+        streams = [follow_table(spark, [str(tmp_path / table.name)], table, files_per_batch=1) for table in followed]
         return start_query(*streams, *[open_tables(spark, odd_dir)] * needs_dimensions, sink)
 
     deliver(0)
@@ -78,6 +80,51 @@ def test_late_rows_and_restarts_change_nothing(spark, odd_dir, tmp_path, stop_af
     assert_matches_sql(stored, odd_dir, getattr(results_sql, f"STREAM_{name.upper()}"))
 
 
+def load(warehouse: Warehouse, table, *rows: tuple) -> None:
+    warehouse.append(table, small_frame(warehouse.spark, rows, table.ddl))
+    warehouse.publish()
+
+
+def operation(trans_id: str, time: str) -> tuple:
+    return trans_id, at(time), None, "C1", None, None, None
+
+
+def test_a_stream_job_goes_on_after_each_load_of_its_warehouse(spark, tmp_path):
+    bank = create_warehouse(spark, str(tmp_path / "bank"))
+
+    def sessions():
+        return monitors.stream_card_sessions(spark, bank.root, str(tmp_path / "work")).select("first_event", "ops")
+
+    assert sessions().isEmpty()
+    load(bank, TRANSACTIONS, operation("1", "2024-03-01 23:50"), operation("2", "2024-03-02 00:20"))
+    assert sessions().count() == 2
+    load(bank, TRANSACTIONS, operation("3", "2024-03-02 00:05"))
+    assert_same_rows(sessions(), [(at("2024-03-01 23:50"), 3)])
+
+
+def test_a_running_stream_judges_by_the_latest_histories_however_late_a_row_is(spark, tmp_path):
+    bank, feed = create_warehouse(spark, str(tmp_path / "bank")), tmp_path / "feed"
+    feed.mkdir()
+    sink = Sink(str(tmp_path / "alerts"), interval="1 second")
+    query = alerts.start_validity_alerts(follow_table(spark, [str(feed)], TRANSACTIONS), bank, sink)
+
+    def deliver(trans_id: str, time: str) -> None:
+        write_parquet(tmp_path / "upload", TRANSACTIONS, [operation(trans_id, time)])
+        (tmp_path / "upload").rename(feed / f"{trans_id}.parquet")
+        query.processAllAvailable()
+
+    try:
+        deliver("unknown", "2024-03-05 10:00")
+        load(bank, CARDS.history, ("C1", "A1", at("2024-01-01"), OPEN_END, 0))
+        load(bank, ACCOUNTS.history, ("A1", OPEN_END, None, at("2024-01-01"), OPEN_END, 0))
+        deliver("known", "2024-03-05 11:00")
+        deliver("late", "2024-02-01 11:00")
+    finally:
+        query.stop()
+    stored = Warehouse(spark, sink.warehouse_root).read(alerts.VALIDITY_ALERTS)
+    assert_same_rows(stored.select("trans_id", "event_type"), [("unknown", "CONTRACT")])
+
+
 def test_files_are_ingested_once_and_archived_across_a_stop(spark, odd_dir, tmp_path, stop_after_publishing):
     files = defaultdict(lambda: {1: "header"})
     for name, number, line in read_tables(odd_dir)["transaction_files"]:

@@ -21,7 +21,7 @@ from tillwatch.sources.export import export_csv, export_workbooks
 from tillwatch.sources.landing import Landing
 from tillwatch.sources.operational import Database, OperationalSource, Snapshots
 from tillwatch.sources.tables import open_tables
-from tillwatch.warehouse.lifecycle import create_warehouse, reset_warehouse, take_over
+from tillwatch.warehouse.lifecycle import compact_transactions, create_warehouse, reset_warehouse, take_over
 from tillwatch.warehouse.mart import rebuild_report
 from tillwatch.warehouse.store import Warehouse
 
@@ -77,6 +77,11 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     print(daily.reset_and_replay(spark, args.root, _source(spark, args)))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring each day's transactions together in one folder."""
+    compact_transactions(spark, args.root.warehouse)
+
+
 def _stale(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that the warehouse no longer uses. Nothing is removed."""
     for folder in Warehouse(spark, args.root.warehouse).stale_folders():
@@ -139,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--snapshots", metavar="DATA_DIR", help="dated copies of the operational tables")
         source.add_argument("--database", type=Path, metavar="JSON_FILE", help="JDBC options, and table names")
     command(_reset)
+    command(_compact)
     command(_stale)
     command(_landing, result=True)
     command(_rebuild_report, day=True)

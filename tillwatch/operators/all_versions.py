@@ -105,7 +105,7 @@ def _runs(transactions: DataFrame, holders: DataFrame, chains: DataFrame, traffi
         ["client_id"],
         ["trans_date", "trans_id"],
         [*probed, "first_city", "is_long"],
-        traffic.slice_seconds,
+        traffic.slices,
         before=2,
         after=1,
         within=max(_TWO_CITIES.seconds, _PROBE.seconds),

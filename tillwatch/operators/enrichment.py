@@ -7,6 +7,7 @@ the large table instead of five.
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,7 @@ from tillwatch.operators.joins import join_lookup
 from tillwatch.operators.timelines import Period, follow, in_force_on, look_up, timeline
 from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, Dimension, Table
-from tillwatch.session import materialize_all
+from tillwatch.session import in_parallel, materialize_all
 
 Reader = Callable[[Table], DataFrame]
 
@@ -116,14 +117,24 @@ class Lookups:
     def __init__(self, read: Reader, columns: Collection[str], period: Period = Period()):
         builders = {"card_num": card_timeline, "terminal": terminal_timeline}
         self._columns = {link: sorted({name for name in columns if _LINKS.get(name) == link}) for link in builders}
-        timelines = {link: builders[link](read, names, period) for link, names in self._columns.items() if names}
+        timelines = {
+            link: builders[link](read, names, period).dropna(how="all", subset=names)
+            for link, names in self._columns.items()
+            if names
+        }
         self._timelines = dict(zip(timelines, materialize_all(*timelines.values())))
 
+    @classmethod
+    def covering(cls, traffic: Traffic, read: Reader, columns: Collection[str]) -> "Lookups":
+        """The lookups for the days of ``traffic``, whose hot keys are measured in the meantime."""
+        build = partial(cls, read, columns, traffic.period)
+        return in_parallel(traffic.operations.sparkSession, build, lambda: traffic.sketches)[0]
+
     def add_to(self, rows: DataFrame, traffic: Traffic, only: Collection[str] | None = None) -> DataFrame:
         """Give ``rows`` on the days of ``traffic`` the columns that they lack, or ``only`` some of them."""
         for link, spans in self._timelines.items():
             wanted = [name for name in self._columns[link] if only is None or name in only]
             if lacking := [name for name in wanted if name not in rows.columns]:
                 relevant = spans.where(traffic.period.overlaps_span).select(link, "from_day", "to_day", *lacking)
-                rows = look_up(rows, relevant, link, traffic.hot[link])
+                rows = look_up(rows, relevant, link, traffic.hot(link))
         return rows

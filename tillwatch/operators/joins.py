@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,23 +21,23 @@ _SALTS_PER_TASK = 8
 _MAX_BROADCAST_ROWS = 2_000_000
 
 
-def hot_keys_by_column(rows: DataFrame, columns: Sequence[str], row_count: int) -> dict[str, HotKeys]:
-    """Estimate the hot values of each of the ``columns``, null included, from one sample.
+def sample_of(rows: DataFrame, row_count: int) -> DataFrame:
+    """About ``SAMPLE_ROWS`` of the rows. They only decide how work is spread; no result depends on them."""
+    return rows.sample(min(1.0, SAMPLE_ROWS / max(row_count, 1)), seed=0)
 
-    The estimate only decides how work is spread. No result depends on it.
-    """
-    sample = rows.sample(min(1.0, SAMPLE_ROWS / max(row_count, 1)), seed=0)
-    most_frequent = (f"approx_top_k({column}, {round(1 / HOT_SHARE)})" for column in columns)
-    [(size, *found)] = sample.selectExpr("count(1)", *most_frequent).collect()
-    return {
-        column: {key: count / size for key, count in counts if count >= HOT_SHARE * SAMPLE_ROWS}
-        for column, counts in zip(columns, found)
-    }
+
+def frequent(key: str) -> str:
+    """A sketch aggregate of fixed size that counts the most frequent values of ``key``, null included."""
+    return f"approx_top_k({key}, {round(1 / HOT_SHARE)})"
+
+
+def hot_among(frequent_keys: Iterable[tuple[str | None, int]], sample_size: int) -> HotKeys:
+    return {key: count / sample_size for key, count in frequent_keys if count >= HOT_SHARE * SAMPLE_ROWS}
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The hot values of one column of stored ``rows``."""
-    return hot_keys_by_column(rows, [key], rows.count())[key]
+    """Estimate the hot values of one column of stored ``rows``."""
+    return hot_among(*sample_of(rows, rows.count()).selectExpr(frequent(key), "count(1)").collect()[0])
 
 
 def oversized(rows: DataFrame, hot: HotKeys) -> dict[str | None, float]:
@@ -85,17 +85,17 @@ def broadcast_if_few(numbers: DataFrame, max_rows: int) -> DataFrame:
     return numbers.hint("broadcast") if max_rows <= _MAX_BROADCAST_ROWS else numbers
 
 
-def without_held(rows: DataFrame, held: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """The ``rows``, counted to be at most ``max_rows``, whose ``key`` is not among far more ``held``.
+def held_keys(held: DataFrame, rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The distinct keys of a large ``held`` table, for an anti join of at most ``max_rows`` new ``rows``.
 
-    An anti join can only broadcast the held side. So if the rows are few, the held keys are first
-    sifted by their hashes, where they lie.
+    An anti join could only broadcast the held side. So if the rows are few, the held keys are first
+    sifted where they lie, by the hashes of the new ones.
     """
-    held = held.select(key)
+    keys = held.select(key)
     if max_rows <= _MAX_BROADCAST_ROWS:
-        hashes = broadcast_if_few(rows.selectExpr(f"xxhash64({key}) AS _key_hash"), max_rows)
-        held = held.join(hashes, F.expr(f"xxhash64({key}) = _key_hash"), "left_semi")
-    return join_lookup(rows, held.distinct(), key, "left_anti")
+        hashes = rows.selectExpr(f"xxhash64({key}) AS _key_hash").hint("broadcast")
+        keys = keys.join(hashes, F.expr(f"xxhash64({key}) = _key_hash"), "left_semi")
+    return keys.distinct()
 
 
 def _salts_of(key: str, sizes: Mapping[str | None, float]) -> Column:

@@ -13,13 +13,13 @@ from tillwatch.functions.dates import DAY, HOUR, MINUTE, epoch_seconds, seconds_
 from tillwatch.functions.money import REJECTED, SUCCEEDED
 from tillwatch.operators.joins import is_among
 from tillwatch.operators.rules import AmountProbe, client_sequences
-from tillwatch.operators.sequences import block_of, in_blocks, sum_until, trailing_sum, without_copies
+from tillwatch.operators.sequences import Slices, block_of, in_blocks, sum_until, trailing_sum, without_copies
 from tillwatch.session import materialize
 
 _SECOND = f"{epoch_seconds('trans_date')} AS second"
 
 
-def longest_probes(rows: DataFrame, rule: AmountProbe, slice_seconds: int) -> DataFrame:
+def longest_probes(rows: DataFrame, rule: AmountProbe, slices: Slices) -> DataFrame:
     """Each success that meets ``rule``, with its longest chain of rejections within the span."""
     below = "<" if rule.strict else "<="
 
@@ -28,7 +28,7 @@ def longest_probes(rows: DataFrame, rule: AmountProbe, slice_seconds: int) -> Da
         return f"{earlier}{REJECTED} AND {later}amt {below} {earlier}amt AND {gap} < {rule.seconds}"
 
     links = (
-        client_sequences(rows, slice_seconds, before=2, within=2 * rule.seconds)
+        client_sequences(rows, slices, before=2, within=2 * rule.seconds)
         .where(f"{linked('prev1_', '')} AND ({REJECTED} OR {SUCCEEDED})")
         .selectExpr("*", _SECOND, f"({linked('prev2_', 'prev1_')}) IS NOT TRUE AS opens_chain")
     )
@@ -59,14 +59,14 @@ def longest_probes(rows: DataFrame, rule: AmountProbe, slice_seconds: int) -> Da
     )
 
 
-def other_cities_within(rows: DataFrame, slice_seconds: int, seconds: int = HOUR) -> DataFrame:
+def other_cities_within(rows: DataFrame, slices: Slices, seconds: int = HOUR) -> DataFrame:
     """The operations whose client was also in another city during the last ``seconds``.
 
     The distinct cities are counted without listing them. A *stay* is a run of operations in one
     city with no pause as long as the span; a city counts from the start of a stay until its last
     operation has aged out.
     """
-    accompanied = client_sequences(rows, slice_seconds, before=1, after=1, within=seconds)
+    accompanied = client_sequences(rows, slices, before=1, after=1, within=seconds)
     timed = materialize(accompanied.select("trans_id", "client_id", "trans_date", "city")).selectExpr("*", _SECOND)
     moments = timed.groupBy("client_id", "city", "second").agg(*exprs("count(1) AS ops"))
     anywhere = block_of(["client_id"])

@@ -10,7 +10,7 @@ from tillwatch.functions.dates import HOUR, MINUTE, seconds_between, time_slice
 from tillwatch.functions.money import SUCCEEDED
 from tillwatch.operators.enrichment import REPORTED_NAME
 from tillwatch.operators.joins import broadcast_if_few, join_lookup
-from tillwatch.operators.sequences import with_neighbours
+from tillwatch.operators.sequences import Slices, with_neighbours
 
 # The event types in order of priority, with the wording that investigators know them by.
 EVENT_TYPES = {
@@ -111,12 +111,7 @@ class Rules:
 
 
 def client_sequences(
-    rows: DataFrame,
-    slice_seconds: int,
-    before: int,
-    after: int = 0,
-    within: int | None = None,
-    keep_lone: str = "false",
+    rows: DataFrame, slices: Slices, before: int, after: int = 0, within: int | None = None, keep_lone: str = "false"
 ) -> DataFrame:
     """Each operation once, with its neighbours in the client's sequence over all cards, by time and id.
 
@@ -124,7 +119,7 @@ def client_sequences(
     """
     order = ["trans_date", "trans_id"]
     carry = [name for name in (*order, "city", "oper_result", "amt", "is_new") if name in rows.columns]
-    return with_neighbours(rows, ["client_id"], order, carry, slice_seconds, before, after, within, keep_lone)
+    return with_neighbours(rows, ["client_id"], order, carry, slices, before, after, within, keep_lone)
 
 
 def near(rows: DataFrame, anchors: DataFrame, max_anchors: int, seconds: int, steps: Sequence[int]) -> DataFrame:
@@ -151,11 +146,11 @@ def beside(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
 
 
-def with_verdicts(rows: DataFrame, rules: Rules, slice_seconds: int, keep_lone: str = "true") -> DataFrame:
+def with_verdicts(rows: DataFrame, rules: Rules, slices: Slices, keep_lone: str = "true") -> DataFrame:
     """Each of the ``rows``, which have the ``RULE_INPUTS``, once with the first rule met as ``event_type``."""
     vetted = rows.selectExpr("*", f"{VALIDITY_VERDICT} AS invalid")
     sequences = client_sequences(
-        vetted, slice_seconds, before=rules.amount_probe.rejections, within=rules.look_back, keep_lone=keep_lone
+        vetted, slices, before=rules.amount_probe.rejections, within=rules.look_back, keep_lone=keep_lone
     )
     return sequences.selectExpr(
         *rows.columns,
@@ -165,9 +160,9 @@ def with_verdicts(rows: DataFrame, rules: Rules, slice_seconds: int, keep_lone:
     )
 
 
-def alerts_among(rows: DataFrame, rules: Rules, slice_seconds: int) -> DataFrame:
+def alerts_among(rows: DataFrame, rules: Rules, slices: Slices) -> DataFrame:
     """The rows of ``with_verdicts`` that meet a rule."""
-    return with_verdicts(rows, rules, slice_seconds, keep_lone="invalid IS NOT NULL").where("event_type IS NOT NULL")
+    return with_verdicts(rows, rules, slices, keep_lone="invalid IS NOT NULL").where("event_type IS NOT NULL")
 
 
 def as_report(alerts: DataFrame, report_day: str = "trans_day + 1") -> DataFrame:
@@ -183,6 +178,6 @@ def as_report(alerts: DataFrame, report_day: str = "trans_day + 1") -> DataFrame
     )
 
 
-def hits(sequences: DataFrame, rule: SequenceRule) -> DataFrame:
-    """The last operation of each pattern that meets ``rule``, whatever the other rules say."""
-    return sequences.where(rule.condition).selectExpr("trans_id", "client_id", "trans_date AS event_dt", *rule.evidence)
+def hit_columns(rule: SequenceRule) -> list[str]:
+    """What is shown of the last operation of a pattern that meets ``rule``."""
+    return ["trans_id", "client_id", "trans_date AS event_dt", *rule.evidence]

@@ -6,17 +6,48 @@ parallel, and carry across the cuts only what the next slice needs.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import DAY, epoch_seconds, time_slice
 
 # What one task sorts without effort.
 _ROWS_PER_TASK = 4_000_000
+_SLICES_PER_CORE = 4
 # Copying the rows near a cut beats a second shuffle as long as they are at most this share.
 _MAX_COPIED_SHARE = 0.25
+# Fewer sampled rows than this may meet in one slice by chance.
+_LEAST_BURST = 16
+
+
+@dataclass(frozen=True)
+class Slices:
+    """Where each key's rows are cut: every so many ``seconds``, and at further ``cuts`` through bursts.
+
+    A cut is an epoch second and an id, so it can divide even the rows of one second.
+    """
+
+    seconds: int
+    cuts: Sequence[tuple[int, str]] = ()
+
+    def number(self, order: Sequence[str]) -> Column:
+        """A number for the slice of a row whose ``order`` is its epoch second and, if there are cuts, its id."""
+        by_time = F.expr(f"floor({order[0]} / {self.seconds})")
+        if not self.cuts:
+            return by_time
+        cut_columns = [F.lit(list(values)) for values in zip(*sorted(self.cuts))]
+
+        def bisect(passed: Column, step: Column) -> Column:
+            cut = F.struct(*(F.get(values, passed + step - 1).alias(name) for name, values in zip(order, cut_columns)))
+            return F.when(cut <= F.struct(*order), passed + step).otherwise(passed)
+
+        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+        return by_time + F.aggregate(F.lit(steps), F.lit(0), bisect)
 
 
 def slice_width(rows: int, days: int, rows_on_busiest_day: int, cores: int) -> int:
@@ -27,17 +58,24 @@ def slice_width(rows: int, days: int, rows_on_busiest_day: int, cores: int) -> i
     in balance. There both are of the order of √rows: millions of rows in a table of trillions.
     """
     per_day = max(rows_on_busiest_day, 1)
-    light = min(rows / (4 * cores), _ROWS_PER_TASK) / per_day
+    light = min(rows / (_SLICES_PER_CORE * cores), _ROWS_PER_TASK) / per_day
     balanced = 4 * math.sqrt(days / per_day)
     return max(1, round(DAY * min(1, max(light, balanced))))
 
 
+def cuts_through_bursts(sample: Collection[tuple[int, str]], seconds: int, cores: int) -> list[tuple[int, str]]:
+    """Cuts that even out the slices in which far too much of a ``sample`` of seconds and ids falls."""
+    fair = math.ceil(len(sample) / (_SLICES_PER_CORE * cores))
+    slices = (list(rows) for _, rows in groupby(sorted(sample), key=lambda row: row[0] // seconds))
+    return [cut for rows in slices if len(rows) > max(4 * fair, _LEAST_BURST) for cut in rows[fair::fair]]
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
-    slice_seconds: int,
+    slices: Slices,
     before: int = 0,
     after: int = 0,
     within: int | None = None,
@@ -56,10 +94,10 @@ def with_neighbours(
     timed = rows.selectExpr("*", f"{epoch_seconds(order[0])} AS _second")
     order = ["_second", *order[1:]]
     look_back, look_ahead = (within if reach else 0 for reach in (before, after))
-    if within is not None and look_back + look_ahead <= _MAX_COPIED_SHARE * slice_seconds:
-        blocks = in_blocks(timed, keys, "_second", slice_seconds, look_back, look_ahead)
+    if within is not None and not slices.cuts and look_back + look_ahead <= _MAX_COPIED_SHARE * slices.seconds:
+        blocks = in_blocks(timed, keys, "_second", slices.seconds, look_back, look_ahead)
     else:
-        blocks = _in_slices_and_ends(timed, keys, order, slice_seconds, before, after)
+        blocks = _in_slices_and_ends(timed, keys, order, slices, before, after)
 
     window = f"PARTITION BY {block_of(keys)} ORDER BY {', '.join(order)}"
     if within is not None:
@@ -91,7 +129,7 @@ def in_blocks(
 
 
 def _in_slices_and_ends(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int, before: int, after: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Slices, before: int, after: int
 ) -> DataFrame:
     """Like ``in_blocks``, for a window that looks a number of rows away, however old they are.
 
@@ -99,9 +137,9 @@ def _in_slices_and_ends(
     all of a key's slices meet in one further block. So the largest block is one slice of a key, or a
     few rows per slice.
     """
-    sliced = rows.selectExpr("*", f"floor({order[0]} / {slice_seconds}) AS block")
+    sliced = rows.withColumn("block", slices.number(order)).withColumns(named(_hash=_block_hash(keys)))
     window = f"PARTITION BY {block_of(keys)} ORDER BY {', '.join(order)}"
-    placed = without_copies(sliced.withColumns(named(_hash=_block_hash(keys))), keys, order).selectExpr(
+    placed = without_copies(sliced, keys, order).selectExpr(
         *rows.columns,
         "block AS _slice",
         f"row_number() OVER ({window}) AS _place",

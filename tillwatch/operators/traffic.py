@@ -1,36 +1,37 @@
 """Measuring a set of transactions before planning the work on them."""
 
-from collections import defaultdict
-from collections.abc import Mapping
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 
 from tillwatch.functions import exprs
-from tillwatch.operators.joins import SAMPLE_ROWS, HotKeys, hot_keys_by_column, join_lookup, oversized
-from tillwatch.operators.sequences import slice_width
+from tillwatch.functions.dates import epoch_seconds, literal
+from tillwatch.operators.joins import SAMPLE_ROWS, HotKeys, frequent, hot_among, join_lookup, oversized, sample_of
+from tillwatch.operators.sequences import Slices, cuts_through_bursts, slice_width
 from tillwatch.operators.timelines import Period
 
 _KEYS = ("trans_id", "card_num", "terminal")
+# This much of the sample is enough to tell where in time the rows crowd.
+_LANDMARK_SHARE = 0.04
 
 
 class Traffic:
     """When some ``operations`` took place and which of their keys are hot.
 
     Each is measured when first asked for, by a scan of just the columns it concerns. What comes
-    back is one row per day, and at most a thousand keys per column. ``margin_seconds`` is how far
-    before and after an operation the work has to look.
+    back is one row per day and a few thousand sampled values. ``margin_seconds`` is how far before
+    and after an operation the work has to look.
     """
 
     def __init__(self, operations: DataFrame, margin_seconds: int = 0):
-        self._operations = operations
+        self.operations = operations
         self._margin_seconds = margin_seconds
 
     @cached_property
     def _by_day(self) -> list[Row]:
         measures = exprs("count(1) AS ops", "min(trans_date) AS earliest", "max(trans_date) AS latest")
-        return sorted(self._operations.groupBy("trans_day").agg(*measures).collect())
+        return sorted(self.operations.groupBy("trans_day").agg(*measures).collect())
 
     @property
     def row_count(self) -> int:
@@ -47,25 +48,33 @@ class Traffic:
         return Period.spanning(self.days)
 
     @cached_property
-    def slice_seconds(self) -> int:
-        """How finely ordered windows must cut time."""
-        cores = self._operations.sparkSession.sparkContext.defaultParallelism
-        return slice_width(self.row_count, len(self._by_day), max((day.ops for day in self._by_day), default=0), cores)
+    def sketches(self) -> Row | None:
+        """A summary of a sample, or None if there are so few rows that any task could take them all."""
+        if self.row_count <= SAMPLE_ROWS:
+            return None
+        sample = sample_of(self.operations, self.row_count).selectExpr("*", f"rand(1) < {_LANDMARK_SHARE} AS marks")
+        landmarks = f"collect_set(struct({epoch_seconds('trans_date')}, trans_id)) FILTER (WHERE marks) AS landmarks"
+        keys = (f"{frequent(name)} AS {name}" for name in _KEYS if name in self.operations.columns)
+        return sample.selectExpr("count(1) AS size", landmarks, *keys).collect()[0]
 
     @cached_property
-    def hot(self) -> Mapping[str, HotKeys]:
-        """The hot keys by column. There are none among so few rows that any task could take them all."""
-        if self.row_count <= SAMPLE_ROWS:
-            return defaultdict(dict)
-        columns = [name for name in _KEYS if name in self._operations.columns]
-        return hot_keys_by_column(self._operations, columns, self.row_count)
+    def slices(self) -> Slices:
+        """How ordered windows must cut time."""
+        cores = self.operations.sparkSession.sparkContext.defaultParallelism
+        busiest = max((day.ops for day in self._by_day), default=0)
+        seconds = slice_width(self.row_count, len(self._by_day), busiest, cores)
+        return Slices(seconds, cuts_through_bursts(self.sketches.landmarks, seconds, cores) if self.sketches else ())
+
+    def hot(self, column: str) -> HotKeys:
+        return hot_among(self.sketches[column], self.sketches.size) if self.sketches else {}
 
     def on_its_days(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` on one of ``days``. The range is spelt out because Parquet can skip files by it."""
-        return rows.where(self.period.holds("trans_day")).where(rows.trans_day.isin(sorted(self.days)))
+        days = ", ".join(map(literal, sorted(self.days))) or "NULL"
+        return rows.where(f"{self.period.holds('trans_day')} AND trans_day IN ({days})")
 
     def join(self, rows: DataFrame, lookup: DataFrame, link: str, how: str, also: str = "true") -> DataFrame:
-        return join_lookup(rows, lookup, link, how, also, self.hot[link])
+        return join_lookup(rows, lookup, link, how, also, self.hot(link))
 
     def sortable(self, rows: DataFrame) -> DataFrame:
         """``rows`` with no more copies of any one than a task can sort.
@@ -73,4 +82,4 @@ class Traffic:
         An ordered window drops copies as it meets them, which saves the shuffle of ``distinct``. But
         only ``distinct`` combines copies before they are shuffled, so it is used where they abound.
         """
-        return rows.distinct() if oversized(rows, self.hot["trans_id"]) else rows
+        return rows.distinct() if oversized(rows, self.hot("trans_id")) else rows

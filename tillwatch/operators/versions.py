@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import CHANGE_TIME, DAY, OPEN_END, day_of, literal, midnight
 from tillwatch.operators.joins import join_lookup
-from tillwatch.operators.sequences import with_neighbours, with_run_numbers
+from tillwatch.operators.sequences import Slices, with_neighbours, with_run_numbers
 from tillwatch.operators.timelines import START_DAY, latest_versions
 from tillwatch.schemas import IS_OPEN, Dimension
 from tillwatch.session import union_all
 
+# An open version ends the day before a later one starts.
+_END = f"IF({IS_OPEN} AND effective_from_dt < new_start, {day_of('new_start')} - 1, effective_to_dt)"
+
 
 def as_versions(changes: DataFrame, dimension: Dimension) -> DataFrame:
     """Source rows as open versions that start at their change time."""
@@ -29,20 +32,16 @@ def merge_changes(
     """Apply one day of a source that stamps its changes.
 
     Each of the ``changes``, one per key, adds a version and ends the key's earlier open ones. A
-    live key that is missing from the full list of ``keys`` is deleted as of ``day``. Closed
-    versions pass through, so it is enough to hand in the open ones.
+    live key that is neither among them nor in the full list of ``keys`` is deleted as of ``day``.
+    Closed versions pass through, so it is enough to hand in the open ones.
     """
-    key, is_live = dimension.key, f"{IS_OPEN} AND deleted_flg = 0"
-    new = as_versions(changes, dimension)
-    checked = join_lookup(history, keys.selectExpr(key, "true AS is_listed"), key, "left")
-    is_deleted = f"{is_live} AND is_listed IS NULL"
-    deletions = latest_versions(checked.where(is_deleted).select(*history.columns), key)
-    end = f"""CASE WHEN {IS_OPEN} AND effective_from_dt < new_start THEN {day_of("new_start")} - 1
-                   WHEN {is_deleted} THEN {literal(day)} - 1
-                   ELSE effective_to_dt END"""
-    ended = _ended(checked, new, key, end).select(*history.columns)
-    marks = deletions.withColumns(named(effective_from_dt=midnight(literal(day)), deleted_flg="1"))
-    return union_all([ended, new, marks])
+    key, new = dimension.key, as_versions(changes, dimension)
+    checked = _with_new_start(join_lookup(history, keys.selectExpr(key, "true AS is_listed"), key, "left"), new, key)
+    is_deleted = f"{IS_OPEN} AND deleted_flg = 0 AND is_listed IS NULL AND new_start IS NULL"
+    ended = checked.withColumns(named(effective_to_dt=f"IF({is_deleted}, {literal(day)} - 1, {_END})"))
+    deleted = latest_versions(checked.where(is_deleted).select(*history.columns), key)
+    marks = deleted.withColumns(named(effective_from_dt=midnight(literal(day)), deleted_flg="1"))
+    return union_all([ended.select(*history.columns), new, marks])
 
 
 def merge_full_list(history: DataFrame, listed: DataFrame, dimension: Dimension, day: date) -> DataFrame:
@@ -63,21 +62,20 @@ def merge_full_list(history: DataFrame, listed: DataFrame, dimension: Dimension,
             "IF(listed IS NULL, 1, 0) AS deleted_flg",
         )
     )
-    end = f"IF({IS_OPEN} AND effective_from_dt < new_start, {day_of('new_start')} - 1, effective_to_dt)"
-    return _ended(history, new, key, end).unionByName(dimension.history.conform(new))
+    ended = _with_new_start(history, new, key).withColumns(named(effective_to_dt=_END))
+    return ended.select(*history.columns).unionByName(dimension.history.conform(new))
 
 
-def _ended(history: DataFrame, new: DataFrame, key: str, end: str) -> DataFrame:
-    """``history`` with a new ``end``, which may use ``new_start`` of the key's one ``new`` version."""
-    starts = new.selectExpr(key, "effective_from_dt AS new_start")
-    return join_lookup(history, starts, key, "left").withColumns(named(effective_to_dt=end)).drop("new_start")
+def _with_new_start(history: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Add the ``new_start`` of the key's one ``new`` version, if it has one."""
+    return join_lookup(history, new.selectExpr(key, "effective_from_dt AS new_start"), key, "left")
 
 
 def with_adjacent_versions(
     versions: DataFrame, keys: Sequence[str], carry: Sequence[str], before: int = 0, after: int = 0
 ) -> DataFrame:
     """``with_neighbours`` along each key's chain of distinct versions."""
-    return with_neighbours(versions, keys, ["effective_from_dt"], carry, DAY, before, after)
+    return with_neighbours(versions, keys, ["effective_from_dt"], carry, Slices(DAY), before, after)
 
 
 def rechain(versions: DataFrame, key: str) -> DataFrame:

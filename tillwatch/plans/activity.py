@@ -25,7 +25,7 @@ def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its card's activity over the past 20 minutes, hour and day."""
     ledger = Ledger(spark, data_dir)
     rows = ledger.rows("card_num", "oper_result", "amt").where("card_num IS NOT NULL")
-    return card_activity(rows, busy_cards=oversized(rows, ledger.traffic.hot["card_num"]))
+    return card_activity(rows, busy_cards=oversized(rows, ledger.traffic.hot("card_num")))
 
 
 def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = MINUTE) -> DataFrame:
@@ -36,9 +36,9 @@ def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = MIN
     charge = ["card_num", "terminal", "oper_type", "amt"]
     ledger = Ledger(spark, data_dir)
     charges = ledger.sortable(*charge, "oper_result").where(f"{SUCCEEDED} AND amt > 0").dropna(subset=charge)
-    order, width = ["trans_date", "trans_id"], ledger.traffic.slice_seconds
+    order, slices = ["trans_date", "trans_id"], ledger.traffic.slices
     return (
-        with_neighbours(charges, charge, order, order, width, before=1, within=within_seconds, keep_lone="false")
+        with_neighbours(charges, charge, order, order, slices, before=1, within=within_seconds, keep_lone="false")
         .selectExpr(
             "trans_id",
             "prev1_trans_id AS prev_trans_id",

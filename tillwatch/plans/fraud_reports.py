@@ -71,7 +71,7 @@ def fraud_late_restatement(spark: SparkSession, data_dir: str, rules: Rules = Ru
     staged = materialize(valid_lines(ledger.tables.read(TRANSACTION_FILES)))
     added = materialize(operations(new_transactions(staged, ledger.transactions), *RULE_INPUTS))
     traffic = Traffic(added, margin_seconds=rules.look_back)
-    lookups = Lookups(ledger.tables.read, RULE_INPUTS, traffic.period)
+    lookups = Lookups.covering(traffic, ledger.tables.read, RULE_INPUTS)
 
     held = traffic.on_its_days(operations(ledger.transactions, *RULE_INPUTS))
     new, held = (lookups.add_to(rows, traffic, only=VALIDITY_INPUTS) for rows in (added, held))
@@ -79,7 +79,7 @@ def fraud_late_restatement(spark: SparkSession, data_dir: str, rules: Rules = Ru
     together = materialize(lookups.add_to(beside(around, new), traffic))
 
     def verdicts(rows: DataFrame, label: str, *columns: str) -> DataFrame:
-        judged = with_verdicts(rows, rules, traffic.slice_seconds)
+        judged = with_verdicts(rows, rules, traffic.slices)
         return judged.selectExpr("trans_id", *columns, f"coalesce(event_type, 'NONE') AS {label}")
 
     old = verdicts(together.where("NOT is_new"), "old_type", "trans_date AS event_dt", "client_id")

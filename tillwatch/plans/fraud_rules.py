@@ -18,7 +18,7 @@ from tillwatch.operators.rules import (
     SequenceRule,
     TwoCities,
     client_sequences,
-    hits,
+    hit_columns,
 )
 from tillwatch.plans.ledger import Ledger
 
@@ -36,7 +36,7 @@ def _of_clients(ledger: Ledger, *columns: str) -> DataFrame:
 
 
 def _sequences(ledger: Ledger, *columns: str, before: int, after: int = 0, within: int | None = None) -> DataFrame:
-    return client_sequences(_of_clients(ledger, *columns), ledger.traffic.slice_seconds, before, after, within)
+    return client_sequences(_of_clients(ledger, *columns), ledger.traffic.slices, before, after, within)
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,20 +115,21 @@ def fraud_rule_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rule_two_cities(spark: SparkSession, data_dir: str, rule: TwoCities = TwoCities()) -> DataFrame:
     """A client's consecutive operations in different cities within an hour; the later is the hit."""
-    return hits(_sequences(Ledger(spark, data_dir), *rule.inputs, before=1, within=rule.seconds), rule)
+    sequences = _sequences(Ledger(spark, data_dir), *rule.inputs, before=1, within=rule.seconds)
+    return sequences.where(rule.condition).selectExpr(*hit_columns(rule))
 
 
 def fraud_rule_amount_probe(spark: SparkSession, data_dir: str, rule: AmountProbe = AmountProbe()) -> DataFrame:
     """Successes that end a run of ever smaller rejected amounts, with the whole run's extent."""
     ledger = Ledger(spark, data_dir)
-    return longest_probes(_of_clients(ledger, *rule.inputs), rule, ledger.traffic.slice_seconds)
+    return longest_probes(_of_clients(ledger, *rule.inputs), rule, ledger.traffic.slices)
 
 
 def cities_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-cities rule over the whole past hour, so an operation in between hides nothing."""
     ledger = Ledger(spark, data_dir)
     placed = _of_clients(ledger, *TwoCities.inputs).where("city IS NOT NULL")
-    return other_cities_within(placed, ledger.traffic.slice_seconds)
+    return other_cities_within(placed, ledger.traffic.slices)
 
 
 def fraud_rule_overlap(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
@@ -146,7 +147,7 @@ def fraud_rule_overlap(spark: SparkSession, data_dir: str, rules: Rules = Rules(
         "amount_probe": f"client_id IS NOT NULL AND {rules.amount_probe.condition}",
     }
     return (
-        client_sequences(rows, ledger.traffic.slice_seconds, before, within=rules.look_back, keep_lone="true")
+        client_sequences(rows, ledger.traffic.slices, before, within=rules.look_back, keep_lone="true")
         .selectExpr("client_id", "amt", *(f"({condition}) IS TRUE AS {name}" for name, condition in met.items()))
         .groupBy(*met)
         .agg(*exprs("count(1) AS transactions", "count(DISTINCT client_id) AS clients", f"{total()} AS total_amt"))

@@ -38,7 +38,7 @@ class Ledger:
 
     def judged(self, rules: Rules = Rules()) -> DataFrame:
         """Each transaction once, with the ``event_type`` of the first rule it meets, or null."""
-        return with_verdicts(self.sortable(*RULE_INPUTS), rules, self.traffic.slice_seconds)
+        return with_verdicts(self.sortable(*RULE_INPUTS), rules, self.traffic.slices)
 
     def alerts(self, *columns: str, rules: Rules = Rules()) -> DataFrame:
         """Just the transactions that meet a rule.
@@ -46,9 +46,9 @@ class Ledger:
         The ``columns`` are looked up last, for the alerts alone, so that they need not travel
         through the shuffles of all transactions.
         """
-        lookups = Lookups(self.tables.read, (*RULE_INPUTS, *columns), self.period)
+        lookups = Lookups.covering(self.traffic, self.tables.read, (*RULE_INPUTS, *columns))
         rows = self.traffic.sortable(operations(self.transactions, *RULE_INPUTS))
-        alerts = alerts_among(lookups.add_to(rows, self.traffic, only=RULE_INPUTS), rules, self.traffic.slice_seconds)
+        alerts = alerts_among(lookups.add_to(rows, self.traffic, only=RULE_INPUTS), rules, self.traffic.slices)
         return lookups.add_to(alerts, self.traffic)
 
     def report(self, rules: Rules = Rules()) -> DataFrame:
@@ -58,4 +58,4 @@ class Ledger:
     def _completed(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
         if set(columns) <= set(rows.columns):
             return rows
-        return Lookups(self.tables.read, columns, self.period).add_to(rows, self.traffic)
+        return Lookups.covering(self.traffic, self.tables.read, columns).add_to(rows, self.traffic)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.dates import DAY, day_of, midnight
+from tillwatch.functions.dates import DAY, OPEN_END, day_of, midnight
 from tillwatch.operators.enrichment import Lookups, operations
 from tillwatch.operators.joins import hot_keys, join_lookup
 from tillwatch.operators.rules import (
@@ -14,17 +14,17 @@ from tillwatch.operators.rules import (
     TwoCities,
     beside,
     client_sequences,
-    hits,
+    hit_columns,
     near,
     seconds_since,
 )
+from tillwatch.operators.timelines import Period
 from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import BLACKLIST, DIMENSIONS, TRANSACTIONS, Table
-from tillwatch.session import materialize
 from tillwatch.sources.tables import Tables, open_tables
 from tillwatch.streaming.feeds import Sink, StreamSpace
 from tillwatch.streaming.state import append_unseen, table_by_day
-from tillwatch.warehouse.store import Warehouse, days_of
+from tillwatch.warehouse.store import Warehouse
 
 _AMOUNT = TRANSACTIONS.columns["amt"]
 _EVENT = {"trans_id": "string", "client_id": "string", "trans_date": "timestamp_ntz"}
@@ -73,20 +73,22 @@ BLACKLIST_MATCHES = table_by_day(
 
 
 class _FreshLookups:
-    """``Lookups`` over all days that outlive a batch, and are built anew when a load has changed them."""
+    """``Lookups`` that serve many batches, until a load changes the dimensions or a batch reaches further back."""
 
     _SOURCES = (BLACKLIST, *(dimension.history for dimension in DIMENSIONS))
 
     def __init__(self, dimensions: Tables, *columns: str):
         self._dimensions, self._columns = dimensions, columns
-        self._built_from: list[list[str]] | None = None
+        self._paths: list[list[str]] = []
+        self._period = Period(first=OPEN_END)
         self._lookups: Lookups | None = None
 
     def add_to(self, batch: DataFrame, traffic: Traffic) -> DataFrame:
         latest = open_tables(self._dimensions.spark, self._dimensions.root)
         paths = [latest.paths(table) for table in self._SOURCES]
-        if paths != self._built_from:
-            self._lookups, self._built_from = Lookups(latest.read, self._columns), paths
+        period = Period(first=min(self._period.first, traffic.period.first))
+        if (paths, period) != (self._paths, self._period):
+            self._lookups, self._paths, self._period = Lookups(latest.read, self._columns, period), paths, period
         return self._lookups.add_to(batch, traffic)
 
 
@@ -114,6 +116,7 @@ def _start_sequence_rule(
     replaces their alerts. It reads only the days it touches and sorts only its clients' hours.
     """
     lookups = _FreshLookups(dimensions, *rule.inputs)
+    verdicts = Table(f"stg_{alerts.name}", {**alerts.columns, "is_hit": "boolean"})
     follows_news = " OR ".join(f"prev{n}_is_new AND {seconds_since(n)} < {rule.seconds}" for n in range(1, rule.length))
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -122,12 +125,13 @@ def _start_sequence_rule(
         known = warehouse.read(events, days)
         new = append_unseen(warehouse, events, arrived, traffic)
         together = beside(near(known, new, traffic.row_count, rule.seconds, steps=(-1, 0, 1)), new)
-        sequences = client_sequences(together, traffic.slice_seconds, before=rule.length - 1, within=rule.seconds)
-        revised = materialize(sequences.where(f"IF(is_new, {rule.condition}, {follows_news})"))
+        sequences = client_sequences(together, traffic.slices, before=rule.length - 1, within=rule.seconds)
+        affected = sequences.where(f"IF(is_new, {rule.condition}, {follows_news})")
+        revised = warehouse.replace(verdicts, affected.selectExpr(*hit_columns(rule), f"{rule.condition} AS is_hit"))
         standing = warehouse.read(alerts, days).join(revised, "trans_id", "left_anti")
-        warehouse.replace(alerts, standing.unionByName(hits(revised, rule)), days)
+        warehouse.replace(alerts, standing.unionByName(revised.where("is_hit").drop("is_hit")), days)
 
-    return sink.start(operations(transactions, *rule.inputs), [alerts, events], apply)
+    return sink.start(operations(transactions, *rule.inputs), [alerts, events, verdicts], apply)
 
 
 def start_two_cities(
@@ -165,8 +169,8 @@ def start_blacklist_matches(
         listed = batch.where("passport_num IS NOT NULL").select(*BLACKLIST.columns)
         unseen = listed.distinct().join(warehouse.read(LISTING_EVENTS), listed.columns, "left_anti")
         new_entries = warehouse.append(LISTING_EVENTS, unseen)
-        in_reach = days_of(new_entries, midnight("entry_dt"), within_days * DAY, within_days * DAY)
-        found = matches(warehouse.read(PASSPORT_EVENTS, in_reach), new_entries)
+        entered = new_entries.selectExpr("entry_dt AS trans_day", f"{midnight('entry_dt')} AS trans_date")
+        found = matches(warehouse.read(PASSPORT_EVENTS, Traffic(entered, within_days * DAY).days), new_entries)
 
         operated = batch.where("trans_id IS NOT NULL").drop(*BLACKLIST.columns)
         traffic = Traffic(operated)

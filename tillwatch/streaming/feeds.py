@@ -1,5 +1,7 @@
 """Reading a growing table as a stream, and applying its batches to the warehouse exactly once."""
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.plans.workspace import Workspace
 from tillwatch.schemas import Table
 from tillwatch.session import union_all
+from tillwatch.sources.files import Files
 from tillwatch.warehouse.store import Warehouse
 
 # By default the file source skips files that are a week older than the newest it has seen.
@@ -16,13 +19,24 @@ NO_AGE_LIMIT = "36500d"
 # A backlog is worked off in batches of at most this size.
 BYTES_PER_BATCH = 256 * 2**30
 
+_FILE_SYSTEM_ROOT = re.compile("[^:]+:(//[^/]*)?/")
 
-def follow_table(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet file at ``path``, or of the files as they appear in that folder."""
+
+def follow_table(
+    spark: SparkSession, paths: Sequence[str], table: Table, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files at ``paths``, or of the files as they appear in those folders.
+
+    All paths of one file system make one source. So a query that is started again with further
+    paths, such as those of a daily load, goes on from its checkpoint and reads only their files.
+    """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     reader = spark.readStream.schema(table.ddl).options(maxFileAge=NO_AGE_LIMIT, **limit)
-    # The file source refuses the path of a single file, but takes a pattern that matches only it.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    by_system = defaultdict(list)
+    for path in map(Files(spark).absolute, paths):
+        root = _FILE_SYSTEM_ROOT.match(path)[0]
+        by_system[root].append(path.removeprefix(root))
+    return union_all(reader.parquet(f"{root}{{{','.join(below)}}}") for root, below in sorted(by_system.items()))
 
 
 @dataclass(frozen=True)
@@ -66,7 +80,8 @@ class StreamSpace(Workspace):
         return Sink(self.locations.warehouse)
 
     def follow(self, table: Table) -> DataFrame:
-        return union_all(follow_table(self.spark, path, table) for path in self.tables.paths(table))
+        """The table as now published; for one without files, a path that matches none."""
+        return follow_table(self.spark, self.tables.paths(table) or [f"{self.tables.root}/{table.name}/none"], table)
 
     def outcome(self, query: StreamingQuery, table: Table) -> DataFrame:
         query.awaitTermination()

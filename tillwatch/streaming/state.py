@@ -7,7 +7,7 @@ Spark's state store. In a table it costs only storage, and a batch reads just th
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.dates import day_of
-from tillwatch.operators.joins import without_held
+from tillwatch.operators.joins import held_keys
 from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import Table
 from tillwatch.warehouse.store import Warehouse
@@ -22,5 +22,5 @@ def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, batch: Tr
 
     A repeat is an exact copy, time and all, so only the days of their ``batch`` are searched.
     """
-    unseen = without_held(rows.select(*table.columns), warehouse.read(table, batch.days), "trans_id", batch.row_count)
-    return warehouse.append(table, unseen.distinct())
+    seen = held_keys(warehouse.read(table, batch.days), batch.operations, "trans_id", batch.row_count)
+    return warehouse.append(table, rows.select(*table.columns).distinct().join(seen, "trans_id", "left_anti"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import midnight
-from tillwatch.operators.joins import without_held
+from tillwatch.operators.joins import held_keys
 from tillwatch.schemas import (
     BLACKLIST,
     DELIVERED_TRANSACTIONS,
@@ -44,9 +44,10 @@ def new_transactions(staged: DataFrame, held: DataFrame) -> DataFrame:
     only the id column, and only the files whose ids overlap the range of the staged ones.
     """
     [(least, greatest, count)] = staged.selectExpr("min(trans_id)", "max(trans_id)", "count(1)").collect()
-    unheld = without_held(staged, held.where(F.col("trans_id").between(least, greatest)), "trans_id", count)
+    held_ids = held_keys(held.where(F.col("trans_id").between(least, greatest)), staged, "trans_id", count)
     rank = "row_number() OVER (PARTITION BY trans_id ORDER BY business_date, line)"
-    return unheld.selectExpr("*", f"{rank} AS rank").where("rank = 1").select(*DELIVERED_TRANSACTIONS.columns)
+    winners = staged.selectExpr("*", f"{rank} AS rank").where("rank = 1")
+    return winners.select(*DELIVERED_TRANSACTIONS.columns).join(held_ids, "trans_id", "left_anti")
 
 
 def load_transactions(warehouse: Warehouse, raw: DataFrame, marks: Watermarks) -> DataFrame:

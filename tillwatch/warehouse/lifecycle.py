@@ -1,10 +1,10 @@
-"""Creating a warehouse, taking over existing tables, resetting it and counting what it holds."""
+"""Creating a warehouse, taking over existing tables, resetting, compacting and counting what it holds."""
 
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.schemas import CORE_TABLES, IS_OPEN, WAREHOUSE_TABLES, WATERMARKS, Table
+from tillwatch.schemas import CORE_TABLES, DELIVERED_TRANSACTIONS, IS_OPEN, WAREHOUSE_TABLES, WATERMARKS, Table
 from tillwatch.session import union_all
 from tillwatch.sources.tables import Tables
 from tillwatch.warehouse.store import Warehouse
@@ -48,6 +48,20 @@ def reset_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return warehouse
 
 
+def compact_transactions(spark: SparkSession, root: str) -> Warehouse:
+    """Store each day's transactions in one folder. No row changes.
+
+    Every load adds a small folder to each day for which it brings late rows, and a fact that was taken
+    over is not divided by day at all. Days that are in one folder already are left alone.
+    """
+    warehouse, fact = Warehouse(spark, root), DELIVERED_TRANSACTIONS
+    days = warehouse.parts(fact) if warehouse.has_attached(fact) else warehouse.scattered_parts(fact)
+    if warehouse.paths(fact, days):
+        warehouse.replace(fact, warehouse.read(fact, days), days)
+        warehouse.publish()
+    return warehouse
+
+
 def _is_open_for_loads(warehouse: Warehouse) -> bool:
     return warehouse.holds(WATERMARKS) and bool(warehouse.paths(WATERMARKS))
 

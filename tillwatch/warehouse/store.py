@@ -13,6 +13,7 @@ import logging
 import posixpath
 import re
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 from urllib.parse import unquote
@@ -20,7 +21,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import day_of, literal
 from tillwatch.schemas import Table
 from tillwatch.session import small_frame
 from tillwatch.sources.files import Files
@@ -79,6 +79,11 @@ class Warehouse:
     def parts(self, table: Table) -> list[str]:
         return sorted({label for label in self._folders(table).values() if label is not None})
 
+    def scattered_parts(self, table: Table) -> list[str]:
+        """The parts that several writes have added to."""
+        folders = Counter(self._folders(table).values())
+        return [label for label in self.parts(table) if folders[label] > 1]
+
     def paths(self, table: Table, parts: Parts = None) -> list[str]:
         """The folders that may hold rows of ``parts``. Attached data may hold rows of any part."""
         folders = self._folders(table)
@@ -179,11 +184,3 @@ class Warehouse:
 
 def is_warehouse(spark: SparkSession, root: str) -> bool:
     return Files(spark).exists(f"{root}/{_VERSIONS}")
-
-
-def days_of(rows: DataFrame, time: str, seconds_back: int = 0, seconds_ahead: int = 0) -> set[date]:
-    """The days on which ``time`` falls or that lie within reach of it: the parts a load touches."""
-    reach = f"sequence({day_of(time, -seconds_back)}, {day_of(time, seconds_ahead)})"
-    in_calendar = f"day BETWEEN {literal(date.min)} AND {literal(date.max)}"
-    days = rows.selectExpr(f"explode({reach}) AS day").where(in_calendar).distinct()
-    return {row.day for row in days.collect()}
