@@ -8,8 +8,9 @@ from tests.support.tables import write_tables
 from tillwatch.session import build_session
 
 # Many small queries: what counts is how fast Spark plans and compiles, not how fast it runs.
-_JVM_OPTIONS = "-Xms3g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_JVM_OPTIONS = "-Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 _QUICK_START = {
+    "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": f"{_JVM_OPTIONS} -XX:+UseParallelGC -XX:+UseTransparentHugePages",
     "spark.sql.shuffle.partitions": "8",

@@ -43,7 +43,10 @@ def odd_bank(seed: int) -> dict[str, list[tuple]]:
 
 
 def _probe_across_midnight() -> dict[str, list[tuple]]:
-    """A client in good standing whose probe starts in the warehouse and ends in the first file."""
+    """A client in good standing whose probe starts in the warehouse and ends in the first file.
+
+    A later sheet blocks their passport as of the probe's first day.
+    """
     since = datetime(2024, 2, 1)
     client = ("CL50", "Петров", "Пётр", None, date(1970, 1, 1), "P50", None, "+0 500")
     account, card = ("A50", date(2030, 1, 1), "CL50"), ("C50".ljust(20), "A50")
@@ -59,6 +62,7 @@ def _probe_across_midnight() -> dict[str, list[tuple]]:
             for n in (1, 2, 3)
         ],
         "transaction_files": [("transactions_11032024.txt", 3, "p4;2024-03-11 00:03:00;50;C50;PAYMENT;SUCCESS;")],
+        "blacklist_sheets": [("passport_blacklist_13032024.xlsx", 999, "2024-03-10", "P50")],
     }
 
 

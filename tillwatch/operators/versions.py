@@ -5,7 +5,7 @@ that leaves its source gets one more open version, a copy with ``deleted_flg`` 1
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
@@ -49,21 +49,32 @@ def merge_full_list(history: DataFrame, listed: DataFrame, dimension: Dimension,
 
     Changes are found by comparing the list with each key's latest open version.
     """
+    current = latest_versions(history.where(IS_OPEN), dimension.key).where("deleted_flg = 0")
+    return settle(history, differences(current, listed, dimension), dimension, datetime.combine(day, time.min))
+
+
+def differences(current: DataFrame, listed: DataFrame, dimension: Dimension) -> DataFrame:
+    """The keys on which ``current`` versions and a full list disagree, with the attributes of both.
+
+    ``held`` is null for a key that is only listed, and ``listed`` for one that is only held.
+    """
     key, values = dimension.key, f"struct({', '.join(dimension.attributes)})"
-    current = latest_versions(history.where(IS_OPEN), key).where("deleted_flg = 0")
-    new = (
-        current.selectExpr(key, f"{values} AS held")
-        .join(listed.selectExpr(key, f"{values} AS listed"), key, "full")
-        .where("NOT held <=> listed")
-        .selectExpr(
-            key,
-            *(f"coalesce(listed, held).{name} AS {name}" for name in dimension.attributes),
-            f"{midnight(literal(day))} AS effective_from_dt",
-            "IF(listed IS NULL, 1, 0) AS deleted_flg",
-        )
+    held = current.selectExpr(key, f"{values} AS held")
+    listed = listed.selectExpr("*", f"{values} AS listed").drop(*dimension.attributes)
+    return held.join(listed, key, "full").where("NOT held <=> listed")
+
+
+def settle(history: DataFrame, differing: DataFrame, dimension: Dimension, start: datetime) -> DataFrame:
+    """From ``start`` on, give each key of some ``differences`` its listed values, or delete it."""
+    new = differing.selectExpr(
+        dimension.key,
+        *(f"coalesce(listed, held).{name} AS {name}" for name in dimension.attributes),
+        f"{literal(start)} AS effective_from_dt",
+        "IF(listed IS NULL, 1, 0) AS deleted_flg",
     )
-    ended = _with_new_start(history, new, key).withColumns(named(effective_to_dt=_END))
-    return ended.select(*history.columns).unionByName(dimension.history.conform(new))
+    others = _with_new_start(history, new, dimension.key).where("NOT effective_from_dt <=> new_start")
+    ended = others.withColumns(named(effective_to_dt=_END)).select(*history.columns)
+    return ended.unionByName(dimension.history.conform(new))
 
 
 def _with_new_start(history: DataFrame, new: DataFrame, key: str) -> DataFrame:

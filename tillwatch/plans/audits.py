@@ -1,41 +1,18 @@
-"""Checks to run after a load: is the warehouse sound, and did it take in all that was sent?"""
-
-from functools import partial
+"""Checks to run after a load: is the warehouse sound?"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions import exprs
-from tillwatch.functions.dates import CHANGE_TIME, day_of
+from tillwatch.functions.dates import day_of
 from tillwatch.functions.money import total
 from tillwatch.operators.joins import join_lookup
-from tillwatch.operators.timelines import START_DAY, in_force_on
+from tillwatch.operators.timelines import START_DAY
 from tillwatch.operators.versions import with_adjacent_versions
 from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
-from tillwatch.schemas import (
-    ACCOUNTS,
-    BANK_DIMENSIONS,
-    BLACKLIST,
-    BLACKLIST_SHEETS,
-    CARDS,
-    CLIENTS,
-    CORE_TABLES,
-    DIMENSIONS,
-    IS_OPEN,
-    TERMINALS,
-    TRANSACTION_FILES,
-    TRANSACTIONS,
-    Dimension,
-    Table,
-)
-from tillwatch.session import in_parallel, materialize, small_frame, union_all
-from tillwatch.sources.operational import Snapshots
-from tillwatch.sources.sheets import valid_listings
+from tillwatch.schemas import ACCOUNTS, CARDS, CLIENTS, CORE_TABLES, DIMENSIONS, IS_OPEN, TERMINALS, TRANSACTIONS, Table
+from tillwatch.session import union_all
 from tillwatch.sources.tables import open_tables
-from tillwatch.sources.transaction_files import valid_lines
-from tillwatch.warehouse.dimensions import load_dimension
-from tillwatch.warehouse.facts import LISTING_TIME, new_listings, new_transactions
-from tillwatch.warehouse.watermarks import MovingMark, derive_watermarks, read_watermarks, save_watermarks
 
 
 def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,98 +92,6 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_warehouse_reconcile(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the three bank histories, then list where they disagree with the latest snapshots.
-
-    An incremental load trusts the stamps. This finds the changes that had none, or a false one.
-    """
-    space = Workspace(spark, data_dir, work_dir)
-    warehouse = space.continuing(*(dimension.history for dimension in BANK_DIMENSIONS))
-    source, marks = Snapshots(space.tables), read_watermarks(warehouse)
-
-    def findings(dimension: Dimension) -> DataFrame:
-        days = source.days(dimension)
-        if not days:
-            return small_frame(spark, [], "entity string, entity_key string, finding string, change_dt timestamp_ntz")
-        for day in days:
-            load_dimension(warehouse, dimension, source, day, marks)
-        key, values = dimension.key, f"struct({', '.join(dimension.attributes)})"
-        held = in_force_on(warehouse.read(dimension.history), key, days[-1]).selectExpr(key, f"{values} AS held")
-        sent = source.rows(dimension, days[-1]).selectExpr(key, f"{values} AS sent", f"{CHANGE_TIME} AS change_dt")
-        finding = "CASE WHEN held IS NULL THEN 'MISSING' WHEN sent IS NULL THEN 'EXTRA' ELSE 'DIFFERENT' END"
-        return (
-            held.join(sent, key, "full")
-            .where("NOT held <=> sent")
-            .selectExpr(f"'{dimension.name}' AS entity", f"{key} AS entity_key", f"{finding} AS finding", "change_dt")
-        )
-
-    found = in_parallel(spark, *(partial(findings, dimension) for dimension in BANK_DIMENSIONS))
-    save_watermarks(warehouse, marks)
-    warehouse.publish()
-    return union_all(found)
-
-
-def blacklist_missed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back-dated blacklist entries that were delivered but that the watermark keeps out.
-
-    They matter most where the passport is not ``listed_otherwise`` and has ``holders``.
-    """
-    tables, entry = open_tables(spark, data_dir), list(BLACKLIST.columns)
-    sent = valid_listings(tables.read(BLACKLIST_SHEETS))
-    start = derive_watermarks(tables, [BLACKLIST])["blacklist"]
-    added = new_listings(sent, MovingMark.over(sent, "business_date", LISTING_TIME, start))
-    loaded = tables.read(BLACKLIST).unionByName(added.select(*entry)).distinct()
-
-    missed = sent.groupBy(*entry).agg(*exprs("min(business_date) AS first_sent")).join(loaded, entry, "left_anti")
-    listed = loaded.selectExpr("passport_num", "true AS listed_otherwise").distinct()
-    holders = tables.read(CLIENTS.history).groupBy("passport_num").agg(*exprs("count(DISTINCT client_id) AS holders"))
-    return (
-        missed.join(listed, "passport_num", "left")
-        .join(holders, "passport_num", "left")
-        .fillna({"listed_otherwise": False, "holders": 0})
-    )
-
-
-def resent_transaction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered values that the load discards because their id is already taken by other values.
-
-    Loading each id once hides a correction, or a second operation under a reused id. There is one
-    row for each id, day and differing value of a field. ``kept_from`` is the day of the file
-    whose line counts, or null if the warehouse held the id before.
-    """
-    tables = open_tables(spark, data_dir)
-    sent, held = materialize(valid_lines(tables.read(TRANSACTION_FILES))), tables.read(TRANSACTIONS)
-    resent = join_lookup(held, sent.select("trans_id").distinct(), "trans_id", "left_semi").distinct()
-    kept = new_transactions(sent, resent).unionByName(resent, allowMissingColumns=True)
-    fields = ", ".join(
-        f"struct('{name}' AS field, CAST(kept.{name} AS STRING) AS kept_value, CAST({name} AS STRING) AS sent_value)"
-        for name in TRANSACTIONS.columns
-        if name != "trans_id"
-    )
-    return (
-        join_lookup(sent, kept.selectExpr("trans_id", "struct(*) AS kept"), "trans_id")
-        .selectExpr("trans_id", "business_date", "kept.business_date AS kept_from", f"inline(array({fields}))")
-        .where("NOT kept_value <=> sent_value")
-        .distinct()
-    )
-
-
-def late_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each pending day's new transactions are, and so how far back its load reaches.
-
-    ``share_within`` is the share of the day's new transactions that are at most ``days_late`` late.
-    It tells after how many days a report can be taken as final.
-    """
-    tables = open_tables(spark, data_dir)
-    added = new_transactions(materialize(valid_lines(tables.read(TRANSACTION_FILES))), tables.read(TRANSACTIONS))
-    of_day = "sum(transactions) OVER (PARTITION BY business_date"
-    return (
-        added.groupBy("business_date", *exprs(f"datediff(business_date, {day_of('trans_date')}) AS days_late"))
-        .agg(*exprs("count(1) AS transactions", f"{total()} AS total_amt"))
-        .selectExpr("*", f"{of_day} ORDER BY days_late) / {of_day}) AS share_within")
-    )
-
-
 def fact_dedup_rewrite(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the transaction fact anew, by day and without repeats, and prove each day's totals."""
     space = Workspace(spark, data_dir, work_dir)
