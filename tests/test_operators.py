@@ -12,7 +12,7 @@ from tests.support.brute_force import components, edit_distance, nearest
 from tests.support.tables import assert_same_rows, at
 from tillwatch.functions.dates import OPEN_END
 from tillwatch.operators.graphs import component_roots, nearest_origins
-from tillwatch.operators.near_matches import near_matches
+from tillwatch.operators.near_matches import CROWDED_BLOCK, near_matches
 from tillwatch.operators.patterns import longest_probes
 from tillwatch.operators.rules import AmountProbe
 from tillwatch.operators.sequences import Slices, with_neighbours, with_run_numbers
@@ -141,7 +141,8 @@ def test_nearest_origins_match_brute_force(spark, memberships):
     assert_same_rows(found, nearest(memberships, origins))
 
 
-def test_near_matches_lose_no_pair(spark):
+@pytest.mark.parametrize("crowded_block", [0, 150, CROWDED_BLOCK])
+def test_near_matches_lose_no_pair(spark, crowded_block):
     rng, letters = random.Random(4), "аб😀 c"
 
     def mistyped(text: str) -> str:
@@ -150,7 +151,7 @@ def test_near_matches_lose_no_pair(spark):
             text = text[:place] + rng.choice(["", *letters]) + text[place + rng.randint(0, 1) :]
         return text
 
-    originals = ["".join(rng.choices(letters, k=size)) for size in [*range(14), 23, 31, 120]]
+    originals = ["".join(rng.choices(letters, k=size)) for size in [*range(14), 23, 31, 62, 64, 120]]
     texts = [(block, mistyped(text)) for text in originals for block in (1, 1, 2) for _ in range(6)]
     rows = [(number, *entry) for number, entry in enumerate(texts)]
     expected = [
@@ -158,5 +159,5 @@ def test_near_matches_lose_no_pair(spark):
         for (a, a_block, a_text), (b, b_block, b_text) in combinations(rows, 2)
         if a_block == b_block and abs(len(a_text) - len(b_text)) <= 2 and (edits := edit_distance(a_text, b_text)) <= 2
     ]
-    found = near_matches(small_frame(spark, rows, "id int, block int, text string"))
+    found = near_matches(small_frame(spark, rows, "id int, block int, text string"), crowded_block)
     assert_same_rows(found.select("a.id", "b.id", "edits"), expected)

@@ -7,6 +7,8 @@ from collections.abc import Collection, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.session import shuffle_tasks
+
 # The keys that hold at least this share of the rows, so at most a thousand, with the share of each.
 HOT_SHARE = 0.001
 HotKeys = Mapping[str | None, float]
@@ -42,7 +44,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
 def oversized(rows: DataFrame, hot: HotKeys) -> dict[str | None, float]:
     """Those of the ``hot`` keys that would fill over half a task, with the tasks' worth of each."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if hot else 0
+    tasks = shuffle_tasks(rows) if hot else 0
     return {key: share * tasks for key, share in hot.items() if share * tasks > 0.5}
 
 

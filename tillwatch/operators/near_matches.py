@@ -1,20 +1,30 @@
 """All pairs of texts at most two edits apart, without comparing all pairs.
 
-Cut the shorter text of a pair into five segments. Two edits spoil at most two, so the other three
-appear in the longer text too: those before the first edit at the same place, those after the
-second at the same distance from the end, and those between shifted by at most one. Texts are
-joined on a hash of these three fifths, which loses no pair and leaves few false candidates even
-in a very large block. The idea is that of Li et al., "Pass-Join" (2011), with longer signatures.
+Texts are joined on signatures, of which every such pair is sure to share one. There are two kinds.
+
+- **Segments.** Cut the shorter text of a pair into five segments. Two edits spoil at most two, so
+  the other three appear in the longer text too: those before the first edit at the same place,
+  those after the second at the same distance from the end, and those between shifted by at most
+  one. The idea is that of Li et al., "Pass-Join" (2011), with longer signatures.
+- **Deletions.** In a crowded block many short texts have three fifths in common, such as the names
+  of people who share both given names. There a text is signed by all that is left of it after at
+  most two deletions (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007). That makes
+  more signatures, but only texts within four edits ever meet.
 """
 
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from tillwatch.session import materialize
+from tillwatch.functions import exprs
+from tillwatch.operators.joins import join_lookup
+from tillwatch.session import materialize, shuffle_tasks, union_all
 
 MAX_EDITS = 2
+CROWDED_BLOCK = 2000
 _SEGMENTS = 5
+# A longer text has too many deletions, and segments long enough to set it apart.
+_SHORT_TEXT = 64
 
 
 def _alignments() -> list[tuple[int, int, int, int]]:
@@ -27,7 +37,7 @@ def _alignments() -> list[tuple[int, int, int, int]]:
     ]
 
 
-def _signatures(texts: DataFrame, alignments: list[tuple[int, int, int, int]], as_id: str) -> DataFrame:
+def _segment_signatures(texts: DataFrame, alignments: list[tuple[int, int, int, int]]) -> DataFrame:
     def cut(segment: str) -> str:
         return f"CAST(({segment}) * (size - longer_by) DIV {_SEGMENTS} AS INT)"
 
@@ -38,30 +48,61 @@ def _signatures(texts: DataFrame, alignments: list[tuple[int, int, int, int]], a
     return (
         texts.selectExpr("*", f"inline(array({ways})) AS (first, second, longer_by, shift)")
         .where("size >= longer_by")
-        .selectExpr(
-            f"text_id AS {as_id}",
-            f"xxhash64(block, size - longer_by, first, second, {head}, {middle}, {tail}) AS signature",
-        )
+        .selectExpr("text_id", f"xxhash64(block, size - longer_by, first, second, {head}, {middle}, {tail})")
+    )
+
+
+def _deletion_signatures(texts: DataFrame) -> DataFrame:
+    """A place beyond the end of the text deletes nothing."""
+    rest = "concat(left(text, first - 1), substr(text, first + 1, second - first - 1), substr(text, second + 1))"
+    return (
+        texts.selectExpr("*", "explode(sequence(1, size + 1)) AS first")
+        .selectExpr("*", "explode(sequence(first + 1, greatest(first, size) + 1)) AS second")
+        .selectExpr("text_id", f"xxhash64(block, {rest})")
     )
 
 
-def near_matches(rows: DataFrame) -> DataFrame:
+def _sharing(signed: DataFrame, others: DataFrame) -> DataFrame:
+    """The pairs of different texts with a common signature.
+
+    Spark takes the signatures to be no more than the texts, so it must be kept from broadcasting them.
+    """
+    return (
+        signed.toDF("one_id", "signature")
+        .join(others.toDF("other_id", "signature").hint("merge"), "signature")
+        .where("one_id <> other_id")
+        .selectExpr("least(one_id, other_id) AS one_id", "greatest(one_id, other_id) AS other_id")
+    )
+
+
+def _candidates(texts: DataFrame, crowded_block: int) -> DataFrame:
+    """The pairs of distinct ``texts`` that may be near, and each text with itself."""
+    blocks = texts.groupBy("block").agg(*exprs(f"count(1) > {crowded_block} AS is_crowded"))
+    # Each text is about to become very many rows, so the texts are spread over all tasks first.
+    texts = materialize(join_lookup(texts, blocks, "block")).repartition(shuffle_tasks(texts), "text_id")
+    segmented = texts.where(f"NOT is_crowded OR size > {_SHORT_TEXT - MAX_EDITS}")
+    unshifted = [alignment for alignment in _alignments() if alignment[2:] == (0, 0)]
+    deletions = _deletion_signatures(texts.where(f"is_crowded AND size <= {_SHORT_TEXT}"))
+    pairs = (
+        _sharing(_segment_signatures(segmented, _alignments()), _segment_signatures(segmented, unshifted)),
+        _sharing(deletions, deletions),
+        texts.selectExpr("text_id AS one_id", "text_id AS other_id"),
+    )
+    return union_all(pairs).distinct()
+
+
+def near_matches(rows: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
     """Each pair of ``rows`` with one ``block`` whose ``text`` is at most two edits apart.
 
     ``id`` is unique; ``id``, ``block`` and ``text`` are not null. The result has the structs ``a``
-    and ``b`` with all columns of the two rows, the lesser id first, and ``edits``.
+    and ``b`` with all columns of the two rows, the lesser id first, and ``edits``. It is the same
+    whatever number of texts makes a ``crowded_block``.
     """
     keyed = materialize(rows.selectExpr("xxhash64(block, text) AS text_id", "struct(*) AS row"))
     texts = keyed.selectExpr("text_id", "row.block", "row.text", "length(row.text) AS size").distinct()
-    unshifted = [alignment for alignment in _alignments() if alignment[2:] == (0, 0)]
-    candidates = (
-        _signatures(texts, _alignments(), "longer")
-        .join(_signatures(texts, unshifted, "shorter").hint("merge"), "signature")
-        .selectExpr("least(longer, shorter) AS one_id", "greatest(longer, shorter) AS other_id")
-        .distinct()
-    )
     return (
-        candidates.join(keyed.toDF("one_id", "one"), "one_id")
+        _candidates(texts, crowded_block)
+        .join(keyed.toDF("one_id", "one"), "one_id")
         .join(keyed.toDF("other_id", "other"), "other_id")
         .where("one.block = other.block AND (one_id <> other_id OR one.id < other.id)")
         .selectExpr(

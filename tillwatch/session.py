@@ -41,6 +41,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Over how many tasks the session of ``rows`` spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach and that outlives the loss of any of them."""
     context = spark.sparkContext
