@@ -5,6 +5,8 @@ from datetime import date
 from tests.support.odd_bank import HEADER
 from tests.support.tables import at, write_tables
 from tillwatch.cli import jobs, main
+from tillwatch.operators.rules import AmountProbe, Rules, TwoCities
+from tillwatch.plans import daily
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -13,6 +15,15 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert set(listed) == set(jobs()) >= {"daily_run", "fraud_report_as_of", "stream_two_cities", "card_segments"}
 
 
+def test_thresholds_reach_the_daily_job(spark, tmp_path, monkeypatch):
+    used = []
+    monkeypatch.setattr(daily, "catch_up", lambda spark, locations, source, rules: used.append(rules))
+    command = ["catch-up", str(tmp_path), "--snapshots", str(tmp_path)]
+    main(command)
+    main([*command, "--city-minutes", "30", "--probe-minutes", "10", "--probe-length", "5"])
+    assert used == [Rules(), Rules(TwoCities(1800), AmountProbe(600, 5))]
+
+
 def test_set_up_load_browse_export_and_reset(spark, tmp_path, capsys):
     root = str(tmp_path)
     snapshots = write_tables(tmp_path / "bank", bank_cards=[("C1", "A1", at("2024-03-01"), None, date(2024, 3, 1))])
@@ -26,6 +37,7 @@ def test_set_up_load_browse_export_and_reset(spark, tmp_path, capsys):
     main(["init", root])
     assert "transactions_01032024.txt" in shown("landing", root)
     assert "export/fraud_mart_" in shown("run", root, "--day", "2024-03-01", "--snapshots", snapshots)
+    main(["compact", root])
     main(["rebuild-report", root, "--day", "2024-03-01"])
     assert shown("sql", root, "SELECT * FROM fraud_mart").count("CONTRACT") == 1
     assert "NO_ACCOUNT" in shown("job", "fraud_rule_contract", f"{root}/warehouse")

@@ -13,6 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import models, plans, streaming
+from tillwatch.functions.dates import MINUTE
+from tillwatch.operators.rules import AmountProbe, Rules, TwoCities
 from tillwatch.plans import daily, intake
 from tillwatch.plans.workspace import Locations
 from tillwatch.schemas import MART
@@ -49,6 +51,20 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> OperationalSource:
     return Database(spark, as_of=args.day, **json.loads(args.database.read_text()))
 
 
+def _rules(args: argparse.Namespace) -> Rules:
+    return Rules(TwoCities(args.city_minutes * MINUTE), AmountProbe(args.probe_minutes * MINUTE, args.probe_length))
+
+
+def _add_thresholds(options: argparse.ArgumentParser) -> None:
+    thresholds = {
+        "--city-minutes": (TwoCities.seconds // MINUTE, "a change of city in less time is an alert"),
+        "--probe-minutes": (AmountProbe.seconds // MINUTE, "a probe must be over in less time"),
+        "--probe-length": (AmountProbe.length, "the operations in a probe, the success included"),
+    }
+    for name, (default, meaning) in thresholds.items():
+        options.add_argument(name, type=int, default=default, metavar="N", help=f"{meaning} (default: {default})")
+
+
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the warehouse, empty or on top of existing tables."""
     if args.take_over:
@@ -59,12 +75,12 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, report, export and archive one business day."""
-    print(daily.run_day(spark, args.root, _source(spark, args), args.day))
+    print(daily.run_day(spark, args.root, _source(spark, args), args.day, _rules(args)))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Work off every pending day in date order."""
-    print(daily.catch_up(spark, args.root, _source(spark, args)))
+    print(daily.catch_up(spark, args.root, _source(spark, args), _rules(args)))
 
 
 def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,7 +90,7 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reset the warehouse and load all archived and pending days again."""
-    print(daily.reset_and_replay(spark, args.root, _source(spark, args)))
+    print(daily.reset_and_replay(spark, args.root, _source(spark, args), _rules(args)))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +112,7 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _rebuild_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge the transactions that one day brought again, and replace their report."""
     warehouse = Warehouse(spark, args.root.warehouse)
-    rebuild_report(warehouse, args.day)
+    rebuild_report(warehouse, args.day, _rules(args))
     warehouse.publish()
 
 
@@ -125,29 +141,30 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("jobs", help="List the jobs.").set_defaults(action=None)
 
-    def command(action: Callable, *, root: bool = True, day: bool = False, result: bool = False):
+    def command(action: Callable, *, root: bool = True, judges: bool = False, result: bool = False):
         name = action.__name__.strip("_").replace("_", "-")
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         if root:
             options.add_argument("root", type=Locations.under, help="holds landing, archive, warehouse and export")
-        if day:
+        if judges:
             yesterday = date.today() - timedelta(1)
             options.add_argument("--day", type=date.fromisoformat, default=yesterday, help="default: yesterday")
+            _add_thresholds(options)
         if result:
             options.add_argument("--out", help="write the whole result here as Parquet instead of showing its top")
         return options
 
     command(_init).add_argument("--take-over", metavar="DATA_DIR", help="facts and histories to go on from")
     for load in (_run, _catch_up, _replay):
-        source = command(load, day=True).add_mutually_exclusive_group(required=True)
+        source = command(load, judges=True).add_mutually_exclusive_group(required=True)
         source.add_argument("--snapshots", metavar="DATA_DIR", help="dated copies of the operational tables")
         source.add_argument("--database", type=Path, metavar="JSON_FILE", help="JDBC options, and table names")
     command(_reset)
     command(_compact)
     command(_stale)
     command(_landing, result=True)
-    command(_rebuild_report, day=True)
+    command(_rebuild_report, judges=True)
     export = command(_export)
     export.add_argument("folder")
     export.add_argument("--xlsx", action="store_true", help="workbooks instead of CSV")
