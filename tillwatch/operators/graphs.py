@@ -26,12 +26,16 @@ def _shared(memberships: DataFrame) -> DataFrame:
 
 
 def component_roots(memberships: DataFrame) -> DataFrame:
-    """``member`` and ``root``, the least member it is connected to, for all but the roots.
+    """``member`` and ``root``, the least member it is connected to, for all but the roots."""
+    return star_roots(_shared(memberships).where("member > low").selectExpr("member", "low AS root"))
+
+
+def star_roots(edges: DataFrame) -> DataFrame:
+    """Turn ``edges`` from a ``member`` to a lesser ``root`` into one star per connected component.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so that a chain of n members takes about log n passes.
     """
-    edges = _shared(memberships).where("member > low").selectExpr("member", "low AS root")
     while True:
         edges = materialize(edges.distinct())
         if _are_stars(edges):
