@@ -49,8 +49,8 @@ def read_tables(folder: str) -> dict[str, list[tuple]]:
 def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for table in INPUTS:
-            connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM '{folder}/{table.name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
