@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import SortedHashes, bounds_of, row_hashes, slice_sums
-from tillwatch.llm.texts import blocks, flat_bytes, framed
+from tillwatch.llm.texts import flat_bytes, framed, map_blocks
 
 MAX_LABELS = 1000
 # Stands before and after every text: one past the last character.
@@ -95,8 +95,8 @@ def fit_char_models(examples: DataFrame, order: int, smoothing: Smoothing, max_b
     examples = examples.select("label", "text").where("label IS NOT NULL")
     was_fitted = _sample(examples, max_bytes)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
             for label in block["label"].unique():
                 grams, which, _ = _grams_of(lower_case(block["text"].filter(pc.equal(block["label"], label))), order)
                 packed = pa.Array.from_buffers(pa.binary(4 * order), len(grams), [None, pa.py_buffer(grams.tobytes())])
@@ -114,7 +114,7 @@ def fit_char_models(examples: DataFrame, order: int, smoothing: Smoothing, max_b
             ]
         )
 
-    counts = examples.where(was_fitted).distinct().mapInArrow(count, "label string, gram binary, n bigint")
+    counts = map_blocks(examples.where(was_fitted).distinct(), count, "label string, gram binary, n bigint")
     counts = counts.groupBy("label", "gram").agg(F.sum("n").alias("n"))
     ddl = "label string, length bigint, " + ", ".join(f"{name} binary" for name in _LEVEL_ARRAYS)
     stored = counts.groupBy("label").applyInArrow(smooth, ddl).collect()

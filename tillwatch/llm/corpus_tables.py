@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import MIXER, SortedHashes, lists, run_starts, slice_sums
-from tillwatch.llm.texts import BlockWork, Words, blocks, map_texts, split_words
+from tillwatch.llm.texts import BlockWork, Words, map_blocks, map_texts, split_words
 from tillwatch.session import materialize
 
 # At 8 bytes for a key and for each value, a few tens of megabytes in a task.
@@ -37,9 +37,9 @@ class Lookup(NamedTuple):
 def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
     """How often each ``key`` is ``seen`` in any ``text``, and ``learned`` from those where ``learn`` is true."""
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = []
-        for block in blocks(batches):
+        for block in blocks:
             keys, bounds = keys_of(split_words(block["text"]))
             learn = np.repeat(block["learn"].to_numpy(zero_copy_only=False), np.diff(bounds))
             for learned in (False, True):
@@ -52,7 +52,7 @@ def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
         if tallies:
             yield from _as_batches(_merged(tallies))
 
-    partial = texts.select("text", "learn").mapInArrow(task, "key bigint, seen bigint, learned bigint")
+    partial = map_blocks(texts.select("text", "learn"), task, "key bigint, seen bigint, learned bigint")
     return partial.groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("learned").alias("learned"))
 
 

@@ -1,9 +1,9 @@
 """Working through a column of texts in blocks, as flat arrays of bytes and words.
 
-A block is about a megabyte of whole texts, or one longer text. That bounds a task's working memory.
+A block is a few megabytes of whole texts, or one longer text. That bounds a task's working memory.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,16 +20,30 @@ BLOCK_BYTES = 1 << 20
 SPACE = 0x20
 WHITESPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 # Takes a block of texts and gives one array per output column.
 BlockWork = Callable[[pa.Array], Sequence[np.ndarray | pa.Array]]
 
 
-def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches in slices whose ``text`` comes to about ``block_bytes``."""
-    for batch in batches:
-        starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        for first, end in pairwise([*run_starts(starts // block_bytes), len(batch)]):
-            yield batch.slice(first, end - first)
+def map_blocks(rows: DataFrame, task: Task, schema: StructType | str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``mapInArrow`` over batches whose ``text`` comes to about ``block_bytes``.
+
+    Unless the session has its own limit, this lowers the size of the batches that Spark sends to Python:
+    a task holds several copies of each, all outside the JVM's heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+            for first, end in pairwise([*run_starts(starts // block_bytes), len(batch)]):
+                yield batch.slice(first, end - first)
+
+    return rows.mapInArrow(lambda batches: task(blocks(batches)), schema)
 
 
 def map_texts(rows: DataFrame, ddl: str, start: Callable[[], BlockWork], block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -41,13 +55,13 @@ def map_texts(rows: DataFrame, ddl: str, start: Callable[[], BlockWork], block_b
     carried_names, names = carried.names, carried.names + added.names
     types = [to_arrow_type(field.dataType) for field in added]
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for block in blocks(batches, block_bytes):
+        for block in blocks:
             results = (pa.array(values).cast(kind) for values, kind in zip(work(block["text"]), types, strict=True))
             yield pa.record_batch([*block.select(carried_names).columns, *results], names)
 
-    return rows.mapInArrow(task, StructType(carried.fields + added.fields))
+    return map_blocks(rows, task, StructType(carried.fields + added.fields), block_bytes)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
