@@ -101,13 +101,14 @@ def test_a_workbook_from_a_spreadsheet_program_is_decoded(spark, tmp_path):
     parts = {
         "xl/workbook.xml": f"""<workbook {main} xmlns:r="urn:r">
             <sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>""",
+        "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
         "xl/_rels/workbook.xml.rels": """<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>
             <Relationship Id="b" Target="/xl/worksheets/list.xml"/></Relationships>""",
         "xl/sharedStrings.xml": f"""<sst {main}><si><t>date</t></si><si><t>2024-03-02</t></si>
             <si><r><t xml:space="preserve">00 </t></r><r><t>Я&amp;1</t></r><rPh><t>x</t></rPh></si></sst>""",
         "xl/worksheets/list.xml": f"""<worksheet {main}><sheetData>
             <row r="1"><c r="A1" t="s"><v>0</v></c></row>
-            <row r="2"><c r="A2" s="1"><v>45352</v></c><c r="B2" t="s"><v>2</v></c><c r="C2"><v>9</v></c></row>
+            <row r="2"><c r="A2" s="1"><v>45352</v></c><c r="B2" t="s"><v>2</v></c><c r="C2" s="1"/></row>
             <row r="3"><c r="A3" s="1"/></row>
             <row r="5"><c r="B5"><v>123</v></c></row>
             <row><c t="s"><v>1</v></c><c t="str"><f>B2</f><v>P</v></c></row></sheetData></worksheet>""",

@@ -1,6 +1,7 @@
 """Writes become visible together, and nothing stored is ever overwritten."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,8 @@ from tests.support.tables import assert_same_rows, at
 from tillwatch.functions.dates import OPEN_END
 from tillwatch.plans.audits import fact_dedup_rewrite
 from tillwatch.schemas import CARDS, DELIVERED_TRANSACTIONS, TRANSACTIONS, Table
-from tillwatch.session import SHARED_FOLDER_SETTING, in_parallel, materialize, small_frame
+from tillwatch.session import SHARED_FOLDER_SETTING, discard, in_parallel, materialize, small_frame
+from tillwatch.sources.files import Files
 from tillwatch.sources.tables import open_tables
 from tillwatch.warehouse.lifecycle import compact_transactions, take_over
 from tillwatch.warehouse.store import Warehouse
@@ -124,3 +126,48 @@ def test_stale_folders_are_those_no_longer_read(spark, warehouse):
     warehouse.publish()
     warehouse.append(PLAIN, spark.range(3))
     assert sorted(Warehouse(spark, warehouse.root).stale_folders()) == sorted(outdated)
+
+
+def test_opening_takes_the_same_few_file_calls_at_any_age(spark, warehouse, monkeypatch):
+    calls, locate = [], Files._locate
+    monkeypatch.setattr(Files, "_locate", lambda files, path: calls.append(path) or locate(files, path))
+    monkeypatch.setattr(Files, "entries", None)
+
+    def calls_to_open(version: int) -> int:
+        calls.clear()
+        assert Warehouse(spark, warehouse.root).version == version
+        return len(calls)
+
+    when_new, versions = calls_to_open(1), Path(warehouse.root.removeprefix("file:"), "_versions")
+    for version in range(2, 10_000):
+        (versions / f"{version:08d}.json").touch()
+    warehouse.version = 9_999
+    warehouse.publish()
+    assert calls_to_open(10_000) == when_new < 10
+
+
+@pytest.mark.parametrize("pointer", [b"1", b"", b"99"])
+def test_a_lagging_or_torn_pointer_still_leads_to_the_latest_version(spark, warehouse, pointer):
+    warehouse.publish()
+    warehouse.publish()
+    warehouse.files.write_bytes(f"{warehouse.root}/_versions/_latest", pointer, overwrite=True)
+    assert Warehouse(spark, warehouse.root).version == 3
+
+
+def test_folders_per_part_stay_bounded_and_a_large_one_is_left_alone(spark, warehouse):
+    warehouse.append(PARTED, spark.range(100, 20_000))
+    large = warehouse.paths(PARTED)
+    for batch in range(8):
+        warehouse.append(PARTED, spark.range(2 * batch, 2 * batch + 2))
+        warehouse.merge_small_folders(PARTED, max_folders=3)
+        assert len(warehouse.paths(PARTED, ["a/0"])) <= 3
+    assert set(large) < set(warehouse.paths(PARTED))
+    assert ids(warehouse, PARTED) == [*range(16), *range(100, 20_000)]
+
+
+def test_only_an_own_intermediate_result_can_be_discarded(spark, tmp_path):
+    stored = materialize(spark.range(3))
+    [file, *_] = stored.inputFiles()
+    discard(stored)
+    Files(spark).discard(str(tmp_path))
+    assert not Files(spark).exists(file) and tmp_path.exists()

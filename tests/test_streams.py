@@ -138,7 +138,7 @@ def test_files_are_ingested_once_and_archived_across_a_stop(spark, odd_dir, tmp_
             (landing / name).write_text("\n".join(line for _, line in sorted(files[name].items())), encoding="utf-8")
 
     def start():
-        return loads.start_transactions_ingest(spark, Landing(spark, str(landing)), str(tmp_path / "archive"), sink, 1)
+        return loads.start_transactions_ingest(spark, Landing(spark, str(landing)), str(tmp_path / "archive"), sink)
 
     first_day = {name for name in files if "11032024" in name}
     deliver(first_day)

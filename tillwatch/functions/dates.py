@@ -1,5 +1,6 @@
 """Days and wall-clock times. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 MINUTE = 60
@@ -41,5 +42,9 @@ def day_of(time: str, shift_seconds: int = 0) -> str:
     return f"CAST({moved} AS DATE)"
 
 
+def is_one_of(day: str, days: Iterable[date]) -> str:
+    return f"{day} IN ({', '.join(map(literal, sorted(days))) or 'NULL'})"
+
+
 def midnight(day: str) -> str:
     return f"CAST({day} AS TIMESTAMP_NTZ)"

@@ -18,7 +18,7 @@ from tillwatch.operators.joins import join_lookup
 from tillwatch.operators.timelines import Period, follow, in_force_on, look_up, timeline
 from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, Dimension, Table
-from tillwatch.session import in_parallel, materialize_all
+from tillwatch.session import discard, in_parallel, materialize_all
 
 Reader = Callable[[Table], DataFrame]
 
@@ -130,6 +130,11 @@ class Lookups:
         build = partial(cls, read, columns, traffic.period)
         return in_parallel(traffic.operations.sparkSession, build, lambda: traffic.sketches)[0]
 
+    def discard(self) -> None:
+        """Remove the stored timelines, once nothing will read them again."""
+        for spans in self._timelines.values():
+            discard(spans)
+
     def add_to(self, rows: DataFrame, traffic: Traffic, only: Collection[str] | None = None) -> DataFrame:
         """Give ``rows`` on the days of ``traffic`` the columns that they lack, or ``only`` some of them."""
         for link, spans in self._timelines.items():

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 
 from tillwatch.functions import exprs
-from tillwatch.functions.dates import epoch_seconds, literal
+from tillwatch.functions.dates import epoch_seconds, is_one_of
 from tillwatch.operators.joins import SAMPLE_ROWS, HotKeys, frequent, hot_among, join_lookup, oversized, sample_of
 from tillwatch.operators.sequences import Slices, cuts_through_bursts, slice_width
 from tillwatch.operators.timelines import Period
@@ -69,9 +69,8 @@ class Traffic:
         return hot_among(self.sketches[column], self.sketches.size) if self.sketches else {}
 
     def on_its_days(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` on one of ``days``. The range is spelt out because Parquet can skip files by it."""
-        days = ", ".join(map(literal, sorted(self.days))) or "NULL"
-        return rows.where(f"{self.period.holds('trans_day')} AND trans_day IN ({days})")
+        """The ``rows`` on one of ``days``. This skips no file, so read only the parts of those days."""
+        return rows.where(is_one_of("trans_day", self.days))
 
     def join(self, rows: DataFrame, lookup: DataFrame, link: str, how: str, also: str = "true") -> DataFrame:
         return join_lookup(rows, lookup, link, how, also, self.hot(link))

@@ -1,6 +1,5 @@
 """The results of ``fraud_reports`` in DuckDB SQL."""
 
-from tillwatch.operators.rules import EVENT_TYPES
 from tillwatch.plans.intake_sql import FILES, LINES
 from tillwatch.plans.ledger_sql import JUDGED
 
@@ -73,11 +72,3 @@ WITH {JUDGED}
 SELECT strftime(event_dt, '%Y-%m-%d %H:%M:%S') AS event_dt, nullif(passport, '') AS passport, fio,
        nullif(phone, '') AS phone, event_type, strftime(report_dt, '%Y-%m-%d') AS report_dt
 FROM report"""
-
-_WORDING = " ".join(f"WHEN '{code}' THEN '{wording}'" for code, wording in EVENT_TYPES.items())
-
-FRAUD_MART_WORKBOOKS = f"""
-WITH {JUDGED}
-SELECT strftime(event_dt, '%Y-%m-%d %H:%M:%S') AS event_dt, passport, fio, phone,
-       CASE event_type {_WORDING} END AS event_type, strftime(report_dt, '%Y-%m-%d') AS report_dt
-FROM report"""

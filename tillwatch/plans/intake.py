@@ -21,7 +21,7 @@ from tillwatch.sources.landing import (
     Feed,
     Landing,
 )
-from tillwatch.sources.sheets import read_sheets
+from tillwatch.sources.sheets import read_sheets, usable_sheets
 from tillwatch.sources.tables import open_tables
 from tillwatch.sources.transaction_files import IS_DATA_LINE, check_lines, invalid_lines, read_lines
 from tillwatch.warehouse.dimensions import stage_terminals
@@ -36,8 +36,13 @@ def _read_raw(spark: SparkSession, feed: Feed, deliveries: list[Delivery]) -> Da
     return read_sheets(spark, feed, deliveries)
 
 
+def _readable(spark: SparkSession, landing: Landing, feed: Feed, locations: Locations) -> list[Delivery]:
+    pending = landing.pending(feed)
+    return pending if feed is TRANSACTION_FEED else usable_sheets(spark, landing, pending, locations.quarantine)
+
+
 def _pending_rows(space: Workspace, feed: Feed) -> DataFrame:
-    return _read_raw(space.spark, feed, space.landing(feed).pending(feed))
+    return _read_raw(space.spark, feed, _readable(space.spark, space.landing(feed), feed, space.locations))
 
 
 def describe_landing(spark: SparkSession, landing: Landing) -> DataFrame:
@@ -91,7 +96,7 @@ def transactions_stage(spark: SparkSession, data_dir: str, work_dir: str | None
     warehouse = space.store()
     staged = stage_transactions(warehouse, _pending_rows(space, TRANSACTION_FEED))
     warehouse.publish()
-    return staged.drop("line")
+    return staged.drop("file_name", "line")
 
 
 def transactions_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -135,7 +140,7 @@ def store_and_archive(spark: SparkSession, locations: Locations) -> int:
     replaces its own rows. ``restore_feed`` makes files of them again.
     """
     landing = Landing(spark, locations.landing)
-    pending = {feed: files for feed in FEEDS if (files := landing.pending(feed))}
+    pending = {feed: files for feed in FEEDS if (files := _readable(spark, landing, feed, locations))}
     if not pending:
         return 0
     warehouse = Warehouse(spark, locations.warehouse)

@@ -13,9 +13,10 @@ from tillwatch.operators.patterns import with_episode_numbers
 from tillwatch.operators.rules import EVENT_TYPES, IS_SEQUENCE_ALERT, PASSPORT_LISTED
 from tillwatch.operators.timelines import Period
 from tillwatch.operators.versions import change_log
-from tillwatch.plans.ledger import Ledger
+from tillwatch.plans.ledger import Ledger, last_day
 from tillwatch.schemas import CLIENTS
 from tillwatch.session import materialize
+from tillwatch.sources.tables import open_tables
 
 
 def fraud_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +168,9 @@ def spending_after_identity_change(spark: SparkSession, data_dir: str, days: int
     Whoever takes over an account changes the contact details first and empties it next. The
     ``days`` that start with the day of the change are compared with as many before it, counting
     successful payments and withdrawals. A change with none in the days after gives no row.
+
+    ``days_before`` and ``days_after`` tell how many of each side's days lie within the loaded ledger.
+    Near its ends they differ, and the totals can then be compared only per day.
     """
     ledger = Ledger(spark, data_dir)
     changes = change_log(ledger.tables.read(CLIENTS.history), CLIENTS).where("attribute IN ('phone', 'passport_num')")
@@ -178,6 +182,11 @@ def spending_after_identity_change(spark: SparkSession, data_dir: str, days: int
     )
     days_since = f"datediff(trans_day, {day_of('changed_at')})"
     before, after = f"{days_since} < 0", f"{days_since} >= 0"
+
+    def observed(first: int, last: int) -> str:
+        in_ledger = ledger.period.holds(f"{day_of('changed_at')} + step")
+        return f"size(filter(sequence({first}, {last}), step -> {in_ledger}))"
+
     return (
         join_lookup(changes, outflow, "client_id", also=f"{days_since} BETWEEN {-days} AND {days - 1}")
         .groupBy(*changes.columns)
@@ -190,6 +199,7 @@ def spending_after_identity_change(spark: SparkSession, data_dir: str, days: int
             )
         )
         .where("ops_after > 0")
+        .selectExpr("*", f"{observed(-days, -1)} AS days_before", f"{observed(0, days - 1)} AS days_after")
     )
 
 
@@ -198,10 +208,10 @@ def expiry_watchlist(spark: SparkSession, data_dir: str, days_ahead: int = 30) -
 
     Days count from the latest transaction. ``recent_ops`` is the card's use in the week up to it.
     """
-    ledger = Ledger(spark, data_dir)
-    run_day = ledger.period.last
+    run_day = last_day(open_tables(spark, data_dir))
+    last_week = Ledger(spark, data_dir, Period(run_day - timedelta(6), run_day).days)
     expiring = materialize(
-        portfolio_on(ledger.tables.read, run_day)
+        portfolio_on(last_week.tables.read, run_day)
         .where("client_id IS NOT NULL")
         .selectExpr("*", "stack(2, 'PASSPORT', passport_valid_to, 'CONTRACT', valid_to) AS (reason, last_valid_day)")
         .selectExpr(
@@ -214,9 +224,8 @@ def expiry_watchlist(spark: SparkSession, data_dir: str, days_ahead: int = 30) -
         )
         .where(f"days_left BETWEEN 0 AND {days_ahead}")
     )
-    last_week = ledger.rows("card_num").where(Period(run_day - timedelta(6), run_day).holds("trans_day"))
     use = (
-        ledger.traffic.join(last_week, expiring.select("card_num"), "card_num", "left_semi")
+        last_week.traffic.join(last_week.rows("card_num"), expiring.select("card_num"), "card_num", "left_semi")
         .groupBy("card_num")
         .agg(*exprs("count(DISTINCT trans_id) AS recent_ops"))
     )

@@ -61,7 +61,10 @@ SELECT c.*,
        count(*) FILTER (WHERE trans_day < changed_at::DATE) AS ops_before,
        {total(where="trans_day < changed_at::DATE")} AS amt_before,
        count(*) FILTER (WHERE trans_day >= changed_at::DATE) AS ops_after,
-       {total(where="trans_day >= changed_at::DATE")} AS amt_after
+       {total(where="trans_day >= changed_at::DATE")} AS amt_after,
+       least(greatest(changed_at::DATE - (SELECT min(trans_day) FROM once), 0), 3) AS days_before,
+       least((SELECT max(trans_day) FROM once), changed_at::DATE + 2)
+           - greatest((SELECT min(trans_day) FROM once), changed_at::DATE) + 1 AS days_after
 FROM changes c JOIN enriched e ON e.client_id = c.client_id
 WHERE attribute IN ('phone', 'passport_num') AND trans_day - changed_at::DATE BETWEEN -3 AND 2
   AND oper_result = 'SUCCESS' AND oper_type IN ('PAYMENT', 'WITHDRAW')

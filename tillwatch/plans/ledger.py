@@ -1,23 +1,37 @@
 """The loaded transactions and their dimensions, as the analytical jobs read them."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.dates import OPEN_END, day_of, is_one_of
 from tillwatch.operators.enrichment import Lookups, operations
 from tillwatch.operators.rules import REPORT_INPUTS, RULE_INPUTS, Rules, alerts_among, as_report, with_verdicts
 from tillwatch.operators.timelines import Period
 from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import TRANSACTIONS
-from tillwatch.sources.tables import open_tables
+from tillwatch.sources.tables import Tables, open_tables
+
+
+def last_day(tables: Tables) -> date:
+    """The day of the latest transaction, or the open end. Only what is not stored by day is read for it."""
+    [(undivided,)] = tables.read(TRANSACTIONS, parts=[]).selectExpr(day_of("max(trans_date)")).collect()
+    days = [date.fromisoformat(part) for part in tables.layout(TRANSACTIONS).values() if part]
+    return max(filter(None, [undivided, *days]), default=OPEN_END)
 
 
 class Ledger:
-    """Transactions with the ``columns`` a job asks for: their own, or any that ``Lookups`` can add."""
+    """Transactions with the ``columns`` a job asks for: their own, or any that ``Lookups`` can add.
+
+    Given ``days``, it holds only those. Of a warehouse stored by day it then reads no other.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, days: Collection[date] | None = None):
         self.tables = open_tables(spark, data_dir)
-        self.transactions = self.tables.read(TRANSACTIONS)
+        self.transactions = self.tables.read(TRANSACTIONS, days)
+        if days is not None:
+            self.transactions = self.transactions.where(is_one_of(day_of("trans_date"), days))
         self.traffic = Traffic(operations(self.transactions, "card_num", "terminal"))
 
     @property

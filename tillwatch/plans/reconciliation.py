@@ -31,7 +31,7 @@ from tillwatch.sources.sheets import valid_listings
 from tillwatch.sources.tables import open_tables
 from tillwatch.sources.transaction_files import valid_lines
 from tillwatch.warehouse.dimensions import load_dimension, stored_versions
-from tillwatch.warehouse.facts import LISTING_TIME, new_listings, new_transactions
+from tillwatch.warehouse.facts import LISTING_TIME, held_ids, new_listings, new_transactions
 from tillwatch.warehouse.store import Warehouse
 from tillwatch.warehouse.watermarks import MovingMark, derive_watermarks, read_watermarks, save_watermarks
 
@@ -171,7 +171,7 @@ def late_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     It tells after how many days a report can be taken as final.
     """
     tables = open_tables(spark, data_dir)
-    added = new_transactions(materialize(valid_lines(tables.read(TRANSACTION_FILES))), tables.read(TRANSACTIONS))
+    added = new_transactions(materialize(valid_lines(tables.read(TRANSACTION_FILES))), held_ids(tables))
     of_day = "sum(transactions) OVER (PARTITION BY business_date"
     return (
         added.groupBy("business_date", *exprs(f"datediff(business_date, {day_of('trans_date')}) AS days_late"))

@@ -1,6 +1,6 @@
 """The folders in which a job that stores things does its work."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +17,17 @@ from tillwatch.warehouse.store import Warehouse
 
 @dataclass(frozen=True)
 class Locations:
-    """Where files land and are archived, where the warehouse is, and where exports go."""
+    """Where files land and are archived or refused, where the warehouse is, and where exports go."""
 
     landing: str
     archive: str
     warehouse: str
     export: str
+    quarantine: str
 
     @classmethod
     def under(cls, root: str) -> "Locations":
-        return cls(f"{root}/landing", f"{root}/archive", f"{root}/warehouse", f"{root}/export")
+        return cls(*(f"{root}/{folder.name}" for folder in fields(cls)))
 
 
 class Workspace:

@@ -135,7 +135,7 @@ BLACKLIST_SHEETS = Table(
 )
 
 # Staging for the facts, and what staging turned away.
-STAGED_TRANSACTIONS = Table("stg_transactions", _TRANSACTION | _DELIVERED | {"line": "string"})
+STAGED_TRANSACTIONS = Table("stg_transactions", _TRANSACTION | _DELIVERED | {"file_name": "string", "line": "string"})
 STAGED_BLACKLIST = Table("stg_blacklist", _LISTING | _DELIVERED)
 REJECTED_LINES = Table(
     "quarantine_transactions",
@@ -148,6 +148,19 @@ REJECTED_TERMINALS = Table(
 REJECTED_LISTINGS = Table(
     "quarantine_blacklist", {**BLACKLIST_SHEETS.columns, "reason": "string"}, "file_name"
 )
+DELIVERY_VERDICTS = Table(
+    "delivery_verdicts",
+    {
+        "kind": "string",
+        "file_name": "string",
+        "business_date": "date",
+        "valid_rows": "bigint",
+        "content_date": "date",
+        "lost_keys": "bigint",
+        "verdict": "string",
+    },
+    "file_name",
+)
 
 # Facts, load state and the mart.
 TRANSACTIONS = Table("dwh_transactions", _TRANSACTION, day_of("trans_date"), gather=True)
@@ -167,6 +180,11 @@ MART = Table("fraud_mart", _ALERT | {"report_dt": "date"}, "report_dt", gather=T
 LITERAL_MART = Table("fraud_mart_literal", _ALERT | {"report_dt": "timestamp_ntz"})
 
 CORE_TABLES = (TRANSACTIONS, BLACKLIST, *(dimension.history for dimension in DIMENSIONS))
+# Where the rows of the fact and the histories go when they are no longer needed for reports.
+ARCHIVES = {
+    table: Table(f"{table.name}_archive", table.columns)
+    for table in (DELIVERED_TRANSACTIONS, *(dimension.history for dimension in DIMENSIONS))
+}
 STAGING_TABLES = (
     STAGED_TRANSACTIONS,
     STAGED_BLACKLIST,
@@ -181,7 +199,9 @@ WAREHOUSE_TABLES = (
     REJECTED_LINES,
     REJECTED_TERMINALS,
     REJECTED_LISTINGS,
+    DELIVERY_VERDICTS,
     *CORE_TABLES,
+    *ARCHIVES.values(),
     WATERMARKS,
     MART,
     LITERAL_MART,

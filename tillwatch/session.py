@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -32,6 +33,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
@@ -68,7 +71,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = shared_folder(spark, "step")
     rows.write.parquet(folder)
     Files(spark).discard_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the copy behind a result of ``materialize`` early, in a process that runs on and on."""
+    Files(stored.sparkSession).discard(_FOLDERS.pop(stored))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

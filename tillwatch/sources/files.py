@@ -15,7 +15,7 @@ class Entry:
 
 
 class Files:
-    """Small operations on single files. None of them overwrites anything."""
+    """Small operations on single files. None of them overwrites anything unless told to."""
 
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -74,6 +74,16 @@ class Files:
         system, location = self._locate(own_folder)
         system.deleteOnExit(location)
 
+    def discard(self, own_folder: str) -> None:
+        """Remove such a scratch folder now."""
+        system, location = self._locate(own_folder)
+        if system.cancelDeleteOnExit(location):
+            system.delete(location, True)
+
+    def size(self, path: str) -> int:
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def read_bytes(self, path: str, limit: int | None = None) -> bytes:
         system, location = self._locate(path)
         stream = system.open(location)
@@ -82,9 +92,9 @@ class Files:
         finally:
             stream.close()
 
-    def write_bytes(self, path: str, content: bytes) -> None:
+    def write_bytes(self, path: str, content: bytes, overwrite: bool = False) -> None:
         system, location = self._locate(path)
-        stream = system.create(location, False)
+        stream = system.create(location, overwrite)
         try:
             stream.write(content)
         finally:

@@ -7,7 +7,7 @@ order, make up the file. Deliveries lie directly in the landing folder or in a s
 import itertools
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -108,9 +108,16 @@ class Landing:
 
         A file that is sent again under its old name gets a number, so no backup is overwritten.
         """
+        self._move_out(deliveries, archive_root, _backup_suffix)
+
+    def set_aside(self, deliveries: Iterable[Delivery], quarantine_root: str) -> None:
+        """Move refused files, unchanged, out of the way of corrected ones. A name that is taken gets a number."""
+        self._move_out(deliveries, quarantine_root, lambda copy: "" if copy == 1 else f".{copy}")
+
+    def _move_out(self, deliveries: Iterable[Delivery], root: str, suffix: Callable[[int], str]) -> None:
         for delivery in deliveries:
-            stem = archive_root + delivery.path.removeprefix(self.root)
-            names = (stem + _backup_suffix(copy) for copy in itertools.count(1))
+            stem = root + delivery.path.removeprefix(self.root)
+            names = (stem + suffix(copy) for copy in itertools.count(1))
             self._files.move(delivery.path, next(name for name in names if not self._files.exists(name)))
 
     def recall(self, archive_root: str, copy: int = 1) -> int:

@@ -25,7 +25,7 @@ class OperationalSource(Protocol):
 
 
 def _changed_after(moment: str) -> str:
-    """Spelt without ``coalesce``, so that Parquet statistics and database indexes can serve it."""
+    """Spelt without ``coalesce``, so that a database can serve it from its indexes."""
     return f"update_dt > {moment} OR (update_dt IS NULL AND create_dt > {moment})"
 
 
@@ -60,17 +60,17 @@ class Database:
 
     ``options`` go to Spark's JDBC reader: ``url``, and ``user``, ``password`` or ``driver`` as
     needed. They are never printed. ``tables`` names the table of each dimension where that is not
-    simply ``clients``, ``accounts`` or ``cards``.
+    simply ``clients``, ``accounts`` or ``cards``; None skips one that the database does not have.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     as_of: date
-    tables: Mapping[str, str] = field(default_factory=dict)
+    tables: Mapping[str, str | None] = field(default_factory=dict)
     connections: int = 8
 
     def days(self, dimension: Dimension) -> list[date]:
-        return [self.as_of]
+        return [self.as_of] if self.tables.get(dimension.name, dimension.name) else []
 
     def changes(self, dimension: Dimension, day: date, since: datetime) -> DataFrame:
         columns = [name for name in dimension.source.columns if name != "snapshot_dt"]

@@ -5,62 +5,124 @@ layout may come under the same name. A list that has outgrown both comes as Parq
 tasks can read at once, with its ``row_no`` as a column. The content tells which it is.
 """
 
+import logging
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import exprs
 from tillwatch.functions.text import parse_date
 from tillwatch.schemas import TERMINALS
-from tillwatch.session import small_frame, union_all
+from tillwatch.session import in_parallel, small_frame, union_all
 from tillwatch.sources import workbook
 from tillwatch.sources.files import Files
-from tillwatch.sources.landing import BLACKLIST_FEED, TERMINAL_FEED, Delivery, Feed
+from tillwatch.sources.landing import BLACKLIST_FEED, TERMINAL_FEED, Delivery, Feed, Landing
+
+log = logging.getLogger(__name__)
 
 _PARQUET_MAGIC = b"PAR1"
 # A workbook stores a date as the number of days since this one.
 _SERIAL_DAY_ZERO = "DATE '1899-12-30'"
 _DATE_CELLS = ("entry_dt",)
+_EXCESS = "it has values beyond its columns or on a further worksheet"
 
 _TERMINAL_FAULT = "IF(nullif(terminal_id, '') IS NULL, 'NO_ID', NULL)"
 _LISTING_FAULT = f"""CASE WHEN nullif(passport_num, '') IS NULL THEN 'NO_PASSPORT'
                           WHEN {parse_date("entry_dt")} IS NULL THEN 'BAD_DATE' END"""
 
 
+def sheet_fault(spark: SparkSession, delivery: Delivery) -> str | None:
+    """Why a sheet must not be loaded at all, or None.
+
+    A list of terminals deletes every terminal that it lacks, so a failed upload must never pass for
+    an empty list, nor a part of a list for all of it. A header names every column and has no digit.
+    """
+    columns, pieces, magic = _cell_names(delivery.feed), delivery.pieces, _magic(spark, delivery)
+    if not magic:
+        return "it is empty"
+    if magic == _PARQUET_MAGIC:
+        has_header = set(columns) <= set(spark.read.parquet(*pieces).columns)
+    elif magic == workbook.MAGIC:
+        rows = workbook.read_workbooks(spark, pieces)
+        summary = rows.selectExpr("collect_list(cells) FILTER (WHERE is_first)", f"any({_is_excess(columns)})")
+        [(firsts, has_excess)] = summary.collect()
+        if has_excess:
+            return _EXCESS
+        has_header = len(firsts) == len(pieces) and all(_is_header(cells, columns) for cells in firsts)
+    else:
+        has_header = all(_is_header(_csv_reader(spark, columns).csv(piece).first() or (), columns) for piece in pieces)
+    if not has_header:
+        return "it has no header"
+    if delivery.feed is TERMINAL_FEED and read_sheets(spark, TERMINAL_FEED, [delivery]).isEmpty():
+        return "it lists nothing"
+    return None
+
+
+def usable_sheets(spark: SparkSession, landing: Landing, sheets: Sequence[Delivery], quarantine: str) -> list[Delivery]:
+    """The ``sheets`` without a fault. The others are moved to the ``quarantine`` folder, as if never sent."""
+    usable = []
+    for sheet, fault in zip(sheets, in_parallel(spark, *(partial(sheet_fault, spark, sheet) for sheet in sheets))):
+        if fault:
+            log.error("%s is not loaded but moved to %s: %s", sheet.file_name, quarantine, fault)
+            landing.set_aside([sheet], quarantine)
+        else:
+            usable.append(sheet)
+    return usable
+
+
 def read_sheets(spark: SparkSession, feed: Feed, deliveries: Sequence[Delivery]) -> DataFrame:
-    """The raw rows of a feed's sheets, every cell as text."""
-    files = Files(spark)
-    cells = [name for name in feed.raw.columns if name not in ("file_name", "row_no")]
-    sheets = [small_frame(spark, [], feed.raw.ddl)]
+    """The raw rows of a feed's sheets, every cell as text. Reading fails rather than leave out a cell."""
+    columns, sheets = _cell_names(feed), [small_frame(spark, [], feed.raw.ddl)]
     for delivery in (delivery for delivery in deliveries if delivery.pieces):
-        magic = files.read_bytes(delivery.pieces[0], 4)
+        magic = _magic(spark, delivery)
         if magic == _PARQUET_MAGIC:
             rows = spark.read.schema(feed.raw.ddl).parquet(*delivery.pieces)
         elif magic == workbook.MAGIC:
-            rows = _read_workbooks(spark, cells, delivery.pieces)
+            rows = _read_workbooks(spark, columns, delivery.pieces)
         else:
-            rows = _read_csv(spark, cells, delivery.pieces)
+            rows = _read_csv(spark, columns, delivery.pieces)
         sheets.append(rows.withColumn("file_name", F.lit(delivery.file_name)))
     return union_all(sheets)
 
 
-def _read_csv(spark: SparkSession, columns: Sequence[str], paths: Sequence[str]) -> DataFrame:
+def _cell_names(feed: Feed) -> list[str]:
+    return [name for name in feed.raw.columns if name not in ("file_name", "row_no")]
+
+
+def _magic(spark: SparkSession, delivery: Delivery) -> bytes:
+    return Files(spark).read_bytes(delivery.pieces[0], 4) if delivery.pieces else b""
+
+
+def _is_header(cells: Sequence[str | None], columns: Sequence[str]) -> bool:
+    return len(cells) == len(columns) and all(cell and not any(map(str.isdigit, cell)) for cell in cells)
+
+
+def _is_excess(columns: Sequence[str]) -> str:
+    return f"(sheet_no > 0 OR size(cells) > {len(columns)})"
+
+
+def _csv_reader(spark: SparkSession, columns: Sequence[str]) -> DataFrameReader:
     """Cells may hold line breaks, so each file is read by one task, in order."""
-    reader = spark.read.schema(", ".join(f"{name} string" for name in columns))
-    reader = reader.options(header=True, multiLine=True, escape='"', mode="FAILFAST")
+    return spark.read.schema(", ".join(f"{name} string" for name in columns)).options(multiLine=True, escape='"')
+
+
+def _read_csv(spark: SparkSession, columns: Sequence[str], paths: Sequence[str]) -> DataFrame:
+    reader = _csv_reader(spark, columns).options(header=True, mode="FAILFAST")
     return union_all(map(reader.csv, paths)).selectExpr("monotonically_increasing_id() + 2 AS row_no", "*")
 
 
 def _read_workbooks(spark: SparkSession, columns: Sequence[str], paths: Sequence[str]) -> DataFrame:
     def cell(index: int, name: str) -> str:
-        text = f"cells[{index}]"
+        text = f"get(cells, {index})"
         if name not in _DATE_CELLS:
             return f"{text} AS {name}"
         day = f"{_SERIAL_DAY_ZERO} + try_cast(try_cast({text} AS DOUBLE) AS INT)"
-        return f"IF(numeric[{index}], CAST({day} AS STRING), {text}) AS {name}"
+        return f"IF(get(numeric, {index}), CAST({day} AS STRING), {text}) AS {name}"
 
-    rows = workbook.read_workbooks(spark, paths, len(columns))
+    is_whole = f"assert_true(NOT {_is_excess(columns)}, 'a sheet cannot be read whole: {_EXCESS}') IS NULL"
+    rows = workbook.read_workbooks(spark, paths).where(f"{is_whole} AND NOT is_first")
     return rows.selectExpr("row_no", *(cell(index, name) for index, name in enumerate(columns)))
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.schemas import Table
-from tillwatch.warehouse.store import Warehouse, is_warehouse
+from tillwatch.warehouse.store import Parts, Warehouse, is_warehouse
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,11 @@ class TableFolder:
     def paths(self, table: Table) -> list[str]:
         return [f"{self.root}/{table.name}.parquet"]
 
-    def read(self, table: Table) -> DataFrame:
+    def layout(self, table: Table) -> dict[str, None]:
+        return dict.fromkeys(self.paths(table))
+
+    def read(self, table: Table, parts: Parts = None) -> DataFrame:
+        """The whole table whatever the ``parts``, because it is not divided into any."""
         return self.spark.read.schema(table.ddl).parquet(*self.paths(table))
 
 

@@ -88,6 +88,8 @@ class _FreshLookups:
         paths = [latest.paths(table) for table in self._SOURCES]
         period = Period(first=min(self._period.first, traffic.period.first))
         if (paths, period) != (self._paths, self._period):
+            if self._lookups:
+                self._lookups.discard()
             self._lookups, self._paths, self._period = Lookups(latest.read, self._columns, period), paths, period
         return self._lookups.add_to(batch, traffic)
 

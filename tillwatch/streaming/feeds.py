@@ -23,15 +23,22 @@ _FILE_SYSTEM_ROOT = re.compile("[^:]+:(//[^/]*)?/")
 
 
 def follow_table(
-    spark: SparkSession, paths: Sequence[str], table: Table, files_per_batch: int | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    table: Table,
+    files_per_batch: int | None = None,
+    max_file_age: str = NO_AGE_LIMIT,
 ) -> DataFrame:
     """A stream of the Parquet files at ``paths``, or of the files as they appear in those folders.
 
     All paths of one file system make one source. So a query that is started again with further
     paths, such as those of a daily load, goes on from its checkpoint and reads only their files.
+
+    Spark remembers the name of every file within ``max_file_age`` of the newest, and skips older ones.
+    Set it, say to ``30d``, where files are sure to arrive with a fresh modification time.
     """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    reader = spark.readStream.schema(table.ddl).options(maxFileAge=NO_AGE_LIMIT, **limit)
+    reader = spark.readStream.schema(table.ddl).options(maxFileAge=max_file_age, **limit)
     by_system = defaultdict(list)
     for path in map(Files(spark).absolute, paths):
         root = _FILE_SYSTEM_ROOT.match(path)[0]
@@ -62,6 +69,8 @@ class Sink:
             warehouse = Warehouse(stream.sparkSession, self.warehouse_root)
             warehouse.create(*tables)
             apply(warehouse, batch)
+            for table in tables:
+                warehouse.merge_small_folders(table)
             warehouse.publish()
 
         return self.start_batches(stream, tables[0].name, merge)

@@ -10,8 +10,9 @@ from tillwatch.schemas import ACCOUNTS, DELIVERED_TRANSACTIONS, TRANSACTIONS, Ta
 from tillwatch.session import in_parallel
 from tillwatch.sources.landing import TRANSACTION_FEED, Landing
 from tillwatch.sources.transaction_files import read_lines
-from tillwatch.streaming.feeds import NO_AGE_LIMIT, Sink, StreamSpace
+from tillwatch.streaming.feeds import Sink, StreamSpace
 from tillwatch.warehouse.facts import load_transactions
+from tillwatch.warehouse.mart import mark_unreported
 from tillwatch.warehouse.store import Warehouse
 from tillwatch.warehouse.watermarks import read_watermarks, save_watermarks
 
@@ -30,37 +31,42 @@ CURRENT_ACCOUNTS = Table(
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def start_transactions_ingest(
-    spark: SparkSession, landing: Landing, archive_root: str, sink: Sink, files_per_batch: int | None = None
-) -> StreamingQuery:
-    """Watch the landing folder and load transaction files, as the daily job does, when they land.
+def arrivals(spark: SparkSession, landing: Landing) -> DataFrame:
+    """A stream of the ``business_date`` of each transaction file that lands, and of one null at every trigger.
 
-    The stream carries the names of new files. A batch loads every pending file up to the latest day
-    it names, so days keep their order and a day's files stay together however the names were
-    batched. Files are archived after their rows are published; if the query stops in between they
-    are read again and add nothing. The warehouse must exist.
+    The file source never names a path twice, so without those beats a file that is sent again would wait.
     """
     watcher = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    watcher = watcher.options(recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge=NO_AGE_LIMIT)
-    if files_per_batch:
-        watcher = watcher.option("maxFilesPerTrigger", files_per_batch)
+    watcher = watcher.options(recursiveFileLookup=True, ignoreMissingFiles=True)
     # A delivery's name is that of the file, or of the folder of which the file is a piece.
     paths = watcher.load(landing.folder(TRANSACTION_FEED))
     names = paths.selectExpr("explode(slice(split(path, '/'), -2, 2)) AS file_name")
+    beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    return TRANSACTION_FEED.pending_rows(names).select("business_date").union(beats.selectExpr("CAST(NULL AS DATE)"))
+
+
+def start_transactions_ingest(spark: SparkSession, landing: Landing, archive_root: str, sink: Sink) -> StreamingQuery:
+    """Watch the landing folder and load transaction files, as the daily job does, when they land.
+
+    The stream only tells when to look. A batch loads all files that are pending, so days keep their order,
+    a day's files stay together, and a name that was used before makes no difference. Files are archived
+    after their rows are published; if the query stops in between they are read again and add nothing.
+    Their days are noted for the daily job, which reports on them. The warehouse must exist.
+    """
 
-    def load(arrivals: DataFrame, _: int) -> None:
-        [(latest,)] = arrivals.selectExpr("max(business_date)").collect()
-        due = [file for file in landing.pending(TRANSACTION_FEED) if latest and file.business_date <= latest]
-        if not due:
+    def load(*_: DataFrame | int) -> None:
+        if not (due := landing.pending(TRANSACTION_FEED)):
             return
         warehouse = Warehouse(spark, sink.warehouse_root)
         marks = read_watermarks(warehouse)
-        load_transactions(warehouse, read_lines(spark, due), marks)
+        added = load_transactions(warehouse, read_lines(spark, due), marks)
+        mark_unreported(warehouse, (row.business_date for row in added.select("business_date").distinct().collect()))
+        warehouse.merge_small_folders(DELIVERED_TRANSACTIONS)
         save_watermarks(warehouse, marks)
         warehouse.publish()
         landing.archive(due, archive_root)
 
-    return sink.start_batches(TRANSACTION_FEED.pending_rows(names), TRANSACTIONS.name, load)
+    return sink.start_batches(arrivals(spark, landing), TRANSACTIONS.name, load)
 
 
 def start_account_upsert(source_rows: DataFrame, sink: Sink) -> StreamingQuery:

@@ -4,12 +4,16 @@ These steps write through a ``Warehouse`` and leave publishing to the caller. Re
 the same input adds nothing.
 """
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import midnight
+from tillwatch.functions.dates import day_of, is_one_of, midnight
 from tillwatch.operators.joins import held_keys
 from tillwatch.schemas import (
+    ARCHIVES,
     BLACKLIST,
     DELIVERED_TRANSACTIONS,
     REJECTED_LINES,
@@ -18,11 +22,14 @@ from tillwatch.schemas import (
     STAGED_TRANSACTIONS,
     TRANSACTIONS,
 )
-from tillwatch.session import in_parallel
+from tillwatch.session import in_parallel, shared_folder
 from tillwatch.sources.sheets import invalid_listings, valid_listings
+from tillwatch.sources.tables import Tables
 from tillwatch.sources.transaction_files import invalid_lines, valid_lines
 from tillwatch.warehouse.store import Warehouse
-from tillwatch.warehouse.watermarks import MovingMark, Watermarks, raised
+from tillwatch.warehouse.watermarks import MovingMark, Watermarks
+
+log = logging.getLogger(__name__)
 
 LISTING_TIME = midnight("entry_dt")
 
@@ -44,23 +51,55 @@ def new_transactions(staged: DataFrame, held: DataFrame) -> DataFrame:
     only the id column, and only the files whose ids overlap the range of the staged ones.
     """
     [(least, greatest, count)] = staged.selectExpr("min(trans_id)", "max(trans_id)", "count(1)").collect()
-    held_ids = held_keys(held.where(F.col("trans_id").between(least, greatest)), staged, "trans_id", count)
+    taken = held_keys(held.where(F.col("trans_id").between(least, greatest)), staged, "trans_id", count)
     rank = "row_number() OVER (PARTITION BY trans_id ORDER BY business_date, line)"
     winners = staged.selectExpr("*", f"{rank} AS rank").where("rank = 1")
-    return winners.select(*DELIVERED_TRANSACTIONS.columns).join(held_ids, "trans_id", "left_anti")
+    return winners.select(*DELIVERED_TRANSACTIONS.columns).join(taken, "trans_id", "left_anti")
+
+
+def held_ids(tables: Tables) -> DataFrame:
+    """The ``trans_id`` of every row ever loaded, whether live or archived."""
+    live, archive = tables.read(TRANSACTIONS).select("trans_id"), ARCHIVES[DELIVERED_TRANSACTIONS]
+    if isinstance(tables, Warehouse) and tables.holds(archive) and tables.paths(archive):
+        return live.unionByName(tables.read(archive).select("trans_id"))
+    return live
 
 
 def load_transactions(warehouse: Warehouse, raw: DataFrame, marks: Watermarks) -> DataFrame:
     """Stage ``raw`` lines, append the new ids however late they are, and return the rows added."""
     staged = stage_transactions(warehouse, raw)
-    added, marks["transactions"] = in_parallel(
+    added, files = in_parallel(
         warehouse.spark,
-        lambda: warehouse.append(DELIVERED_TRANSACTIONS, new_transactions(staged, warehouse.read(TRANSACTIONS))),
-        lambda: raised(marks["transactions"], staged, "trans_date"),
+        lambda: warehouse.append(DELIVERED_TRANSACTIONS, new_transactions(staged, held_ids(warehouse))),
+        staged.groupBy("file_name", "business_date").agg(F.max("trans_date")).collect,
     )
+    for name, day, latest in files:
+        marks["transactions"] = max(marks["transactions"], latest)
+        if latest.date() != day:
+            log.warning("%s may be misnamed: its latest transaction is of %s", name, latest.date())
     return added
 
 
+class BacklogDays:
+    """Reads days of the fact for a backlog of runs, which together need the given ``days``.
+
+    Parquet cannot skip by ``trans_date``, so a fact that was taken over and not yet compacted would be
+    scanned whole by every run. Its rows on those days are copied to the shared folder once instead.
+    """
+
+    def __init__(self, warehouse: Warehouse, days: set[date]):
+        self._days, self._extract = days, Warehouse(warehouse.spark, shared_folder(warehouse.spark, "backlog"))
+        undivided = warehouse.read(TRANSACTIONS, parts=[])
+        self._extract.create(TRANSACTIONS)
+        self._extract.append(TRANSACTIONS, undivided.where(is_one_of(day_of("trans_date"), days)))
+        self._extract.files.discard_at_exit(self._extract.root)
+
+    def read(self, warehouse: Warehouse, days: set[date]) -> DataFrame:
+        if not days <= self._days:
+            return warehouse.read(TRANSACTIONS, days)
+        return warehouse.read_divided(TRANSACTIONS, days).unionByName(self._extract.read(TRANSACTIONS, days))
+
+
 def new_listings(listings: DataFrame, mark: MovingMark) -> DataFrame:
     """The distinct entries that each month-to-date sheet holds above the watermark of its day."""
     return listings.where(f"{LISTING_TIME} > {mark.applied_on('business_date')}").distinct()

@@ -4,11 +4,26 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.schemas import CORE_TABLES, DELIVERED_TRANSACTIONS, IS_OPEN, WAREHOUSE_TABLES, WATERMARKS, Table
+from tillwatch.schemas import (
+    ARCHIVES,
+    CORE_TABLES,
+    DELIVERED_TRANSACTIONS,
+    IS_OPEN,
+    WAREHOUSE_TABLES,
+    WATERMARKS,
+    Table,
+)
 from tillwatch.session import union_all
 from tillwatch.sources.tables import Tables
 from tillwatch.warehouse.store import Warehouse
-from tillwatch.warehouse.watermarks import Watermarks, derive_watermarks, save_watermarks, seeds
+from tillwatch.warehouse.watermarks import (
+    Watermarks,
+    derive_watermarks,
+    read_watermarks,
+    save_watermarks,
+    seeds,
+    sources_of,
+)
 
 
 def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -25,16 +40,25 @@ def take_over(
 ) -> Warehouse:
     """Create a warehouse that goes on from ``existing`` facts and histories.
 
-    They are read where they lie, never copied or changed, and the watermarks follow from their
-    rows. A warehouse that is already at ``root`` is left as it is.
+    They are read where they lie, never copied or changed. From another warehouse come also its parts,
+    archives, stored watermarks and merged days; for plain tables the watermarks follow from the rows.
+    A warehouse that is already at ``root`` is left as it is.
     """
     warehouse = Warehouse(spark, root)
-    if not _is_open_for_loads(warehouse):
-        warehouse.create(*WAREHOUSE_TABLES)
-        for table in tables:
-            for path in existing.paths(table):
-                warehouse.attach(table, path)
-        _open_for_loads(warehouse, derive_watermarks(existing, tables))
+    if _is_open_for_loads(warehouse):
+        return warehouse
+    warehouse.create(*WAREHOUSE_TABLES)
+    if isinstance(existing, Warehouse) and _is_open_for_loads(existing):
+        names, sources = {table.name for table in tables}, sources_of(tables)
+        tables = [*tables, *(old for live, old in ARCHIVES.items() if live.name in names and existing.holds(old))]
+        marks = seeds() | {source: mark for source, mark in read_watermarks(existing).items() if source in sources}
+        warehouse.progress = {key: done for key, done in existing.progress.items() if key.split("/")[0] in sources}
+    else:
+        marks = derive_watermarks(existing, tables)
+    for table in tables:
+        for path, part in existing.layout(table).items():
+            warehouse.attach(table, path, part)
+    _open_for_loads(warehouse, marks)
     return warehouse
 
 

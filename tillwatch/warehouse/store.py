@@ -6,6 +6,7 @@ is one rename of the next manifest. A run that stops earlier leaves only folders
 
     <root>/<table>/<version>-<id>/[_part=<label>/]*.parquet
     <root>/_versions/00000042.json
+    <root>/_versions/_latest          "42": where the search for the newest manifest starts
 """
 
 import json
@@ -13,11 +14,13 @@ import logging
 import posixpath
 import re
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection
+from contextlib import suppress
 from datetime import date
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,10 @@ from tillwatch.sources.files import Files
 
 log = logging.getLogger(__name__)
 
+MAX_FOLDERS_PER_PART = 8
+
 _VERSIONS = "_versions"
+_LATEST = f"{_VERSIONS}/_latest"
 _PART = "_part"
 _WRITE_NAME = re.compile("(?P<version>[0-9]{8})-[0-9a-f]{12}")
 
@@ -45,9 +51,8 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark)
         self.root = self.files.absolute(root)
-        manifests = self.files.data_entries(f"{self.root}/{_VERSIONS}")
-        state = json.loads(self.files.read_bytes(manifests[-1].path)) if manifests else {}
-        self.version: int = state.get("version", 0)
+        self.version = self._latest_version()
+        state = json.loads(self.files.read_bytes(self._manifest(self.version))) if self.version else {}
         self.progress: dict[str, str] = state.get("progress", {})
         self._tables: dict[str, dict] = state.get("tables", {})
 
@@ -68,9 +73,13 @@ class Warehouse:
         for table in tables:
             self._folders(table).clear()
 
-    def attach(self, table: Table, path: str) -> None:
-        """Count existing Parquet data as rows of ``table``, without copying or ever changing it."""
-        self._folders(table)[self.files.absolute(path)] = None
+    def attach(self, table: Table, path: str, part: str | None = None) -> None:
+        """Count existing Parquet data as rows of ``table``, or of one ``part``, without copying or changing it."""
+        self._folders(table)[self.files.absolute(path)] = part
+
+    def layout(self, table: Table) -> dict[str, str | None]:
+        """Each folder of the table with its part, or None if it is not divided."""
+        return dict(self._folders(table))
 
     def has_attached(self, table: Table) -> bool:
         """Whether a table of parts still has data that is not divided into them."""
@@ -96,6 +105,15 @@ class Warehouse:
         """The table, or only the folders that ``paths`` gives for ``parts``."""
         return self._scan(table.ddl, self.paths(table, parts))
 
+    def read_divided(self, table: Table, parts: Parts = None) -> DataFrame:
+        """Like ``read``, but without the attached data that is not divided into parts."""
+        folders = self._folders(table)
+        return self._scan(table.ddl, [path for path in self.paths(table, parts) if folders[path] is not None])
+
+    def read_since(self, table: Table, earlier: "Warehouse") -> DataFrame:
+        """The rows that were written after an ``earlier`` version."""
+        return self._scan(table.ddl, sorted(set(self.paths(table)) - set(earlier.paths(table))))
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as stored."""
         written = self._write(table, rows)
@@ -118,14 +136,35 @@ class Warehouse:
             del folders[path]
         folders.update(written)
 
+    def merge_small_folders(self, table: Table, max_folders: int = MAX_FOLDERS_PER_PART) -> None:
+        """Keep a table that is appended to again and again at ``max_folders`` for each part. No row changes.
+
+        Only folders of like size are merged, so a row is rewritten a few times, not with every merge.
+        """
+        folders, own, merged = self._folders(table), defaultdict(list), []
+        for path, label in folders.items():
+            if path.startswith(f"{self.root}/{table.name}/"):
+                own[label].append(path)
+        for paths in (paths for paths in own.values() if len(paths) > max_folders):
+            total = 0
+            for number, (size, path) in enumerate(sorted((self.files.size(path), path) for path in paths)):
+                if number <= len(paths) - max_folders or size <= total:
+                    merged.append(path)
+                    total += size
+        if merged:
+            self.append(table, self._scan(table.ddl, merged))
+            for path in merged:
+                del folders[path]
+
     def publish(self) -> None:
         """Make all writes so far visible to new readers, at once."""
         version = self.version + 1
         state = {"version": version, "progress": self.progress, "tables": self._tables}
         draft = self.files.draft_in(f"{self.root}/{_VERSIONS}")
         self.files.write_bytes(draft, json.dumps(state, indent=1).encode())
-        self.files.move(draft, f"{self.root}/{_VERSIONS}/{version:08d}.json")
+        self.files.move(draft, self._manifest(version))
         self.version = version
+        self.files.write_bytes(f"{self.root}/{_LATEST}", b"%d" % version, overwrite=True)
         log.info("published version %d of %s", version, self.root)
 
     def stale_folders(self) -> list[str]:
@@ -151,6 +190,22 @@ class Warehouse:
             self._scan(stored["schema"], stored["folders"]).createOrReplaceTempView(name)
         return sorted(self._tables)
 
+    def _manifest(self, version: int) -> str:
+        return f"{self.root}/{_VERSIONS}/{version:08d}.json"
+
+    def _latest_version(self) -> int:
+        """The pointer only saves the listing. It may lag behind, and is torn while it is being written."""
+        version = 0
+        if self.files.exists(f"{self.root}/{_LATEST}"):
+            with suppress(ValueError, Py4JJavaError):
+                version = int(self.files.read_bytes(f"{self.root}/{_LATEST}"))
+        if not self.files.exists(self._manifest(version)):
+            manifests = self.files.data_entries(f"{self.root}/{_VERSIONS}")
+            version = int(manifests[-1].name.removesuffix(".json")) if manifests else 0
+        while self.files.exists(self._manifest(version + 1)):
+            version += 1
+        return version
+
     def _folders(self, table: Table) -> dict[str, str | None]:
         if not self.holds(table):
             raise LookupError(f"the warehouse at {self.root} has no table {table.name}")

@@ -1,6 +1,6 @@
 """Load watermarks: for each source, the time up to which it has been loaded. They never fall."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions import exprs
 from tillwatch.functions.dates import NEVER_LOADED, literal, midnight
-from tillwatch.schemas import BANK_DIMENSIONS, BLACKLIST, TRANSACTIONS, WATERMARKS, Table
+from tillwatch.schemas import BANK_DIMENSIONS, BLACKLIST, TERMINALS, TRANSACTIONS, WATERMARKS, Table
 from tillwatch.session import small_frame, union_all
 from tillwatch.sources.tables import Tables
 from tillwatch.warehouse.store import Warehouse
@@ -29,6 +29,12 @@ def seeds() -> Watermarks:
     return dict.fromkeys(SOURCES, NEVER_LOADED)
 
 
+def sources_of(tables: Collection[Table]) -> set[str]:
+    """The names of the sources that feed these tables."""
+    fed = {source: table for source, (table, _) in _LOADED_UP_TO.items()} | {TERMINALS.name: TERMINALS.history}
+    return {source for source, table in fed.items() if table in tables}
+
+
 def derive_watermarks(tables: Tables, filled: Iterable[Table]) -> Watermarks:
     """The watermarks that the rows of the ``filled`` tables imply; other sources stay seeded."""
     filled = set(filled)
