@@ -8,65 +8,94 @@ Writing the combinations out would multiply the ledger several times over, so th
 Those of one transaction and client stand together: for each *holder* (a version each of card,
 account and client) comes the terminal's whole chain of versions. The alerts inside such a run follow
 from the dimensions alone, and only its two ends meet the neighbouring transactions.
+
+A card that has led to very many clients stands in the sequence of each. Its transactions are ordered
+just once, in the *base* sequence of all clients with the same such cards. Only where a client's other
+transactions fall in between are the few base rows around them judged again for that client.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions import exprs, named
-from tillwatch.functions.dates import literal, seconds_between
+from tillwatch.functions.dates import epoch_seconds, literal, seconds_between
 from tillwatch.operators.enrichment import FULL_NAME, REPORTED_NAME, Reader, operations
 from tillwatch.operators.joins import join_lookup
 from tillwatch.operators.rules import REPORT_INPUTS, RULE_INPUTS, AmountProbe, TwoCities
-from tillwatch.operators.sequences import with_neighbours
+from tillwatch.operators.sequences import Slices, with_neighbours
 from tillwatch.operators.traffic import Traffic
 from tillwatch.operators.versions import with_adjacent_versions
 from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS
-from tillwatch.session import materialize_all
+from tillwatch.session import materialize, materialize_all, union_all
 
 _TWO_CITIES = TwoCities()
 # The literal probe takes two rejections, and lets an amount repeat.
 _PROBE = AmountProbe(length=3, strict=False)
 _COPIES_AT_A_TIME = 10_000
 
+# The transactions of a card with more owners are ordered in a base sequence. It changes no result.
+MANY_OWNERS = 32
+
+_ORDER = ["trans_date", "trans_id"]
+_NO_CLIENT = "no client"
+_ALERTS_INSIDE = "NOT all_valid OR moves > 0 OR last_city <> first_city"
+
+# Only a run's first combination follows the rejections, and a move from there takes priority.
+_PROBE_UNLESS = "ends_probe AND (copies = 1 AND IF(chain_rows = 1, {}, moves_at_once)) IS NOT TRUE"
+# The ways in which a run raises alerts, and how many it raises for each holder that is concerned.
+_CAUSES = {
+    "invalid": "IF(all_valid, 0, copies * chain_rows)",
+    "move in chain": "moves",
+    "move to next holder": "last_city <> first_city",
+    "move to next transaction": "moves_on",
+    "probe, copy follows": "ends_probe",
+    "probe, holder follows": _PROBE_UNLESS.format("false"),
+    "probe, only holder": _PROBE_UNLESS.format("moves_on"),
+}
+
 
 def _counted(rows: DataFrame, *columns: str) -> DataFrame:
     chosen = rows.selectExpr(*columns)
     return chosen.groupBy(*chosen.columns).agg(*exprs("count(1) AS copies"))
 
 
-def _times(left: DataFrame, right: DataFrame, link: str) -> DataFrame:
-    joined = join_lookup(left, right.withColumnRenamed("copies", "matches"), link, "left")
-    return joined.withColumns(named(copies="copies * coalesce(matches, 1)")).drop("matches")
+def _alike(versions: DataFrame, name: str, *columns: str) -> DataFrame:
+    """The versions that agree in ``columns`` as one row. The struct ``name`` has their numbers and both ends."""
+    counted = _counted(versions, *columns, "effective_from_dt AS start")
+    summary = f"""struct(count(1) AS versions, sum(copies) AS copies, min_by(copies, start) AS first_copies,
+                         min(start) AS first, max(start) AS last) AS {name}"""
+    return counted.groupBy(*counted.columns[: len(columns)]).agg(*exprs(summary))
 
 
 def _holders(read: Reader, run_day: date) -> DataFrame:
-    """Each holder of each card, with its ``place`` in the order and the rule it is ``invalid`` by."""
-    start = "effective_from_dt AS"
-    listings = _counted(read(BLACKLIST), "passport_num", "true AS is_listed")
-    clients = _counted(
-        read(CLIENTS.history),
-        "client_id AS client",
-        "client_id",
-        f"{start} client_start",
-        "passport_num",
-        "passport_valid_to",
-        f"{FULL_NAME} AS fio",
-        "phone",
-    )
-    accounts = _counted(read(ACCOUNTS.history), "account_num", f"{start} account_start", "valid_to", "client")
-    cards = _counted(read(CARDS.history), "trim(card_num) AS card_num", f"{start} card_start", "account_num")
-    owned = _times(accounts, _times(clients, listings, "passport_num"), "client")
-    return _times(cards, owned, "account_num").selectExpr(
+    """The holders of each card and ``owner`` in groups that give the same report rows and are ``invalid`` alike."""
+    expired = f"passport_valid_to < {literal(run_day)} AS is_expired"
+    ended = f"valid_to IS NULL OR valid_to < {literal(run_day)} AS has_ended"
+    person = ("client_id AS client", "client_id", "passport_num", f"{FULL_NAME} AS fio", "phone")
+    clients = _alike(read(CLIENTS.history), "clients", *person, expired)
+    accounts = _alike(read(ACCOUNTS.history), "accounts", "account_num", "client", ended)
+    cards = _alike(read(CARDS.history), "cards", "trim(card_num) AS card_num", "account_num")
+    listings = _counted(read(BLACKLIST), "passport_num").toDF("passport_num", "listings")
+    owned = join_lookup(accounts, join_lookup(clients, listings, "passport_num", "left"), "client", "left")
+
+    def product(field: str) -> str:
+        return f"cards.{field} * coalesce(accounts.{field}, 1) * coalesce(clients.{field}, 1)"
+
+    def place(end: str) -> str:
+        return f"struct(cards.{end} AS card, accounts.{end} AS account, clients.{end} AS client) AS {end}_place"
+
+    return join_lookup(cards, owned, "account_num", "left").selectExpr(
         "card_num",
-        "client_id",
-        "struct(card_start, account_start, client_start) AS place",
-        f"""CASE WHEN is_listed OR passport_valid_to < {literal(run_day)} THEN 'PASSPORT'
-                 WHEN valid_to IS NULL OR valid_to < {literal(run_day)} THEN 'CONTRACT'
-            END AS invalid""",
+        f"coalesce(concat('client ', client_id), '{_NO_CLIENT}') AS owner",
+        """CASE WHEN listings > 0 OR is_expired THEN 'PASSPORT'
+                WHEN has_ended IS NOT FALSE THEN 'CONTRACT' END AS invalid""",
         *REPORT_INPUTS,
-        "copies",
+        f"{product('versions')} AS holders",
+        *(f"{product(field)} * coalesce(listings, 1) AS {field}" for field in ("copies", "first_copies")),
+        place("first"),
+        place("last"),
     )
 
 
@@ -87,78 +116,140 @@ def _terminal_chains(read: Reader) -> DataFrame:
     )
 
 
-def _runs(transactions: DataFrame, holders: DataFrame, chains: DataFrame, traffic: Traffic) -> DataFrame:
-    """One row for each transaction and client whose run of combinations may hold an alert."""
-    clients = holders.groupBy("card_num", "client_id").agg(
-        *exprs("sum(copies) AS holder_rows", "every(invalid IS NULL) AS all_valid")
-    )
-    with_clients = traffic.join(_counted(operations(transactions, *RULE_INPUTS), "*"), clients, "card_num", "left")
-    runs = traffic.join(with_clients, chains, "terminal", "left").fillna(
-        {"holder_rows": 1, "all_valid": False, "chain_rows": 1, "moves": 0}
+def _owners(holders: DataFrame) -> DataFrame:
+    """One row per card and owner. With ``several`` combinations of holders, each run of theirs is long."""
+    return holders.groupBy("card_num", *exprs("owner AS sequence")).agg(
+        *exprs(
+            "sum(copies) > 1 AS several",
+            "every(invalid IS NULL) AS all_valid",
+            "min(first_place) AS earliest",
+            "max(last_place) AS latest",
+        )
     )
-    runs = runs.selectExpr("*", "greatest(copies, holder_rows, chain_rows) > 1 AS is_long")
-
-    alerts_inside = "NOT all_valid OR moves > 0 OR last_city <> first_city"
-    probed = ["trans_date", "oper_result", "amt"]
-    sequences = with_neighbours(
-        runs,
-        ["client_id"],
-        ["trans_date", "trans_id"],
-        [*probed, "first_city", "is_long"],
-        traffic.slices,
-        before=2,
-        after=1,
-        within=max(_TWO_CITIES.seconds, _PROBE.seconds),
-        keep_lone=alerts_inside,
+
+
+def _shares(holders: DataFrame) -> DataFrame:
+    """The ``weight`` of each group of holders for each of the ``_CAUSES``: how many of them it concerns."""
+    placed = join_lookup(holders, _owners(holders), "card_num", also="owner = sequence")
+    first, last = "CAST(first_place = earliest AS BIGINT)", "CAST(last_place = latest AS BIGINT)"
+    probe = """CASE WHEN first_copies > 1 THEN 'probe, copy follows' WHEN earliest = latest THEN 'probe, only holder'
+                    ELSE 'probe, holder follows' END"""
+    weights = f"""stack(5, 'invalid', copies, 'move in chain', holders, 'move to next holder', holders - {last},
+                           'move to next transaction', {last}, {probe}, {first}) AS (reason, weight)"""
+    label = "coalesce(invalid, IF(reason LIKE 'move%', 'TWO_CITIES', 'AMOUNT_PROBE')) AS event_type"
+    return (
+        placed.selectExpr("*", weights)
+        .where("weight > 0 AND (reason = 'invalid') = (invalid IS NOT NULL)")
+        .selectExpr("card_num", "owner", "reason", label, *REPORT_INPUTS, "weight")
     )
+
+
+def _runs(transactions: DataFrame, owners: DataFrame, chains: DataFrame, traffic: Traffic) -> DataFrame:
+    """One row for each transaction and ``sequence`` that it stands in."""
+    with_owners = traffic.join(_counted(operations(transactions, *RULE_INPUTS), "*"), owners, "card_num", "left")
+    runs = traffic.join(with_owners, chains, "terminal", "left").selectExpr("*", "sequence IS NULL AS is_unknown")
+    runs = runs.fillna({"sequence": _NO_CLIENT, "several": False, "all_valid": False, "chain_rows": 1, "moves": 0})
+    return runs.selectExpr("*", "several OR greatest(copies, chain_rows) > 1 AS is_long").drop("several")
+
+
+def _with_ends(runs: DataFrame, slices: Slices, keep_lone: str = _ALERTS_INSIDE) -> DataFrame:
+    """Add whether a run ``moves_on`` to another city with the next transaction, and whether it ``ends_probe``."""
+    probed, reach = ["trans_date", "oper_result", "amt"], max(_TWO_CITIES.seconds, _PROBE.seconds)
+    carried = [*probed, "first_city", "is_long"]
+    sequences = with_neighbours(runs, ["sequence"], _ORDER, carried, slices, 2, 1, reach, keep_lone)
     # Two steps back lies the previous transaction again, if its run has several combinations.
     two_back = {f"prev2_{name}": f"IF(prev1_is_long, prev1_{name}, prev2_{name})" for name in probed}
-    sequences = sequences.withColumns(named(**two_back))
     gap = seconds_between("trans_date", "next1_trans_date")
-    return sequences.selectExpr(
+    return sequences.withColumns(named(**two_back)).selectExpr(
         *runs.columns,
         f"last_city <> next1_first_city AND {gap} < {_TWO_CITIES.seconds} AS moves_on",
         f"{_PROBE.condition} AS ends_probe",
-    ).where(f"{alerts_inside} OR moves_on OR ends_probe")
-
-
-def _reported_holders(holders: DataFrame) -> DataFrame:
-    """The holders that give the same report rows as one row. A client's first and last stay apart."""
-    ends = holders.groupBy("card_num", *exprs("client_id AS holder")).agg(
-        *exprs("min(place) AS first_place", "max(place) AS last_place")
-    )
-    at_ends = exprs("place = first_place AS is_first", "place = last_place AS is_last")
-    return (
-        join_lookup(holders, ends, "card_num", also="client_id <=> holder")
-        .groupBy("card_num", "holder", "invalid", *REPORT_INPUTS, *at_ends)
-        .agg(*exprs("count(1) AS holders", "sum(copies) AS holder_copies"))
     )
 
 
-def literal_verdicts(read: Reader, traffic: Traffic) -> DataFrame:
-    """Report rows with their ``copies``. The two-cities rule marks the *earlier* of a pair here."""
-    holders, chains = materialize_all(_holders(read, traffic.period.last), _terminal_chains(read))
-    runs = _runs(read(TRANSACTIONS), holders, chains, traffic)
-    held = traffic.join(runs, _reported_holders(holders), "card_num", "left", "client_id <=> holder")
-
-    # After a holder's last combination comes the next holder's first, or the next transaction's.
-    moves = "moves + IF(IF(is_last, moves_on, last_city <> first_city), 1, 0)"
-    # Only a run's first combination follows the rejections, and a move takes priority there.
-    first_moves = "copies * holder_copies = 1 AND IF(chain_rows = 1, is_last AND moves_on, moves_at_once)"
-    verdicts = f"""stack(3,
-        IF(holders IS NULL, 'CONTRACT', invalid), copies * coalesce(holder_copies, 1) * chain_rows,
-        IF(invalid IS NULL, 'TWO_CITIES', NULL), holders * ({moves}),
-        IF(invalid IS NULL AND is_first AND ends_probe, 'AMOUNT_PROBE', NULL), IF({first_moves}, 0L, 1L)
-    ) AS (event_type, copies)"""
-    return held.selectExpr(
+def _verdicts(runs: DataFrame, shares: DataFrame, traffic: Traffic, sign: str = "1") -> DataFrame:
+    """A run meets only the holders for which it has an alert, so no row is made that is not reported."""
+    causes = ", ".join(f"'{cause}', CAST({times} AS BIGINT)" for cause, times in _CAUSES.items())
+    alerts = runs.where(f"{_ALERTS_INSIDE} OR moves_on OR ends_probe")
+    alerts = alerts.selectExpr("*", f"stack({len(_CAUSES)}, {causes}) AS (cause, times)").where("times > 0")
+    held = traffic.join(alerts, shares, "card_num", "left", "sequence = owner AND cause = reason")
+    return held.where("weight > 0 OR is_unknown AND cause = 'invalid'").selectExpr(
         "trans_id",
         "trans_date AS event_dt",
         "passport_num AS passport",
         REPORTED_NAME,
         "phone",
-        verdicts,
+        "coalesce(event_type, 'CONTRACT') AS event_type",
         "trans_date + INTERVAL 1 DAY AS report_dt",
-    ).where("event_type IS NOT NULL AND copies > 0")
+        f"{sign} * times * coalesce(weight, 1) AS copies",
+    )
+
+
+def _ranked(runs: DataFrame, slices: Slices) -> DataFrame:
+    """Add ``rank``: how many of the rows of the ``base`` up to this one are ``in_base``."""
+    timed = runs.selectExpr("*", f"{epoch_seconds('trans_date')} AS second")
+    sliced = timed.withColumn("slice", slices.number(["second", "trans_id"]))
+    sizes = sliced.groupBy("base", "slice").agg(*exprs("count_if(in_base) AS size"))
+    earlier = sizes.selectExpr("base", "slice", "sum(size) OVER (PARTITION BY base ORDER BY slice) - size AS earlier")
+    rank = "earlier + count_if(in_base) OVER (PARTITION BY base, slice ORDER BY second, trans_id) AS rank"
+    return sliced.join(earlier, ["base", "slice"]).selectExpr(*runs.columns, rank)
+
+
+def _with_corrections(runs: DataFrame, slices: Slices) -> DataFrame:
+    """``_with_ends`` for the base sequences and the clients' own rows, with a ``sign``.
+
+    An own row disturbs the base row before it and the two after it. Each of those comes twice more for that
+    client: taken back as the base has judged it, and added as it stands in the client's sequence. Judging
+    them takes two more base rows before and one more after.
+    """
+    ranked = materialize(_ranked(runs.where("base IS NOT NULL"), slices))
+    base = materialize(_with_ends(ranked.where("in_base"), slices, keep_lone="true"))
+    around = ranked.where("NOT in_base").selectExpr("*", "explode(sequence(-2, 3)) AS step")
+    wanted = around.groupBy("base", "sequence", *exprs("rank + step AS rank"))
+    wanted = wanted.agg(*exprs("max(CAST(step BETWEEN 0 AND 2 AS INT)) AS sign"))
+    borrowed = base.drop("sequence").join(wanted, ["base", "rank"])
+    own = runs.where("NOT in_base").selectExpr("*", "1 AS sign")
+    judged = [
+        base.selectExpr("*", "1 AS sign"),
+        borrowed.withColumns(named(sign="-sign")),
+        _with_ends(own.unionByName(borrowed.select(*own.columns)), slices),
+    ]
+    return union_all(rows.drop("rank") for rows in judged).where("sign <> 0")
+
+
+def literal_verdicts(read: Reader, traffic: Traffic, with_people: bool = True) -> DataFrame:
+    """Report rows with their ``copies``. The two-cities rule marks the *earlier* of a pair here.
+
+    Unless ``with_people``, passport, name and phone are left blank, so that all of a card's owners add up.
+    """
+    holders, chains = materialize_all(_holders(read, traffic.period.last), _terminal_chains(read))
+    owners, shares = _owners(holders), _shares(holders)
+    if not with_people:
+        shares = _summed(shares.withColumns(dict.fromkeys(REPORT_INPUTS, F.lit(None).cast("string"))), "weight")
+    shared_cards = owners.groupBy("card_num").count().where(f"count > {MANY_OWNERS}")
+    if shared_cards.isEmpty():
+        runs = _runs(read(TRANSACTIONS), owners.drop("earliest", "latest"), chains, traffic)
+        return _verdicts(_with_ends(runs, traffic.slices), shares, traffic)
+
+    owners = join_lookup(owners, shared_cards, "card_num", "left").selectExpr("*", "count IS NOT NULL AS in_base")
+    hashes = (f"hex(bit_xor(xxhash64({seed}, card_num, several)))" for seed in (1, 2))
+    bases = owners.where("in_base").groupBy("sequence").agg(*exprs(f"concat_ws(' ', {', '.join(hashes)}) AS base"))
+    owners = materialize(join_lookup(owners, bases, "sequence", "left"))
+    sequences = owners.withColumns(named(sequence="IF(in_base, base, sequence)"))
+    sequences = sequences.groupBy("card_num", "sequence", "several", "base", "in_base")
+    runs = _runs(read(TRANSACTIONS), sequences.agg(*exprs("every(all_valid) AS all_valid")), chains, traffic)
+    [(unknown_base,)] = owners.where(f"sequence = '{_NO_CLIENT}'").selectExpr("max(base)").collect()
+    runs = runs.withColumn("base", F.when(F.col("is_unknown"), unknown_base).otherwise(F.col("base")))
+    runs = _with_corrections(materialize(runs.fillna({"in_base": False})), traffic.slices)
+
+    members = owners.where("in_base").selectExpr("card_num", "sequence AS owner", "base")
+    of_bases = shares.join(members, ["card_num", "owner"]).withColumns(named(owner="base")).drop("base")
+    shares = _summed(shares.unionByName(of_bases), "weight")
+    return _summed(_verdicts(runs, shares, traffic, "sign"), "copies").where("copies > 0")
+
+
+def _summed(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(*rows.drop(name).columns).agg(*exprs(f"sum({name}) AS {name}"))
 
 
 def written_out(rows: DataFrame) -> DataFrame:

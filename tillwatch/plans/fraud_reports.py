@@ -9,11 +9,12 @@ from tillwatch.operators.rules import EVENT_TYPES, RULE_INPUTS, VALIDITY_INPUTS,
 from tillwatch.operators.traffic import Traffic
 from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
-from tillwatch.schemas import CORE_TABLES, LITERAL_MART, MART, TRANSACTION_FILES
+from tillwatch.schemas import CORE_TABLES, LITERAL_MART, MART, TRANSACTION_FILES, TRANSACTIONS
 from tillwatch.session import materialize, union_all
-from tillwatch.sources.export import export_workbooks, read_csv_export, read_workbook_export
+from tillwatch.sources.export import read_csv_export
+from tillwatch.sources.tables import open_tables
 from tillwatch.sources.transaction_files import valid_lines
-from tillwatch.warehouse.facts import new_transactions
+from tillwatch.warehouse.facts import held_ids, new_transactions
 from tillwatch.warehouse.mart import export_mart, rebuild_report
 
 
@@ -46,7 +47,7 @@ def fraud_report_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Ledger(spark, data_dir)
     labels = f"array({', '.join(map(repr, [*EVENT_TYPES, 'NONE']))})"
     rank = f"CAST(array_position({labels}, event_type) AS INT)"
-    literal = literal_verdicts(ledger.tables.read, ledger.traffic)
+    literal = literal_verdicts(ledger.tables.read, ledger.traffic, with_people=False)
     verdicts = (
         ledger.transactions.select("trans_id"),
         ledger.alerts().selectExpr("trans_id", f"{rank} AS as_of_rank"),
@@ -67,13 +68,13 @@ def fraud_late_restatement(spark: SparkSession, data_dir: str, rules: Rules = Ru
     A late operation can complete a pattern or break one. Only the hours around a new operation of
     the same client are judged, once without the new rows and once with them.
     """
-    ledger = Ledger(spark, data_dir)
-    staged = materialize(valid_lines(ledger.tables.read(TRANSACTION_FILES)))
-    added = materialize(operations(new_transactions(staged, ledger.transactions), *RULE_INPUTS))
+    tables = open_tables(spark, data_dir)
+    staged = materialize(valid_lines(tables.read(TRANSACTION_FILES)))
+    added = materialize(operations(new_transactions(staged, held_ids(tables)), *RULE_INPUTS))
     traffic = Traffic(added, margin_seconds=rules.look_back)
-    lookups = Lookups.covering(traffic, ledger.tables.read, RULE_INPUTS)
+    lookups = Lookups.covering(traffic, tables.read, RULE_INPUTS)
 
-    held = traffic.on_its_days(operations(ledger.transactions, *RULE_INPUTS))
+    held = traffic.on_its_days(operations(tables.read(TRANSACTIONS, traffic.days), *RULE_INPUTS))
     new, held = (lookups.add_to(rows, traffic, only=VALIDITY_INPUTS) for rows in (added, held))
     around = near(held, new, traffic.row_count, rules.look_back, steps=(-1, 0, 1)).distinct()
     together = materialize(lookups.add_to(beside(around, new), traffic))
@@ -116,12 +117,3 @@ def fraud_mart_export(spark: SparkSession, data_dir: str, work_dir: str | None =
     space = Workspace(spark, data_dir, work_dir)
     space.publish(MART, Ledger(spark, data_dir).report())
     return read_csv_export(spark, export_mart(space.store(), space.locations.export))
-
-
-def fraud_mart_workbooks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export the whole mart as sorted XLSX workbooks with the event types spelt out; read them back."""
-    space = Workspace(spark, data_dir, work_dir)
-    mart = space.publish(MART, Ledger(spark, data_dir).report())
-    folder = f"{space.locations.export}/workbooks_{space.store().version:08d}"
-    export_workbooks(mart, folder)
-    return read_workbook_export(spark, folder)
