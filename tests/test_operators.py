@@ -77,8 +77,10 @@ def test_neighbours_within_a_span_are_all_found(spark, slice_seconds):
     assert_same_rows(sliced.selectExpr("id", *near), plain.selectExpr("id", *near).collect())
 
 
+@pytest.mark.parametrize("long_chain", [3, 100])
 @pytest.mark.parametrize("period", [Period(), Period(date(2024, 1, 8), date(2024, 1, 19))])
-def test_timeline_gives_the_version_in_force_on_each_day_once(spark, period):
+def test_timeline_gives_the_version_in_force_on_each_day_once(spark, monkeypatch, period, long_chain):
+    monkeypatch.setattr("tillwatch.operators.timelines.LONG_CHAIN", long_chain)
     rng, versions = random.Random(2), defaultdict(list)
     for key in map(str, range(60)):
         for hours in rng.sample(range(0, 480, 8), rng.randint(1, 12)):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions import exprs
 from tillwatch.operators.joins import broadcast_if_few, join_lookup
-from tillwatch.session import materialize, materialize_all
+from tillwatch.session import materialize, materialize_all, union_all
 
 # Steps within one pass share one shuffle, or broadcast, of the edges.
 _STEPS_PER_PASS = 6
@@ -68,38 +68,84 @@ def _are_stars(edges: DataFrame) -> bool:
 def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """``member``, ``hops`` and ``origin`` for every member that one of the ``origins`` reaches.
 
-    ``origin`` is the nearest of them, the least on ties. Each pass spreads only from the members
-    whose answer improved in the pass before, until there are none.
+    ``origin`` is the nearest of them, the least on ties. Plain chains are first shortened to single arcs,
+    so the search crosses each in one step. Their inner members then take the better of the two ends.
     """
-    # A tie of two is one arc each way. A larger one is a node of its own, free to leave.
+    # A tie of two is an arc of two half hops each way. A larger one is a node, half a hop from its members.
     member, tie = "concat('m', member)", "concat('t', tie)"
-    partner = "concat('m', IF(member = low, high, low))"
-    arcs = _shared(memberships).selectExpr(
-        f"""stack(2, {member}, IF(size = 2, {partner}, {tie}), 1,
-                     IF(size > 2, {tie}, NULL), {member}, 0) AS (node, target, cost)"""
+    other = f"IF(size = 2, concat('m', IF(member = low, high, low)), {tie})"
+    both_ways = f"stack(2, {member}, {other}, {other}, {member}) AS (node, target)"
+    arcs, starts = materialize_all(
+        _shared(memberships).selectExpr(both_ways, "IF(size = 2, 2L, 1L) AS cost").distinct(),
+        origins.distinct().selectExpr(f"{member} AS node", "struct(0L AS cost, member AS origin) AS way"),
     )
-    arcs = arcs.where("node IS NOT NULL")
-    stays = arcs.selectExpr("node", "node AS target", "0 AS cost").distinct()
-    arcs = materialize(arcs.unionByName(stays))
+    inner = arcs.groupBy("node").count().where("count = 2").join(starts, "node", "left_anti").select("node")
+    inner = materialize(inner)
+    arcs = _through_chains(arcs, inner)
+    ways = _best_ways(join_lookup(arcs, inner, "node", "left_anti").where("node <> target"), starts)
+    from_ends = join_lookup(arcs, inner, "node", "left_semi").selectExpr("target AS node", "node AS target", "cost")
+    members = ways.unionByName(_one_step(from_ends, ways)).where("node LIKE 'm%'")
+    return members.selectExpr("substr(node, 2) AS member", "CAST(way.cost DIV 2 AS INT) AS hops", "way.origin")
 
-    start = "struct(0 AS hops, member AS origin)"
-    known = origins.distinct().selectExpr(f"{member} AS node", f"{start} AS way", "true AS is_news")
+
+def _through_chains(arcs: DataFrame, inner: DataFrame) -> DataFrame:
+    """Extend each arc that enters an ``inner`` node, one of two neighbours, to the far end of its chain.
+
+    A walk starts with an arc, and in each pass appends the walk that starts with its own last arc,
+    which doubles its length. Walks end one after the other, until only those in closed rings go on.
+    """
+    exits = join_lookup(arcs, inner, "node", "left_semi").toDF("entered", "target", "further")
+    entries = arcs.selectExpr("node", "target AS entered")
+    walks = join_lookup(entries, exits, "entered", also="target <> node")
+    walks = materialize(walks.selectExpr("*", "entered AS before"))
+    going_before, going = None, walks.count()
+    while going not in (0, going_before):
+        sequels = walks.selectExpr("node AS before", "entered AS target", "struct(before, target, further) AS sequel")
+        doubled = walks.join(sequels, ["before", "target"], "left").selectExpr(
+            "node",
+            "entered",
+            "coalesce(sequel.before, before) AS before",
+            "coalesce(sequel.target, target) AS target",
+            "further + coalesce(sequel.further, 0) AS further",
+            "sequel IS NOT NULL AS went_on",
+        )
+        walks = materialize(doubled)
+        going_before, going = going, walks.where("went_on").count()
+    extended = arcs.withColumnRenamed("target", "entered").join(walks, ["node", "entered"], "left")
+    return materialize(
+        extended.selectExpr("node", "coalesce(target, entered) AS target", "cost + coalesce(further, 0) AS cost")
+    )
+
+
+def _one_step(arcs: DataFrame, ways: DataFrame) -> DataFrame:
+    onward = "min(struct(way.cost + cost AS cost, way.origin AS origin))"
+    return join_lookup(arcs, ways, "node").groupBy("target").agg(*exprs(onward)).toDF("node", "way")
+
+
+def _best_ways(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each pass spreads from the nodes whose ``way`` improved in the pass before, until there are none.
+
+    A node that is no farther than all of those cannot improve again. It is set aside and its arcs are
+    dropped, so a pass stores only the nodes near the front, and the graph shrinks behind it.
+    """
+    settled, unsettled = [], starts.selectExpr("*", "true AS is_news")
     while True:
-        known = materialize(known)
-        front = known.where("is_news").select("node", "way")
-        if front.isEmpty():
-            return known.where("node LIKE 'm%'").selectExpr("substr(node, 2) AS member", "way.*")
+        front = unsettled.where("is_news").select("node", "way")
+        stays = arcs.select("node").union(front.select("node")).distinct().selectExpr("node", "node", "0L")
+        steps = materialize(arcs.union(stays))
         for _ in range(_STEPS_PER_PASS):
-            onward = "min(struct(way.hops + cost AS hops, way.origin AS origin)) AS way"
-            reached = join_lookup(arcs, front, "node").groupBy("target").agg(*exprs(onward))
-            front = reached.toDF("node", "way")
-        known = (
-            known.selectExpr("node", "way", "false AS is_news")
-            .unionByName(front.selectExpr("node", "way", "true AS is_news"))
-            .groupBy("node")
-            .agg(*exprs("min(struct(way, is_news)) AS best"))
-            .selectExpr("node", "best.*")
-        )
+            front = _one_step(steps, front)
+        old_and_new = unsettled.selectExpr("node", "way", "false AS is_news").union(front.selectExpr("*", "true"))
+        best = old_and_new.groupBy("node").agg(*exprs("min(struct(way, is_news)) AS best"))
+        ways = materialize(best.select("node", "best.*"))
+        [(nearest_news,)] = ways.where("is_news").selectExpr("min(way.cost)").collect()
+        if nearest_news is None:
+            return union_all([*settled, ways]).drop("is_news")
+        is_settled = f"NOT is_news AND way.cost <= {nearest_news}"
+        settled.append(ways.where(is_settled))
+        unsettled, arcs = ways.where(f"NOT ({is_settled})"), steps.where("cost > 0")
+        for end in ("node", "target"):
+            arcs = join_lookup(arcs, settled[-1].selectExpr(f"node AS {end}"), end, "left_anti")
 
 
 def _numbered(edges: DataFrame, side: str) -> DataFrame:

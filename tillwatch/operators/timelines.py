@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame
 from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import OPEN_END, day_of, literal
 from tillwatch.operators.joins import HotKeys, join_lookup
+from tillwatch.session import materialize
 
 START_DAY = day_of("effective_from_dt")
 
+# A key with more versions is flattened by blocks of days. A period of fewer days bounds its chains by itself.
+LONG_CHAIN = 100
+
 # Of a deletion and a return stamped with the same time, the return is the later one.
 _RECENCY = "struct(effective_from_dt, deleted_flg = 0 AS is_live)"
 
@@ -93,9 +97,22 @@ def timeline(history: DataFrame, key: str, link: str, attributes: Sequence[str],
         .groupBy("link_hash", "link", "from_day", "to_day")
         .agg(*exprs("max_by(state, recency) AS state", "max(recency) AS recency"))
     )
+    spans = _in_turns(versions, period)
+    if (period.last - period.first).days > LONG_CHAIN:
+        long_chains = materialize(versions.groupBy("link").count().where(f"count > {LONG_CHAIN}").select("link"))
+        if not long_chains.isEmpty():
+            short, long = (join_lookup(versions, long_chains, "link", how) for how in ("left_anti", "left_semi"))
+            spans = _in_turns(short, period).unionByName(_by_blocks(materialize(long), period))
+    return spans.selectExpr(f"link AS {link}", "from_day", "to_day", "state.*")
+
 
-    # A version answers for the days until the next one starts. If it ends sooner, older versions
-    # that outlast their own turn show through; none can be older than the last that never ends.
+def _in_turns(versions: DataFrame, period: Period) -> DataFrame:
+    """The spans by one window per key. That takes a single shuffle, but is quadratic in a key's overlaps.
+
+    A version answers for the days until the next one starts. If it ends sooner, older versions
+    that outlast their own turn show through; none can be older than the last that never ends.
+    """
+    first, last = literal(period.first), literal(period.last)
     in_order = "OVER (PARTITION BY link_hash, link ORDER BY recency)"
     turns = versions.selectExpr(
         "*",
@@ -123,11 +140,38 @@ def timeline(history: DataFrame, key: str, link: str, attributes: Sequence[str],
                                        version.state AS state)),
             spans))"""
     spans = f"IF(from_day = turn_start AND to_day >= turn_end, {whole_turn}, {pieced_turn})"
-    return (
-        turns.selectExpr("link", f"inline({spans})")
-        .where("from_day <= to_day")
-        .selectExpr(f"link AS {link}", "from_day", "to_day", "state.*")
+    return turns.selectExpr("link", f"inline({spans})").where("from_day <= to_day")
+
+
+def _by_blocks(versions: DataFrame, period: Period) -> DataFrame:
+    """The spans of long chains, in n log n steps that spread over all tasks.
+
+    A version's days fall into a few aligned blocks of 1, 2, 4, ... days, and each block keeps the latest
+    version that fills it. What is in force changes only where a version starts or ends, and there it is
+    the latest version among the blocks that hold that day, one of each size.
+    """
+    first, last = literal(period.first), literal(period.last)
+    sizes = f"explode(sequence(0, {(period.last - period.first).days.bit_length()})) AS size"
+    inner = ["shiftright(unix_date(from_day) - 1, size) + 1 AS low", "shiftright(unix_date(to_day) + 1, size) AS high"]
+    blocks = (
+        versions.selectExpr("*", sizes)
+        .selectExpr("*", *inner)
+        .selectExpr("*", "stack(2, low, low % 2 <> 0, high - 1, high % 2 <> 0) AS (block, is_unpaired)")
+        .where("low < high AND is_unpaired")
+        .groupBy("block", "size", "link")
+        .agg(*exprs("max_by(state, recency) AS state", "max(recency) AS recency"))
+    )
+    changes = versions.selectExpr("link", f"explode(array({first}, from_day, to_day + 1)) AS from_day")
+    changes = changes.where(f"from_day <= {last}").distinct()
+    in_force = (
+        changes.selectExpr("*", sizes)
+        .selectExpr("*", "shiftright(unix_date(from_day), size) AS block")
+        .join(blocks, ["block", "size", "link"])
+        .groupBy("from_day", "link")
+        .agg(*exprs("max_by(state, recency) AS state"))
     )
+    until = f"coalesce(lead(from_day) OVER (PARTITION BY link ORDER BY from_day) - 1, {last}) AS to_day"
+    return changes.join(in_force, ["from_day", "link"], "left").selectExpr("link", "from_day", until, "state")
 
 
 def _as_lookup(spans: DataFrame) -> DataFrame:
