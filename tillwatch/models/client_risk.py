@@ -1,6 +1,6 @@
 """Which clients are likely to raise a two-city or amount-probing alert in the coming week."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,10 +63,11 @@ def client_fraud_risk_model(spark: SparkSession, data_dir: str, work_dir: str |
         )
     )
     first_day, holdout = ledger.period.first, holdout_start(ledger.period)
-    # With less than two weeks to learn from, the later half stands in for the week.
-    training_week = max(holdout - WEEK, holdout - (holdout - first_day) // 2)
+    # The label takes at most half of the past. The saved model scales it, so a score is always for one week.
+    label_days = timedelta(max(min(WEEK.days, (holdout - first_day).days // 2), 1))
     known = client_days.where(f"trans_day < {literal(holdout)}")
     models_root = f"{Workspace(spark, data_dir, work_dir).root}/models"
-    model = train_classifier(_clients_before(known, first_day, training_week), _FEATURES, "alerted", models_root)
+    examples = _clients_before(known, first_day, holdout - label_days)
+    model = train_classifier(examples, _FEATURES, "alerted", models_root, label_spans=WEEK / label_days)
     scored = with_probability(_clients_before(client_days, first_day, holdout), model)
     return scored.select("client_id", "alerted", "score")

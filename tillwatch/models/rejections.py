@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions import exprs
 from tillwatch.functions.dates import literal
 from tillwatch.functions.money import REJECTED, SUCCEEDED
-from tillwatch.models.training import holdout_start, train_classifier, with_probability
+from tillwatch.models.training import binned, holdout_start, train_classifier, with_probability
 from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
 from tillwatch.session import materialize
@@ -22,16 +22,15 @@ _TALLIES = {
 }
 _SIZES = {"size": "log_amt"} | {f"size_above_{knot}": f"greatest(log_amt - {knot}, 0)" for knot in (6, 8, 10, 12)}
 _FEATURES = {
-    **_SIZES,
+    **{name: binned(size, 0.25) for name, size in _SIZES.items()},
     "no_amount": "log_amt IS NULL",
     "withdrawal": "oper_type = 'WITHDRAW'",
     "deposit": "oper_type = 'DEPOSIT'",
     "night": "hour(trans_date) < 6",
     "new_card": "card_ops = 0",
-    "card_reject_rate": f"(card_rejects + {_PRIOR_OPS} * base_rate) / (card_ops + {_PRIOR_OPS})",
-    "above_cards_habit": "log_amt - try_divide(card_log_sum, card_amounts)",
+    "card_reject_rate": binned(f"(card_rejects + {_PRIOR_OPS} * base_rate) / (card_ops + {_PRIOR_OPS})", 0.01),
+    "above_cards_habit": binned("log_amt - try_divide(card_log_sum, card_amounts)", 0.25),
 }
-_GRID = {"card_reject_rate": 0.01} | dict.fromkeys([*_SIZES, "above_cards_habit"], 0.5)
 
 
 def reject_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -63,5 +62,5 @@ def reject_model(spark: SparkSession, data_dir: str, work_dir: str | None = None
         *(f"coalesce({name} - IF(is_past, {own}, 0), 0) AS {name}" for name, own in _TALLIES.items()),
     )
     models_root = f"{Workspace(spark, data_dir, work_dir).root}/models"
-    model = train_classifier(inputs.where("is_past"), _FEATURES, "rejected", models_root, _GRID)
+    model = train_classifier(inputs.where("is_past"), _FEATURES, "rejected", models_root)
     return with_probability(inputs.where("NOT is_past"), model).select("trans_id", "rejected", "score")

@@ -1,19 +1,23 @@
 """What the models share: the held-out last week, and a classifier that is saved before it scores."""
 
+import logging
+import math
 import uuid
+from collections import Counter
 from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from tillwatch.functions import exprs, named
+from tillwatch.functions import exprs
 from tillwatch.operators.timelines import Period
 from tillwatch.session import materialize
 
+log = logging.getLogger(__name__)
+
 WEEK = timedelta(7)
 
 
@@ -22,37 +26,46 @@ def holdout_start(period: Period) -> date:
     return period.last - WEEK + timedelta(1)
 
 
+def binned(feature: str, step: float) -> str:
+    """A continuous feature at the nearest multiple of ``step``."""
+    return f"floor(({feature}) / {step}D + 0.5D) * {step}D"
+
+
 def train_classifier(
-    rows: DataFrame, features: Mapping[str, str], label: str, models_root: str, grid: Mapping[str, float] | None = None
-) -> str | None:
-    """Fit a logistic regression of the boolean ``label`` and save it under ``models_root``.
+    rows: DataFrame, features: Mapping[str, str], label: str, models_root: str, label_spans: float = 1
+) -> str:
+    """Fit a logistic regression of the boolean ``label``, save it under ``models_root``, and return its folder.
 
-    The ``features`` are expressions and are saved with the model, so scoring cannot compute them
-    differently. Returns the model's new folder, or None if there are no rows to learn from.
+    The saved model holds the whole way from a row to its score, the expressions of the ``features``
+    included, so scoring cannot compute them differently. The score is the chance that what the label
+    marks happens at least once in a time ``label_spans`` as long as the label's own.
 
-    Rows that are alike are fitted as one row with their number as its weight. If a ``grid`` gives
-    each continuous feature a step to round it to, every row is read once and counts, yet the
-    solver's many passes cost the same for a table of any size.
+    Rows with equal features are fitted as one row with their number as its weight. So with ``binned``
+    features every row counts, yet the solver's many passes cost the same for a table of any size.
     """
     columns = [f"_{name}" for name in features]
     values = ", ".join(f"coalesce(CAST({value} AS DOUBLE), 0D) AS _{name}" for name, value in features.items())
     compute = SQLTransformer(statement=f"SELECT *, {values} FROM __THIS__")
-    rounded = {f"_{name}": f"floor(_{name} / {step}D + 0.5D) * {step}D" for name, step in (grid or {}).items()}
-    cells = compute.transform(rows).withColumns(named(**rounded, label=f"CAST({label} AS DOUBLE)"))
-    cells = materialize(cells.groupBy(*columns, "label").agg(*exprs("count(1) AS weight")))
-    if cells.isEmpty():
-        return None
+    cells = compute.transform(rows).groupBy(*columns, *exprs(f"CAST({label} AS DOUBLE) AS label"))
+    intercept, weights = _fit(materialize(cells.agg(*exprs("count(1) AS weight"))), columns, label)
 
-    assemble = VectorAssembler(inputCols=columns, outputCol="features")
-    regression = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-4)
+    log_odds = " + ".join([f"{intercept!r}D", *(f"{weight!r}D * {name}" for name, weight in zip(columns, weights))])
+    score = f"1 - pow(1 + exp({log_odds}), -{label_spans!r}D) AS score"
     folder = f"{models_root}/{label}-{uuid.uuid4().hex[:12]}"
-    PipelineModel([compute, assemble, regression.fit(assemble.transform(cells))]).save(folder)
+    PipelineModel([compute, SQLTransformer(statement=f"SELECT *, {score} FROM __THIS__")]).save(folder)
     return folder
 
 
-def with_probability(rows: DataFrame, folder: str | None) -> DataFrame:
-    """Add ``score`` from the model saved in ``folder``; even odds if there is no model."""
-    if folder is None:
-        return rows.selectExpr("*", "0.5D AS score")
-    scored = PipelineModel.load(folder).transform(rows)
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+def _fit(cells: DataFrame, columns: list[str], label: str) -> tuple[float, list[float]]:
+    outcomes = Counter(dict(cells.groupBy("label").sum("weight").collect()))
+    if not (outcomes[0] and outcomes[1]):
+        log.warning("%s has %d true and %d false rows to learn from: using the prior", label, outcomes[1], outcomes[0])
+        return math.log((outcomes[1] + 1) / (outcomes[0] + 1)), []
+    regression = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-4)
+    model = regression.fit(VectorAssembler(inputCols=columns, outputCol="features").transform(cells))
+    return model.intercept, model.coefficients.toArray().tolist()
+
+
+def with_probability(rows: DataFrame, folder: str) -> DataFrame:
+    """Add ``score`` from the model saved in ``folder``."""
+    return PipelineModel.load(folder).transform(rows).select(*rows.columns, "score")
