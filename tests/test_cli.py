@@ -17,7 +17,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_thresholds_reach_the_daily_job(spark, tmp_path, monkeypatch):
     used = []
-    monkeypatch.setattr(daily, "catch_up", lambda spark, locations, source, rules: used.append(rules))
+    monkeypatch.setattr(daily, "catch_up", lambda spark, locations, source, rules, described: used.append(rules))
     command = ["catch-up", str(tmp_path), "--snapshots", str(tmp_path)]
     main(command)
     main([*command, "--city-minutes", "30", "--probe-minutes", "10", "--probe-length", "5"])
@@ -36,7 +36,7 @@ def test_set_up_load_browse_export_and_reset(spark, tmp_path, capsys):
 
     main(["init", root])
     assert "transactions_01032024.txt" in shown("landing", root)
-    assert "export/fraud_mart_" in shown("run", root, "--day", "2024-03-01", "--snapshots", snapshots)
+    assert "export/fraud_mart" in shown("run", root, "--day", "2024-03-01", "--snapshots", snapshots)
     main(["compact", root])
     main(["rebuild-report", root, "--day", "2024-03-01"])
     assert shown("sql", root, "SELECT * FROM fraud_mart").count("CONTRACT") == 1

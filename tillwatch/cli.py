@@ -16,6 +16,8 @@ from tillwatch import models, plans, streaming
 from tillwatch.functions.dates import MINUTE
 from tillwatch.operators.rules import AmountProbe, Rules, TwoCities
 from tillwatch.plans import daily, intake
+from tillwatch.plans.acceptance import MAX_LOST_SHARE, vet_deliveries
+from tillwatch.plans.retention import archive_before
 from tillwatch.plans.workspace import Locations
 from tillwatch.schemas import MART
 from tillwatch.session import build_session
@@ -66,21 +68,22 @@ def _add_thresholds(options: argparse.ArgumentParser) -> None:
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create the warehouse, empty or on top of existing tables."""
+    """Create the warehouse, empty or on top of existing tables, whose transactions it stores by day."""
     if args.take_over:
         take_over(spark, args.root.warehouse, open_tables(spark, args.take_over))
+        compact_transactions(spark, args.root.warehouse)
     else:
         create_warehouse(spark, args.root.warehouse)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, report, export and archive one business day."""
-    print(daily.run_day(spark, args.root, _source(spark, args), args.day, _rules(args)))
+    print(daily.run_day(spark, args.root, _source(spark, args), args.day, _rules(args), args.describe))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Work off every pending day in date order."""
-    print(daily.catch_up(spark, args.root, _source(spark, args), _rules(args)))
+    print(daily.catch_up(spark, args.root, _source(spark, args), _rules(args), args.describe))
 
 
 def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,7 +93,7 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reset the warehouse and load all archived and pending days again."""
-    print(daily.reset_and_replay(spark, args.root, _source(spark, args), _rules(args)))
+    print(daily.reset_and_replay(spark, args.root, _source(spark, args), _rules(args), args.describe))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,6 +112,16 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return intake.describe_landing(spark, Landing(spark, args.root.landing)).orderBy("run_no", "kind")
 
 
+def _vet(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Judge the pending files, and move empty, misdated or truncated ones to the quarantine folder."""
+    return vet_deliveries(spark, args.root, args.max_lost_share).orderBy("business_date", "kind")
+
+
+def _retire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move transactions and ended versions from before a day to the archive tables."""
+    archive_before(Warehouse(spark, args.root.warehouse), args.before)
+
+
 def _rebuild_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge the transactions that one day brought again, and replace their report."""
     warehouse = Warehouse(spark, args.root.warehouse)
@@ -157,13 +170,18 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_init).add_argument("--take-over", metavar="DATA_DIR", help="facts and histories to go on from")
     for load in (_run, _catch_up, _replay):
-        source = command(load, judges=True).add_mutually_exclusive_group(required=True)
+        options = command(load, judges=True)
+        options.add_argument("--describe", action="store_true", help="spell the event types out in the export")
+        source = options.add_mutually_exclusive_group(required=True)
         source.add_argument("--snapshots", metavar="DATA_DIR", help="dated copies of the operational tables")
         source.add_argument("--database", type=Path, metavar="JSON_FILE", help="JDBC options, and table names")
     command(_reset)
     command(_compact)
     command(_stale)
     command(_landing, result=True)
+    lost = "the share of the known terminals that a list may lack (default: %(default)s)"
+    command(_vet, result=True).add_argument("--max-lost-share", type=float, default=MAX_LOST_SHARE, help=lost)
+    command(_retire).add_argument("--before", type=date.fromisoformat, required=True, metavar="DAY")
     command(_rebuild_report, judges=True)
     export = command(_export)
     export.add_argument("folder")
