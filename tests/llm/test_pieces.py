@@ -12,6 +12,8 @@ from tillwatch.llm.piece_model import read_piece_model
 from tillwatch.llm.pieces import PieceCodec, decode_pieces, encode_texts
 from tillwatch.session import small_frame
 
+LONG_WORDS = ["ab" * 2000, "a" * 1_000_001, " " * 70_000, "".join(random.Random(3).choices("ACGT", k=70_000))]
+
 
 @pytest.fixture(scope="module")
 def content() -> bytes:
@@ -33,7 +35,7 @@ def jumbles(library, count):
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, library):
-    texts = [*ODD_TEXTS, *jumbles(library, 6000), "ab" * 2000, prose(0, 300_000)]
+    texts = [*ODD_TEXTS, *jumbles(library, 6000), *LONG_WORDS, prose(0, 300_000)]
     encoded = encode_texts(documents(spark, texts), tokenizer_file(PIECE_MODEL))
     rows, texts = by_id(encoded), [text or "" for text in texts]
     assert [row.piece_ids for row in rows] == library.encode(texts)

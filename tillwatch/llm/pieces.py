@@ -7,6 +7,7 @@ probe the sorted piece keys, and a maximum over them stores each word's backpoin
 
 import codecs
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from tillwatch.llm.texts import SPACE, BlockWork, byte_strings, flat_bytes, map_
 from tillwatch.sources.files import Files
 
 _ROWS_PER_DECODE = 256
+# Longer words seldom have company of their own length, so each is vectorised along its characters instead.
+_LONGEST_BATCHED = 64
+_CHARACTERS_PER_LATTICE = 1 << 16
 
 
 def encode_texts(docs: DataFrame, model_path: str, text: Source = "text", keep: Keep = ("doc_id",)) -> DataFrame:
@@ -85,6 +89,7 @@ class PieceCodec:
         self._pieces = SortedHashes(model.keys)
         self._pairs = None if model.pair_keys is None else SortedHashes(model.pair_keys)
         self._surfaces = pa.array(model.surfaces + [surface[1:] for surface in model.surfaces], pa.large_binary())
+        self._may_follow = lru_cache(1 << 16)(self._stays_apart)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = self._normalised(texts)
@@ -131,9 +136,12 @@ class PieceCodec:
         first_bytes = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         bounds = np.searchsorted(first_bytes, byte_bounds)
         lengths, ending = np.diff(bounds), np.empty(len(characters), np.int32)
-        for length in np.unique(lengths):
+        for length in np.unique(lengths[lengths <= _LONGEST_BATCHED]):
             places = np.arange(length)[:, None] + bounds[:-1][lengths == length]
             ending[places] = self._best_paths(characters[places])
+        for word in np.flatnonzero(lengths > _LONGEST_BATCHED):
+            places = slice(bounds[word], bounds[word + 1])
+            ending[places] = self._best_long_path(characters[places])
 
         by_byte = np.full(len(data), -1, np.int32)
         by_byte[first_bytes[:-1]] = ending
@@ -174,6 +182,35 @@ class PieceCodec:
             words, stops = words[stops > 0], stops[stops > 0]
         return ending
 
+    def _best_long_path(self, characters: np.ndarray) -> np.ndarray:
+        """``_best_paths`` for one word."""
+        model, length = self._model, len(characters)
+        best, last, back = (memoryview(np.full(length + 1, empty)) for empty in (-np.inf, model.unknown_id, 0))
+        best[0] = 0.0
+        for first in range(0, length, _CHARACTERS_PER_LATTICE):
+            for start, stop, piece, score in zip(*map(memoryview, self._lattice(characters, first))):
+                if (total := best[start] + score) > best[stop] and self._may_follow(last[start], piece):
+                    best[stop], last[stop], back[stop] = total, piece, start
+        ending, stop = np.full(length, -1, np.int32), length
+        while stop:
+            ending[stop - 1], stop = last[stop], back[stop]
+        return ending
+
+    def _lattice(self, characters: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+        """Start, stop, id and score of every piece that starts in the stretch from ``first``, by start."""
+        model, count = self._model, min(len(characters) - first, _CHARACTERS_PER_LATTICE)
+        ids, hashes = np.full((count, model.longest), -1), np.zeros(count, np.uint64)
+        for ahead in range(model.longest):
+            following = characters[first + ahead : first + ahead + count]
+            hashes = extended_hashes(hashes[: len(following)], following)
+            ids[: len(hashes), ahead] = model.key_ids.take(self._pieces.find(hashes))
+        ids[ids[:, 0] < 0, 0] = model.unknown_id
+        starts, ahead = np.nonzero(ids >= 0)
+        return first + starts, first + starts + ahead + 1, ids[starts, ahead], model.scores[ids[starts, ahead]]
+
+    def _stays_apart(self, left: int, right: int) -> bool:
+        return not self._pairs or bool(self._stay_apart(np.array([left]), np.array([right]))[0])
+
     def _stay_apart(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """Whether merging the characters of each two pieces gives those two pieces.
 
