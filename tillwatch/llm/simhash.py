@@ -7,7 +7,7 @@ with its residents finds every link.
 
 Fingerprints are folded to the code's length by XOR, which never lengthens a distance; comparisons use
 all 64 bits. Five parity bits give 2²⁶ anchors, of which 156 lie within three bits. Six give 2⁵⁷ and 652,
-which pays from some tens of billions of distinct fingerprints on.
+and are used once the fewer anchors would have hundreds of residents each. The links are the same.
 
 Equal fingerprints enter once, and a fingerprint has a bounded number of possible neighbours, so no
 group of copies, however large, makes an anchor hot or the links quadratic.
@@ -36,6 +36,7 @@ SEED = 42
 COVERING_RADIUS = 1
 # Each further bit multiplies the copies about sevenfold. It also bounds the broadcast table of flips.
 MAX_DISTANCE = 3
+_MOST_FOR_FIVE_PARITY_BITS = 256 * 2**26
 
 
 def find_near_duplicates(
@@ -45,7 +46,6 @@ def find_near_duplicates(
     keep: Keep = ("doc_id",),
     shingle_words: int = 3,
     max_distance: int = 2,
-    parity_bits: int = 5,
 ) -> DataFrame:
     """Give every whole text its ``fingerprint``, and as ``component_id`` the smallest id that links lead to.
 
@@ -56,11 +56,12 @@ def find_near_duplicates(
     A text of fewer words is one shingle. A null text, or one without words, has the fingerprint zero
     and links like any other. Null ids link too, but name a component only if it has no other.
     """
-    if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE or not 3 <= parity_bits <= 6:
-        raise ValueError(f"a shingle needs a word, the distance is at most {MAX_DISTANCE}, and parity is 3 to 6 bits")
+    if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
+        raise ValueError(f"a shingle needs a word, and the distance is from 0 to {MAX_DISTANCE}")
     texts = pack(docs, keep, id=column(doc_id), text=utf8(text))
     prints = materialize(map_texts(texts, "node bigint", lambda: partial(_fingerprints, shingle_words=shingle_words)))
     nodes = materialize(prints.groupBy("node").agg(F.min("id").alias("least_id")))
+    parity_bits = 5 if nodes.count() <= _MOST_FOR_FIVE_PARITY_BITS else 6
     components = component_ids(nodes, close_pairs(nodes.select("node"), max_distance, parity_bits))
     grouped = join_lookup(prints, components, "node")
     return unpack(grouped.selectExpr("kept", "node AS fingerprint", "component_id", "root"))
