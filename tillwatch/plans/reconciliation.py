@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions import exprs
 from tillwatch.functions.dates import CHANGE_TIME, day_of, literal
 from tillwatch.functions.money import total
+from tillwatch.operators.enrichment import card_timeline
 from tillwatch.operators.joins import join_lookup
 from tillwatch.operators.rules import PASSPORT_EXPIRED, PASSPORT_LISTED
 from tillwatch.operators.timelines import in_force_on
@@ -134,7 +135,9 @@ def blacklist_backdated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     passed = ledger.rows("amt", "oper_result", "client_id", "passport_num", "passport_valid_to", "listed_since").where(
         f"({PASSPORT_EXPIRED} OR {PASSPORT_LISTED}) IS NOT TRUE"
     )
-    escaped = join_lookup(passed, entries, "passport_num", also="entry.entry_dt <= trans_day")
+    blocked = join_lookup(card_timeline(ledger.tables.read, ["passport_num"], ledger.period), entries, "passport_num")
+    is_blocked = "trans_day BETWEEN greatest(from_day, entry.entry_dt) AND to_day"
+    escaped = ledger.traffic.join(passed, materialize(blocked.drop("passport_num")), "card_num", "inner", is_blocked)
     return escaped.selectExpr(
         "trans_id", "trans_date AS event_dt", "client_id", "passport_num AS passport", "amt", "oper_result", "entry.*"
     ).distinct()

@@ -21,7 +21,7 @@ from tillwatch.sources.landing import FEEDS, Landing
 from tillwatch.sources.operational import OperationalSource, Snapshots
 from tillwatch.streaming.feeds import Sink, StreamSpace
 from tillwatch.streaming.loads import arrivals
-from tillwatch.warehouse.mart import restate_around, restate_days
+from tillwatch.warehouse.mart import restate_around, restate_days, take_up, unreported_days
 from tillwatch.warehouse.store import Warehouse
 
 _IS_LIVE = f"{MART.name}/live"
@@ -31,12 +31,12 @@ class _RestatingLoad(DayLoad):
     """A day's load whose report revises every alert that the load can have changed."""
 
     def report(self, rules: Rules) -> None:
-        late, first_changed = self.added, self._first_changed_day()
-        if first_changed:
+        new = take_up(self.warehouse, self.day) if self.day in unreported_days(self.warehouse) else self.added
+        if first_changed := self._first_changed_day():
             restate_days(self.warehouse, first_changed, rules)
-        if late is not None:
+        if new is not None:
             earlier = f"{day_of('trans_date')} < {literal(first_changed)}" if first_changed else "true"
-            restate_around(self.warehouse, late.where(earlier), rules)
+            restate_around(self.warehouse, new.where(earlier), rules)
             self.warehouse.merge_small_folders(DELIVERED_TRANSACTIONS)
 
     def _first_changed_day(self) -> date | None:
