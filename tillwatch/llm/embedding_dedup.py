@@ -1,8 +1,9 @@
 """Near-duplicate vectors by random-hyperplane hashing (Charikar, 2002).
 
 In each of several tables, the signs of a vector against some random hyperplanes name its bucket.
-Vectors that share a bucket are compared by their exact cosine. Pairs never leave the task that
-compares them: it returns each vector's number of links and a spanning forest.
+At first only a sketch of 256 signs goes to all those buckets. The vector itself follows just to the few
+in which its sketch meets a new close one, and is compared there by the exact cosine. Pairs never
+leave the task that compares them: it returns each vector's number of links and a spanning forest.
 
 Three things keep a large group of copies from becoming quadratic or filling one task:
 
@@ -13,8 +14,9 @@ Three things keep a large group of copies from becoming quadratic or filling one
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +28,7 @@ from tillwatch.functions import exprs
 from tillwatch.llm.arrays import lists, run_starts, whole_groups
 from tillwatch.llm.columns import Keep, Source, column, pack, unpack
 from tillwatch.llm.components import component_ids, spanning_stars
+from tillwatch.llm.texts import byte_strings, flat_bytes
 from tillwatch.operators.joins import join_lookup
 from tillwatch.session import materialize, union_all
 
@@ -34,6 +37,9 @@ PIVOT_SAMPLE = 2000
 
 _LEAST_SAMPLED_CLIQUE = 4
 _NO_CLIQUE = 0
+_SKETCH_BITS = 256
+# Of the pairs that may be missed, this share is left to the sketches and the rest to the tables.
+_SKETCH_MISSES = 0.1
 _VECTORS_PER_BUCKET = 128
 
 _IS_USABLE = """exists(vector, x -> x != 0)
@@ -51,21 +57,34 @@ _PARTNER_BLOCKS = f"""IF(parts IS NULL, array(0L), flatten(transform(
 class Hyperplanes:
     tables: int
     bits: int
+    sketch_distance: int  # sketches that differ in more signs are not close
     seed: int
+    _normals: dict[int, np.ndarray] = field(default_factory=dict, repr=False)
 
     @staticmethod
     def sized_for(vectors: int, threshold: float, recall: float, seed: int) -> "Hyperplanes":
         """Enough bits to keep buckets small, and enough tables to find a pair at the threshold with that chance."""
         bits = max(math.ceil(math.log2(max(vectors, 1) / _VECTORS_PER_BUCKET)), 4)
-        shares_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-        return Hyperplanes(math.ceil(math.log1p(-recall) / math.log1p(-shares_bucket)), bits, seed)
-
-    def normals(self, dimensions: int) -> np.ndarray:
-        return np.random.default_rng([self.seed, dimensions]).standard_normal((dimensions, self.tables * self.bits))
-
-    def signatures(self, units: np.ndarray, normals: np.ndarray) -> np.ndarray:
-        """A row per vector and a column per table."""
-        return (units @ normals > 0).reshape(len(units), self.tables, self.bits) @ (1 << np.arange(self.bits))
+        parts = math.acos(threshold) / math.pi
+        tables = math.ceil(math.log((1 - recall) * (1 - _SKETCH_MISSES)) / math.log1p(-((1 - parts) ** bits)))
+        distances = range(_SKETCH_BITS, -1, -1)
+        chances = [math.comb(_SKETCH_BITS, n) * parts**n * (1 - parts) ** (_SKETCH_BITS - n) for n in distances]
+        distance = distances[np.searchsorted(np.cumsum(chances), (1 - recall) * _SKETCH_MISSES)]
+        return Hyperplanes(tables, bits, distance, seed)
+
+    def signs(self, units: np.ndarray) -> np.ndarray:
+        """A row per vector. The tables take the signs in turn, and the sketch takes the first ones again."""
+        length = units.shape[1]
+        if length not in self._normals:
+            self._normals.clear()
+            shape = (length, max(self.tables * self.bits, _SKETCH_BITS))
+            self._normals[length] = np.random.default_rng([self.seed, length]).standard_normal(shape)
+        return units @ self._normals[length] > 0
+
+    def signatures(self, signs: np.ndarray) -> np.ndarray:
+        """A row per vector, and a column for each table that the ``signs`` reach."""
+        tables = min(self.tables, signs.shape[1] // self.bits)
+        return signs[:, : tables * self.bits].reshape(len(signs), tables, self.bits) @ (1 << np.arange(self.bits))
 
 
 def find_similar_vectors(
@@ -101,7 +120,11 @@ def find_similar_vectors(
     planes = Hyperplanes.sized_for(count, threshold, recall, seed)
     hashed = materialize(_hashed(nodes, planes, _pivots(nodes, count, threshold), threshold))
 
-    compared = _compared(_tiles(hashed, block_vectors), planes, threshold)
+    everywhere = hashed.selectExpr("*", f"sequence(0L, {planes.tables - 1}) AS tables")
+    suspects = _per_tile(everywhere, ["sketch"], block_vectors, partial(_suspects, planes), ["node", "table"])
+    suspects = materialize(hashed.join(suspects.groupBy("node").agg(F.collect_set("table").alias("tables")), "node"))
+    verify = partial(_findings, planes, threshold)
+    compared = _per_tile(suspects, ["vector", "copies"], block_vectors, verify, ["node", "links", "root"])
     findings = materialize(union_all([compared, _within_cliques(hashed)]))
     components = component_ids(nodes.drop("vector"), findings.where("node != root").select("node", "root"))
     found = findings.groupBy("node").agg(F.sum("links").alias("links"))
@@ -121,9 +144,12 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows whose vectors have one length, no more at a time than make a small matrix."""
     lengths = batch["vector"].value_lengths().to_numpy()
     for length in np.unique(lengths):
-        yield int(length), batch.filter(lengths == length)
+        alike = batch.filter(lengths == length)
+        for first in range(0, len(alike), PIVOT_SAMPLE):
+            yield int(length), alike.slice(first, PIVOT_SAMPLE)
 
 
 def _clique_cosine(threshold: float) -> float:
@@ -149,21 +175,24 @@ def _pivots(nodes: DataFrame, count: int, threshold: float) -> list[np.ndarray]:
 
 
 def _hashed(nodes: DataFrame, planes: Hyperplanes, pivots: list[np.ndarray], threshold: float) -> DataFrame:
-    """Add each vector's ``signatures`` and its ``clique``, the number from one of the first pivot that it is near."""
+    """Add each vector's ``signatures``, ``sketch`` and ``clique``: the first pivot it is near, counted from one."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for length, alike in _by_length(batch):
-                units = _units(alike["vector"])
-                signatures = planes.signatures(units, planes.normals(length))
+                units, steps = _units(alike["vector"]), np.arange(len(alike) + 1)
+                signs = planes.signs(units)
+                signatures = lists(planes.signatures(signs).ravel(), steps * planes.tables)
+                sketches = byte_strings(np.packbits(signs[:, :_SKETCH_BITS]), steps * _SKETCH_BITS // 8)
                 centres = np.array([pivot if len(pivot) == length else np.zeros(length) for pivot in [(), *pivots]])
                 cliques = (units @ centres.T >= _clique_cosine(threshold)).argmax(axis=1)
-                signatures = lists(signatures.ravel(), np.arange(len(units) + 1) * planes.tables)
-                yield alike.append_column("signatures", signatures).append_column("clique", pa.array(cliques))
+                columns = [*alike.columns, signatures, sketches.cast(pa.binary()), cliques]
+                yield pa.record_batch(columns, [*alike.schema.names, "signatures", "sketch", "clique"])
 
     vectors = nodes.select("node", "copies", "vector")
     ddl = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
-    return vectors.mapInArrow(task, f"{ddl}, signatures array<bigint>, clique bigint")
+    hashed = vectors.mapInArrow(task, f"{ddl}, signatures array<bigint>, sketch binary, clique bigint")
+    return hashed.withColumn("length", F.size("vector"))
 
 
 def _within_cliques(hashed: DataFrame) -> DataFrame:
@@ -173,11 +202,10 @@ def _within_cliques(hashed: DataFrame) -> DataFrame:
     return members.join(cliques.hint("broadcast"), "clique").selectExpr("node", "size - copies AS links", "root")
 
 
-def _tiles(hashed: DataFrame, block_vectors: int) -> DataFrame:
-    """Each vector once for every ``tile`` it is compared in: a pair of blocks of one bucket, or a block by itself."""
-    placed = hashed.selectExpr("*", "posexplode(signatures) AS (table, signature)").selectExpr(
-        "node", "copies", "vector", "clique", "table", "struct(table, signature, size(vector) AS length) AS bucket"
-    )
+def _tiles(hashed: DataFrame, payload: list[str], block_vectors: int) -> DataFrame:
+    """Each row once for every ``tile`` of its ``tables``: a pair of blocks of one bucket, or a block by itself."""
+    bucket = "struct(table, signatures[CAST(table AS INT)] AS signature, length) AS bucket"
+    placed = hashed.selectExpr("*", "explode(tables) AS table").selectExpr("node", "clique", "table", bucket, *payload)
     parts = placed.groupBy("bucket", "clique").count()
     part = f"struct(clique, CAST(ceil(count / {block_vectors}) AS BIGINT) AS blocks)"
     buckets = parts.groupBy("bucket").agg(*exprs(f"collect_list({part}) AS parts", "sum(count) AS size"))
@@ -187,47 +215,60 @@ def _tiles(hashed: DataFrame, block_vectors: int) -> DataFrame:
     blocked = blocked.selectExpr("*", f"{_OWN_BLOCK} AS own", f"explode({_PARTNER_BLOCKS}) AS partner")
     tile = "xxhash64(bucket, least(own, partner), greatest(own, partner)) AS tile"
     sides = ["own != partner AS is_pair", "own > partner AS is_second"]
-    tiles = blocked.selectExpr(tile, *sides, "table", "node", "copies", "clique", "vector")
-    return tiles.repartition("tile").sortWithinPartitions("tile", "is_second")
+    return blocked.selectExpr(tile, *sides, "table", "node", "clique", *payload)
 
 
-def _compared(tiles: DataFrame, planes: Hyperplanes, threshold: float) -> DataFrame:
-    """Per tile, each linked ``node`` with its number of ``links`` there and the ``root`` that they lead to."""
+def _per_tile(
+    hashed: DataFrame,
+    payload: list[str],
+    block_vectors: int,
+    work: Callable[[pa.RecordBatch], np.ndarray],
+    names: list[str],
+) -> DataFrame:
+    """``work`` gets one tile at a time, and gives a row of whole numbers for each of the ``names``."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        normals = {}
-        for rows in whole_groups(batches, "tile"):
-            (rows,), findings = rows.combine_chunks().to_batches(), []
-            for first, end in pairwise([*run_starts(rows["tile"].to_numpy()), len(rows)]):
-                tile = rows.slice(first, end - first)
-                if (length := len(tile["vector"][0])) not in normals:
-                    normals = {length: planes.normals(length)}
-                findings.append(_tile_findings(tile, planes, normals[length], threshold))
-            yield pa.record_batch(list(np.concatenate(findings, axis=1)), ["node", "links", "root"])
-
-    return tiles.mapInArrow(task, "node bigint, links bigint, root bigint")
-
-
-def _tile_findings(tile: pa.RecordBatch, planes: Hyperplanes, normals: np.ndarray, threshold: float) -> np.ndarray:
-    units = _units(tile["vector"])
-    nodes, copies, cliques = (tile[name].to_numpy() for name in ("node", "copies", "clique"))
-    second = tile["is_second"].false_count
-    if tile["is_pair"][0].as_py():
-        left, right = np.nonzero(units[:second] @ units[second:].T >= threshold)
-        right += second
-    else:
-        left, right = np.nonzero(units @ units.T >= threshold)
-    counted = (left < right) & ((cliques[left] != cliques[right]) | (cliques[left] == _NO_CLIQUE))
-    left, right = left[counted], right[counted]
-    if not len(left):
-        return np.empty((3, 0), np.int64)
-
-    # A pair counts only in the first table in which it shares a bucket.
-    for earlier in planes.signatures(units, normals).T[: tile["table"][0].as_py()]:
-        is_new = earlier[left] != earlier[right]
-        left, right = left[is_new], right[is_new]
+        for table in whole_groups(batches, "tile"):
+            (rows,) = table.combine_chunks().to_batches()
+            edges = pairwise([*run_starts(rows["tile"].to_numpy()), len(rows)])
+            results = np.concatenate([work(rows.slice(first, end - first)) for first, end in edges], axis=1)
+            yield pa.record_batch(list(results), names)
+
+    tiles = _tiles(hashed, payload, block_vectors).repartition("tile").sortWithinPartitions("tile", "is_second")
+    return tiles.mapInArrow(task, ", ".join(f"{name} bigint" for name in names))
+
+
+def _suspects(planes: Hyperplanes, tile: pa.RecordBatch) -> np.ndarray:
+    """Each ``node`` with a close sketch in the tile, and the tile's ``table``."""
+    signs = np.unpackbits(flat_bytes(tile["sketch"])[0]).reshape(len(tile), _SKETCH_BITS)
+    pairs = _close_pairs(tile, 2 * signs.astype(np.float32) - 1, _SKETCH_BITS - 2 * planes.sketch_distance)
+    if pairs.size:
+        pairs = _meeting_first(tile, pairs, planes.signatures(signs))
+    return np.stack([tile["node"].to_numpy(), tile["table"].to_numpy()])[:, np.unique(pairs)]
+
+
+def _findings(planes: Hyperplanes, threshold: float, tile: pa.RecordBatch) -> np.ndarray:
+    """Each linked ``node`` with its number of ``links`` in the tile, and the ``root`` that they lead to."""
+    units, nodes, copies = _units(tile["vector"]), tile["node"].to_numpy(), tile["copies"].to_numpy()
+    left, right = _meeting_first(tile, _close_pairs(tile, units, threshold), planes.signatures(planes.signs(units)))
     links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
     members, their_roots = spanning_stars(left, right)
     roots = nodes.copy()
     roots[members] = nodes[their_roots]
     return np.stack([nodes, links.astype(np.int64), roots])[:, links > 0]
+
+
+def _close_pairs(tile: pa.RecordBatch, points: np.ndarray, least_product: float) -> np.ndarray:
+    """The two rows of each pair whose ``points`` have at least that product, unless they share a clique."""
+    second = tile["is_second"].false_count if tile["is_pair"][0].as_py() else None
+    left, right = np.nonzero(points[:second] @ points[second:].T >= least_product)
+    right, cliques = right + (second or 0), tile["clique"].to_numpy()
+    is_open = (cliques[left] != cliques[right]) | (cliques[left] == _NO_CLIQUE)
+    return np.stack([left, right])[:, (left < right) & is_open]
+
+
+def _meeting_first(tile: pa.RecordBatch, pairs: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    """A pair counts only in the first table in which it shares a bucket."""
+    for earlier in signatures.T[: tile["table"][0].as_py()]:
+        pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
+    return pairs
