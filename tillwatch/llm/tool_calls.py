@@ -108,7 +108,7 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     links = uses.where("link IS NOT NULL").groupBy("link").agg(
         *exprs("min(place) AS first_call", "count(place) AS n_calls", "count_if(place IS NULL) AS n_results")
     )
-    links = links.where("n_calls > 0")
+    links = materialize(links.where("n_calls > 0"))
     needs = calls.where("link IS NOT NULL").selectExpr("*", "explode(earlier_ids) AS needed")
     needs = needs.selectExpr("link AS needy", "turn", f"{_link('needed')} AS link")
     needs = join_lookup(needs, links.hint("shuffle_hash"), "link", "left")
