@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import bounds_of, lists, ranges, row_hashes
+from tillwatch.llm.arrays import lists, ranges, row_hashes, run_starts
 from tillwatch.llm.columns import Keep, Source, column, pack, unpack, utf8
 from tillwatch.llm.selection import matching, row_key
 from tillwatch.llm.texts import map_texts, split_words
@@ -29,6 +29,7 @@ from tillwatch.session import materialize, union_all
 SEPARATORS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters + string.digits)
 
 _BLOCK_WORDS = 2
+_MAX_SLOT_BITS = 24
 _WORDS_PER_CURSOR = 128
 _SPANS = "array<struct<start: bigint, stop: bigint>>"
 _MERGED_SPANS = f"""aggregate(array_sort(spans), CAST(array() AS {_SPANS}), (merged, span) -> IF(
@@ -46,7 +47,7 @@ def find_contamination(
     item_id: Source = "item_id",
     item_text: Source = "text",
     window: int = 10,
-    portion_bytes: int = 2_000_000,
+    portion_bytes: int = 16_000_000,
 ) -> DataFrame:
     """Search every whole text for every ``window`` consecutive words of every item, with A-Z in lower case.
 
@@ -66,9 +67,10 @@ def find_contamination(
 
     def search(texts: DataFrame, number: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(portions)) == number)
-        portion = docs.sparkSession.sparkContext.broadcast(chosen.toArrow())
+        # Built once here. Spark broadcasts it as part of the tasks' function.
+        portion = _ItemSearch(chosen.toArrow(), window)
         ddl = f"n_words bigint, spans {_SPANS}, item_ids array<string>"
-        return map_texts(texts, ddl, lambda: _ItemSearch(portion.value, window).search, block_bytes=4 << 20)
+        return map_texts(texts, ddl, lambda: portion.search, block_bytes=4 << 20)
 
     texts = pack(docs, keep, text=utf8(text))
     if portions == 1:
@@ -99,22 +101,31 @@ def _with_later_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 class WuManber:
-    """Finds distinct patterns of one length, the rows of a matrix, in a sequence of unsigned numbers."""
+    """Finds patterns of one length in a sequence of unsigned numbers.
 
-    def __init__(self, patterns: np.ndarray):
-        self._patterns, self.length = patterns, patterns.shape[1]
-        self._block = min(_BLOCK_WORDS, self.length)
-        self._bits = min(len(patterns).bit_length() + 5, 24)
-        farthest = self.length - self._block + 1
+    The patterns are windows of one ``source`` and are held as their starts in it. Equal windows make one
+    pattern; ``merged`` lists, within each pattern's ``merged_bounds``, their places among the given ``starts``.
+    """
+
+    def __init__(self, source: np.ndarray, starts: np.ndarray, length: int):
+        self._source, self.length, self._block = source, length, min(_BLOCK_WORDS, length)
+        self._bits = min(len(starts).bit_length() + 5, _MAX_SLOT_BITS)
+        farthest = length - self._block + 1
         self._shifts = np.full(1 << self._bits, farthest, np.min_scalar_type(farthest))
-        for stop in range(self._block, self.length + 1):
-            self._shifts[self._slots(patterns[:, stop - self._block : stop])] = self.length - stop
-        keys = self._bucket_keys(patterns)
-        self._by_bucket = np.argsort(keys)
-        self._keys = keys[self._by_bucket]
+        slots = self._slots(sliding_window_view(source, self._block))
+        for offset in range(farthest):
+            self._shifts[slots[starts + offset]] = farthest - 1 - offset
+
+        keys = self._bucket_keys(sliding_window_view(source, length))[starts]
+        order = np.argsort(keys)
+        starts, is_new = starts[order], np.zeros(len(starts), bool)
+        for offset in range(length):
+            is_new[run_starts(source[starts + offset])] = True
+        self._keys, self._starts = keys[order[is_new]], starts[is_new].astype(np.int32)
+        self.merged, self.merged_bounds = order.astype(np.int32), np.flatnonzero(np.append(is_new, True))
 
     def occurrences(self, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start of each occurrence, and the row of its pattern."""
+        """The start of each occurrence, and the number of its pattern."""
         if len(sequence) < self.length:
             return np.empty(0, np.int64), np.empty(0, np.int64)
         windows = sliding_window_view(sequence, self.length)
@@ -122,8 +133,9 @@ class WuManber:
         keys = self._bucket_keys(windows[starts])
         first = np.searchsorted(self._keys, keys)
         sizes = np.searchsorted(self._keys, keys, "right") - first
-        starts, tested = np.repeat(starts, sizes), self._by_bucket[ranges(first, sizes)]
-        confirmed = (windows[starts] == self._patterns[tested]).all(axis=1)
+        starts, tested = np.repeat(starts, sizes), ranges(first, sizes)
+        patterns = sliding_window_view(self._source, self.length)[self._starts[tested]]
+        confirmed = (windows[starts] == patterns).all(axis=1)
         return starts[confirmed], tested[confirmed]
 
     def _stops(self, windows: np.ndarray) -> np.ndarray:
@@ -143,7 +155,7 @@ class WuManber:
     def _bucket_keys(self, windows: np.ndarray) -> np.ndarray:
         """The suffix's hash names the bucket; within it a hash of the prefix narrows the choice."""
         suffixes, prefixes = windows[:, -self._block :], windows[:, : -self._block]
-        return self._slots(suffixes) << np.uint64(32) | row_hashes(prefixes) >> np.uint64(32)
+        return self._slots(suffixes) << np.uint64(64 - self._bits) | row_hashes(prefixes) >> np.uint64(self._bits)
 
 
 class _ItemSearch:
@@ -159,10 +171,8 @@ class _ItemSearch:
         for length in np.unique(lengths[lengths > 0]):
             owners = np.flatnonzero(lengths == length)
             counts = sizes[owners] - length + 1
-            windows = sliding_window_view(codes, length)[ranges(words.text_bounds[owners], counts)]
-            patterns, pattern = np.unique(windows, axis=0, return_inverse=True)
-            pattern, owners = _distinct_pairs(pattern, np.repeat(owners, counts))
-            self._searches.append((WuManber(patterns), owners, bounds_of(np.bincount(pattern))))
+            search = WuManber(codes, ranges(words.text_bounds[owners], counts), length)
+            self._searches.append((search, np.repeat(owners.astype(np.int32), counts)))
 
     def _codes(self, words: pa.Array) -> np.ndarray:
         return pc.index_in(words, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy().view(np.uint32)
@@ -174,13 +184,14 @@ class _ItemSearch:
         numbers = np.arange(len(texts) + 1)
         bounds = words.text_bounds + numbers
         is_hit, found = np.zeros(len(codes), bool), [np.empty((2, 0), np.int64)]
-        for search, owners, owner_bounds in self._searches:
+        for search, owners in self._searches:
             starts, pattern = search.occurrences(codes)
             for offset in range(search.length):
                 is_hit[starts + offset] = True
             text, pattern = _distinct_pairs(np.searchsorted(bounds, starts, "right") - 1, pattern)
-            sharers = owner_bounds[pattern + 1] - owner_bounds[pattern]
-            found.append(np.stack([np.repeat(text, sharers), owners[ranges(owner_bounds[pattern], sharers)]]))
+            first = search.merged_bounds[pattern]
+            sharers = search.merged_bounds[pattern + 1] - first
+            found.append(np.stack([np.repeat(text, sharers), owners[search.merged[ranges(first, sharers)]]]))
         text, item = _distinct_pairs(*np.concatenate(found, axis=1))
         item_ids = lists(self._ids.take(item), np.searchsorted(text, numbers))
         return np.diff(words.text_bounds), _spans(is_hit, bounds), item_ids
