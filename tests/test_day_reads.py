@@ -15,6 +15,7 @@ from tillwatch.plans.ledger import Ledger, last_day
 from tillwatch.schemas import BANK_DIMENSIONS, CORE_TABLES, TRANSACTION_FILES, TRANSACTIONS
 from tillwatch.sources.tables import open_tables
 from tillwatch.warehouse.lifecycle import compact_transactions, take_over
+from tillwatch.warehouse.mart import rebuild_report
 
 DAYS, PER_DAY = 28, 100
 
@@ -78,7 +79,7 @@ def test_each_run_of_a_backlog_reads_only_the_days_around_its_rows(spark, reques
 def test_a_restatement_and_a_rebuild_read_only_their_days(spark, by_day_dir, neighbour_scans):
     changed = fraud_reports.fraud_late_restatement(spark, by_day_dir)
     assert_same_rows(changed.select("trans_id", "new_type"), [("old9-0", "TWO_CITIES")])
-    fraud_reports.fraud_mart_backfill(spark, by_day_dir)
+    rebuild_report(open_tables(spark, by_day_dir), date(2024, 2, DAYS))
     assert neighbour_scans == [3 * PER_DAY, PER_DAY]
 
 

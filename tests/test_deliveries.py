@@ -102,7 +102,7 @@ def test_another_sheet_for_a_merged_day_is_quarantined_but_the_same_one_is_not(s
 def test_a_misnamed_file_gives_a_warning_and_only_changed_reports_are_exported_again(spark, site, caplog):
     site.land_transactions("transactions_01032024.txt", "1;2024-03-01 09:00:00;5;C1;;;")
     site.run(MARCH_1)
-    assert "misnamed" not in caplog.text
+    assert "may be misnamed" not in caplog.text
     first = site.names_in("export/fraud_mart")
 
     site.land_transactions("transactions_02032024.txt", "2;2024-03-02 09:00:00;5;C1;;;")

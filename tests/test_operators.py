@@ -61,7 +61,7 @@ def test_run_numbers_equal_a_running_count(spark):
     rows = [(rng.choice("aab"), at("2024-01-01") + timedelta(seconds=n), rng.random() < 0.2) for n in range(300)]
     frame = small_frame(spark, rows, "key string, time timestamp_ntz, starts boolean")
     plain = frame.selectExpr("*", "count_if(starts) OVER (PARTITION BY key ORDER BY time)")
-    assert_same_rows(with_run_numbers(frame, "key", "time", "starts", 10), plain.collect())
+    assert_same_rows(with_run_numbers(frame, "key", ["time"], "starts", Slices(10)), plain.collect())
 
 
 @pytest.mark.parametrize("slice_seconds", [30, 400])

@@ -7,7 +7,7 @@ from tests.support.site import NoSource, Site
 from tests.support.tables import assert_same_rows, at, read_tables, write_tables
 from tillwatch.functions.dates import OPEN_END
 from tillwatch.plans import daily, histories, reconciliation, retention
-from tillwatch.plans.fraud_reports import fraud_report_as_of
+from tillwatch.plans.fraud_reports import fraud_mart_backfill, fraud_report_as_of
 from tillwatch.schemas import ACCOUNTS, CARDS, CLIENTS, CORE_TABLES, MART, TERMINALS, TRANSACTIONS
 from tillwatch.session import small_frame
 from tillwatch.sources.tables import open_tables
@@ -26,6 +26,14 @@ def test_a_rebuilt_report_takes_later_loads_into_account_and_leaves_the_others(s
         assert_same_rows(daily.fraud_report_rebuild(spark, odd_dir, str(tmp_path), report_dt), replay.mart)
 
 
+def test_a_backfill_of_a_loaded_warehouse_reports_a_late_transaction_once(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    site.land_transactions("transactions_02032024.txt", "1;2024-03-01 09:00:00;5;;;;", "2;2024-03-02 09:00:00;5;;;;")
+    site.run(date(2024, 3, 2))
+    reports = fraud_mart_backfill(spark, site.locations.warehouse).select("report_dt", "hits")
+    assert_same_rows(reports, [(date(2024, 3, 2), 1), (date(2024, 3, 3), 1)])
+
+
 def test_the_live_mart_ends_as_the_report_over_the_final_warehouse(spark, data_dir):
     replay = Replay(data_dir).run()
     replay.mart = []

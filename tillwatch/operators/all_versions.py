@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import exprs, named
-from tillwatch.functions.dates import epoch_seconds, literal, seconds_between
+from tillwatch.functions.dates import literal, seconds_between
 from tillwatch.operators.enrichment import FULL_NAME, REPORTED_NAME, Reader, operations
 from tillwatch.operators.joins import join_lookup
 from tillwatch.operators.rules import REPORT_INPUTS, RULE_INPUTS, AmountProbe, TwoCities
-from tillwatch.operators.sequences import Slices, with_neighbours
+from tillwatch.operators.sequences import Slices, with_neighbours, with_run_numbers
 from tillwatch.operators.traffic import Traffic
 from tillwatch.operators.versions import with_adjacent_versions
 from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS
@@ -185,16 +185,6 @@ def _verdicts(runs: DataFrame, shares: DataFrame, traffic: Traffic, sign: str =
     )
 
 
-def _ranked(runs: DataFrame, slices: Slices) -> DataFrame:
-    """Add ``rank``: how many of the rows of the ``base`` up to this one are ``in_base``."""
-    timed = runs.selectExpr("*", f"{epoch_seconds('trans_date')} AS second")
-    sliced = timed.withColumn("slice", slices.number(["second", "trans_id"]))
-    sizes = sliced.groupBy("base", "slice").agg(*exprs("count_if(in_base) AS size"))
-    earlier = sizes.selectExpr("base", "slice", "sum(size) OVER (PARTITION BY base ORDER BY slice) - size AS earlier")
-    rank = "earlier + count_if(in_base) OVER (PARTITION BY base, slice ORDER BY second, trans_id) AS rank"
-    return sliced.join(earlier, ["base", "slice"]).selectExpr(*runs.columns, rank)
-
-
 def _with_corrections(runs: DataFrame, slices: Slices) -> DataFrame:
     """``_with_ends`` for the base sequences and the clients' own rows, with a ``sign``.
 
@@ -202,7 +192,8 @@ def _with_corrections(runs: DataFrame, slices: Slices) -> DataFrame:
     client: taken back as the base has judged it, and added as it stands in the client's sequence. Judging
     them takes two more base rows before and one more after.
     """
-    ranked = materialize(_ranked(runs.where("base IS NOT NULL"), slices))
+    ranked = with_run_numbers(runs.where("base IS NOT NULL"), "base", _ORDER, "in_base", slices)
+    ranked = materialize(ranked.withColumnRenamed("run_no", "rank"))
     base = materialize(_with_ends(ranked.where("in_base"), slices, keep_lone="true"))
     around = ranked.where("NOT in_base").selectExpr("*", "explode(sequence(-2, 3)) AS step")
     wanted = around.groupBy("base", "sequence", *exprs("rank + step AS rank"))

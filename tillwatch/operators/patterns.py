@@ -13,7 +13,15 @@ from tillwatch.functions.dates import DAY, HOUR, MINUTE, epoch_seconds, seconds_
 from tillwatch.functions.money import REJECTED, SUCCEEDED
 from tillwatch.operators.joins import is_among
 from tillwatch.operators.rules import AmountProbe, client_sequences
-from tillwatch.operators.sequences import Slices, block_of, in_blocks, sum_until, trailing_sum, without_copies
+from tillwatch.operators.sequences import (
+    Slices,
+    block_of,
+    in_blocks,
+    sum_until,
+    trailing_sum,
+    with_run_numbers,
+    without_copies,
+)
 from tillwatch.session import materialize
 
 _SECOND = f"{epoch_seconds('trans_date')} AS second"
@@ -27,19 +35,19 @@ def longest_probes(rows: DataFrame, rule: AmountProbe, slices: Slices) -> DataFr
         gap = seconds_between(f"{earlier}trans_date", f"{later}trans_date")
         return f"{earlier}{REJECTED} AND {later}amt {below} {earlier}amt AND {gap} < {rule.seconds}"
 
-    links = (
+    links = materialize(
         client_sequences(rows, slices, before=2, within=2 * rule.seconds)
         .where(f"{linked('prev1_', '')} AND ({REJECTED} OR {SUCCEEDED})")
-        .selectExpr("*", _SECOND, f"({linked('prev2_', 'prev1_')}) IS NOT TRUE AS opens_chain")
+        .selectExpr("*", f"({linked('prev2_', 'prev1_')}) IS NOT TRUE AS opens_chain")
     )
-    in_order = "PARTITION BY client_id, block ORDER BY trans_date, trans_id"
-    success = f"IF({SUCCEEDED} AND is_own, struct(trans_date, trans_id, amt), NULL)"
+    numbered = with_run_numbers(links, "client_id", ["trans_date", "trans_id"], "opens_chain", slices)
+    # Only a rejection is linked onwards, so a chain has at most one success.
+    successes = numbered.where(SUCCEEDED)
+    successes = successes.selectExpr("client_id", "run_no", "struct(trans_date, trans_id, amt) AS success")
     chains = (
-        in_blocks(links, ["client_id"], "second", rule.seconds, rule.seconds)
-        .selectExpr("*", f"count_if(opens_chain) OVER ({in_order}) AS chain")
-        .selectExpr("*", f"max({success}) OVER (PARTITION BY client_id, block, chain) AS success")
+        numbered.join(successes, ["client_id", "run_no"])
         .where(f"{seconds_between('prev1_trans_date', 'success.trans_date')} < {rule.seconds}")
-        .groupBy("client_id", "block", "chain", "success")
+        .groupBy("client_id", "run_no", "success")
         .agg(
             *exprs(
                 "count(1) + 1 AS chain_length",

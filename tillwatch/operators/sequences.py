@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import exprs, named
-from tillwatch.functions.dates import DAY, epoch_seconds, time_slice
+from tillwatch.functions.dates import DAY, epoch_seconds
 
 # What one task sorts without effort.
 _ROWS_PER_TASK = 4_000_000
@@ -175,18 +175,19 @@ def without_copies(blocks: DataFrame, keys: Sequence[str], order: Sequence[str],
     return blocks.selectExpr("*", f"NOT ({is_copy}) AND ({condition}) AS _stays").where("_stays").drop("_stays")
 
 
-def with_run_numbers(rows: DataFrame, key: str, time: str, starts_run: str, slice_seconds: int) -> DataFrame:
-    """Add ``run_no``: how many of the key's rows up to this one have ``starts_run`` set.
+def with_run_numbers(rows: DataFrame, key: str, order: Sequence[str], starts_run: str, slices: Slices) -> DataFrame:
+    """Add ``run_no``: how many of the key's rows up to this one, ties included, have ``starts_run`` set.
 
-    Keys are never null and a key's times are distinct. ``rows`` is read twice.
+    Keys are never null, and the ``order`` starts with a time in whole seconds. ``rows`` is read twice.
     """
-    sliced = rows.selectExpr("*", f"{time_slice(time, slice_seconds)} AS _slice")
+    timed, order = rows.selectExpr("*", f"{epoch_seconds(order[0])} AS _second"), ["_second", *order[1:]]
+    sliced = timed.withColumn("_slice", slices.number(order))
     earlier = (
         sliced.groupBy(key, "_slice")
         .agg(*exprs(f"count_if({starts_run}) AS runs"))
         .selectExpr(key, "_slice", f"sum(runs) OVER (PARTITION BY {key} ORDER BY _slice) - runs AS _earlier")
     )
-    in_slice = f"count_if({starts_run}) OVER (PARTITION BY {key}, _slice ORDER BY {time})"
+    in_slice = f"count_if({starts_run}) OVER (PARTITION BY {key}, _slice ORDER BY {', '.join(order)})"
     return sliced.join(earlier, [key, "_slice"]).selectExpr(*rows.columns, f"_earlier + {in_slice} AS run_no")
 
 

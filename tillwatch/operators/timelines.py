@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import OPEN_END, day_of, literal
 from tillwatch.operators.joins import HotKeys, join_lookup
-from tillwatch.session import materialize
+from tillwatch.session import discard, materialize
 
 START_DAY = day_of("effective_from_dt")
 
@@ -100,7 +100,9 @@ def timeline(history: DataFrame, key: str, link: str, attributes: Sequence[str],
     spans = _in_turns(versions, period)
     if (period.last - period.first).days > LONG_CHAIN:
         long_chains = materialize(versions.groupBy("link").count().where(f"count > {LONG_CHAIN}").select("link"))
-        if not long_chains.isEmpty():
+        if long_chains.isEmpty():
+            discard(long_chains)
+        else:
             short, long = (join_lookup(versions, long_chains, "link", how) for how in ("left_anti", "left_semi"))
             spans = _in_turns(short, period).unionByName(_by_blocks(materialize(long), period))
     return spans.selectExpr(f"link AS {link}", "from_day", "to_day", "state.*")

@@ -105,7 +105,7 @@ def compact(history: DataFrame, dimension: Dimension) -> DataFrame:
     chained = with_adjacent_versions(versions, [key], ["state", "effective_to_dt"], before=1)
     continues = f"state <=> prev1_state AND {START_DAY} <= prev1_effective_to_dt + 1"
     return (
-        with_run_numbers(chained, key, "effective_from_dt", f"NOT ({continues})", DAY)
+        with_run_numbers(chained, key, ["effective_from_dt"], f"NOT ({continues})", Slices(DAY))
         .groupBy(key, "run_no", "state")
         .agg(
             *exprs(

@@ -10,7 +10,7 @@ from tillwatch.operators.patterns import card_activity
 from tillwatch.operators.rules import seconds_since
 from tillwatch.operators.sequences import with_neighbours
 from tillwatch.plans.ledger import Ledger
-from tillwatch.session import small_frame
+from tillwatch.session import materialize
 
 # The operation types that move money, with the turnover column of each.
 _TURNOVER = {"PAYMENT": "paid", "WITHDRAW": "withdrawn", "DEPOSIT": "deposited"}
@@ -19,6 +19,7 @@ _TURNOVER = {"PAYMENT": "paid", "WITHDRAW": "withdrawn", "DEPOSIT": "deposited"}
 _HLL_LOG_REGISTERS = 13
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
+_PARTITIONS_PER_SKETCH = 2000
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,16 +110,18 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """The cards and terminals that hold at least ``share`` of all stored rows.
 
-    A frequent-items sketch names at most ``2 / share`` candidates of each kind and misses no heavy
-    one. Only those are then counted, so the many light keys are never shuffled.
+    A key that is heavy overall is heavy in at least one group of the input's partitions. There a
+    frequent-items sketch names it among ``2 / share`` candidates of its kind. Only the candidates are then
+    counted, so the many light keys are never shuffled, and no task merges the sketches of all partitions.
     """
     rows = Ledger(spark, data_dir).rows("card_num", "terminal")
-    [(cards, terminals)] = rows.freqItems(["card_num", "terminal"], share / 2).collect()
-    named = [("CARD", card) for card in cards] + [("TERMINAL", terminal) for terminal in terminals]
-    candidates = small_frame(spark, named, "node_kind string, node_id string")
+    nodes = rows.selectExpr("stack(2, 'CARD', card_num, 'TERMINAL', terminal) AS (node_kind, node_id)").dropna()
+    groups = nodes.selectExpr("*", f"spark_partition_id() DIV {_PARTITIONS_PER_SKETCH} AS part")
+    top = f"approx_top_k(node_id, {round(2 / share)}, {round(20 / share)}) AS top"
+    sketches = groups.groupBy("node_kind", "part").agg(*exprs(top))
+    candidates = materialize(sketches.selectExpr("node_kind", "explode(top.item) AS node_id").distinct())
     return (
-        rows.selectExpr("stack(2, 'CARD', card_num, 'TERMINAL', terminal) AS (node_kind, node_id)")
-        .join(candidates, candidates.columns, "left_semi")
+        nodes.join(candidates, candidates.columns, "left_semi")
         .groupBy(*candidates.columns)
         .agg(*exprs("count(1) AS est_rows"))
         .where(f"est_rows >= {share} * {rows.count()}")

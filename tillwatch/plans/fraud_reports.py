@@ -15,7 +15,7 @@ from tillwatch.sources.export import read_csv_export
 from tillwatch.sources.tables import open_tables
 from tillwatch.sources.transaction_files import valid_lines
 from tillwatch.warehouse.facts import held_ids, new_transactions
-from tillwatch.warehouse.mart import export_mart, rebuild_report
+from tillwatch.warehouse.mart import export_mart, restate_days
 
 
 def fraud_report_as_of(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
@@ -96,7 +96,7 @@ def fraud_mart_backfill(spark: SparkSession, data_dir: str, work_dir: str | None
     warehouse = Workspace(spark, data_dir, work_dir).continuing(*CORE_TABLES)
     warehouse.replace(MART, ledger.report())
     warehouse.publish()
-    rebuild_report(warehouse, ledger.period.last)
+    restate_days(warehouse, ledger.period.last, Rules())
     warehouse.publish()
     return (
         warehouse.read(MART)
