@@ -5,8 +5,10 @@ from datetime import date
 from tests.support.odd_bank import HEADER
 from tests.support.tables import at, write_tables
 from tillwatch.cli import jobs, main
-from tillwatch.operators.rules import AmountProbe, Rules, TwoCities
+from tillwatch.operators.rules import EVENT_TYPES, AmountProbe, Rules, TwoCities
 from tillwatch.plans import daily
+from tillwatch.schemas import TRANSACTIONS
+from tillwatch.warehouse.store import Warehouse
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -45,3 +47,21 @@ def test_set_up_load_browse_export_and_reset(spark, tmp_path, capsys):
     assert len(list((tmp_path / "sheets").glob("*.xlsx"))) == 1
     main(["reset", root])
     assert "CONTRACT" not in shown("sql", root, "SELECT * FROM fraud_mart")
+
+
+def test_take_over_vet_describe_and_retire(spark, tmp_path, capsys):
+    root, days = str(tmp_path), ["2024-02-01", "2024-02-20"]
+    given = write_tables(tmp_path / "bank", dwh_transactions=[(day, at(day), *[None] * 5) for day in days])
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/transactions_01032024.txt").write_text(f"{HEADER}\n71;2024-03-01 09:00:00;5,5;C1;;;\n")
+    (tmp_path / "landing/transactions_01032024.csv").touch()
+
+    main(["init", root, "--take-over", given])
+    assert Warehouse(spark, f"{root}/warehouse").parts(TRANSACTIONS) == days
+    main(["vet", root])
+    assert "EMPTY" in capsys.readouterr().out and (tmp_path / "quarantine/transactions_01032024.csv").exists()
+    main(["run", root, "--day", "2024-03-01", "--snapshots", given, "--describe"])
+    [exported] = tmp_path.glob("export/fraud_mart/2024-03-02_*/*.csv")
+    assert EVENT_TYPES["CONTRACT"] in exported.read_text(encoding="utf-8")
+    main(["retire", root, "--before", "2024-02-15"])
+    assert Warehouse(spark, f"{root}/warehouse").parts(TRANSACTIONS) == ["2024-02-20", "2024-03-01"]

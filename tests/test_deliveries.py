@@ -32,6 +32,7 @@ from tillwatch.sources.landing import TERMINAL_FEED, Landing
 from tillwatch.sources.operational import Database
 from tillwatch.sources.sheets import read_sheets, sheet_fault
 from tillwatch.streaming.feeds import Sink
+from tillwatch.streaming.live_mart import start_fraud_mart
 from tillwatch.streaming.loads import start_transactions_ingest
 from tillwatch.warehouse.store import Warehouse
 
@@ -188,6 +189,15 @@ def test_a_streamed_fraud_is_in_the_mart_once_after_its_daily_run(spark, site):
     assert daily.pending_days(spark, site.locations, NoSource()) == []
 
 
+def test_the_live_mart_takes_up_the_days_that_the_ingest_has_noted(spark, site):
+    start_fraud_mart(spark, site.locations, NoSource).awaitTermination()
+    site.land_transactions("transactions_01032024.txt", "streamed;2024-02-29 09:00:00;5;unknown;;;")
+    ingest(site).awaitTermination()
+    start_fraud_mart(spark, site.locations, NoSource).awaitTermination()
+    assert site.stored(MART, "trans_id", "report_dt") == [("streamed", MARCH_1)]
+    assert daily.pending_days(spark, site.locations, NoSource()) == []
+
+
 def test_two_days_from_the_database_with_inserts_updates_and_deletes(spark, site):
     """The database is in-memory Derby inside the JVM."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
