@@ -67,6 +67,18 @@ def test_only_contaminated_rows_go_even_where_ids_are_shared_or_null(spark):
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(rows)
 
 
+@pytest.mark.parametrize("portion_bytes", [10**6, 10])
+def test_kept_rows_come_back_with_columns_of_any_type(spark, portion_bytes):
+    # The last value is a string that is corrupted on purpose.
+    values = ["NULL", "map('a', array(1.5))", "TIMESTAMP '2024-03-10 12:00:00'", "TIMESTAMP_NTZ '5999-12-31 00:00:00'"]
+    values += ["INTERVAL 3 DAYS", "X'00FF'", "CAST(X'61FF' AS STRING)"]
+    docs = documents(spark, ["clean", "a secret answer"]).selectExpr("*", *values)
+    kept = drop_contaminated(docs, benchmark(spark, [(0, "secret answer")]), portion_bytes=portion_bytes)
+    assert kept.dtypes == docs.dtypes
+    as_bytes = "CAST(CAST(struct(*) AS STRING) AS BINARY)"
+    assert kept.selectExpr(as_bytes).collect() == docs.where("doc_id = 0").selectExpr(as_bytes).collect()
+
+
 def test_the_job_matches_sql(spark, data_root):
     folder = str(data_root / "sf0.001")
     result = benchmark_contamination(spark, folder)

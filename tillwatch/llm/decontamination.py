@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import lists, ranges, row_hashes, run_starts
 from tillwatch.llm.columns import Keep, Source, column, pack, unpack, utf8
-from tillwatch.llm.selection import matching, row_key
 from tillwatch.llm.texts import map_texts, split_words
 from tillwatch.operators.joins import join_lookup
 from tillwatch.session import materialize, union_all
@@ -84,13 +83,13 @@ def find_contamination(
     return unpack(found.selectExpr("kept", "n_words", n_hit, "spans", item_ids))
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, doc_id: Source = "doc_id", text: Source = "text", **options: Source | int
-) -> DataFrame:
-    """The rows, unchanged, in which ``find_contamination`` with those ``options`` finds nothing."""
-    key = row_key(doc_id, text)
-    found = find_contamination(docs, benchmark, text, [key], **options)
-    return matching(docs, key, found.where("n_hit > 0"), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: Source | int) -> DataFrame:
+    """The rows, unchanged, in which ``find_contamination`` with those ``options`` finds nothing.
+
+    Whole rows pass through the search, so however many of them go, no second scan or join is needed.
+    """
+    found = find_contamination(docs, benchmark, keep=[F.struct("*").alias("doc")], **options)
+    return found.where("n_hit = 0").select("doc.*")
 
 
 def _with_later_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
