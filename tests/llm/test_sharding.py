@@ -41,6 +41,13 @@ def test_copies_that_outweigh_a_shard_are_spread(spark, tmp_path):
     assert_gapless(rows, "position")
 
 
+def test_a_text_longer_than_a_share_stays_whole_and_the_rest_is_level(spark, tmp_path):
+    rows = by_id(assign_shards(documents(spark, ["é" * 1_000_000, *TEXTS]), str(tmp_path), 5))
+    assert [row.size for row in rows[:3]] == [2_000_008, 8, 8]
+    *others, largest = sorted(shard_bytes(rows))
+    assert largest < 2_002_000 and len(others) == 4 and max(others) < 1.02 * min(others)
+
+
 def test_rebalancing_edits_the_map_and_moves_little(spark, tmp_path):
     folder = str(tmp_path / "map")
     first = by_id(assign_shards(documents(spark, TEXTS), folder, 8))

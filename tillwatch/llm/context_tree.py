@@ -58,6 +58,7 @@ def score_texts(
 
     A null text is an empty one, which has only its end. A null ``learn_from`` is false. Repeated rows
     are learned as often as they occur. With nothing to learn from, every byte costs eight bits.
+    An empty table gives no rows. Other columns are ignored, and a kept one yields to a result of its name.
     """
     if not 1 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 1 to {MAX_DEPTH}")

@@ -56,6 +56,7 @@ def find_contamination(
 
     A null text has no words. Repeated items count once. An item with a null id marks words but is not
     listed. About ``portion_bytes`` of the benchmark are broadcast at a time, which changes no result.
+    An empty table gives no rows. Other columns are ignored, and a kept one yields to a result of its name.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -65,10 +65,10 @@ class Hyperplanes:
     def sized_for(vectors: int, threshold: float, recall: float, seed: int) -> "Hyperplanes":
         """Enough bits to keep buckets small, and enough tables to find a pair at the threshold with that chance."""
         bits = max(math.ceil(math.log2(max(vectors, 1) / _VECTORS_PER_BUCKET)), 4)
-        parts = math.acos(threshold) / math.pi
-        tables = math.ceil(math.log((1 - recall) * (1 - _SKETCH_MISSES)) / math.log1p(-((1 - parts) ** bits)))
+        split = math.acos(threshold) / math.pi
+        tables = math.ceil(math.log((1 - recall) * (1 - _SKETCH_MISSES)) / math.log1p(-((1 - split) ** bits)))
         distances = range(_SKETCH_BITS, -1, -1)
-        chances = [math.comb(_SKETCH_BITS, n) * parts**n * (1 - parts) ** (_SKETCH_BITS - n) for n in distances]
+        chances = [math.comb(_SKETCH_BITS, n) * split**n * (1 - split) ** (_SKETCH_BITS - n) for n in distances]
         distance = distances[np.searchsorted(np.cumsum(chances), (1 - recall) * _SKETCH_MISSES)]
         return Hyperplanes(tables, bits, distance, seed)
 
@@ -105,6 +105,7 @@ def find_similar_vectors(
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     vectors of different lengths do not link. Repeated rows link with each other. Null ids link too,
     but name a component only if it has no other.
+    An empty table gives no rows. Other columns are ignored, and a kept one yields to a result of its name.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall lie strictly between 0 and 1")

@@ -37,7 +37,9 @@ def identify_languages(
       ``false_rejects`` of that language's labelled texts.
 
     The models are fitted on a sample of about ``max_training_bytes``, in which repeated texts count
-    once. The limits come from all other labelled rows; a language without any rejects nothing.
+    once; a text longer than that is judged but not learned from. The limits come from all other
+    labelled rows; a language without any rejects nothing.
+    An empty table gives no rows. Other columns are ignored, and a kept one yields to a result of its name.
     """
     texts = pack(docs, keep, text=utf8(text), label=column(label).cast("string"))
     labels, levels, was_fitted = fit_char_models(texts.where("length(text) > 0"), order, kneser_ney, max_training_bytes)

@@ -35,7 +35,8 @@ def encode_texts(docs: DataFrame, model_path: str, text: Source = "text", keep:
     ``round_trip`` tells whether decoding them gives the text back. It does not where the model loses
     something: its own sign for a space, an unknown character without byte fallback, or extra spaces.
     A null or empty text has no pieces, and bytes that are no UTF-8 are read as U+FFFD. Of equally good
-    paths, the one with the longer last piece wins.
+    paths, the one with the longer last piece wins. Repeated rows are each encoded.
+    An empty table gives no rows. Other columns are ignored, and a kept one yields to a result of its name.
     """
     model = _broadcast_model(docs.sparkSession, model_path)
 

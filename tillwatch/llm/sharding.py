@@ -58,6 +58,7 @@ def assign_shards(
 
     A null text is an empty one, a null id is an id like any other, and repeated rows take adjoining
     positions. A text is never cut, so one longer than a shard's share leaves that shard larger.
+    An empty table gives no rows. Other columns are ignored, and a kept one yields to a result of its name.
     """
     if not 1 <= shards <= slots:
         raise ValueError("there must be at least one shard, and at least as many slots")

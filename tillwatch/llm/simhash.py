@@ -54,7 +54,9 @@ def find_near_duplicates(
     differ in at most ``max_distance`` bits. ``root`` is the least fingerprint of the component.
 
     A text of fewer words is one shingle. A null text, or one without words, has the fingerprint zero
-    and links like any other. Null ids link too, but name a component only if it has no other.
+    and links like any other. Repeated rows all stay, in one component. Null ids link too, but name a
+    component only if it has no other.
+    An empty table gives no rows. Other columns are ignored, and a kept one yields to a result of its name.
     """
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"a shingle needs a word, and the distance is from 0 to {MAX_DISTANCE}")

@@ -37,7 +37,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: Source = "text", ke
     """``n_bytes`` and ``n_tokens`` of every whole text, by the byte-level BPE in a ``tokenizer.json`` file.
 
     No tokens are added and none cut off. The string of a special token counts as that one token.
-    A null or empty text has none. A word of n bytes takes n log n steps, however long it is.
+    Of pairs of equal rank the leftmost merges first, and repeated rows are each counted.
+    A null or empty text has no tokens. A word of n bytes takes n log n steps, however long it is.
+    An empty table gives no rows. Other columns are ignored, and a kept one yields to a result of its name.
     """
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(Files(spark).read_bytes(tokenizer_path)))

@@ -55,6 +55,7 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
     Repeated rows stay, and so repeat their ids; results follow the first call with their id. Null is a
     conversation like any other, texts of any length stay whole, and other columns are ignored.
+    An empty log gives no rows.
     """
     content = F.xxhash64("role", "text", "tool_calls", "tool_call_id")
     log = log.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id", content.alias("message"))

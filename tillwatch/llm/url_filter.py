@@ -55,6 +55,7 @@ def judge_urls(
     rules' verdicts. They are fitted on a sample of about ``max_training_bytes`` of distinct URLs and
     calibrated on all other labelled rows, both verdicts weighing alike. Without examples of both, the
     probability is one half. A null URL, or one without ``://``, has an empty host and path.
+    An empty table gives no rows. Other columns are ignored, and a kept one yields to a result of its name.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict is {ALLOW} or {BLOCK}")
