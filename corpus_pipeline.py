@@ -1,7 +1,8 @@
 """From raw documents to piece ids: known languages only, no near-duplicates, no benchmark passages.
 
 Each stage takes the session, all the documents that the stage before it kept, and the folder of the
-tables. All but the last return those rows unchanged, whatever other columns they have.
+tables. All but the last return those rows unchanged, whatever other columns they have. Texts of any
+length are judged whole, repeated rows share one fate until one is chosen, and no documents give none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
