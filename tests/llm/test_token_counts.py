@@ -1,13 +1,14 @@
 import os
 import random
+import re
 from pathlib import Path
 
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored
 from tillwatch.llm.jobs import BYTE_TOKENIZER, token_counts, tokenizer_file
-from tillwatch.llm.token_counts import count_tokens, read_tokenizer
+from tillwatch.llm.token_counts import count_tokens, read_tokenizer, word_pattern
 
 
 def library_counts(texts) -> list[int]:
@@ -26,6 +27,19 @@ def test_counts_equal_the_library_on_awkward_texts(spark):
     assert [row.n_bytes for row in rows] == [len((text or "").encode()) for text in texts]
 
 
+def test_all_of_unicode_is_split_as_the_library_splits_it():
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    expected = [span for _, span in pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+    assert [word.span() for word in re.finditer(word_pattern(), text)] == expected
+
+
+def test_counts_equal_the_library_on_recently_assigned_characters(spark):
+    # Letters and digits that came with Unicode 15.1, 16 and 17. Only after those does 's stay one word.
+    texts = [f"{chr(code)}'s" for code in (0x2EBF0, 0x1C89, 0x10D40, 0x088F, 0x11DE0, 0x323B0)]
+    rows = by_id(count_tokens(documents(spark, texts), tokenizer_file(BYTE_TOKENIZER)))
+    assert [row.n_tokens for row in rows] == library_counts(texts)
+
+
 def test_the_job_equals_the_library(spark, sample_dir):
     expected = library_counts([doc["text"] for doc in stored(sample_dir, "documents")])
     rows = by_id(token_counts(spark, sample_dir))

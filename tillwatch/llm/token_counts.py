@@ -6,23 +6,25 @@ The job has no shuffle: each task remembers the counts of a bounded number of wo
 """
 
 import json
+import re
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, decoders
 
-from tillwatch.llm.arrays import slice_sums
+from tillwatch.llm.arrays import run_starts, slice_sums
 from tillwatch.llm.columns import Keep, Source, pack, unpack, utf8
 from tillwatch.llm.texts import SPACE, WHITESPACE, BlockWork, byte_strings, flat_bytes, map_texts, per_distinct
 from tillwatch.sources.files import Files
 
-# How byte-level tokenizers split a text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level tokenizers split a text into words, and the classes of letters, numbers and white space in it.
+_WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 
 # The first bytes of all Unicode white space in UTF-8.
 _SPACE_STARTS = WHITESPACE + b"\xc2\xe1\xe2\xe3"
@@ -43,11 +45,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: Source = "text", ke
     """
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(Files(spark).read_bytes(tokenizer_path)))
+    pattern = word_pattern()
 
     def start() -> BlockWork:
         merges, specials = tokenizer.value
-        words_of = regex.compile(WORD_PATTERN).findall
-        between_specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)").split
+        words_of = re.compile(pattern).findall
+        between_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
         starts_word = ~np.isin(np.arange(256), [*_SPACE_STARTS, *(special.encode()[0] for special in specials)])
 
         @lru_cache(_REMEMBERED_WORDS)
@@ -73,6 +76,22 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: Source = "text", ke
     return unpack(map_texts(texts, "n_bytes bigint, n_tokens bigint", start, block_bytes=8 << 20))
 
 
+@cache
+def word_pattern() -> str:
+    """The pattern of a word, with its classes spelt out from the Unicode tables of the ``tokenizers`` package.
+
+    Every version of Unicode adds letters, so any other tables would split some texts differently.
+    """
+    characters = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+
+    def ranges_of(kind: str) -> str:
+        members = decoders.Replace(Regex(f"[^{kind}]+"), "").decode([characters])
+        starts = run_starts(np.frombuffer(members.encode("utf-32-le"), "<u4") - np.arange(len(members)))
+        return "".join(f"{members[first]}-{members[end - 1]}" for first, end in pairwise([*starts, len(members)]))
+
+    return _WORD_PATTERN.format(**{name: ranges_of(kind) for name, kind in _CLASSES.items()})
+
+
 def _sure_cuts(data: np.ndarray, bounds: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Places where a word starts whatever came before: at a text, or at a space before a byte that ``starts_word``.
 
