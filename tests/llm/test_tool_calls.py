@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwatch.llm.json_schemas import violations
+from tillwatch.llm.numbering import ROWS_FOR_ONE_TASK
 from tillwatch.llm.tool_calls import LOG_SCHEMA, link_tool_calls
 from tillwatch.session import small_frame
 
@@ -103,9 +104,28 @@ def test_a_long_conversation_that_reuses_one_id_stays_linear(spark):
     log = [row for turn in range(0, 3000, 2) for row in (asks(turn, call("same")), answers(turn + 1, "same"))]
     rows = linked(spark, *log, (1, 3000, "user", "long " * 400_000, None, None))
     assert [row.position for row in rows] == list(range(4501))
+    assert [row.kind for row in rows[:-1]] == ["message", "call", "result"] * 1500
     assert json.loads(rows[-1].json)["content"] == "long " * 400_000
 
 
+def test_no_repeated_result_comes_before_its_call(spark):
+    rows = linked(spark, *(answers(turn, "a") for turn in (None, 0, 1, 2, 4)), asks(2, call("a")), asks(3))
+    assert [(row.kind, row.turn) for row in rows] == [
+        ("message", 2),
+        ("call", 2),
+        *(("result", turn) for turn in (None, 0, 1, 2)),
+        ("message", 3),
+        ("result", 4),
+    ]
+
+
+def test_copies_of_one_exchange_that_are_too_many_for_a_task_keep_their_order(spark):
+    copies = ROWS_FOR_ONE_TASK // 2
+    rows = linked(spark, *[asks(0, call("a"), conv=None), answers(1, "a", conv=None)] * copies, asks(0))
+    assert [row.position for row in rows] == [*range(3 * copies), 0]
+    assert [row.kind for row in rows[:-1]] == ["message"] * copies + ["call"] * copies + ["result"] * copies
+
+
 def test_an_empty_log_and_clashing_columns(spark):
     assert linked(spark) == []
     log = small_frame(spark, [asks(0, call("a")), answers(1, "a")], LOG_SCHEMA)

@@ -1,18 +1,56 @@
 """Numbering the rows of groups that are too large for one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.session import materialize, shuffle_tasks
+
+# One task sorts so many rows sooner than they could be spread.
+ROWS_FOR_ONE_TASK = 10_000
+
 
 def with_position(rows: DataFrame, group: str, section: Column, *order: str | Column) -> DataFrame:
     """Add ``position``, gapless from 0 within each ``group``, by ``section`` and then by ``order``.
 
     Each section is sorted by itself and shifted by the sizes of those before it, so only a group's
-    section sizes ever meet in one task. Null is a group and a section like any other, and sorts first.
+    section sizes ever meet in one task. A section that holds more than a task's share of all rows is
+    sorted by many, even if its rows are all equal. Null is a group and a section like any other, and sorts first.
     """
+    names = [*rows.columns, "position"]
     rows = rows.withColumn("section", F.struct(F.col(group).alias("of"), section.alias("number")))
-    up_to_here = F.sum("count").over(Window.partitionBy("section.of").orderBy("section.number"))
-    shifts = rows.groupBy("section").count().select("section", (up_to_here - F.col("count")).alias("shift"))
-    ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy("section").orderBy(*order)))
-    shifted = ranked.join(shifts, "section").withColumn("position", F.col("shift") + F.col("position") - 1)
-    return shifted.drop("section", "shift")
+    sizes = materialize(rows.groupBy("section").count().withColumn("shift", _before("section.of", "section.number")))
+    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    share = max(total / shuffle_tasks(rows), ROWS_FOR_ONE_TASK)
+    if largest <= share:
+        return _by_sections(rows, sizes, order).select(*names)
+    # There are fewer such sections than tasks.
+    crowded = sizes.where(F.col("count") > share).drop("count").hint("broadcast")
+    others = _by_sections(rows.join(crowded, "section", "left_anti"), sizes, order)
+    return others.select(*names).union(_by_ranges(rows.join(crowded, "section"), order).select(*names))
+
+
+def _before(within: str, by: str) -> Column:
+    """The sum of ``count`` over the earlier rows."""
+    return F.sum("count").over(Window.partitionBy(within).orderBy(by)) - F.col("count")
+
+
+def _by_sections(rows: DataFrame, sizes: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("section").orderBy(*order)))
+    return ranked.join(sizes, "section").withColumn("position", F.expr("shift + rank - 1"))
+
+
+def _by_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Cut the sorted rows into a ``piece`` per task. A number for each ``row`` lets a cut fall among equal ones.
+
+    The numbers are stored before they are used, so a task that runs again cannot change them.
+    """
+    keys = ["section", *order, "row"]
+    numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    ranged = numbered.repartitionByRange(shuffle_tasks(rows), *keys).sortWithinPartitions(*keys)
+    ranged = materialize(ranged.withColumns({"row": F.monotonically_increasing_id(), "piece": F.spark_partition_id()}))
+    parts = ranged.groupBy("section", "piece").agg(F.count("*").alias("count"), F.min("row").alias("first_row"))
+    # Each part begins a section or a piece, so there are fewer than two per task.
+    parts = parts.withColumn("earlier", _before("section", "piece")).hint("broadcast")
+    return ranged.join(parts, ["section", "piece"]).withColumn("position", F.expr("shift + earlier + row - first_row"))

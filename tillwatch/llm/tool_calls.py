@@ -53,8 +53,9 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
       ``malformed_arguments`` (null or not JSON; kept as a string), or what the schema finds;
     - a result: ``orphan`` (stays at its turn), ``repeated_result`` or ``before_call``.
 
-    Repeated rows stay, and so repeat their ids; results follow the first call with their id. Null is a
-    conversation like any other, texts of any length stay whole, and other columns are ignored.
+    Repeated rows stay, and so repeat their ids. The results of the first turn that answers an id follow
+    its first call. Later ones stay at their turns, so a log that uses an id again and again keeps its order.
+    Null is a conversation like any other, texts of any length stay whole, and other columns are ignored.
     An empty log gives no rows.
     """
     content = F.xxhash64("role", "text", "tool_calls", "tool_call_id")
@@ -70,7 +71,9 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         ]
     )
     section = F.floor(F.col("place.turn") / _TURNS_PER_SECTION)
-    ordered = with_position(events, "conv_id", section, "place", "kind", "turn", "json")
+    # Only results can share a place without being equal.
+    answer = F.when(F.col("kind") == "result", F.xxhash64("json"))
+    ordered = with_position(events, "conv_id", section, "place", "kind", "turn", answer)
     return ordered.select("conv_id", "position", "turn", "kind", "call_id", "problems", "json")
 
 
@@ -104,10 +107,11 @@ def _results(log: DataFrame) -> DataFrame:
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per id that was called: its first call, how often it was called and answered, and its needs."""
-    uses = calls.select("link", "place").unionByName(results.select("link"), allowMissingColumns=True)
+    """One row per id that was called: when first and how often it was called and answered, and its needs."""
+    uses = union_all([calls.select("link", "place"), results.select("link", "turn")], pad=True)
     links = uses.where("link IS NOT NULL").groupBy("link").agg(
-        *exprs("min(place) AS first_call", "count(place) AS n_calls", "count_if(place IS NULL) AS n_results")
+        *exprs("min(place) AS first_call", "count(place) AS n_calls"),
+        *exprs("min(turn) AS first_answer", "count_if(place IS NULL) AS n_results"),
     )
     links = materialize(links.where("n_calls > 0"))
     needs = calls.where("link IS NOT NULL").selectExpr("*", "explode(earlier_ids) AS needed")
@@ -147,7 +151,8 @@ def _result_events(results: DataFrame) -> DataFrame:
         repeated_result=F.col("n_results") > 1,
         before_call=F.col("turn") < F.col("first_call.turn"),
     )
-    moved = results.withColumn("place", F.coalesce("first_call", "place"))
+    is_later = "turn > greatest(first_answer, first_call.turn)"
+    moved = results.withColumn("place", F.expr(f"IF({is_later}, place, coalesce(first_call, place))"))
     return _events(moved, "result", F.col("tool_call_id"), problems, content=F.col("text"))
 
 
