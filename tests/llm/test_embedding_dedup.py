@@ -54,6 +54,13 @@ def test_unusable_vectors_and_other_lengths_link_with_nothing(spark):
     assert [row[1:] for row in rows] == [(2, 0)] * 3 + [(0, number) for number in range(3, len(vectors))]
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_vectors_without_a_positive_component_are_usable_unless_zero(spark, kind):
+    vectors = [[-1.0, 0.0], [-2.0, -0.1], *[[-0.0, -0.0], [0.0, 0.0], [None, None], [-1.0, None]] * 2]
+    rows = by_id(find_similar_vectors(embeddings(spark, vectors, kind)))
+    assert [row.n_links for row in rows] == [1, 1] + [0] * 8
+
+
 def test_the_job_equals_brute_force(spark, sample_dir):
     rows = by_id(embedding_components(spark, sample_dir))
     assert [row[1:3] for row in rows] == brute_force([row["embedding"] for row in stored(sample_dir, "embeddings")])

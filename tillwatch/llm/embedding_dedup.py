@@ -4,6 +4,7 @@ In each of several tables, the signs of a vector against some random hyperplanes
 At first only a sketch of 256 signs goes to all those buckets. The vector itself follows just to the few
 in which its sketch meets a new close one, and is compared there by the exact cosine. Pairs never
 leave the task that compares them: it returns each vector's number of links and a spanning forest.
+Vectors are hashed where they lie and known by a digest from then on; only those to compare are stored.
 
 Three things keep a large group of copies from becoming quadratic or filling one task:
 
@@ -29,7 +30,7 @@ from tillwatch.llm.arrays import lists, run_starts, whole_groups
 from tillwatch.llm.columns import Keep, Source, column, pack, unpack
 from tillwatch.llm.components import component_ids, spanning_stars
 from tillwatch.llm.texts import byte_strings, flat_bytes
-from tillwatch.operators.joins import join_lookup
+from tillwatch.operators.joins import broadcast_if_few, join_lookup
 from tillwatch.session import materialize, union_all
 
 # Pivots are sought among so many vectors. They only save comparisons; every vector is hashed.
@@ -41,9 +42,11 @@ _SKETCH_BITS = 256
 # Of the pairs that may be missed, this share is left to the sketches and the rest to the tables.
 _SKETCH_MISSES = 0.1
 _VECTORS_PER_BUCKET = 128
+_HASHES = {"length": "bigint", "signatures": "array<bigint>", "sketch": "binary", "clique": "bigint"}
 
-_IS_USABLE = """exists(vector, x -> x != 0)
-    AND forall(vector, x -> x IS NOT NULL AND abs(x) < CAST('Infinity' AS DOUBLE))"""
+# ``array_contains`` gives null if a component is null, so that vector fails too.
+_IS_USABLE = """NOT array_contains(vector, float('NaN'))
+    AND greatest(array_max(vector), -array_min(vector)) NOT IN (0, double('Infinity'))"""
 
 # A block is numbered by its clique and its number within it. A bucket that is not crowded is one block.
 _OWN_BLOCK = """IF(parts IS NULL, 0L,
@@ -111,32 +114,52 @@ def find_similar_vectors(
         raise ValueError("threshold and recall lie strictly between 0 and 1")
     rows = pack(rows, keep, id=column(vec_id), vector=column(vector))
     digest = F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.size("vector"), "vector").alias("high"))
-    rows = rows.withColumn("digest", F.when(F.expr(_IS_USABLE), digest))
-    nodes = rows.where("digest IS NOT NULL").groupBy("digest").agg(
-        *exprs("first(vector) AS vector", "min(id) AS least_id", "count(1) AS copies")
-    )
-    # The numbers are stored before they are used, so a task that runs again cannot change them.
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    count = nodes.count()
+    vectors = rows.where(_IS_USABLE).select(digest.alias("digest"), "id", "vector")
+    rows = materialize(rows.select("kept", "id", F.when(F.expr(_IS_USABLE), digest).alias("digest")))
+    # An estimate will do: whatever number of bits it leads to, there are enough tables for the recall.
+    count = rows.select(F.approx_count_distinct("digest.low")).first()[0]
     planes = Hyperplanes.sized_for(count, threshold, recall, seed)
-    hashed = materialize(_hashed(nodes, planes, _pivots(nodes, count, threshold), threshold))
+    hashed = _nodes(_hashed(vectors, planes, _pivots(vectors, count, threshold), threshold))
+    nodes = hashed.select("node", "digest", "least_id", "copies")
 
     everywhere = hashed.selectExpr("*", f"sequence(0L, {planes.tables - 1}) AS tables")
     suspects = _per_tile(everywhere, ["sketch"], block_vectors, partial(_suspects, planes), ["node", "table"])
-    suspects = materialize(hashed.join(suspects.groupBy("node").agg(F.collect_set("table").alias("tables")), "node"))
+    suspects = materialize(suspects.groupBy("node").agg(F.collect_set("table").alias("tables")))
+    suspects = materialize(_with_vectors(suspects, hashed, vectors))
     verify = partial(_findings, planes, threshold)
     compared = _per_tile(suspects, ["vector", "copies"], block_vectors, verify, ["node", "links", "root"])
     findings = materialize(union_all([compared, _within_cliques(hashed)]))
-    components = component_ids(nodes.drop("vector"), findings.where("node != root").select("node", "root"))
+    components = component_ids(nodes, findings.where("node != root").select("node", "root"))
     found = findings.groupBy("node").agg(F.sum("links").alias("links"))
     results = components.join(found, "node", "left").selectExpr(
         "digest", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
     )
-    judged = join_lookup(rows.drop("vector"), results, "digest", "left")
+    judged = join_lookup(rows, results, "digest", "left")
     judged = judged.selectExpr("kept", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, id) AS component_id")
     return unpack(judged)
 
 
+def _nodes(hashed: DataFrame) -> DataFrame:
+    """One stored row per ``digest``, with a ``node`` number, the number of its ``copies`` and their ``least_id``."""
+    hashes = (F.first(name).alias(name) for name in _HASHES)
+    nodes = hashed.groupBy("digest").agg(*exprs("min(id) AS least_id", "count(1) AS copies"), *hashes)
+    # The numbers are stored before they are used, so a task that runs again cannot change them.
+    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _once(vectors: DataFrame) -> DataFrame:
+    """One ``vector`` per ``digest``. Copies are combined before they are shuffled."""
+    return vectors.groupBy("digest").agg(F.first("vector").alias("vector"))
+
+
+def _with_vectors(suspects: DataFrame, hashed: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Give the stored ``suspects`` their hashes and vectors. If they count few, no other vector is shuffled."""
+    count = suspects.count()
+    hashed = hashed.drop("sketch").join(broadcast_if_few(suspects.select("node"), count), "node", "left_semi")
+    vectors = _once(vectors).join(broadcast_if_few(hashed.select("digest"), count), "digest", "left_semi")
+    return suspects.join(hashed, "node").join(vectors, "digest").drop("digest", "least_id")
+
+
 def _units(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length as rows of norm one. Scaling first keeps the squares within range."""
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -158,9 +181,9 @@ def _clique_cosine(threshold: float) -> float:
     return math.sqrt((1 + threshold) / 2) + 1e-9
 
 
-def _pivots(nodes: DataFrame, count: int, threshold: float) -> list[np.ndarray]:
+def _pivots(vectors: DataFrame, count: int, threshold: float) -> list[np.ndarray]:
     """The centres of the tight groups that are large enough to show in a sample."""
-    drawn = nodes.where(F.pmod("digest.low", F.lit(max(count // PIVOT_SAMPLE, 1))) == 0)
+    drawn = _once(vectors.where(F.pmod("digest.low", F.lit(max(count // PIVOT_SAMPLE, 1))) == 0))
     sample = drawn.orderBy("digest").limit(PIVOT_SAMPLE).select("vector").toArrow()
     pivots = []
     for batch in sample.combine_chunks().to_batches():
@@ -175,8 +198,8 @@ def _pivots(nodes: DataFrame, count: int, threshold: float) -> list[np.ndarray]:
     return pivots
 
 
-def _hashed(nodes: DataFrame, planes: Hyperplanes, pivots: list[np.ndarray], threshold: float) -> DataFrame:
-    """Add each vector's ``signatures``, ``sketch`` and ``clique``: the first pivot it is near, counted from one."""
+def _hashed(vectors: DataFrame, planes: Hyperplanes, pivots: list[np.ndarray], threshold: float) -> DataFrame:
+    """Replace each vector by its ``_HASHES``. Its ``clique`` is the first pivot it is near, counted from one."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,13 +210,11 @@ def _hashed(nodes: DataFrame, planes: Hyperplanes, pivots: list[np.ndarray], thr
                 sketches = byte_strings(np.packbits(signs[:, :_SKETCH_BITS]), steps * _SKETCH_BITS // 8)
                 centres = np.array([pivot if len(pivot) == length else np.zeros(length) for pivot in [(), *pivots]])
                 cliques = (units @ centres.T >= _clique_cosine(threshold)).argmax(axis=1)
-                columns = [*alike.columns, signatures, sketches.cast(pa.binary()), cliques]
-                yield pa.record_batch(columns, [*alike.schema.names, "signatures", "sketch", "clique"])
+                found = [np.full(len(alike), length), signatures, sketches.cast(pa.binary()), cliques]
+                yield pa.record_batch([alike["digest"], alike["id"], *found], ["digest", "id", *_HASHES])
 
-    vectors = nodes.select("node", "copies", "vector")
-    ddl = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
-    hashed = vectors.mapInArrow(task, f"{ddl}, signatures array<bigint>, sketch binary, clique bigint")
-    return hashed.withColumn("length", F.size("vector"))
+    columns = [*vectors.select("digest", "id").dtypes, *_HASHES.items()]
+    return vectors.mapInArrow(task, ", ".join(f"{name} {kind}" for name, kind in columns))
 
 
 def _within_cliques(hashed: DataFrame) -> DataFrame:
