@@ -34,7 +34,7 @@ def test_all_of_unicode_is_split_as_the_library_splits_it():
 
 
 def test_counts_equal_the_library_on_recently_assigned_characters(spark):
-    # Letters and digits that came with Unicode 15.1, 16 and 17. Only after those does 's stay one word.
+    # Letters and digits that came with Unicode 15.1, 16 and 17. After an unknown one, 's falls apart.
     texts = [f"{chr(code)}'s" for code in (0x2EBF0, 0x1C89, 0x10D40, 0x088F, 0x11DE0, 0x323B0)]
     rows = by_id(count_tokens(documents(spark, texts), tokenizer_file(BYTE_TOKENIZER)))
     assert [row.n_tokens for row in rows] == library_counts(texts)
