@@ -37,7 +37,9 @@ def _before(within: str, by: str) -> Column:
 
 
 def _by_sections(rows: DataFrame, sizes: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("section").orderBy(*order)))
+    rank = F.row_number().over(Window.partitionBy("section").orderBy(*order))
+    # Left to itself, the window would work out the expressions of ``order`` first and shuffle them too.
+    ranked = rows.repartition("section").withColumn("rank", rank)
     return ranked.join(sizes, "section").withColumn("position", F.expr("shift + rank - 1"))
 
 

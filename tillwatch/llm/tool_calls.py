@@ -6,7 +6,8 @@ of the calls it ``depends_on``. A message with the role ``tool`` is the result o
 ``tool_call_id`` names. Ids hold within one conversation.
 
 No conversation is ever gathered in one place: every join is many-to-one on conversation and id, and
-positions are counted in sections of turns.
+positions are counted in sections of turns. Events are shuffled bare, as a ``name`` and a ``body``, and
+are validated and serialised once they are in order.
 """
 
 from collections.abc import Mapping
@@ -61,20 +62,20 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     content = F.xxhash64("role", "text", "tool_calls", "tool_call_id")
     log = log.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id", content.alias("message"))
     calls, results = _calls(log), _results(log)
-    links = materialize(_links(calls, results)).hint("shuffle_hash")
+    links = materialize(_links(calls, results))
+    faults = materialize(_faults(calls, links))
 
     events = union_all(
         [
             _message_events(log),
-            _call_events(join_lookup(calls, links, "link", "left"), tools),
-            _result_events(join_lookup(results, links, "link", "left")),
+            _call_events(join_lookup(calls, faults, "link", "left")),
+            _result_events(join_lookup(results, links.hint("shuffle_hash"), "link", "left")),
         ]
     )
     section = F.floor(F.col("place.turn") / _TURNS_PER_SECTION)
     # Only results can share a place without being equal.
-    answer = F.when(F.col("kind") == "result", F.xxhash64("json"))
-    ordered = with_position(events, "conv_id", section, "place", "kind", "turn", answer)
-    return ordered.select("conv_id", "position", "turn", "kind", "call_id", "problems", "json")
+    answer = F.when(F.col("kind") == "result", F.xxhash64("body"))
+    return _serialised(with_position(events, "conv_id", section, "place", "kind", "turn", answer), tools)
 
 
 def _link(call_id: str) -> str:
@@ -107,42 +108,40 @@ def _results(log: DataFrame) -> DataFrame:
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per id that was called: when first and how often it was called and answered, and its needs."""
+    """One row per id that was called: when first and how often it was called and answered."""
     uses = union_all([calls.select("link", "place"), results.select("link", "turn")], pad=True)
     links = uses.where("link IS NOT NULL").groupBy("link").agg(
         *exprs("min(place) AS first_call", "count(place) AS n_calls"),
         *exprs("min(turn) AS first_answer", "count_if(place IS NULL) AS n_results"),
     )
-    links = materialize(links.where("n_calls > 0"))
+    return links.where("n_calls > 0")
+
+
+def _faults(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per id that is repeated, unanswered or has an unmet need. A sound call needs nothing from its link."""
     needs = calls.where("link IS NOT NULL").selectExpr("*", "explode(earlier_ids) AS needed")
     needs = needs.selectExpr("link AS needy", "turn", f"{_link('needed')} AS link")
     needs = join_lookup(needs, links.hint("shuffle_hash"), "link", "left")
     unmet = needs.where("(first_call.turn < turn) IS NOT TRUE").selectExpr("needy AS link", "true AS is_unmet")
-    return links.join(unmet.distinct(), "link", "left")
+    misused = links.selectExpr("link", "n_calls > 1 AS is_repeated", "n_results = 0 AS is_unanswered")
+    faults = union_all([misused.where("is_repeated OR is_unanswered"), unmet], pad=True)
+    return faults.groupBy("link").agg(*(F.bool_or(fault).alias(fault) for fault in faults.drop("link").columns))
 
 
 def _message_events(log: DataFrame) -> DataFrame:
     messages = log.where("role IS DISTINCT FROM 'tool'").withColumn("place", F.expr(_place()))
-    return _events(messages, "message", F.lit(None), _named(), content=F.col("text"), role=F.col("role"))
+    return _events(messages, "message", _named(), name="role", body="text")
 
 
-def _call_events(calls: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    calls = calls.withColumn("parsed", F.try_parse_json("call.arguments"))
-    name, parsed = F.col("call.name"), F.col("parsed")
+def _call_events(calls: DataFrame) -> DataFrame:
     problems = _named(
         no_id=F.isnull("link"),
-        repeated_id=F.col("n_calls") > 1,
-        unanswered=F.coalesce("n_results", F.lit(0)) == 0,
+        repeated_id=F.col("is_repeated"),
+        unanswered=F.isnull("link") | F.col("is_unanswered"),
         circular_dependency=F.col("is_circular"),
         unmet_dependency=F.col("is_unmet"),
-        unknown_tool=name.isNull() | ~name.isin(list(tools)),
-        malformed_arguments=parsed.isNull(),
     )
-    by_tool = (F.when((name == tool) & parsed.isNotNull(), violations(parsed, tools[tool])) for tool in tools)
-    problems = F.concat(problems, F.coalesce(*by_tool, _named()))
-    # A variant keeps the keys of its objects sorted, which makes its JSON canonical.
-    arguments = F.coalesce(parsed, F.col("call.arguments").cast("variant"))
-    return _events(calls, "call", F.col("call.id"), problems, arguments=arguments, name=name)
+    return _events(calls, "call", problems, call_id="call.id", name="call.name", body="call.arguments")
 
 
 def _result_events(results: DataFrame) -> DataFrame:
@@ -153,7 +152,7 @@ def _result_events(results: DataFrame) -> DataFrame:
     )
     is_later = "turn > greatest(first_answer, first_call.turn)"
     moved = results.withColumn("place", F.expr(f"IF({is_later}, place, coalesce(first_call, place))"))
-    return _events(moved, "result", F.col("tool_call_id"), problems, content=F.col("text"))
+    return _events(moved, "result", problems, call_id="tool_call_id", body="text")
 
 
 def _named(**conditions: Column) -> Column:
@@ -161,15 +160,30 @@ def _named(**conditions: Column) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())).cast("array<string>"))
 
 
-def _events(rows: DataFrame, kind: str, call_id: Column, problems: Column, **fields: Column) -> DataFrame:
-    fields |= {"call_id": call_id.cast("string"), "type": F.lit(kind)}
-    record = F.struct(*(fields[key].alias(key) for key in sorted(fields)))
-    return rows.select(
-        "conv_id",
-        "turn",
-        "place",
-        fields["type"].alias("kind"),
-        fields["call_id"].alias("call_id"),
-        problems.alias("problems"),
-        F.to_json(record, {"ignoreNullFields": "true"}).alias("json"),
+def _events(rows: DataFrame, kind: str, problems: Column, **sources: str) -> DataFrame:
+    """``sources`` names the columns that hold the ``call_id``, ``name`` and ``body``, as far as this kind has them."""
+    texts = (F.expr(sources.get(field, "NULL")).cast("string").alias(field) for field in ("call_id", "name", "body"))
+    return rows.select("conv_id", "turn", "place", F.lit(kind).alias("kind"), problems.alias("problems"), *texts)
+
+
+def _serialised(events: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    kind, name, body, parsed = map(F.col, ("kind", "name", "body", "parsed"))
+    is_call = kind == "call"
+    unusable = _named(
+        unknown_tool=is_call & (name.isNull() | ~name.isin(list(tools))), malformed_arguments=is_call & parsed.isNull()
+    )
+    by_tool = (F.when((name == tool) & parsed.isNotNull(), violations(parsed, tools[tool])) for tool in tools)
+    problems = F.concat("problems", unusable, F.coalesce(*by_tool, _named()))
+    # These keys are in sorted order, and a variant keeps those of its objects so. That makes the JSON canonical.
+    record = F.struct(
+        F.when(is_call, F.coalesce(parsed, body.cast("variant"))).alias("arguments"),
+        "call_id",
+        F.when(~is_call, body).alias("content"),
+        F.when(is_call, name).alias("name"),
+        F.when(~is_call, name).alias("role"),
+        kind.alias("type"),
+    )
+    json = F.to_json(record, {"ignoreNullFields": "true"})
+    return events.withColumn("parsed", F.when(is_call, F.try_parse_json(body))).select(
+        "conv_id", "position", "turn", "kind", "call_id", problems.alias("problems"), json.alias("json")
     )
