@@ -13,6 +13,15 @@ def test_a_job_writes_its_whole_result_and_takes_its_own_options(spark, sample_d
     assert all(row.shard == owners[row.virtual_slot] for row in rows)
 
 
+def test_a_model_saved_by_one_run_is_applied_by_the_next(spark, sample_dir, tmp_path):
+    first, second, model = (str(tmp_path / name) for name in ("first", "second", "model"))
+    main(["url_verdicts", sample_dir, first, "--save-to", model])
+    main(["url_verdicts", sample_dir, second, "--model", model])
+    assert by_id(spark.read.parquet(second)) == by_id(spark.read.parquet(first))
+    with pytest.raises(SystemExit):
+        main(["url_verdicts", sample_dir, second, "--model", model, "--save-to", first])
+
+
 def test_an_option_of_another_job_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["url_verdicts", "tables", "out", "--map-folder", "map"])

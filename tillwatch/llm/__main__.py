@@ -22,6 +22,8 @@ _JOBS = (
 )
 _OPTIONS = {
     "map_folder": "keeps the versions of the slot map, so that the next run moves few records",
+    "save_to": "a new folder in which to keep what is learned",
+    "model": "a folder that --save-to has filled; it is applied, and nothing is learned",
     "tokenizer_dir": "holds the tokenizer files (default: the environment's TOKENIZER_DIR)",
 }
 
@@ -35,13 +37,16 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         options.add_argument("data_dir", help="holds the tables, each as <table>.parquet")
         options.add_argument("out", help="a new folder for the result, as Parquet")
-        for name in _OPTIONS.keys() & inspect.signature(job).parameters:
+        for name in sorted(_OPTIONS.keys() & inspect.signature(job).parameters):
             options.add_argument(f"--{name.replace('_', '-')}", help=_OPTIONS[name])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
+    if options.get("model") and options.get("save_to"):
+        parser.error("with --model nothing is learned, so there is nothing to save")
     job, master, out = map(options.pop, ("job", "master", "out"))
     job(SparkSession.getActiveSession() or build_session(master), **options).write.parquet(out)
 

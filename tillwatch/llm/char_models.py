@@ -8,19 +8,21 @@ Models are fitted on a bounded sample of each label's distinct texts, which boun
 All other labelled texts, at least a fifth or so, are left for calibration.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import SortedHashes, bounds_of, row_hashes, slice_sums
+from tillwatch.llm.model_files import SavedModel, save_model
 from tillwatch.llm.texts import flat_bytes, framed, map_blocks
+from tillwatch.session import small_frame
 
 MAX_LABELS = 1000
 # Stands before and after every text: one past the last character.
@@ -29,6 +31,7 @@ BOUNDARY = 0x110000
 _FITTED_SHARE = 0.8
 _STEPS_PER_OCTAVE = 64
 _LEVEL_ARRAYS = {"grams": np.uint64, "own": np.float32, "contexts": np.uint64, "passed_on": np.float32}
+_LEVELS_SCHEMA = "label string, length bigint, " + ", ".join(f"{name} binary" for name in _LEVEL_ARRAYS)
 
 # The arrays of ``_LEVEL_ARRAYS`` for the grams of one length.
 Level = tuple[np.ndarray, ...]
@@ -116,13 +119,31 @@ def fit_char_models(examples: DataFrame, order: int, smoothing: Smoothing, max_b
 
     counts = map_blocks(examples.where(was_fitted).distinct(), count, "label string, gram binary, n bigint")
     counts = counts.groupBy("label", "gram").agg(F.sum("n").alias("n"))
-    ddl = "label string, length bigint, " + ", ".join(f"{name} binary" for name in _LEVEL_ARRAYS)
-    stored = counts.groupBy("label").applyInArrow(smooth, ddl).collect()
+    fitted = counts.groupBy("label").applyInArrow(smooth, _LEVELS_SCHEMA).collect()
+    return CharModels(*_broadcast(examples.sparkSession, fitted), was_fitted)
+
+
+def save_char_models(spark: SparkSession, folder: str, kind: str, models: CharModels, **calibration: Any) -> None:
+    """Keep the ``models`` in a new ``folder``, with the figures that turn their scores into decisions."""
+    rows = [
+        (label, length, *(values.tobytes() for values in level))
+        for label, levels in zip(models.labels, models.levels.value)
+        for length, level in enumerate(levels, 1)
+    ]
+    save_model(spark, folder, kind, calibration, levels=small_frame(spark, rows, _LEVELS_SCHEMA))
+
+
+def load_char_models(saved: SavedModel) -> tuple[list[str], Broadcast]:
+    """The ``labels`` and ``levels`` that were saved. The sample that they were fitted on bounds their size."""
+    return _broadcast(saved.spark, saved.table("levels").collect())
+
+
+def _broadcast(spark: SparkSession, levels: Iterable[Row]) -> tuple[list[str], Broadcast]:
     models = {}
-    for row in sorted(stored, key=lambda row: (row.label, row.length)):
+    for row in sorted(levels, key=lambda row: (row.label, row.length)):
         level = tuple(np.frombuffer(row[name], kind) for name, kind in _LEVEL_ARRAYS.items())
         models.setdefault(row.label, []).append(level)
-    return CharModels(list(models), examples.sparkSession.sparkContext.broadcast(list(models.values())), was_fitted)
+    return list(models), spark.sparkContext.broadcast(list(models.values()))
 
 
 def _sample(examples: DataFrame, max_bytes: int) -> Column:

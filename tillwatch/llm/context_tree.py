@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import run_starts, whole_groups
 from tillwatch.llm.columns import Keep, Source, pack, unpack, utf8
-from tillwatch.llm.corpus_tables import MAX_BROADCAST_KEYS, Lookup, count_keys, sum_over_texts
+from tillwatch.llm.corpus_tables import MAX_BROADCAST_KEYS, KeysOf, Lookup, count_keys, sum_over_texts
+from tillwatch.llm.model_files import SavedModel, refuse_existing, save_model
 from tillwatch.llm.texts import Words, framed, per_distinct
 from tillwatch.session import materialize
 
@@ -35,6 +36,7 @@ MAX_DEPTH = 5
 # Stands before and after every text. UTF-8 never uses it.
 _MARK = 0xFF
 _END_TOKEN = 0
+_MODEL_KIND = "context trees"
 _LOG_GAMMA_OF_HALVES = np.array([math.inf, *(math.lgamma(n / 2) for n in range(1, 256))])
 
 
@@ -45,6 +47,7 @@ def score_texts(
     keep: Keep = ("doc_id",),
     depth: int = MAX_DEPTH,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    save_to: str | None = None,
 ) -> DataFrame:
     """Score every whole text by a model of all the rows for which ``learn_from`` is true, by default of all.
 
@@ -58,22 +61,49 @@ def score_texts(
 
     A null text is an empty one, which has only its end. A null ``learn_from`` is false. Repeated rows
     are learned as often as they occur. With nothing to learn from, every byte costs eight bits.
+    ``save_to`` names a new folder in which to keep all the learned counts for ``score_by_model``.
     An empty table gives no rows. Other columns are ignored, and a kept one yields to a result of its name.
     """
     if not 1 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 1 to {MAX_DEPTH}")
+    refuse_existing(docs.sparkSession, save_to)
     learn = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = pack(docs, keep, text=utf8(text), learn=learn)
-    grams_of = partial(_grams, depth=depth)
+    grams, tokens = (materialize(count_keys(texts, keys_of)) for keys_of in (partial(_grams, depth=depth), _tokens))
+    if save_to:
+        learned_grams, learned_tokens = (counts.where("learned > 0").drop("seen") for counts in (grams, tokens))
+        settings = {"depth": depth}
+        save_model(docs.sparkSession, save_to, _MODEL_KIND, settings, grams=learned_grams, tokens=learned_tokens)
+    return _scores(texts, grams, tokens, depth, max_broadcast_keys)
 
-    grams = materialize(code_lengths(count_keys(texts, grams_of), depth))
-    tokens = materialize(count_keys(texts, _tokens))
+
+def score_by_model(
+    docs: DataFrame,
+    model: str,
+    text: Source = "text",
+    keep: Keep = ("doc_id",),
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """The results of ``score_texts``, by the counts that it has saved in the folder ``model``. Nothing is learned."""
+    saved = SavedModel(docs.sparkSession, model, _MODEL_KIND)
+    texts, depth = pack(docs, keep, text=utf8(text), learn=F.lit(False)), saved.settings["depth"]
+
+    def counts(keys_of: KeysOf, table: str) -> DataFrame:
+        return materialize(count_keys(texts, keys_of, saved.table(table)))
+
+    grams, tokens = counts(partial(_grams, depth=depth), "grams"), counts(_tokens, "tokens")
+    return _scores(texts, grams, tokens, depth, max_broadcast_keys)
+
+
+def _scores(texts: DataFrame, grams: DataFrame, tokens: DataFrame, depth: int, max_broadcast_keys: int) -> DataFrame:
+    """The stored counts hold all keys of the ``texts``. One that is not ``seen`` in them only shapes the model."""
+    grams = materialize(code_lengths(grams, depth).where("seen > 0"))
     learned, distinct = tokens.selectExpr("coalesce(sum(learned), 0)", "count_if(learned > 0)").first()
     tokens = tokens.selectExpr("*", "log10(learned + 1) AS log_count", "CAST(learned > 0 AS DOUBLE) AS known")
 
     lookups = [
-        Lookup("n_bytes", grams_of, grams, ["bits"]),
-        Lookup("n_tokens", _tokens, tokens, ["log_count", "known"]),
+        Lookup("n_bytes", partial(_grams, depth=depth), grams, ["bits"]),
+        Lookup("n_tokens", _tokens, tokens.where("seen > 0"), ["log_count", "known"]),
     ]
     scores = sum_over_texts(texts.drop("learn"), lookups, max_broadcast_keys).selectExpr(
         "kept",
@@ -102,11 +132,11 @@ def _grams(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
-    """Each counted gram's ``key`` and ``seen``, with the ``bits`` that its byte costs in its context."""
+    """Each ``key`` and ``seen`` of the stored ``counts``, with the ``bits`` that its byte costs in its context."""
     branch_depth = max(depth - 2, 1)
     height = depth - branch_depth
     branch = F.shiftright("key", 8 * height).bitwiseAND(256**branch_depth - 1)
-    branches = materialize(counts).withColumn("branch", branch).repartition("branch").sortWithinPartitions("branch")
+    branches = counts.withColumn("branch", branch).repartition("branch").sortWithinPartitions("branch")
 
     def branch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams in whole_groups(batches, "branch"):

@@ -34,8 +34,11 @@ class Lookup(NamedTuple):
     values: Sequence[str]
 
 
-def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
-    """How often each ``key`` is ``seen`` in any ``text``, and ``learned`` from those where ``learn`` is true."""
+def count_keys(texts: DataFrame, keys_of: KeysOf, earlier: DataFrame | None = None) -> DataFrame:
+    """How often each ``key`` is ``seen`` in any ``text``, and ``learned`` from those where ``learn`` is true.
+
+    ``earlier`` adds how often each ``key`` was ``learned`` from other texts.
+    """
 
     def task(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = []
@@ -53,6 +56,8 @@ def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
             yield from _as_batches(_merged(tallies))
 
     partial = map_blocks(texts.select("text", "learn"), task, "key bigint, seen bigint, learned bigint")
+    if earlier is not None:
+        partial = partial.union(earlier.selectExpr("key", "0L AS seen", "learned"))
     return partial.groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("learned").alias("learned"))
 
 

@@ -1,4 +1,7 @@
-"""The operators with their production settings, over a folder of ``<table>.parquet`` tables."""
+"""The operators with their production settings, over a folder of ``<table>.parquet`` tables.
+
+A job that learns can keep its model in the folder ``save_to``. Given such a ``model``, it learns nothing.
+"""
 
 import os
 from pathlib import Path
@@ -6,15 +9,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.context_tree import score_texts
+from tillwatch.llm.context_tree import score_by_model, score_texts
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.embedding_dedup import find_similar_vectors
-from tillwatch.llm.language_id import identify_languages
+from tillwatch.llm.language_id import identify_by_model, identify_languages
 from tillwatch.llm.pieces import encode_texts
 from tillwatch.llm.sharding import assign_shards
 from tillwatch.llm.simhash import find_near_duplicates
 from tillwatch.llm.token_counts import count_tokens
-from tillwatch.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from tillwatch.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_by_model, judge_urls
 from tillwatch.session import shared_folder
 
 SHARDS = 24
@@ -43,9 +46,14 @@ def held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(True)).alias("held_out")
 
 
-def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def context_tree_scores(
+    spark: SparkSession, data_dir: str, model: str | None = None, save_to: str | None = None
+) -> DataFrame:
     """Score every document by context-tree weighting, learning from six in seven of them."""
-    return score_texts(read_table(spark, data_dir, "documents"), ~held_out(7), keep=["doc_id", held_out(7)])
+    docs = read_table(spark, data_dir, "documents")
+    if model:
+        return score_by_model(docs, model)
+    return score_texts(docs, ~held_out(7), keep=["doc_id", held_out(7)], save_to=save_to)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, map_folder: str | None = None) -> DataFrame:
@@ -72,9 +80,10 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str, model: str | None = None, save_to: str | None = None) -> DataFrame:
     """Allow or block every page by the rules or, failing those, by its likeness to the URLs they decide."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    pages = read_table(spark, data_dir, "pages")
+    return judge_by_model(pages, model, URL_RULES) if model else judge_urls(pages, URL_RULES, save_to=save_to)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +110,14 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return encode_texts(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(
+    spark: SparkSession, data_dir: str, model: str | None = None, save_to: str | None = None
+) -> DataFrame:
     """Predict every document's language, learning from the labels of three in four of them."""
-    label = F.when(~held_out(4), F.col("lang"))
-    return identify_languages(read_table(spark, data_dir, "documents"), label, keep=["doc_id", held_out(4)])
+    docs = read_table(spark, data_dir, "documents")
+    if model:
+        return identify_by_model(docs, model)
+    return identify_languages(docs, F.when(~held_out(4), F.col("lang")), keep=["doc_id", held_out(4)], save_to=save_to)
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:

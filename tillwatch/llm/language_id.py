@@ -2,17 +2,28 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.char_models import Scorer, by_label, fit_char_models, kneser_ney, lower_case
+from tillwatch.llm.char_models import (
+    Scorer,
+    by_label,
+    fit_char_models,
+    kneser_ney,
+    load_char_models,
+    lower_case,
+    save_char_models,
+)
 from tillwatch.llm.columns import Keep, Source, column, pack, unpack, utf8
+from tillwatch.llm.model_files import SavedModel, refuse_existing
 from tillwatch.llm.selection import matching, row_key
 from tillwatch.llm.texts import BlockWork, map_texts
 from tillwatch.session import materialize
 
 UNDETERMINED = "und"
 
+_MODEL_KIND = "languages"
 # However alike or few the calibration texts are, the limit is at least this multiple of their median.
 _LEAST_HEADROOM = 1.5
 # A text may exceed the limit by so many bits in all, so that one rare word does not condemn a short one.
@@ -27,6 +38,7 @@ def identify_languages(
     order: int = 4,
     max_training_bytes: int = 8_000_000,
     false_rejects: float = 0.001,
+    save_to: str | None = None,
 ) -> DataFrame:
     """Learn from the rows whose ``label`` is not null, and judge every whole text by its characters alone.
 
@@ -38,12 +50,44 @@ def identify_languages(
 
     The models are fitted on a sample of about ``max_training_bytes``, in which repeated texts count
     once; a text longer than that is judged but not learned from. The limits come from all other
-    labelled rows; a language without any rejects nothing.
+    labelled rows; a language without any rejects nothing. ``save_to`` names a new folder in which to
+    keep models and limits for ``identify_by_model``.
     An empty table gives no rows. Other columns are ignored, and a kept one yields to a result of its name.
     """
+    refuse_existing(docs.sparkSession, save_to)
     texts = pack(docs, keep, text=utf8(text), label=column(label).cast("string"))
-    labels, levels, was_fitted = fit_char_models(texts.where("length(text) > 0"), order, kneser_ney, max_training_bytes)
+    models = fit_char_models(texts.where("length(text) > 0"), order, kneser_ney, max_training_bytes)
+    judged = materialize(_judged(texts.withColumn("was_fitted", models.was_fitted), models.labels, models.levels))
+    limits = _limits(judged, false_rejects)
+    if save_to:
+        save_char_models(docs.sparkSession, save_to, _MODEL_KIND, models, limits=limits)
+    return _with_rejections(judged, limits)
 
+
+def identify_by_model(docs: DataFrame, model: str, text: Source = "text", keep: Keep = ("doc_id",)) -> DataFrame:
+    """The results of ``identify_languages``, by what it has saved in the folder ``model``.
+
+    This needs no labels, and is one scan that shuffles and stores nothing, so ``docs`` may be a stream.
+    """
+    saved = SavedModel(docs.sparkSession, model, _MODEL_KIND)
+    judged = _judged(pack(docs, keep, text=utf8(text)), *load_char_models(saved))
+    return _with_rejections(judged, saved.settings["limits"])
+
+
+def drop_rejected(
+    docs: DataFrame, label: Source = "lang", doc_id: Source = "doc_id", text: Source = "text", **options: float
+) -> DataFrame:
+    """The rows, unchanged, that ``identify_languages`` with those ``options`` does not reject."""
+    key = row_key(doc_id, text)
+    return matching(docs, key, identify_languages(docs, label, text, [key], **options).where("rejected"), "left_anti")
+
+
+def drop_rejected_by_model(docs: DataFrame, model: str, text: Source = "text") -> DataFrame:
+    """The rows, unchanged, that ``identify_by_model`` does not reject. They are filtered as they are scanned."""
+    return identify_by_model(docs, model, text, [F.struct("*").alias("doc")]).where("NOT rejected").select("doc.*")
+
+
+def _judged(texts: DataFrame, labels: list[str], levels: Broadcast) -> DataFrame:
     def start() -> BlockWork:
         scorer, names = Scorer(levels.value), pa.array([*labels, UNDETERMINED])
 
@@ -59,18 +103,13 @@ def identify_languages(
         return work
 
     ddl = "lang_pred string, score double, cross_entropy double, length bigint, has_letter boolean"
-    judged = materialize(map_texts(texts.withColumn("was_fitted", was_fitted), ddl, start))
-    limit = by_label(_limits(judged, false_rejects), "lang_pred", "double") + _GRACE_BITS / F.col("length")
-    rejected = F.coalesce(F.col("cross_entropy") > limit, ~F.col("has_letter"))
-    return unpack(judged.select("kept", "lang_pred", "score", "cross_entropy", rejected.alias("rejected")))
+    return map_texts(texts, ddl, start)
 
 
-def drop_rejected(
-    docs: DataFrame, label: Source = "lang", doc_id: Source = "doc_id", text: Source = "text", **options: float
-) -> DataFrame:
-    """The rows, unchanged, that ``identify_languages`` with those ``options`` does not reject."""
-    key = row_key(doc_id, text)
-    return matching(docs, key, identify_languages(docs, label, text, [key], **options).where("rejected"), "left_anti")
+def _with_rejections(judged: DataFrame, limits: dict[str, float]) -> DataFrame:
+    limit = by_label(limits, "lang_pred", "double") + _GRACE_BITS / F.col("length")
+    rejected = F.coalesce(F.col("cross_entropy") > limit, ~F.col("has_letter"))
+    return unpack(judged.select("kept", "lang_pred", "score", "cross_entropy", rejected.alias("rejected")))
 
 
 def _choose(entropies: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

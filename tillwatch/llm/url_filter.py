@@ -9,16 +9,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.char_models import Scorer, by_label, fit_char_models, lower_case, witten_bell
+from tillwatch.llm.char_models import (
+    Scorer,
+    by_label,
+    fit_char_models,
+    load_char_models,
+    lower_case,
+    save_char_models,
+    witten_bell,
+)
 from tillwatch.llm.columns import Keep, Source, column, pack, unpack, utf8
+from tillwatch.llm.model_files import SavedModel, refuse_existing
 from tillwatch.llm.texts import BlockWork, map_texts
 from tillwatch.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+_MODEL_KIND = "urls"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -44,6 +55,7 @@ def judge_urls(
     order: int = 6,
     max_training_bytes: int = 2_000_000,
     block_above: float = 0.5,
+    save_to: str | None = None,
 ) -> DataFrame:
     """Give every URL its ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_probability``.
 
@@ -55,19 +67,48 @@ def judge_urls(
     rules' verdicts. They are fitted on a sample of about ``max_training_bytes`` of distinct URLs and
     calibrated on all other labelled rows, both verdicts weighing alike. Without examples of both, the
     probability is one half. A null URL, or one without ``://``, has an empty host and path.
+    ``save_to`` names a new folder in which to keep models and calibration for ``judge_by_model``.
     An empty table gives no rows. Other columns are ignored, and a kept one yields to a result of its name.
     """
+    refuse_existing(pages.sparkSession, save_to)
+    urls = _matched(pages, rules, url, keep, label=(F.lit(None) if label is None else column(label)).cast("string"))
+    urls = urls.withColumn("label", F.when(F.col("label").isin(ALLOW, BLOCK), F.col("label")).otherwise(_ruling(rules)))
+    models = fit_char_models(urls, order, witten_bell, max_training_bytes)
+    scored = materialize(_scored(urls.withColumn("was_fitted", models.was_fitted), models.labels, models.levels))
+    slope, intercept = _calibration(scored.where("label IS NOT NULL AND NOT was_fitted"))
+    if save_to:
+        save_char_models(pages.sparkSession, save_to, _MODEL_KIND, models, slope=slope, intercept=intercept)
+    return _with_verdicts(scored, rules, slope, intercept, block_above)
+
+
+def judge_by_model(
+    pages: DataFrame,
+    model: str,
+    rules: Sequence[UrlRule] = (),
+    url: Source = "url",
+    keep: Keep = ("page_id",),
+    block_above: float = 0.5,
+) -> DataFrame:
+    """The results of ``judge_urls``, by the ``rules`` given here and what it has saved in the folder ``model``.
+
+    This is one scan that shuffles and stores nothing, so ``pages`` may be a stream, such as a crawler's queue.
+    """
+    saved = SavedModel(pages.sparkSession, model, _MODEL_KIND)
+    scored = _scored(_matched(pages, rules, url, keep), *load_char_models(saved))
+    return _with_verdicts(scored, rules, saved.settings["slope"], saved.settings["intercept"], block_above)
+
+
+def _matched(pages: DataFrame, rules: Sequence[UrlRule], url: Source, keep: Keep, **others: Column) -> DataFrame:
+    """Each URL as ``text``, with its ``host``, ``path`` and ``rule``."""
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict is {ALLOW} or {BLOCK}")
     address = F.coalesce(column(url).cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(address, _HOST_AND_PATH, 1), _UPPER_CASE, _UPPER_CASE.lower())
-    given = (F.lit(None) if label is None else column(label)).cast("string")
-    urls = pack(pages, keep, text=utf8(url), host=host, path=F.regexp_extract(address, _HOST_AND_PATH, 2), label=given)
-    ruling = by_label({rule.name: rule.verdict for rule in sorted(rules)}, "rule", "string")
-    urls = urls.withColumn("rule", _longest_fitting(rules))
-    urls = urls.withColumn("label", F.when(F.col("label").isin(ALLOW, BLOCK), F.col("label")).otherwise(ruling))
-    labels, levels, was_fitted = fit_char_models(urls, order, witten_bell, max_training_bytes)
+    urls = pack(pages, keep, text=utf8(url), host=host, path=F.regexp_extract(address, _HOST_AND_PATH, 2), **others)
+    return urls.withColumn("rule", _longest_fitting(rules))
 
+
+def _scored(urls: DataFrame, labels: list[str], levels: Broadcast) -> DataFrame:
     def start() -> BlockWork:
         scorer = Scorer(levels.value)
 
@@ -79,14 +120,22 @@ def judge_urls(
 
         return work
 
-    scored = materialize(map_texts(urls.withColumn("was_fitted", was_fitted), "log_ratio double", start))
-    slope, intercept = _calibration(scored.where("label IS NOT NULL AND NOT was_fitted"))
+    return map_texts(urls, "log_ratio double", start)
+
+
+def _with_verdicts(
+    scored: DataFrame, rules: Sequence[UrlRule], slope: float, intercept: float, block_above: float
+) -> DataFrame:
     probability = 1 / (1 + F.exp(-(slope * F.col("log_ratio") + intercept)))
-    verdict = F.coalesce(ruling, F.when(probability > block_above, BLOCK).otherwise(ALLOW))
+    verdict = F.coalesce(_ruling(rules), F.when(probability > block_above, BLOCK).otherwise(ALLOW))
     results = [verdict.alias("verdict"), "log_ratio", probability.alias("block_probability")]
     return unpack(scored.select("kept", "host", "path", "rule", *results))
 
 
+def _ruling(rules: Sequence[UrlRule]) -> Column:
+    return by_label({rule.name: rule.verdict for rule in sorted(rules)}, "rule", "string")
+
+
 def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
     dotted = F.concat(F.lit("."), "host")
     fitting = (
