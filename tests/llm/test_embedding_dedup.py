@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import by_id, least_reachable, stored
-from tillwatch.llm.embedding_dedup import find_similar_vectors
+from tillwatch.llm.embedding_dedup import Hyperplanes, find_similar_vectors
 from tillwatch.llm.jobs import embedding_components
 from tillwatch.session import small_frame
 
@@ -20,7 +20,7 @@ def brute_force(vectors):
     return list(zip(linked.sum(axis=1) - 1, least_reachable(len(units), np.argwhere(np.triu(linked, 1)))))
 
 
-@pytest.mark.parametrize("block_vectors", [1024, 40])
+@pytest.mark.parametrize("block_vectors", [1024, 40, 8])
 def test_links_equal_brute_force_with_copies_tight_and_loose_groups_and_a_chain(spark, block_vectors):
     draw = np.random.default_rng(0)
     centres, angles = draw.normal(size=(3, 24)), np.arange(12) * 0.4
@@ -47,6 +47,18 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     assert max(links) == 1 and not any(links[2000:])
 
 
+@pytest.mark.parametrize("corpus, most_tables", [(10**6, 16), (10**10, 170)])
+def test_few_tables_keep_the_recall_of_a_large_corpus(corpus, most_tables):
+    planes = Hyperplanes.sized_for(corpus, 0.9, 0.999, seed=0)
+    along, across = np.linalg.qr(np.random.default_rng(2).normal(size=(5000, 64, 2)))[0].transpose(2, 0, 1)
+    left, right = planes.signs(along), planes.signs(0.9 * along + math.sqrt(1 - 0.9**2) * across)
+    share_bucket = (planes.signatures(left) == planes.signatures(right)).any(axis=1)
+    share_band = (planes.bands(left) == planes.bands(right)).any(axis=0)
+    are_close = (left != right)[:, :256].sum(axis=1) <= planes.sketch_distance
+    are_close &= (left != right)[:, 192:256].sum(axis=1) <= planes.word_distance
+    assert planes.tables <= most_tables and np.mean(share_bucket & share_band & are_close) > 0.997
+
+
 def test_unusable_vectors_and_other_lengths_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]] * 2
     vectors = [[1.0, 0.0], [1e300, 1e299], [1e-320, 0.0], [1.0], [1.0, 0.0, 0.0], *unusable]

@@ -6,6 +6,9 @@ in which its sketch meets a new close one, and is compared there by the exact co
 leave the task that compares them: it returns each vector's number of links and a spanning forest.
 Vectors are hashed where they lie and known by a digest from then on; only those to compare are stored.
 
+Every table shuffles the sketches once, and coarse buckets need fewer tables. So a bucket holds thousands
+of sketches, and its task hashes them again by bands of their own signs, which costs no shuffle.
+
 Three things keep a large group of copies from becoming quadratic or filling one task:
 
 - Equal vectors enter once, with their number.
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import exprs
-from tillwatch.llm.arrays import lists, run_starts, whole_groups
+from tillwatch.llm.arrays import bounds_of, lists, ranges, run_starts, whole_groups
 from tillwatch.llm.columns import Keep, Source, column, pack, unpack
 from tillwatch.llm.components import component_ids, spanning_stars
 from tillwatch.llm.texts import byte_strings, flat_bytes
@@ -39,9 +42,13 @@ PIVOT_SAMPLE = 2000
 _LEAST_SAMPLED_CLIQUE = 4
 _NO_CLIQUE = 0
 _SKETCH_BITS = 256
-# Of the pairs that may be missed, this share is left to the sketches and the rest to the tables.
-_SKETCH_MISSES = 0.1
-_VECTORS_PER_BUCKET = 128
+_MAX_BAND_BITS = 16
+# Of the pairs that may be missed, the shares left to the tables, the bands and each of the two limits on distance.
+_TABLE_MISSES, _BAND_MISSES, _DISTANCE_MISSES = 0.45, 0.35, 0.1
+_VECTORS_PER_BUCKET = 16_384
+# A block takes so many sketches in the place of one vector.
+_SKETCHES_PER_VECTOR = 16
+_PAIRS_AT_A_TIME = 1 << 14
 _HASHES = {"length": "bigint", "signatures": "array<bigint>", "sketch": "binary", "clique": "bigint"}
 
 # ``array_contains`` gives null if a component is null, so that vector fails too.
@@ -60,20 +67,22 @@ _PARTNER_BLOCKS = f"""IF(parts IS NULL, array(0L), flatten(transform(
 class Hyperplanes:
     tables: int
     bits: int
+    band_bits: int
     sketch_distance: int  # sketches that differ in more signs are not close
+    word_distance: int  # nor are those that differ in more of their last 64, which is quicker to tell
     seed: int
     _normals: dict[int, np.ndarray] = field(default_factory=dict, repr=False)
 
     @staticmethod
     def sized_for(vectors: int, threshold: float, recall: float, seed: int) -> "Hyperplanes":
-        """Enough bits to keep buckets small, and enough tables to find a pair at the threshold with that chance."""
+        """Enough bits for a bucket to fit a task, and tables to find a pair at the threshold with that chance."""
         bits = max(math.ceil(math.log2(max(vectors, 1) / _VECTORS_PER_BUCKET)), 4)
         split = math.acos(threshold) / math.pi
-        tables = math.ceil(math.log((1 - recall) * (1 - _SKETCH_MISSES)) / math.log1p(-((1 - split) ** bits)))
-        distances = range(_SKETCH_BITS, -1, -1)
-        chances = [math.comb(_SKETCH_BITS, n) * split**n * (1 - split) ** (_SKETCH_BITS - n) for n in distances]
-        distance = distances[np.searchsorted(np.cumsum(chances), (1 - recall) * _SKETCH_MISSES)]
-        return Hyperplanes(tables, bits, distance, seed)
+        tables = math.ceil(math.log((1 - recall) * _TABLE_MISSES) / math.log1p(-((1 - split) ** bits)))
+        misses = {n: (1 - (1 - split) ** n) ** (_SKETCH_BITS // n) for n in range(1, _MAX_BAND_BITS + 1)}
+        band_bits = max(n for n, missed in misses.items() if missed <= (1 - recall) * _BAND_MISSES)
+        limits = (_most_differing(signs, split, (1 - recall) * _DISTANCE_MISSES) for signs in (_SKETCH_BITS, 64))
+        return Hyperplanes(tables, bits, band_bits, *limits, seed)
 
     def signs(self, units: np.ndarray) -> np.ndarray:
         """A row per vector. The tables take the signs in turn, and the sketch takes the first ones again."""
@@ -89,6 +98,18 @@ class Hyperplanes:
         tables = min(self.tables, signs.shape[1] // self.bits)
         return signs[:, : tables * self.bits].reshape(len(signs), tables, self.bits) @ (1 << np.arange(self.bits))
 
+    def bands(self, signs: np.ndarray) -> np.ndarray:
+        """A row per band of the sketch. A band's signs lie far apart, because a bucket fixes adjoining ones."""
+        by_bit = signs.T[: _SKETCH_BITS - _SKETCH_BITS % self.band_bits].astype(np.uint16, order="C")
+        return sum(part << bit for bit, part in enumerate(np.split(by_bit, self.band_bits))).astype(np.int64)
+
+
+def _most_differing(signs: int, split: float, risk: float) -> int:
+    """The most of so many ``signs`` that differ, but for that ``risk``, if each does with the chance ``split``."""
+    distances = range(signs, -1, -1)
+    chances = [math.comb(signs, n) * split**n * (1 - split) ** (signs - n) for n in distances]
+    return distances[np.searchsorted(np.cumsum(chances), risk)]
+
 
 def find_similar_vectors(
     rows: DataFrame,
@@ -97,13 +118,13 @@ def find_similar_vectors(
     keep: Keep = ("vec_id",),
     threshold: float = 0.9,
     recall: float = 0.999,
-    block_vectors: int = 1024,
+    block_vectors: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
     """Give every row ``n_links``, the other rows it is linked with, and the smallest id that links lead to.
 
     That id is ``component_id``. No link has a cosine below ``threshold``, in double precision. A pair
-    right at the threshold is found with the chance ``recall``, and closer pairs more surely.
+    right at the threshold is found with at least the chance ``recall``, and closer pairs more surely.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     vectors of different lengths do not link. Repeated rows link with each other. Null ids link too,
@@ -123,7 +144,8 @@ def find_similar_vectors(
     nodes = hashed.select("node", "digest", "least_id", "copies")
 
     everywhere = hashed.selectExpr("*", f"sequence(0L, {planes.tables - 1}) AS tables")
-    suspects = _per_tile(everywhere, ["sketch"], block_vectors, partial(_suspects, planes), ["node", "table"])
+    block_sketches = _SKETCHES_PER_VECTOR * block_vectors
+    suspects = _per_tile(everywhere, ["sketch"], block_sketches, partial(_suspects, planes), ["node", "table"])
     suspects = materialize(suspects.groupBy("node").agg(F.collect_set("table").alias("tables")))
     suspects = materialize(_with_vectors(suspects, hashed, vectors))
     verify = partial(_findings, planes, threshold)
@@ -262,11 +284,43 @@ def _per_tile(
 
 def _suspects(planes: Hyperplanes, tile: pa.RecordBatch) -> np.ndarray:
     """Each ``node`` with a close sketch in the tile, and the tile's ``table``."""
-    signs = np.unpackbits(flat_bytes(tile["sketch"])[0]).reshape(len(tile), _SKETCH_BITS)
-    pairs = _close_pairs(tile, 2 * signs.astype(np.float32) - 1, _SKETCH_BITS - 2 * planes.sketch_distance)
-    if pairs.size:
-        pairs = _meeting_first(tile, pairs, planes.signatures(signs))
-    return np.stack([tile["node"].to_numpy(), tile["table"].to_numpy()])[:, np.unique(pairs)]
+    sketches = flat_bytes(tile["sketch"])[0].reshape(len(tile), -1)
+    signs, words = np.unpackbits(sketches, axis=1), sketches.view(np.uint64).T.copy()
+    signatures, is_suspect = planes.signatures(signs), np.zeros(len(tile), bool)
+    for left, right in _sharing_a_band(planes.bands(signs), _parties(tile)):
+        near = np.flatnonzero(np.bitwise_count(words[-1].take(left) ^ words[-1].take(right)) <= planes.word_distance)
+        pairs = np.stack([left[near], right[near]])
+        distances = np.bitwise_count(words.take(pairs[0], axis=1) ^ words.take(pairs[1], axis=1)).sum(axis=0)
+        if (is_close := distances <= planes.sketch_distance).any():
+            is_suspect[_meeting_first(tile, pairs[:, is_close], signatures)] = True
+    return np.stack([tile["node"].to_numpy(), tile["table"].to_numpy()])[:, is_suspect]
+
+
+def _parties(tile: pa.RecordBatch) -> np.ndarray:
+    """A number for each row, equal for rows that need no comparison here: those of one side, or of one clique."""
+    if tile["is_pair"][0].as_py():
+        return tile["is_second"].cast(pa.int64()).to_numpy()
+    cliques = tile["clique"].to_numpy()
+    return np.where(cliques == _NO_CLIQUE, np.arange(len(tile)), len(tile) + cliques)
+
+
+def _sharing_a_band(bands: np.ndarray, parties: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, the pairs of rows of different ``parties`` that agree in a band.
+
+    Rows that are much alike meet in many bands. Where taking each pair once is less work, that is done instead.
+    """
+
+    def partners(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.argsort(keys << 32 | parties)
+        keys, places = keys[order], keys[order] << 32 | parties[order]
+        firsts = np.searchsorted(places, places, "right")
+        return order, firsts, np.searchsorted(keys, keys, "right") - firsts
+
+    ways = [partners(keys) for keys in bands], [partners(np.zeros_like(parties))]
+    for order, firsts, counts in min(ways, key=lambda way: sum(counts.sum() for _, _, counts in way)):
+        for start, stop in pairwise([*run_starts(bounds_of(counts)[:-1] // _PAIRS_AT_A_TIME), len(order)]):
+            rows = slice(start, stop)
+            yield np.repeat(order[rows], counts[rows]), order.take(ranges(firsts[rows], counts[rows]))
 
 
 def _findings(planes: Hyperplanes, threshold: float, tile: pa.RecordBatch) -> np.ndarray:
@@ -280,13 +334,13 @@ def _findings(planes: Hyperplanes, threshold: float, tile: pa.RecordBatch) -> np
     return np.stack([nodes, links.astype(np.int64), roots])[:, links > 0]
 
 
-def _close_pairs(tile: pa.RecordBatch, points: np.ndarray, least_product: float) -> np.ndarray:
-    """The two rows of each pair whose ``points`` have at least that product, unless they share a clique."""
+def _close_pairs(tile: pa.RecordBatch, units: np.ndarray, threshold: float) -> np.ndarray:
+    """The two rows of each pair with at least that cosine, unless they are of one party."""
     second = tile["is_second"].false_count if tile["is_pair"][0].as_py() else None
-    left, right = np.nonzero(points[:second] @ points[second:].T >= least_product)
-    right, cliques = right + (second or 0), tile["clique"].to_numpy()
-    is_open = (cliques[left] != cliques[right]) | (cliques[left] == _NO_CLIQUE)
-    return np.stack([left, right])[:, (left < right) & is_open]
+    is_close = units[:second] @ units[second:].T >= threshold
+    left, right = np.divmod(np.flatnonzero(is_close), max(is_close.shape[1], 1))
+    right, parties = right + (second or 0), _parties(tile)
+    return np.stack([left, right])[:, (left < right) & (parties[left] != parties[right])]
 
 
 def _meeting_first(tile: pa.RecordBatch, pairs: np.ndarray, signatures: np.ndarray) -> np.ndarray:
