@@ -8,6 +8,7 @@ from tests.support.tables import assert_same_rows, at, write_tables
 from tillwatch.functions.dates import OPEN_END
 from tillwatch.operators import enrichment
 from tillwatch.plans import daily
+from tillwatch.streaming import live_mart
 
 CLIENTS, DAYS = 50, 20
 STORED = 2 * CLIENTS * DAYS
@@ -59,3 +60,14 @@ def test_a_report_traces_only_the_cards_and_days_of_its_own_clients(spark, late_
     mart = daily.fraud_report_rebuild(spark, late_dir)
     assert_same_rows(mart.select("trans_id", "passport", "event_type"), LATE_ALERTS)
     assert max(traced) < STORED / 10
+
+
+def test_a_load_of_the_live_mart_builds_one_card_timeline(spark, late_dir, traced, monkeypatch):
+    builds, card_timeline = [], enrichment.card_timeline
+    monkeypatch.setattr(enrichment, "card_timeline", lambda *given: builds.append(1) or card_timeline(*given))
+    mart = live_mart.stream_fraud_mart(spark, late_dir)
+    revised = [(f"after{day}-{day}", f"P{day}", "TWO_CITIES") for day in range(DAYS)]
+    assert_same_rows(mart.select("trans_id", "passport", "event_type"), LATE_ALERTS + revised)
+    first_fill, *load = traced
+    assert (first_fill, len(builds)) == (STORED, 2)
+    assert max(load) < STORED / 10

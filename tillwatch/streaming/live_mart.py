@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.dates import CHANGE_TIME, day_of, literal
+from tillwatch.functions.dates import CHANGE_TIME, day_of
 from tillwatch.operators.rules import Rules
 from tillwatch.plans.daily import DayLoad, pending_days
 from tillwatch.plans.workspace import Locations
@@ -33,10 +33,10 @@ class _RestatingLoad(DayLoad):
     def report(self, rules: Rules) -> None:
         new = take_up(self.warehouse, self.day) if self.day in unreported_days(self.warehouse) else self.added
         if first_changed := self._first_changed_day():
-            restate_days(self.warehouse, first_changed, rules)
+            restate_days(self.warehouse, first_changed, rules, new)
+        elif new is not None:
+            restate_around(self.warehouse, new, rules)
         if new is not None:
-            earlier = f"{day_of('trans_date')} < {literal(first_changed)}" if first_changed else "true"
-            restate_around(self.warehouse, new.where(earlier), rules)
             self.warehouse.merge_small_folders(DELIVERED_TRANSACTIONS)
 
     def _first_changed_day(self) -> date | None:
