@@ -3,11 +3,14 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support.tables import assert_same_rows, at, write_tables
+from tests.support.tables import assert_same_rows, at, read_tables, write_tables
 from tillwatch.functions.dates import OPEN_END
 from tillwatch.operators import enrichment
 from tillwatch.plans import daily
+from tillwatch.plans.workspace import Workspace
+from tillwatch.schemas import TRANSACTIONS
 from tillwatch.streaming import live_mart
 
 CLIENTS, DAYS = 50, 20
@@ -71,3 +74,20 @@ def test_a_load_of_the_live_mart_builds_one_card_timeline(spark, late_dir, trace
     first_fill, *load = traced
     assert (first_fill, len(builds)) == (STORED, 2)
     assert max(load) < STORED / 10
+
+
+def test_one_shuffle_removes_repeats_and_gathers_the_days(spark, late_dir, monkeypatch):
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def explained(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    monkeypatch.setattr("tillwatch.session.GROUPS_PER_TASK", STORED // 2)
+    space = Workspace(spark, late_dir)
+    rows, warehouse = space.tables.read(TRANSACTIONS), space.store()
+    stored = warehouse.append_distinct(TRANSACTIONS, rows.union(rows), "trans_id", 2 * STORED)
+    assert_same_rows(stored, read_tables(late_dir)[TRANSACTIONS.name])
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert len(warehouse.parts(TRANSACTIONS)) == DAYS + 1
