@@ -5,12 +5,14 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.support.site import NoSource
 from tests.support.tables import assert_same_rows, at, read_tables, write_tables
 from tillwatch.functions.dates import OPEN_END
 from tillwatch.operators import enrichment
 from tillwatch.plans import daily
 from tillwatch.plans.workspace import Workspace
 from tillwatch.schemas import TRANSACTIONS
+from tillwatch.sources.landing import TRANSACTION_FEED
 from tillwatch.streaming import live_mart
 
 CLIENTS, DAYS = 50, 20
@@ -91,3 +93,15 @@ def test_one_shuffle_removes_repeats_and_gathers_the_days(spark, late_dir, monke
     assert_same_rows(stored, read_tables(late_dir)[TRANSACTIONS.name])
     assert [plan.count("Exchange") for plan in plans] == [1]
     assert len(warehouse.parts(TRANSACTIONS)) == DAYS + 1
+
+
+def test_a_backlog_that_reaches_all_days_does_not_copy_the_fact(spark, late_dir, monkeypatch):
+    paths, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or parquet(writer, path))
+    space = Workspace(spark, late_dir)
+    space.continuing(TRANSACTIONS)
+    folder = space.landing(TRANSACTION_FEED).folder(TRANSACTION_FEED)
+    space.store().files.write_bytes(f"{folder}/transactions_01032024.txt", b"\nnext;2024-03-01 12:00:00;5;main0;;;\n")
+    daily.catch_up(spark, space.locations, NoSource())
+    assert space.store().read(TRANSACTIONS).count() == STORED + DAYS + 1
+    assert sum(spark.read.parquet(path).count() for path in paths if f"/{TRANSACTIONS.name}/" in path) == DAYS + 1
