@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support.site import NoSource
-from tests.support.tables import assert_same_rows, at, read_tables, write_tables
+from tests.support.tables import assert_matches_sql, assert_same_rows, at, read_tables, write_tables
 from tillwatch.functions.dates import OPEN_END
 from tillwatch.operators import enrichment
-from tillwatch.plans import daily
+from tillwatch.operators.all_versions import literal_verdicts, written_out
+from tillwatch.plans import daily, fraud_reports_sql
+from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
 from tillwatch.schemas import TRANSACTIONS
 from tillwatch.sources.landing import TRANSACTION_FEED
@@ -105,3 +107,24 @@ def test_a_backlog_that_reaches_all_days_does_not_copy_the_fact(spark, late_dir,
     daily.catch_up(spark, space.locations, NoSource())
     assert space.store().read(TRANSACTIONS).count() == STORED + DAYS + 1
     assert sum(spark.read.parquet(path).count() for path in paths if f"/{TRANSACTIONS.name}/" in path) == DAYS + 1
+
+
+def shuffles_by_card(result) -> int:
+    """How often a frame that was collected has shuffled the transactions by their card, alone or with more."""
+
+    def below(plan) -> int:
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        moves_amounts = plan.nodeName() == "Exchange" and "amt" in list(plan.schema().fieldNames())
+        children = (plan.children().apply(n) for n in range(plan.children().size()))
+        return (moves_amounts and "card_num" in plan.outputPartitioning().toString()) + sum(map(below, children))
+
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_the_literal_report_counts_copies_and_finds_owners_in_one_shuffle(spark, odd_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    ledger = Ledger(spark, odd_dir)
+    report = written_out(literal_verdicts(ledger.tables.read, ledger.traffic))
+    assert_matches_sql(report, odd_dir, fraud_reports_sql.FRAUD_REPORT_LITERAL)
+    assert shuffles_by_card(report) == 1

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import literal, seconds_between
 from tillwatch.operators.enrichment import FULL_NAME, REPORTED_NAME, Reader, operations
-from tillwatch.operators.joins import join_lookup
+from tillwatch.operators.joins import count_and_join, join_lookup
 from tillwatch.operators.rules import REPORT_INPUTS, RULE_INPUTS, AmountProbe, TwoCities
 from tillwatch.operators.sequences import Slices, with_neighbours, with_run_numbers
 from tillwatch.operators.traffic import Traffic
@@ -146,7 +146,8 @@ def _shares(holders: DataFrame) -> DataFrame:
 
 def _runs(transactions: DataFrame, owners: DataFrame, chains: DataFrame, traffic: Traffic) -> DataFrame:
     """One row for each transaction and ``sequence`` that it stands in."""
-    with_owners = traffic.join(_counted(operations(transactions, *RULE_INPUTS), "*"), owners, "card_num", "left")
+    rows, by_card = operations(transactions, *RULE_INPUTS), [(owners, "true")]
+    with_owners = count_and_join(rows, by_card, "card_num", traffic.hot("card_num"), traffic.hot("trans_id"))
     runs = traffic.join(with_owners, chains, "terminal", "left").selectExpr("*", "sequence IS NULL AS is_unknown")
     runs = runs.fillna({"sequence": _NO_CLIENT, "several": False, "all_valid": False, "chain_rows": 1, "moves": 0})
     return runs.selectExpr("*", "several OR greatest(copies, chain_rows) > 1 AS is_long").drop("several")

@@ -68,17 +68,36 @@ def join_lookup(
       a shuffle, and a lookup that was just grouped by the key is not shuffled again. Joining on the
       key's hash as well gives it that shuffle, and lets the sort compare numbers instead of text.
     """
-    lookup = lookup.withColumnRenamed(key, "_lookup_key")
-    same_slot = f"hash({key}) = hash(_lookup_key)"
-    if sizes := oversized(rows, hot or {}):
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64("trans_id"), _salts_of(key, sizes)) + 1)
-        all_salts = F.sequence(F.lit(1).cast("bigint"), _salts_of("_lookup_key", sizes))
-        lookup = lookup.withColumn("_lookup_salt", F.explode(all_salts))
-        same_slot = f"hash({key}) + _salt = hash(_lookup_key) + _lookup_salt"
-    condition = F.expr(f"{same_slot} AND {key} = _lookup_key AND ({also})")
+    sizes = oversized(rows, hot or {})
+    (rows, slot), (lookup, lookup_slot) = _salted(rows, key, sizes), _with_all_salts(lookup, key, sizes)
+    condition = F.expr(f"{slot} = {lookup_slot} AND {key} = _lookup_key AND ({also})")
     return rows.join(lookup, condition, how).drop("_lookup_key", "_salt", "_lookup_salt")
 
 
+def count_and_join(
+    rows: DataFrame, lookups: Iterable[tuple[DataFrame, str]], key: str, hot: HotKeys, hot_ids: HotKeys
+) -> DataFrame:
+    """The distinct transactions with their ``copies``, left-joined on ``key`` to lookups with a condition each.
+
+    Copies share their key and their salt, so one shuffle and one sort serve the count and all the joins.
+    Only where one of the ``hot_ids`` would fill a task are they combined in a shuffle of their own.
+    """
+    sizes, others = oversized(rows, hot), ", ".join(name for name in rows.columns if name != key)
+    if copies_abound := oversized(rows, hot_ids):
+        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    rows, slot = _salted(rows, key, sizes)
+    rows = rows.selectExpr("*", f"{slot} AS _slot").drop("_salt").repartition("_slot", key)
+    if not copies_abound:
+        alike = f"PARTITION BY _slot, {key}, {others} ORDER BY _slot"
+        copies = f"count(1) OVER ({alike} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS copies"
+        rows = rows.selectExpr("*", copies, f"row_number() OVER ({alike}) AS _copy").where("_copy = 1").drop("_copy")
+    for lookup, also in lookups:
+        lookup, lookup_slot = _with_all_salts(lookup, key, sizes)
+        condition = F.expr(f"_slot = {lookup_slot} AND {key} = _lookup_key AND ({also})")
+        rows = rows.join(lookup, condition, "left").drop("_lookup_key", "_lookup_salt")
+    return rows.drop("_slot")
+
+
 def broadcast_if_few(numbers: DataFrame, max_rows: int) -> DataFrame:
     """Have one or two columns of ``numbers`` broadcast, if their counted ``max_rows`` allow it.
 
@@ -100,6 +119,22 @@ def held_keys(held: DataFrame, rows: DataFrame, key: str, max_rows: int) -> Data
     return keys.distinct()
 
 
+def _salted(rows: DataFrame, key: str, sizes: Mapping[str | None, float]) -> tuple[DataFrame, str]:
+    """The ``rows``, with a salt if any key is oversized, and the expression by which to shuffle them."""
+    if not sizes:
+        return rows, f"hash({key})"
+    return rows.withColumn("_salt", F.pmod(F.xxhash64("trans_id"), _salts_of(key, sizes)) + 1), f"hash({key}) + _salt"
+
+
+def _with_all_salts(lookup: DataFrame, key: str, sizes: Mapping[str | None, float]) -> tuple[DataFrame, str]:
+    """The other side of a join with ``_salted`` rows, and its expression."""
+    lookup = lookup.withColumnRenamed(key, "_lookup_key")
+    if not sizes:
+        return lookup, "hash(_lookup_key)"
+    all_salts = F.sequence(F.lit(1).cast("bigint"), _salts_of("_lookup_key", sizes))
+    return lookup.withColumn("_lookup_salt", F.explode(all_salts)), "hash(_lookup_key) + _lookup_salt"
+
+
 def _salts_of(key: str, sizes: Mapping[str | None, float]) -> Column:
     """Each key's number of salts. As powers of two, they take a few set lookups to tell apart."""
     tiers = defaultdict(list)
