@@ -10,7 +10,7 @@ from tests.support.tables import assert_matches_sql, assert_same_rows, at, read_
 from tillwatch.functions.dates import OPEN_END
 from tillwatch.operators import enrichment
 from tillwatch.operators.all_versions import literal_verdicts, written_out
-from tillwatch.plans import daily, fraud_reports_sql
+from tillwatch.plans import daily, fraud_reports, fraud_reports_sql
 from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
 from tillwatch.schemas import TRANSACTIONS
@@ -128,3 +128,10 @@ def test_the_literal_report_counts_copies_and_finds_owners_in_one_shuffle(spark,
     report = written_out(literal_verdicts(ledger.tables.read, ledger.traffic))
     assert_matches_sql(report, odd_dir, fraud_reports_sql.FRAUD_REPORT_LITERAL)
     assert shuffles_by_card(report) == 1
+
+
+def test_both_readings_share_their_shuffle_by_card(spark, odd_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    shifts = fraud_reports.fraud_report_mode_diff(spark, odd_dir)
+    assert_matches_sql(shifts, odd_dir, fraud_reports_sql.FRAUD_REPORT_MODE_DIFF)
+    assert shuffles_by_card(shifts) == 1

@@ -14,6 +14,7 @@ just once, in the *base* sequence of all clients with the same such cards. Only
 transactions fall in between are the few base rows around them judged again for that client.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from tillwatch.operators.enrichment import FULL_NAME, REPORTED_NAME, Reader, ope
 from tillwatch.operators.joins import count_and_join, join_lookup
 from tillwatch.operators.rules import REPORT_INPUTS, RULE_INPUTS, AmountProbe, TwoCities
 from tillwatch.operators.sequences import Slices, with_neighbours, with_run_numbers
+from tillwatch.operators.timelines import by_day
 from tillwatch.operators.traffic import Traffic
 from tillwatch.operators.versions import with_adjacent_versions
 from tillwatch.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS
@@ -144,10 +146,13 @@ def _shares(holders: DataFrame) -> DataFrame:
     )
 
 
-def _runs(transactions: DataFrame, owners: DataFrame, chains: DataFrame, traffic: Traffic) -> DataFrame:
-    """One row for each transaction and ``sequence`` that it stands in."""
-    rows, by_card = operations(transactions, *RULE_INPUTS), [(owners, "true")]
+def _runs(
+    transactions: DataFrame, owners: DataFrame, chains: DataFrame, traffic: Traffic, timelines: Sequence[DataFrame]
+) -> DataFrame:
+    """One row for each transaction and ``sequence`` that it stands in, with what card ``timelines`` say of it."""
+    rows, by_card = operations(transactions, *RULE_INPUTS), [(owners, "true"), *map(by_day, timelines)]
     with_owners = count_and_join(rows, by_card, "card_num", traffic.hot("card_num"), traffic.hot("trans_id"))
+    with_owners = with_owners.drop("_from", "_to")
     runs = traffic.join(with_owners, chains, "terminal", "left").selectExpr("*", "sequence IS NULL AS is_unknown")
     runs = runs.fillna({"sequence": _NO_CLIENT, "several": False, "all_valid": False, "chain_rows": 1, "moves": 0})
     return runs.selectExpr("*", "several OR greatest(copies, chain_rows) > 1 AS is_long").drop("several")
@@ -214,14 +219,24 @@ def literal_verdicts(read: Reader, traffic: Traffic, with_people: bool = True) -
 
     Unless ``with_people``, passport, name and phone are left blank, so that all of a card's owners add up.
     """
+    return literal_verdicts_and_runs(read, traffic, with_people)[0]
+
+
+def literal_verdicts_and_runs(
+    read: Reader, traffic: Traffic, with_people: bool = True, timelines: Sequence[DataFrame] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The ``literal_verdicts``, and every transaction at least once with the columns of some card ``timelines``.
+
+    Those are looked up while the transactions lie by card anyway, which saves another report that shuffle.
+    """
     holders, chains = materialize_all(_holders(read, traffic.period.last), _terminal_chains(read))
     owners, shares = _owners(holders), _shares(holders)
     if not with_people:
         shares = _summed(shares.withColumns(dict.fromkeys(REPORT_INPUTS, F.lit(None).cast("string"))), "weight")
     shared_cards = owners.groupBy("card_num").count().where(f"count > {MANY_OWNERS}")
     if shared_cards.isEmpty():
-        runs = _runs(read(TRANSACTIONS), owners.drop("earliest", "latest"), chains, traffic)
-        return _verdicts(_with_ends(runs, traffic.slices), shares, traffic)
+        runs = _runs(read(TRANSACTIONS), owners.drop("earliest", "latest"), chains, traffic, timelines)
+        return _verdicts(_with_ends(runs, traffic.slices), shares, traffic), runs
 
     owners = join_lookup(owners, shared_cards, "card_num", "left").selectExpr("*", "count IS NOT NULL AS in_base")
     hashes = (f"hex(bit_xor(xxhash64({seed}, card_num, several)))" for seed in (1, 2))
@@ -229,15 +244,17 @@ def literal_verdicts(read: Reader, traffic: Traffic, with_people: bool = True) -
     owners = materialize(join_lookup(owners, bases, "sequence", "left"))
     sequences = owners.withColumns(named(sequence="IF(in_base, base, sequence)"))
     sequences = sequences.groupBy("card_num", "sequence", "several", "base", "in_base")
-    runs = _runs(read(TRANSACTIONS), sequences.agg(*exprs("every(all_valid) AS all_valid")), chains, traffic)
+    sequences = sequences.agg(*exprs("every(all_valid) AS all_valid"))
+    runs = _runs(read(TRANSACTIONS), sequences, chains, traffic, timelines)
     [(unknown_base,)] = owners.where(f"sequence = '{_NO_CLIENT}'").selectExpr("max(base)").collect()
     runs = runs.withColumn("base", F.when(F.col("is_unknown"), unknown_base).otherwise(F.col("base")))
-    runs = _with_corrections(materialize(runs.fillna({"in_base": False})), traffic.slices)
+    runs = materialize(runs.fillna({"in_base": False}))
+    corrected = _with_corrections(runs, traffic.slices)
 
     members = owners.where("in_base").selectExpr("card_num", "sequence AS owner", "base")
     of_bases = shares.join(members, ["card_num", "owner"]).withColumns(named(owner="base")).drop("base")
     shares = _summed(shares.unionByName(of_bases), "weight")
-    return _summed(_verdicts(runs, shares, traffic, "sign"), "copies").where("copies > 0")
+    return _summed(_verdicts(corrected, shares, traffic, "sign"), "copies").where("copies > 0"), runs
 
 
 def _summed(rows: DataFrame, name: str) -> DataFrame:

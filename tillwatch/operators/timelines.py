@@ -190,7 +190,12 @@ def follow(spans: DataFrame, linked: DataFrame, link: str) -> DataFrame:
     )
 
 
+def by_day(spans: DataFrame) -> tuple[DataFrame, str]:
+    """A timeline as a lookup, with the condition under which a span is in force for an operation."""
+    return _as_lookup(spans), "trans_day BETWEEN _from AND _to"
+
+
 def look_up(rows: DataFrame, spans: DataFrame, link: str, hot: HotKeys | None = None) -> DataFrame:
     """Give each row the attributes in force on its ``trans_day``. No row is lost or multiplied."""
-    joined = join_lookup(rows, _as_lookup(spans), link, "left", "trans_day BETWEEN _from AND _to", hot)
-    return joined.drop("_from", "_to")
+    lookup, in_force = by_day(spans)
+    return join_lookup(rows, lookup, link, "left", in_force, hot).drop("_from", "_to")

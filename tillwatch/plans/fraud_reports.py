@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions import exprs
-from tillwatch.operators.all_versions import literal_verdicts, written_out
+from tillwatch.operators.all_versions import literal_verdicts, literal_verdicts_and_runs, written_out
 from tillwatch.operators.enrichment import Lookups, operations
-from tillwatch.operators.rules import EVENT_TYPES, RULE_INPUTS, VALIDITY_INPUTS, Rules, beside, near, with_verdicts
+from tillwatch.operators.rules import (
+    EVENT_TYPES,
+    RULE_INPUTS,
+    VALIDITY_INPUTS,
+    Rules,
+    alerts_among,
+    beside,
+    near,
+    with_verdicts,
+)
 from tillwatch.operators.traffic import Traffic
 from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
@@ -47,10 +56,13 @@ def fraud_report_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Ledger(spark, data_dir)
     labels = f"array({', '.join(map(repr, [*EVENT_TYPES, 'NONE']))})"
     rank = f"CAST(array_position({labels}, event_type) AS INT)"
-    literal = literal_verdicts(ledger.tables.read, ledger.traffic, with_people=False)
+    read, traffic = ledger.tables.read, ledger.traffic
+    lookups = Lookups.covering(traffic, read, RULE_INPUTS)
+    literal, runs = literal_verdicts_and_runs(read, traffic, with_people=False, timelines=[lookups.spans("card_num")])
+    as_of = alerts_among(lookups.add_to(runs, traffic), Rules(), traffic.slices)
     verdicts = (
         ledger.transactions.select("trans_id"),
-        ledger.alerts().selectExpr("trans_id", f"{rank} AS as_of_rank"),
+        as_of.selectExpr("trans_id", f"{rank} AS as_of_rank"),
         literal.selectExpr("trans_id", f"{rank} AS literal_rank", "copies"),
     )
     return (
