@@ -135,3 +135,9 @@ def test_both_readings_share_their_shuffle_by_card(spark, odd_dir, configure):
     shifts = fraud_reports.fraud_report_mode_diff(spark, odd_dir)
     assert_matches_sql(shifts, odd_dir, fraud_reports_sql.FRAUD_REPORT_MODE_DIFF)
     assert shuffles_by_card(shifts) == 1
+
+
+def test_a_restatement_traces_only_the_cards_and_days_of_the_late_clients(spark, late_dir, traced):
+    changed = fraud_reports.fraud_late_restatement(spark, late_dir).select("trans_id", "old_type", "new_type")
+    assert_same_rows(changed, [(f"after{day}-{day}", "NONE", "TWO_CITIES") for day in range(DAYS)])
+    assert max(traced) < STORED / 10
