@@ -15,7 +15,7 @@ from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
 from tillwatch.schemas import TRANSACTIONS
 from tillwatch.sources.landing import TRANSACTION_FEED
-from tillwatch.streaming import live_mart
+from tillwatch.streaming import live_mart, monitors, results_sql
 
 CLIENTS, DAYS = 50, 20
 STORED = 2 * CLIENTS * DAYS
@@ -141,3 +141,20 @@ def test_a_restatement_traces_only_the_cards_and_days_of_the_late_clients(spark,
     changed = fraud_reports.fraud_late_restatement(spark, late_dir).select("trans_id", "old_type", "new_type")
     assert_same_rows(changed, [(f"after{day}-{day}", "NONE", "TWO_CITIES") for day in range(DAYS)])
     assert max(traced) < STORED / 10
+
+
+def test_a_large_batch_of_terminal_events_is_shared_out_by_its_rows(spark, tmp_path, monkeypatch):
+    per_task = 200
+    monkeypatch.setattr("tillwatch.session.GROUPS_PER_TASK", per_task)
+    operations = [
+        (str(n), at("2024-02-01") + timedelta(minutes=n), None, None, None, "REJECT" if n % 7 < 3 else None, str(n % 4))
+        for n in range(5 * per_task)
+    ]
+    folder, work_dir = write_tables(tmp_path / "in", dwh_transactions=operations + operations[::9]), tmp_path / "work"
+    bursts = monitors.stream_terminal_reject_bursts(spark, folder, str(work_dir))
+    assert not bursts.isEmpty()
+    assert_matches_sql(bursts, folder, results_sql.STREAM_TERMINAL_REJECT_BURSTS)
+    events = Workspace(spark, folder, str(work_dir)).store().read(monitors.TERMINAL_EVENTS)
+    written = [rows for _, rows in events.groupBy("_metadata.file_path").count().collect()]
+    assert sum(written) == len(operations)
+    assert max(written) < 2 * per_task

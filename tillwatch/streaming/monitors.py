@@ -8,9 +8,11 @@ from tillwatch.functions import exprs
 from tillwatch.functions.dates import MINUTE, time_slice
 from tillwatch.functions.money import REJECTED, SUCCEEDED, total
 from tillwatch.operators.enrichment import operations
+from tillwatch.operators.joins import broadcast_if_few, join_lookup
 from tillwatch.operators.patterns import with_episode_numbers
 from tillwatch.operators.traffic import Traffic
 from tillwatch.schemas import TRANSACTIONS
+from tillwatch.session import discard, materialize, tasks_for
 from tillwatch.streaming.feeds import Sink, StreamSpace
 from tillwatch.streaming.state import append_unseen, table_by_day
 from tillwatch.warehouse.store import Warehouse
@@ -48,7 +50,9 @@ def start_reject_bursts(transactions: DataFrame, sink: Sink, min_rejects: int =
     """Keep ``REJECT_BURSTS``: 20-minute periods in which a terminal refused half or more.
 
     A period starts every ten minutes. A late success can end a burst, so each period that a batch
-    adds to is counted again, from the batch and the stored operations of just that period.
+    adds to is counted again, from the batch and the stored operations of just that period. There are
+    about as many periods as operations, so only those with enough rejections are tallied. They are found by
+    hash; a chance match lets through a period that the tally then drops.
     """
     period, length = ["terminal", "period_start"], 20 * MINUTE
 
@@ -60,15 +64,20 @@ def start_reject_bursts(transactions: DataFrame, sink: Sink, min_rejects: int =
         traffic = Traffic(batch, margin_seconds=length)
         known = in_periods(warehouse.read(TERMINAL_EVENTS, traffic.days))
         new = in_periods(append_unseen(warehouse, TERMINAL_EVENTS, batch, traffic))
-        changed = new.select(*period).distinct()
+        tasks = tasks_for(traffic.row_count)
+        changed = new.select(*period).repartition(tasks, *period).distinct()
+        events = new.unionByName(known.join(changed, period, "left_semi")).withColumn("_period", F.xxhash64(*period))
+        rejects = events.where(REJECTED).select("_period").repartition(tasks, "_period").groupBy("_period").count()
+        suspects = materialize(rejects.where(f"count >= {min_rejects}").select("_period"))
         bursts = (
-            new.unionByName(known.join(changed, period, "left_semi"))
+            join_lookup(events, broadcast_if_few(suspects, suspects.count()), "_period", "left_semi")
             .groupBy(*period)
             .agg(*exprs(*_TALLIES, f"{total(where=REJECTED)} AS rejected_amt"))
             .where(f"rejects >= {min_rejects} AND 2 * rejects >= ops")
         )
         standing = warehouse.read(REJECT_BURSTS, traffic.days).join(changed, period, "left_anti")
         warehouse.replace(REJECT_BURSTS, standing.unionByName(bursts), traffic.days)
+        discard(suspects)
 
     stream = operations(transactions, "terminal", "oper_result", "amt").where("terminal IS NOT NULL")
     return sink.start(stream, [REJECT_BURSTS, TERMINAL_EVENTS], apply)

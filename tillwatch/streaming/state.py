@@ -23,4 +23,5 @@ def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, batch: Tr
     A repeat is an exact copy, time and all, so only the days of their ``batch`` are searched.
     """
     seen = held_keys(warehouse.read(table, batch.days), batch.operations, "trans_id", batch.row_count)
-    return warehouse.append(table, rows.select(*table.columns).distinct().join(seen, "trans_id", "left_anti"))
+    unseen = batch.sortable(rows.select(*table.columns)).join(seen, "trans_id", "left_anti")
+    return warehouse.append_distinct(table, unseen, "trans_id", batch.row_count)
