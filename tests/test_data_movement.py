@@ -7,13 +7,16 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support.site import NoSource
 from tests.support.tables import assert_matches_sql, assert_same_rows, at, read_tables, write_tables
+from tests.test_skew import shuffles
 from tillwatch.functions.dates import OPEN_END
 from tillwatch.operators import enrichment
 from tillwatch.operators.all_versions import literal_verdicts, written_out
+from tillwatch.operators.versions import merge_changes
 from tillwatch.plans import daily, fraud_reports, fraud_reports_sql
 from tillwatch.plans.ledger import Ledger
 from tillwatch.plans.workspace import Workspace
-from tillwatch.schemas import TRANSACTIONS
+from tillwatch.schemas import CARDS, TRANSACTIONS
+from tillwatch.session import small_frame
 from tillwatch.sources.landing import TRANSACTION_FEED
 from tillwatch.streaming import live_mart, monitors, results_sql
 
@@ -158,3 +161,15 @@ def test_a_large_batch_of_terminal_events_is_shared_out_by_its_rows(spark, tmp_p
     written = [rows for _, rows in events.groupBy("_metadata.file_path").count().collect()]
     assert sum(written) == len(operations)
     assert max(written) < 2 * per_task
+
+
+def test_a_merge_does_not_shuffle_the_versions_that_stay(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    cards, start, day = 20_000, at("2020-01-01"), at("2024-03-01")
+    columns = ("string(id) AS card_num", "'A' AS account_num", f"TIMESTAMP_NTZ '{start}' AS effective_from_dt")
+    history = CARDS.history.conform(spark.range(cards).selectExpr(*columns))
+    keys = spark.range(1, cards).selectExpr("string(id) AS card_num")
+    merged = merge_changes(history, small_frame(spark, [], CARDS.staging.ddl), keys, CARDS, day.date())
+    deleted = [("0", "A", start, date(2024, 2, 29), 0), ("0", "A", day, OPEN_END, 1)]
+    assert_same_rows(merged, deleted + [(str(n), "A", start, OPEN_END, 0) for n in range(1, cards)])
+    assert sum(map(sum, shuffles(merged._jdf.queryExecution().executedPlan()))) < cards

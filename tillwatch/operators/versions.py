@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions import exprs, named
 from tillwatch.functions.dates import CHANGE_TIME, DAY, OPEN_END, day_of, literal, midnight
@@ -15,7 +16,7 @@ from tillwatch.operators.joins import join_lookup
 from tillwatch.operators.sequences import Slices, with_neighbours, with_run_numbers
 from tillwatch.operators.timelines import START_DAY, latest_versions
 from tillwatch.schemas import IS_OPEN, Dimension
-from tillwatch.session import union_all
+from tillwatch.session import materialize, union_all
 
 # An open version ends the day before a later one starts.
 _END = f"IF({IS_OPEN} AND effective_from_dt < new_start, {day_of('new_start')} - 1, effective_to_dt)"
@@ -34,12 +35,20 @@ def merge_changes(
     Each of the ``changes``, one per key, adds a version and ends the key's earlier open ones. A
     live key that is neither among them nor in the full list of ``keys`` is deleted as of ``day``.
     Closed versions pass through, so it is enough to hand in the open ones.
+
+    Only keys are compared with the full list, and those that it lacks are stored at once. While they and
+    the changes are small enough to broadcast, the versions themselves are not shuffled.
     """
     key, new = dimension.key, as_versions(changes, dimension)
-    checked = _with_new_start(join_lookup(history, keys.selectExpr(key, "true AS is_listed"), key, "left"), new, key)
-    is_deleted = f"{IS_OPEN} AND deleted_flg = 0 AND is_listed IS NULL AND new_start IS NULL"
+    is_live, same_key = f"{IS_OPEN} AND deleted_flg = 0", F.expr(f"{key} <=> unlisted_key")
+    live = history.where(is_live)
+    unlisted = materialize(live.select(key).distinct().join(keys, key, "left_anti"))
+    unlisted = unlisted.selectExpr(f"{key} AS unlisted_key", "true AS is_unlisted")
+    checked = _with_new_start(history.join(unlisted, same_key, "left"), new, key)
+    is_deleted = f"{is_live} AND is_unlisted AND new_start IS NULL"
     ended = checked.withColumns(named(effective_to_dt=f"IF({is_deleted}, {literal(day)} - 1, {_END})"))
-    deleted = latest_versions(checked.where(is_deleted).select(*history.columns), key)
+    gone = _with_new_start(live.join(unlisted, same_key, "left_semi"), new, key).where("new_start IS NULL")
+    deleted = latest_versions(gone.select(*history.columns), key)
     marks = deleted.withColumns(named(effective_from_dt=midnight(literal(day)), deleted_flg="1"))
     return union_all([ended.select(*history.columns), new, marks])
 
