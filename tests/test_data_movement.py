@@ -83,6 +83,19 @@ def test_a_load_of_the_live_mart_builds_one_card_timeline(spark, late_dir, trace
     assert max(load) < STORED / 10
 
 
+def test_the_live_mart_searches_once_for_the_rows_that_late_ones_affect(spark, late_dir, monkeypatch):
+    searches, parquet = [], DataFrameWriter.parquet
+
+    def explained(writer: DataFrameWriter, path: str) -> None:
+        searches.append("_is_near" in writer._df._jdf.queryExecution().analyzed().toString())
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    assert live_mart.stream_fraud_mart(spark, late_dir).count() == 2 * DAYS
+    # One search finds the rows around the late ones, and one those of them that follow.
+    assert sum(searches) == 2
+
+
 def test_one_shuffle_removes_repeats_and_gathers_the_days(spark, late_dir, monkeypatch):
     plans, parquet = [], DataFrameWriter.parquet
 

@@ -7,17 +7,29 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.tables import assert_matches_sql, assert_same_rows, at, write_tables
+from tests.support.tables import (
+    INPUTS,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    read_tables,
+    write_parquet,
+    write_tables,
+)
 from tillwatch.functions.dates import OPEN_END
+from tillwatch.operators.enrichment import operations
 from tillwatch.operators.traffic import Traffic
 from tillwatch.plans import daily, fraud_reports, investigations, investigations_sql
 from tillwatch.plans.ledger import Ledger, last_day
 from tillwatch.schemas import BANK_DIMENSIONS, CORE_TABLES, TRANSACTION_FILES, TRANSACTIONS
 from tillwatch.sources.tables import open_tables
+from tillwatch.streaming.live_mart import stream_fraud_mart
+from tillwatch.warehouse.facts import FactFiles
 from tillwatch.warehouse.lifecycle import compact_transactions, take_over
 from tillwatch.warehouse.mart import rebuild_report
 
 DAYS, PER_DAY = 28, 100
+PER_FILE = 7 * PER_DAY + 2
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +63,37 @@ def by_day_dir(spark, plain_dir, tmp_path_factory) -> str:
     return root
 
 
+@pytest.fixture(scope="module")
+def weekly_dir(plain_dir, tmp_path_factory) -> str:
+    """The fact in a file per week, with an odd name, a repeated row and one without a time in each.
+
+    Both runs block a passport, and the second brings a late row for every day of the first two weeks.
+    """
+    folder, tables = tmp_path_factory.mktemp("weekly"), read_tables(plain_dir)
+    tables["transaction_files"] += [
+        ("transactions_01032024.txt", 2 + day, f"late{day};2024-02-{day:02} 12:00:00;5;C1;;;") for day in range(1, 15)
+    ]
+    tables["blacklist_sheets"] = [
+        (f"passport_blacklist_{day:%d%m%Y}.xlsx", 2, str(day), "P") for day in (date(2024, 2, 29), date(2024, 3, 1))
+    ]
+    for table in INPUTS:
+        if table is not TRANSACTIONS:
+            write_parquet(folder / f"{table.name}.parquet", table, tables[table.name])
+    for week in range(DAYS // 7):
+        rows = tables[TRANSACTIONS.name][week * 7 * PER_DAY :][: 7 * PER_DAY]
+        odd = [rows[0], (f"timeless{week}", *[None] * 6)]
+        write_parquet(folder / f"{TRANSACTIONS.name}.parquet" / f"week {week} [%].parquet", TRANSACTIONS, rows + odd)
+    return str(folder)
+
+
+def rows_scanned(rows) -> int:
+    """The rows that a frame's scans give when it runs, after all that they skip."""
+    rows = rows.select("*")
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
 def rows_behind(rows) -> int:
     """The rows in all the files that a frame scans."""
     return sum(pq.read_metadata(Path(unquote(urlparse(file).path))).num_rows for file in rows.inputFiles())
@@ -83,6 +126,29 @@ def test_a_restatement_and_a_rebuild_read_only_their_days(spark, by_day_dir, nei
     assert neighbour_scans == [3 * PER_DAY, PER_DAY]
 
 
+def test_a_load_of_the_live_mart_opens_only_the_files_of_its_days(spark, weekly_dir, monkeypatch):
+    scans = []
+
+    def measured(rows, *columns: str):
+        scans.append(rows_scanned(rows))
+        return operations(rows, *columns)
+
+    monkeypatch.setattr("tillwatch.warehouse.mart.operations", measured)
+    mart = stream_fraud_mart(spark, weekly_dir)
+    assert_same_rows(mart.select("trans_id", "event_type"), [("new1", "TWO_CITIES"), ("old9-0", "TWO_CITIES")])
+    assert [rows // PER_FILE for rows in scans if rows >= PER_FILE] == [4, 1, 2]
+
+
+def test_dated_files_lose_no_row_when_the_fact_is_extended_or_compacted(spark, weekly_dir, plain_dir, tmp_path):
+    warehouse = take_over(spark, str(tmp_path), open_tables(spark, weekly_dir))
+    fact, days = FactFiles.of(warehouse), {date(2024, 2, 8)}
+    assert fact.read(warehouse, days).count() == PER_FILE
+    assert fact.read(warehouse, set()).isEmpty() and fact.read_from(warehouse, date(2024, 3, 1)).isEmpty()
+    warehouse.attach(TRANSACTIONS, f"{plain_dir}/{TRANSACTIONS.name}.parquet")
+    assert fact.read(warehouse, days).where("day(trans_date) = 8").count() == 2 * PER_DAY + 1
+    assert fact.read(compact_transactions(spark, str(tmp_path)), days).count() == PER_DAY + 1
+
+
 def test_the_watchlist_reads_only_the_last_week(spark, plain_dir, by_day_dir, monkeypatch):
     ledgers = []
     monkeypatch.setattr(investigations, "Ledger", lambda *given: ledgers.append(Ledger(*given)) or ledgers[-1])

Stop the live mart from rereading the whole fact at every load

Symptom: stream_fraud_mart scanned all taken-over transactions four times a day to revise a few days of alerts, and searched twice for the rows that late operations affect.
Evidence: Parquet cannot skip by trans_date, so 56.9M of the 76.9M rows read came from a fact of 2.8M transactions (Spark's event log, local[6]).
Fix: Note each taken-over file's first and last day once per stream, and open only the files that a restatement reaches. The late rows and the affected ids are worked out once per load.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2896 -> 2722 s, shuffle 7.80 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 12.50 -> 7.65 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 1313 -> 1313 MB; at 6 GB of input CPU 11351 -> 10461 s, shuffle 65.75 -> 65.83 GB, spill 0.00 -> 0.00 GB, read 75.86 -> 46.83 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 1149 -> 1149 MB; with hot keys, at 1 GB of input CPU 2927 -> 3076 s, shuffle 8.86 -> 8.68 GB, spill 0.00 -> 0.00 GB, read 12.72 -> 8.02 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 1078 -> 1078 MB.

@@ -6,7 +6,7 @@ entry adds, replaces or withdraws alerts, and each alert is dated the day after
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +21,7 @@ from tillwatch.sources.landing import FEEDS, Landing
 from tillwatch.sources.operational import OperationalSource, Snapshots
 from tillwatch.streaming.feeds import Sink, StreamSpace
 from tillwatch.streaming.loads import arrivals
+from tillwatch.warehouse.facts import FactFiles
 from tillwatch.warehouse.mart import restate_around, restate_days, take_up, unreported_days
 from tillwatch.warehouse.store import Warehouse
 
@@ -30,12 +31,18 @@ _IS_LIVE = f"{MART.name}/live"
 class _RestatingLoad(DayLoad):
     """A day's load whose report revises every alert that the load can have changed."""
 
+    def __init__(
+        self, spark: SparkSession, locations: Locations, source: OperationalSource, day: date, fact: FactFiles
+    ):
+        super().__init__(spark, locations, source, day)
+        self._fact = fact
+
     def report(self, rules: Rules) -> None:
         new = take_up(self.warehouse, self.day) if self.day in unreported_days(self.warehouse) else self.added
         if first_changed := self._first_changed_day():
-            restate_days(self.warehouse, first_changed, rules, new)
+            restate_days(self.warehouse, first_changed, rules, new, self._fact)
         elif new is not None:
-            restate_around(self.warehouse, new, rules)
+            restate_around(self.warehouse, new, rules, fact=self._fact)
         if new is not None:
             self.warehouse.merge_small_folders(DELIVERED_TRANSACTIONS)
 
@@ -66,10 +73,15 @@ def start_fraud_mart(
         warehouse.progress[_IS_LIVE] = "true"
         warehouse.publish()
 
+    @cache
+    def fact_files() -> FactFiles:
+        """Files that were taken over never change, so the first load dates them for all that follow."""
+        return FactFiles.of(Warehouse(spark, locations.warehouse))
+
     def load(*_: DataFrame | int) -> None:
         source = open_source()
         for day in pending_days(spark, locations, source):
-            day_load = _RestatingLoad(spark, locations, source, day)
+            day_load = _RestatingLoad(spark, locations, source, day, fact_files())
             day_load.load_and_publish(rules)
             day_load.archive()
 

@@ -5,13 +5,17 @@ the same input adds nothing.
 """
 
 import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions import exprs
 from tillwatch.functions.dates import day_of, is_one_of, midnight
 from tillwatch.operators.joins import held_keys
+from tillwatch.operators.timelines import Period
 from tillwatch.schemas import (
     ARCHIVES,
     BLACKLIST,
@@ -26,7 +30,7 @@ from tillwatch.session import in_parallel, shared_folder
 from tillwatch.sources.sheets import invalid_listings, valid_listings
 from tillwatch.sources.tables import Tables
 from tillwatch.sources.transaction_files import invalid_lines, valid_lines
-from tillwatch.warehouse.store import Warehouse
+from tillwatch.warehouse.store import Parts, Warehouse
 from tillwatch.warehouse.watermarks import MovingMark, Watermarks
 
 log = logging.getLogger(__name__)
@@ -83,6 +87,46 @@ def load_transactions(warehouse: Warehouse, raw: DataFrame, marks: Watermarks) -
     return added
 
 
+@dataclass(frozen=True)
+class FactFiles:
+    """Reads days of the fact, leaving out the files that were taken over and hold none of them.
+
+    Parquet cannot skip by ``trans_date``, so ``periods`` has the first and last day of each file at the
+    ``undivided`` paths. Of a fact whose undivided paths are others, no file is left out.
+    """
+
+    undivided: Sequence[str] = ()
+    periods: Mapping[str, Period] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "FactFiles":
+        """Date the files by one scan of one column. What is stored by day is not read."""
+        if not warehouse.has_attached(TRANSACTIONS):
+            return cls()
+        rows = warehouse.read(TRANSACTIONS, parts=[])
+        days = rows.selectExpr("_metadata.file_path", f"{day_of('trans_date')} AS day")
+        by_file = days.where(Period(date.min, date.max).holds("day")).groupBy("file_path")
+        files = by_file.agg(*exprs("min(day) AS first", "max(day) AS last")).collect()
+        periods = {file.file_path: Period(file.first, file.last) for file in files}
+        return cls(warehouse.paths(TRANSACTIONS, parts=[]), periods)
+
+    def read(self, warehouse: Warehouse, days: set[date]) -> DataFrame:
+        """Stored transactions among which are all of ``days``."""
+        return self._read(warehouse, days, lambda period: any(period.first <= day <= period.last for day in days))
+
+    def read_from(self, warehouse: Warehouse, first_day: date) -> DataFrame:
+        """Stored transactions among which are all from ``first_day`` on."""
+        parts = [day for day in warehouse.parts(TRANSACTIONS) if day >= first_day.isoformat()]
+        return self._read(warehouse, parts, lambda period: period.last >= first_day)
+
+    def _read(self, warehouse: Warehouse, parts: Parts, is_needed: Callable[[Period], bool]) -> DataFrame:
+        needed = [path for path, period in self.periods.items() if is_needed(period)]
+        if len(needed) == len(self.periods) or warehouse.paths(TRANSACTIONS, parts=[]) != self.undivided:
+            return warehouse.read(TRANSACTIONS, parts)
+        undivided = warehouse.read(TRANSACTIONS, parts=[]).where(F.col("_metadata.file_path").isin(needed))
+        return warehouse.read_divided(TRANSACTIONS, parts).unionByName(undivided)
+
+
 class BacklogDays:
     """Reads days of the fact for a backlog of runs, which together need the given ``days``.
 
