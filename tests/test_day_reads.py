@@ -16,17 +16,21 @@ from tests.support.tables import (
     write_parquet,
     write_tables,
 )
+from tillwatch.functions import named
 from tillwatch.functions.dates import OPEN_END
 from tillwatch.operators.enrichment import operations
+from tillwatch.operators.joins import held_keys
 from tillwatch.operators.traffic import Traffic
 from tillwatch.plans import daily, fraud_reports, investigations, investigations_sql
 from tillwatch.plans.ledger import Ledger, last_day
-from tillwatch.schemas import BANK_DIMENSIONS, CORE_TABLES, TRANSACTION_FILES, TRANSACTIONS
+from tillwatch.schemas import BANK_DIMENSIONS, CORE_TABLES, STAGED_TRANSACTIONS, TRANSACTION_FILES, TRANSACTIONS
+from tillwatch.session import small_frame
 from tillwatch.sources.tables import open_tables
 from tillwatch.streaming.live_mart import stream_fraud_mart
-from tillwatch.warehouse.facts import FactFiles
-from tillwatch.warehouse.lifecycle import compact_transactions, take_over
+from tillwatch.warehouse.facts import FactFiles, load_transactions, new_transactions
+from tillwatch.warehouse.lifecycle import compact_transactions, create_warehouse, take_over
 from tillwatch.warehouse.mart import rebuild_report
+from tillwatch.warehouse.watermarks import seeds
 
 DAYS, PER_DAY = 28, 100
 PER_FILE = 7 * PER_DAY + 2
@@ -149,6 +153,50 @@ def test_dated_files_lose_no_row_when_the_fact_is_extended_or_compacted(spark, w
     assert fact.read(compact_transactions(spark, str(tmp_path)), days).count() == PER_DAY + 1
 
 
+def test_an_old_id_that_is_sent_again_does_not_open_the_files_written_since(spark, tmp_path, monkeypatch):
+    scans = []
+
+    def measured(held, *given):
+        scans.append(rows_scanned(held))
+        return held_keys(held, *given)
+
+    monkeypatch.setattr("tillwatch.warehouse.facts.held_keys", measured)
+    warehouse, marks = create_warehouse(spark, str(tmp_path)), seeds()
+    stored = [(f"{n:04}", at("2024-02-01") + timedelta(n // PER_DAY), *[None] * 5) for n in range(DAYS * PER_DAY)]
+    warehouse.append(TRANSACTIONS, small_frame(spark, stored, TRANSACTIONS.ddl))
+    lines = ["0007;2024-02-20 09:00:00;5;;;;", "9000;2024-02-29 09:00:00;5;;;;", "9000;2024-02-29 10:00:00;5;;;;"]
+    raw = [("transactions_29022024.txt", number, line) for number, line in enumerate(lines, 2)]
+    added = load_transactions(warehouse, small_frame(spark, raw, TRANSACTION_FILES.ddl), marks)
+    assert_same_rows(added.select("trans_id", "trans_date"), [("9000", at("2024-02-29 09:00"))])
+    assert (scans, marks["transactions"]) == ([PER_DAY], at("2024-02-29 10:00"))
+
+
+@pytest.mark.parametrize(
+    "sent",
+    [
+        [],
+        [(None, 0), ("010", None), ("011", None)],
+        [("002", 0), ("098", 0), ("010", 5), ("011", 5), ("050", 6), ("", 9), ("я", 30)],
+        [(f"{n:03}", n * n) for n in range(99)],
+    ],
+    ids=["empty", "nulls", "nested ranges", "many days"],
+)
+def test_just_the_ids_that_are_not_held_are_new_however_they_are_spread_over_days(spark, sent):
+    held = [f"{n:03}" for n in range(0, 100, 2)]
+    rows = [(key, None if day is None else at("2024-01-01") + timedelta(day), *[None] * 8) for key, day in sent]
+    staged = small_frame(spark, rows * 2, STAGED_TRANSACTIONS.ddl)
+    new = new_transactions(staged, small_frame(spark, zip(held * 2), "trans_id string"))
+    assert_same_rows(new.select("trans_id"), [(key,) for key, _ in sent if key not in held])
+
+
+def test_a_held_id_that_is_not_valid_text_is_not_new(spark):
+    # The ids are made up for the test, and the second is corrupted on purpose.
+    rows = [(key, at("2024-01-01") + timedelta(day), *[None] * 8) for day, key in enumerate(["31", "32FF", "33"])]
+    staged = small_frame(spark, rows, STAGED_TRANSACTIONS.ddl).withColumns(named(trans_id="string(unhex(trans_id))"))
+    new = new_transactions(staged, staged.where("day(trans_date) = 2"))
+    assert_same_rows(new.select("trans_id"), [("1",), ("3",)])
+
+
 def test_the_watchlist_reads_only_the_last_week(spark, plain_dir, by_day_dir, monkeypatch):
     ledgers = []
     monkeypatch.setattr(investigations, "Ledger", lambda *given: ledgers.append(Ledger(*given)) or ledgers[-1])

@@ -8,12 +8,14 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions import exprs
-from tillwatch.functions.dates import day_of, is_one_of, midnight
+from tillwatch.functions.dates import day_of, is_one_of, literal, midnight
 from tillwatch.operators.joins import held_keys
 from tillwatch.operators.timelines import Period
 from tillwatch.schemas import (
@@ -40,6 +42,9 @@ LISTING_TIME = midnight("entry_dt")
 # Shuffling and writing a larger share of the fact costs more than the scans that it saves.
 _MAX_COPIED_SHARE = 0.25
 
+# Each stored id that is read may be compared with so many ranges.
+_MAX_ID_RANGES = 8
+
 
 def stage_transactions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace the staged transactions by the valid ``raw`` lines, and quarantine the others."""
@@ -51,14 +56,39 @@ def stage_transactions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return staged
 
 
-def new_transactions(staged: DataFrame, held: DataFrame) -> DataFrame:
+def _summary(staged: DataFrame) -> list[Row]:
+    """For each ``day`` of the transactions, in order, and each file: its ``lines``, their ids and ``latest`` time."""
+    day = f"coalesce({day_of('trans_date')}, {literal(date.min)}) AS day"
+    ids = exprs("min(trans_id) AS least", "max(trans_id) AS greatest")
+    measures = exprs("count(1) AS lines", "max(trans_date) AS latest")
+    found = staged.groupBy(*exprs(day), "business_date", "file_name").agg(*ids, *measures).collect()
+    return sorted(found, key=lambda row: row.day)
+
+
+def _may_be_staged(summary: Sequence[Row]) -> Column:
+    """A filter on ids that Parquet can skip by: a range for each run of days, as cut by the widest gaps."""
+    rows = [row for row in summary if row.least is not None]
+    if any("\N{REPLACEMENT CHARACTER}" in row.least + row.greatest for row in rows):
+        # An id that is not valid UTF-8 was altered when it was collected, and so bounds nothing.
+        return F.lit(True)
+    gaps = {n: (later.day - earlier.day).days for n, (earlier, later) in enumerate(pairwise(rows), 1)}
+    cuts = sorted(n for n in nlargest(_MAX_ID_RANGES - 1, gaps, key=gaps.get) if gaps[n] > 1)
+    runs = (rows[start:end] for start, end in pairwise([0, *cuts, len(rows)]) if start < end)
+    condition = F.lit(False)
+    for run in runs:
+        condition |= F.col("trans_id").between(min(row.least for row in run), max(row.greatest for row in run))
+    return condition
+
+
+def new_transactions(staged: DataFrame, held: DataFrame, summary: Sequence[Row] | None = None) -> DataFrame:
     """One row for each staged id that is not ``held``: that of the earliest day and least line.
 
     An id may come again with another date, so the check cannot be limited to some days. It reads
-    only the id column, and only the files whose ids overlap the range of the staged ones.
+    only the id column, and only the files whose ids overlap those staged for a run of days. With a
+    single range for all days, one old id would open every file written since.
     """
-    [(least, greatest, count)] = staged.selectExpr("min(trans_id)", "max(trans_id)", "count(1)").collect()
-    taken = held_keys(held.where(F.col("trans_id").between(least, greatest)), staged, "trans_id", count)
+    summary = _summary(staged) if summary is None else summary
+    taken = held_keys(held.where(_may_be_staged(summary)), staged, "trans_id", sum(row.lines for row in summary))
     rank = "row_number() OVER (PARTITION BY trans_id ORDER BY business_date, line)"
     winners = staged.selectExpr("*", f"{rank} AS rank").where("rank = 1")
     return winners.select(*DELIVERED_TRANSACTIONS.columns).join(taken, "trans_id", "left_anti")
@@ -75,15 +105,13 @@ def held_ids(tables: Tables) -> DataFrame:
 def load_transactions(warehouse: Warehouse, raw: DataFrame, marks: Watermarks) -> DataFrame:
     """Stage ``raw`` lines, append the new ids however late they are, and return the rows added."""
     staged = stage_transactions(warehouse, raw)
-    added, files = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.append(DELIVERED_TRANSACTIONS, new_transactions(staged, held_ids(warehouse))),
-        staged.groupBy("file_name", "business_date").agg(F.max("trans_date")).collect,
-    )
-    for name, day, latest in files:
-        marks["transactions"] = max(marks["transactions"], latest)
-        if latest.date() != day:
-            log.warning("%s may be misnamed: its latest transaction is of %s", name, latest.date())
+    summary = _summary(staged)
+    added = warehouse.append(DELIVERED_TRANSACTIONS, new_transactions(staged, held_ids(warehouse), summary))
+    last_days = {row.file_name: row for row in summary}
+    for name, last in last_days.items():
+        marks["transactions"] = max(marks["transactions"], last.latest)
+        if last.day != last.business_date:
+            log.warning("%s may be misnamed: its latest transaction is of %s", name, last.day)
     return added
 
 
