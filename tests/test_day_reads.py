@@ -27,7 +27,7 @@ from tillwatch.schemas import BANK_DIMENSIONS, CORE_TABLES, STAGED_TRANSACTIONS,
 from tillwatch.session import small_frame
 from tillwatch.sources.tables import open_tables
 from tillwatch.streaming.live_mart import stream_fraud_mart
-from tillwatch.warehouse.facts import FactFiles, load_transactions, new_transactions
+from tillwatch.warehouse.facts import BacklogDays, FactFiles, load_transactions, new_transactions
 from tillwatch.warehouse.lifecycle import compact_transactions, create_warehouse, take_over
 from tillwatch.warehouse.mart import rebuild_report
 from tillwatch.warehouse.watermarks import seeds
@@ -143,6 +143,26 @@ def test_a_load_of_the_live_mart_opens_only_the_files_of_its_days(spark, weekly_
     assert [rows // PER_FILE for rows in scans if rows >= PER_FILE] == [4, 1, 2]
 
 
+def test_a_backlog_too_wide_to_copy_opens_only_the_files_of_each_run(spark, weekly_dir, monkeypatch):
+    scans, on_its_days = [], Traffic.on_its_days
+
+    def measured(traffic: Traffic, rows):
+        scans.append(rows_scanned(rows))
+        return on_its_days(traffic, rows)
+
+    monkeypatch.setattr(Traffic, "on_its_days", measured)
+    mart = daily.fraud_report_rebuild(spark, weekly_dir)
+    assert_same_rows(mart.select("trans_id", "event_type"), [("new1", "TWO_CITIES")])
+    assert scans[:2] == [PER_FILE, 2 * PER_FILE]
+
+
+def test_a_backlog_copies_all_rows_of_its_days_from_the_files_that_hold_them(spark, weekly_dir, tmp_path):
+    days = {date(2024, 2, 8)}
+    for name, folder, rows in [("weekly", weekly_dir, PER_DAY + 1), ("empty", write_tables(tmp_path / "in"), 0)]:
+        warehouse = take_over(spark, str(tmp_path / name), open_tables(spark, folder))
+        assert BacklogDays.if_worthwhile(warehouse, days).read(warehouse, days).count() == rows
+
+
 def test_dated_files_lose_no_row_when_the_fact_is_extended_or_compacted(spark, weekly_dir, plain_dir, tmp_path):
     warehouse = take_over(spark, str(tmp_path), open_tables(spark, weekly_dir))
     fact, days = FactFiles.of(warehouse), {date(2024, 2, 8)}
